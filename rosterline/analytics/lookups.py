@@ -63,8 +63,7 @@ def periods_of_named(history: DataFrame, current: DataFrame, names: DataFrame |
         named = current.where(F.col("full_name") == names)
     else:
         named = current.join(names.select("full_name").distinct(), "full_name", "left_semi")
-    ids, found = Scratch(history.sparkSession).keep_measured(named.select(EMPLOYEE), count=F.count("*"))
-    return join_by_key(history, ids, EMPLOYEE, "left_semi", found["count"])
+    return join_by_key(history, Scratch(history.sparkSession).keep(named.select(EMPLOYEE)), EMPLOYEE, "left_semi")
 
 
 def salary_history(periods: DataFrame, attributes: Attributes = EMPLOYEES.attributes) -> DataFrame:

@@ -42,7 +42,7 @@ def build_bitemporal_history(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Data
     The rows with a null ``known_to`` are today's history.
     """
     slices = log_slices(raw, log)
-    events = _encode(_load_winners(raw, log), log, slices, tag=is_active(log).cast("string"))
+    events = _encode(_load_winners(raw, log), is_active(log).cast("string"), log.attributes, log, slices)
     return _replay_sliced(events, log.attributes, slices).select(
         F.col("_key").alias(log.key),
         *_decoded(log.attributes, log),
@@ -67,10 +67,9 @@ def beliefs_about(
         follow each other without gaps; neighbours may hold equal values.
     """
     slices = log_slices(raw, log)
-    events = _encode(_load_winners(raw, log), log, slices, tag=F.lit(belief_sweep.SILENT))
-    blank = moments.withColumns({name: F.lit(None) for name in log.attributes})
-    questions = _encode(blank, log, slices, tag=F.lit("question")).withColumn("_time", F.col("_time") + 1)
-    return _replay_sliced(events.unionByName(questions), attributes, slices).select(
+    events = _encode(_load_winners(raw, log), F.lit(belief_sweep.SILENT), attributes, log, slices)
+    questions = _encode(moments, F.lit("question"), [], log, slices).withColumn("_time", F.col("_time") + 1)
+    return _replay_sliced(events.unionByName(questions, allowMissingColumns=True), attributes, slices).select(
         F.col("_key").alias(log.key),
         _business_time("_time").alias(log.time),
         *_decoded(attributes, log),
@@ -84,7 +83,7 @@ def _load_winners(raw: DataFrame, log: ChangeLog) -> DataFrame:
     return keep_greatest(events, [log.time, log.key, log.arrival], log.precedence[1:])
 
 
-def _encode(events: DataFrame, log: ChangeLog, slices: Slices, tag: Column) -> DataFrame:
+def _encode(events: DataFrame, tag: Column, attributes: Sequence[str], log: ChangeLog, slices: Slices) -> DataFrame:
     # Doubled times leave a free place just after every instant, where a question about it can stand.
     return events.select(
         F.col(log.key).alias("_key"),
@@ -92,7 +91,7 @@ def _encode(events: DataFrame, log: ChangeLog, slices: Slices, tag: Column) -> D
         since_epoch(log.arrival, MICROSECOND).alias("_arrival"),
         (since_epoch(log.time, MICROSECOND) * 2).alias("_time"),
         tag.alias("_tag"),
-        *(F.col(name).cast("string") for name in log.attributes),
+        *(F.col(name).cast("string") for name in attributes),
     )
 
 

@@ -24,10 +24,10 @@ def load_late_events(
 ) -> DataFrame:
     """Append a batch, run incrementally, and return the periods of its entities that were inserted or corrected."""
     key, scratch = warehouse.log.key, Scratch(warehouse.spark)
-    keys, found = scratch.keep_measured(batch.select(key).distinct(), count=F.count("*"))
+    keys = scratch.keep(batch.select(key).distinct())
 
     def their_history() -> DataFrame:
-        return join_by_key(warehouse.history.read(), keys, key, "left_semi", found["count"])
+        return join_by_key(warehouse.history.read(), keys, key, "left_semi")
 
     before = scratch.keep(their_history())
     raw.append(batch, loaded_at)
@@ -61,17 +61,18 @@ def roll_back_loads(warehouse: Warehouse, raw: RawLog, start: datetime, end: dat
     withdrawn = (F.col(log.arrival) >= moment(start)) & (F.col(log.arrival) < moment(end))
     with Scratch(warehouse.spark) as scratch:
         touched = raw.read(after=start - MICROSECOND, until=end - MICROSECOND).where(is_usable(log))
-        keys, found = scratch.keep_measured(touched.select(log.key).distinct(), count=F.count("*"))
-        if found["count"]:
+        keys = scratch.keep(touched.select(log.key).distinct())
+        count = keys.count()
+        if count:
             # Loads still waiting to be staged must stay out, or the watermark would pass their other rows.
             watermark = warehouse.watermark()
             staged_loads = raw.read(until=watermark) if watermark else raw.read().limit(0)
-            remaining = join_by_key(staged_loads.where(~withdrawn), keys, log.key, "left_semi", found["count"])
+            remaining = join_by_key(staged_loads.where(~withdrawn), keys, log.key, "left_semi", count)
             warehouse.staging.replace_keys(keys, scratch.keep(stage_events(remaining, log)))
             warehouse.recompute(keys)
     warehouse.quarantine.delete_where(withdrawn)
     raw.table.delete_where(withdrawn)
-    return found["count"]
+    return count
 
 
 def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> int:
@@ -85,10 +86,11 @@ def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> i
     refresh(warehouse, raw)
     due = warehouse.current_state.read().where(~F.col("is_active") & (F.col("effective_as_of") < moment(left_before)))
     with Scratch(warehouse.spark) as scratch:
-        keys, found = scratch.keep_measured(due.select(warehouse.log.key), count=F.count("*"))
+        keys = scratch.keep(due.select(warehouse.log.key))
+        count = keys.count()
         raw.table.delete_keys(keys)
         marts = [table for mart, table in warehouse.marts.items() if mart != CURRENT_STATE]
         derived = [warehouse.quarantine, warehouse.staging, *marts]
         side_by_side(warehouse.spark, *(lambda table=table: table.delete_keys(keys) for table in derived))
         warehouse.current_state.delete_keys(keys)
-    return found["count"]
+    return count

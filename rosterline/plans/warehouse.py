@@ -123,11 +123,12 @@ class Warehouse:
             return None
         staged = self.staging.read()
         with Scratch(self.spark) as scratch:
-            behind = changed_keys(staged, table.read(), self.log).select(key)
-            behind, found = scratch.keep_measured(behind, count=F.count("*"))
-            events = join_by_key(staged, behind, key, "left_semi", found["count"]) if found["count"] else staged.limit(0)
+            behind = scratch.keep(changed_keys(staged, table.read(), self.log).select(key))
+            count = behind.count()
+            # Even with nothing to recompute, the merge carries a change of schema over.
+            events = join_by_key(staged, behind, key, "left_semi", count) if count else staged.limit(0)
             table.merge(mart.build(events, self.log), on=[key, *mart.row_key], check_keys=False)
-        return found["count"]
+        return count
 
     def recompute(self, keys: DataFrame) -> None:
         """In every mart, replace the rows of some entities by what staging now gives, which may be nothing.

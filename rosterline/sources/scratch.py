@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from rosterline.sources.files import Files
 
@@ -29,14 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
-    """Write rows as Parquet and return aggregates over them, taken during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.mode("overwrite").parquet(path)
-    return observation.get
-
-
 class Scratch:
     """A fresh folder of one job's own.
 
@@ -65,8 +56,7 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like :meth:`keep`, and also return the value of each aggregate in ``metrics``."""
-        path = self.path(uuid.uuid4().hex)
-        measured = write_measured(rows, path, **metrics)
-        return self._spark.read.schema(rows.schema).parquet(path), measured
+    def keep_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+        """Like :meth:`keep`, and also return one row with the given aggregates over the result."""
+        kept = self.keep(rows)
+        return kept, kept.agg(*(metric.alias(name) for name, metric in metrics.items())).first()

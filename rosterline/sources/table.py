@@ -31,7 +31,7 @@ from rosterline.operators.skew import join_by_key
 from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
-from rosterline.sources.scratch import Scratch, write_measured
+from rosterline.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -45,14 +45,12 @@ class _Description:
     Attributes:
         retired: dropped columns that older files still contain.
         rewritten: the partitions that the last write replaced; None for the whole table.
-        emptied: those of them that it left without rows.
     """
 
     schema: StructType
     layout: Layout
     retired: Sequence[str] = ()
     rewritten: Sequence[str] | None = None
-    emptied: Sequence[str] = ()
     write_id: str = ""
 
     @property
@@ -149,7 +147,8 @@ class ParquetTable:
         incoming = f"{self.path}/incoming-{uuid.uuid4().hex}"
         self._files.make_temporary_folder(incoming)
         try:
-            if write_measured(rows, incoming, count=F.count("*"))["count"] or batch is not None:
+            rows.write.mode("append").parquet(incoming)
+            if batch is not None or not self.spark.read.schema(schema).parquet(incoming).isEmpty():
                 self._files.publish(incoming, f"{self._data}/{PART}={batch or uuid.uuid4().hex}")
         finally:
             self._files.discard(incoming)
@@ -173,11 +172,10 @@ class ParquetTable:
         if layout.column not in on:
             raise ValueError(f"{self.path} can only be merged on columns that include its layout column")
         with Scratch(self.spark) as scratch:
-            placed = source.withColumn(PART, layout.partition())
-            placed, found = scratch.keep_measured(placed, partitions=F.collect_set(PART))
+            placed = scratch.keep(source.withColumn(PART, layout.partition()))
             if check_keys:
                 _require_unique_keys(placed, on)
-            self._rewrite(found["partitions"], lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
+            self._rewrite(_partitions_of(placed), lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
 
     def merge_resolving(self, source: DataFrame, resolve: Change) -> None:
         """Merge where the source does not always win: ``resolve`` picks from stored and new rows together.
@@ -268,9 +266,8 @@ class ParquetTable:
 
     def _commit(self, rows: DataFrame, description: _Description) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
-        found = write_measured(conform(rows, description.stored_schema), self._redo, partitions=F.collect_set(PART))
-        emptied = sorted(set(description.rewritten or ()) - set(found["partitions"]))
-        description = replace(description, emptied=emptied, write_id=uuid.uuid4().hex)
+        conform(rows, description.stored_schema).write.mode("overwrite").parquet(self._redo)
+        description = replace(description, write_id=uuid.uuid4().hex)
         self._write_new_file(self._redo_description_file, description.to_json())
         self._publish(description)
         self._files.discard(self._redo)
@@ -278,9 +275,10 @@ class ParquetTable:
     def _publish(self, description: _Description) -> None:
         rows = self.spark.read.schema(description.stored_schema).parquet(self._redo)
         self._overwrite(rows, description)
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for name in description.emptied:
-            rows.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self._data}/{PART}={name}")
+        if description.rewritten:
+            # A dynamic overwrite passes over partitions for which it has no rows.
+            for name in set(description.rewritten) - set(_partitions_of(rows)):
+                rows.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self._data}/{PART}={name}")
         self._files.write_text(self._description_file, description.to_json())
 
     def _overwrite(self, rows: DataFrame, description: _Description) -> None:

@@ -76,8 +76,8 @@ def alert_out_of_order(
         sightings = batch.scratch.keep(batch.rows.where(is_usable(log)).select(log.key, log.time, log.arrival))
         remembers = latest_times.exists()
         if remembers:
-            keys, found = batch.scratch.keep_measured(sightings.select(log.key).distinct(), count=F.count("*"))
-            earlier = join_by_key(latest_times.read(), keys, log.key, "left_semi", found["count"])
+            keys = batch.scratch.keep(sightings.select(log.key).distinct())
+            earlier = join_by_key(latest_times.read(), keys, log.key, "left_semi")
             sightings = sightings.unionByName(earlier.withColumn(log.arrival, moment(NEVER_PROCESSED)))
         # The alerts are stored first: a replay then skips them, although the memory may have moved on.
         alerts.append(out_of_order_events(sightings, log), batch.name)
