@@ -102,7 +102,10 @@ def workforce_difference(history: DataFrame, old_moment: datetime, new_moment: d
     both = (
         history.where(F.col("is_active") & (valid_at(old_moment) | valid_at(new_moment)))
         .groupBy(EMPLOYEE)
-        .agg(F.max(F.when(valid_at(old_moment), state)).alias("old"), F.max(F.when(valid_at(new_moment), state)).alias("new"))
+        .agg(
+            F.max(F.when(valid_at(old_moment), state)).alias("old"),
+            F.max(F.when(valid_at(new_moment), state)).alias("new"),
+        )
     )
     return both.where(~old.eqNullSafe(new)).select(
         EMPLOYEE,

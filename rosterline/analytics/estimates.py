@@ -58,9 +58,13 @@ def flooding_employees(raw: DataFrame, share: float = 0.001) -> DataFrame:
     ids = raw.select(EMPLOYEE).dropna()
     # The summaries of all tasks are merged in one place, so their number is tied to the cluster's size.
     summarised = ids.coalesce(2 * raw.sparkSession.sparkContext.defaultParallelism)
-    candidates = summarised.stat.freqItems([EMPLOYEE], share / 2).first()[0]
-    candidate = F.when(F.col(EMPLOYEE).isin(candidates), F.col(EMPLOYEE))
-    counts = ids.groupBy(candidate.alias(EMPLOYEE)).agg(F.count("*").alias("estimated_rows"))
+    frequent = summarised.stat.freqItems([EMPLOYEE], share / 2).toDF("ids")
+    candidates = frequent.select(F.explode("ids").alias("candidate"))
+    counts = (
+        ids.join(F.broadcast(candidates), F.col(EMPLOYEE) == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias(EMPLOYEE))
+        .agg(F.count("*").alias("estimated_rows"))
+    )
     # The window holds the candidates and one row for everyone else.
     totalled = counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
     return totalled.where(F.col(EMPLOYEE).isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))

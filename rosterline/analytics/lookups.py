@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.operators.asof import asof_join
 from rosterline.operators.history import valid_at
-from rosterline.operators.skew import join_by_key
+from rosterline.operators.skew import KeySet
 from rosterline.operators.timeline import Timeline, previous
 from rosterline.schemas import EMPLOYEE, EMPLOYEES
 from rosterline.sources.scratch import Scratch
@@ -59,11 +59,13 @@ def periods_of_named(history: DataFrame, current: DataFrame, names: DataFrame |
     Args:
         names: a single name, or any number of them in a ``full_name`` column.
     """
+    scratch = Scratch(history.sparkSession)
     if isinstance(names, str):
         named = current.where(F.col("full_name") == names)
     else:
-        named = current.join(names.select("full_name").distinct(), "full_name", "left_semi")
-    return join_by_key(history, Scratch(history.sparkSession).keep(named.select(EMPLOYEE)), EMPLOYEE, "left_semi")
+        # Between two stored tables Spark broadcasts by their real size, or else splits the rows of a common name.
+        named = current.join(scratch.keep(names.select("full_name").distinct()), "full_name", "left_semi")
+    return KeySet(scratch.keep(named.select(EMPLOYEE))).matching(history)
 
 
 def salary_history(periods: DataFrame, attributes: Attributes = EMPLOYEES.attributes) -> DataFrame:

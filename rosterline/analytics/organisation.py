@@ -20,10 +20,12 @@ def team_totals(current: DataFrame) -> DataFrame:
     """The active headcount and salaries under each manager at any depth, also through inactive people."""
     active = F.col("is_active").eqNullSafe(True)
     people = current.withColumns({"team_size": active.cast("long"), "team_salary": F.when(active, F.col("salary"))})
-    teams = sum_descendants(people, EMPLOYEE, MANAGER, ["team_size", "team_salary"]).withColumnRenamed(EMPLOYEE, MANAGER)
-    direct = current.where(active).groupBy(MANAGER).agg(F.count("*").alias("direct_reports"))
+    reports = current.where(active & (F.col(MANAGER) != F.col(EMPLOYEE)))
+    direct = reports.groupBy(MANAGER).agg(F.count("*").alias("direct_reports"))
     return (
-        teams.where(F.col("team_size") > 0)
+        sum_descendants(people, EMPLOYEE, MANAGER, ["team_size", "team_salary"])
+        .withColumnRenamed(EMPLOYEE, MANAGER)
+        .where(F.col("team_size") > 0)
         .join(direct, MANAGER, "left")
         .select(
             MANAGER,

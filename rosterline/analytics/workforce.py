@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterline.analytics.careers import careers
 from rosterline.functions.time import DAY, MICROSECOND, Months, first_closing_day, month_start
 from rosterline.operators.skew import Slices
-from rosterline.operators.staging import clean_events, is_usable
+from rosterline.operators.staging import usable_events
 from rosterline.operators.timeline import previous, running_sum
 from rosterline.schemas import ARRIVAL, EMPLOYEE, EMPLOYEES, EVENT_TIME, OPERATION
 
@@ -32,8 +32,8 @@ def _each_month(spans: DataFrame) -> DataFrame:
 
 def department_totals(current: DataFrame) -> DataFrame:
     """Today's headcount and yearly salaries per department."""
-    salaries = F.coalesce(F.sum("salary"), F.lit(0)).cast(SALARY_TOTAL)
-    return current.where("is_active").groupBy("department").agg(F.count("*").alias("headcount"), salaries.alias("salary_sum"))
+    salaries = F.coalesce(F.sum("salary"), F.lit(0)).cast(SALARY_TOTAL).alias("salary_sum")
+    return current.where("is_active").groupBy("department").agg(F.count("*").alias("headcount"), salaries)
 
 
 def staff_at_month_ends(history: DataFrame, months: Months) -> DataFrame:
@@ -84,8 +84,7 @@ def restated_headcounts(raw: DataFrame, months: Months) -> DataFrame:
     seen = F.least(F.greatest(due, months.number(F.col(ARRIVAL) - F.lit(MICROSECOND))), F.lit(months.count))
     # At most one row per pair of months is left of an employee, however many they had.
     deciders = (
-        clean_events(raw)
-        .where(is_usable())
+        usable_events(raw)
         .groupBy(EMPLOYEE, due.alias("due"), seen.alias("seen"))
         .agg(F.max(F.struct(EVENT_TIME, *EMPLOYEES.precedence)).alias("row"))
         .withColumn("first", F.explode(F.array_distinct(F.array("due", "seen"))))
@@ -154,8 +153,9 @@ def transfer_flows(history: DataFrame, slices: Slices | None = None) -> DataFram
     """How many transfers lead from each department to each other one, and what they did to pay."""
     steps = careers(history, slices).scan(before=previous(F.struct("is_active", "department", "salary")))
     pay_change = F.coalesce(F.sum(F.col("salary") - F.col("before.salary")), F.lit(0))
+    moved = F.col("department") != F.col("before.department")
     flows = (
-        steps.rows.where(F.col("is_active") & F.col("before.is_active") & (F.col("department") != F.col("before.department")))
+        steps.rows.where(F.col("is_active") & F.col("before.is_active") & moved)
         .groupBy(F.col("before.department").alias("from_department"), F.col("department").alias("to_department"))
         .agg(
             F.count("*").alias("transfers"),
@@ -164,7 +164,9 @@ def transfer_flows(history: DataFrame, slices: Slices | None = None) -> DataFram
         )
     )
     share = F.col("transfers") / F.sum("transfers").over(Window.partitionBy("from_department"))
-    return flows.select("from_department", "to_department", "transfers", "employees", share.alias("share"), "salary_change_sum")
+    return flows.select(
+        "from_department", "to_department", "transfers", "employees", share.alias("share"), "salary_change_sum"
+    )
 
 
 def cohort_retention(history: DataFrame, months: Months) -> DataFrame:

@@ -73,8 +73,10 @@ def suspicious_salaries(
     entries = with_pay_levels(scratch.keep(_entries(history, slices)), scratch).withColumn(
         "tolerance", F.greatest(F.col("pay_spread") * deviations, F.lit(far))
     )
-    isolated = ~(F.least(_distance("salary", "before.salary"), _distance("salary", "after.salary")) < far).eqNullSafe(True)
-    stayed = (label_id("before.department") == F.col("department_id")) & (label_id("after.department") == F.col("department_id"))
+    nearest_neighbour = F.least(_distance("salary", "before.salary"), _distance("salary", "after.salary"))
+    isolated = ~(nearest_neighbour < far).eqNullSafe(True)
+    here = F.col("department_id")
+    stayed = (label_id("before.department") == here) & (label_id("after.department") == here)
     level_gap = F.abs(log_salary() - F.col("pay_level"))
     # A sound salary between two equal slips is no jump: the neighbours must be the more plausible ones.
     reverted = (_distance("before.salary", "after.salary") < far / 2) & (

@@ -51,12 +51,12 @@ def _profiles(events: DataFrame) -> DataFrame:
         for name in ("full_name", "department", "salary")
     ]
     left_at = F.max_by(F.when(~is_active(), F.col(EVENT_TIME)), EVENT_TIME)
-    names = F.array_distinct(F.array_compact(F.array(canonical_name("first_full_name"), canonical_name("last_full_name"))))
+    names = F.array_compact(F.array(canonical_name("first_full_name"), canonical_name("last_full_name")))
     return (
         events.where(~F.col(EVENT_TIME).isin(*map(moment, PLACEHOLDER_TIMES)))
         .groupBy(EMPLOYEE)
         .agg(F.min(EVENT_TIME).alias("started_at"), left_at.alias("left_at"), *ends)
-        .withColumn("names", names)
+        .withColumn("names", F.array_distinct(names))
     )
 
 
@@ -114,6 +114,7 @@ def link_ids(events: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """
     scratch = Scratch(events.sparkSession)
     profiles = scratch.keep(_profiles(events))
+    beginnings = profiles.select(EMPLOYEE, "started_at", "first_salary", F.col("first_full_name").alias("full_name"))
     endings = profiles.select(F.col(EMPLOYEE).alias("earlier_id"), "left_at", "last_salary")
     days_away = F.when(F.col("rule") != "double_entry", elapsed("left_at", "started_at", DAY))
     similar_pay = F.abs(F.log("first_salary") - F.log("last_salary")) <= _SIMILAR_PAY
@@ -127,7 +128,7 @@ def link_ids(events: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     candidates = scratch.keep(_candidates(profiles, scratch))
     scored = (
         join_by_key(candidates, endings, "earlier_id", "inner")
-        .join(profiles.select(EMPLOYEE, "started_at", "first_salary", F.col("first_full_name").alias("full_name")), EMPLOYEE)
+        .join(beginnings, EMPLOYEE)
         .withColumns({"days_away": days_away, "confidence": F.round(1 / (1 + F.exp(-evidence)), 4)})
         .where(F.col("confidence") >= min_confidence)
     )

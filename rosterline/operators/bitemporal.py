@@ -27,7 +27,7 @@ from rosterline.functions.time import MICROSECOND, moment, since_epoch
 from rosterline.operators import belief_sweep
 from rosterline.operators.history import is_active, log_slices
 from rosterline.operators.skew import Slices
-from rosterline.operators.staging import clean_events, is_usable, keep_greatest
+from rosterline.operators.staging import keep_greatest, usable_events
 from rosterline.schemas import EMPLOYEES, ChangeLog, schema_of
 
 cloudpickle.register_pickle_by_value(belief_sweep)
@@ -79,8 +79,7 @@ def beliefs_about(
 
 def _load_winners(raw: DataFrame, log: ChangeLog) -> DataFrame:
     """The version of each event that counts within each load."""
-    events = clean_events(raw, log).where(is_usable(log))
-    return keep_greatest(events, [log.time, log.key, log.arrival], log.precedence[1:])
+    return keep_greatest(usable_events(raw, log), [log.time, log.key, log.arrival], log.precedence[1:])
 
 
 def _encode(events: DataFrame, tag: Column, attributes: Sequence[str], log: ChangeLog, slices: Slices) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
 from rosterline.operators.skew import Slices, position
-from rosterline.operators.staging import arrived, stage_events
+from rosterline.operators.staging import clean_events, stage_events, usable_events
 from rosterline.operators.timeline import Timeline, following, last_known, overall_max
 from rosterline.schemas import EMPLOYEES, PROGRESS, ChangeLog
 
@@ -37,7 +37,11 @@ def forward_fill(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices |
 
 def build_history(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
     """One period per staged event, with complete attributes, lasting until the entity's next event."""
-    periods = Timeline.of(staged, log.key, [log.time], slices).scan(
+    return _periods(Timeline.of(staged, log.key, [log.time], slices), log)
+
+
+def _periods(events: Timeline, log: ChangeLog) -> DataFrame:
+    periods = events.scan(
         **{name: last_known(name) for name in log.attributes},
         **{"valid_to": following(log.time), PROGRESS: overall_max(log.arrival)},
     )
@@ -67,19 +71,36 @@ def build_current_state(staged: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFr
 
 def log_slices(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Slices:
     """Slices for the staged events or the history of a log, planned without computing either."""
-    typed = [F.col(name).cast(log.schema[name].dataType) for name in (log.key, log.time)]
-    return Slices.plan(raw.select(*typed), log.key, [log.time])
+    return Slices.plan(clean_events(raw, log), log.key, [log.time])
+
 
+def staged_timeline(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> Timeline:
+    """Each entity's staged events in order. Removing duplicates shares the shuffle and sort of what follows.
+
+    Only if one event is repeated often enough to fill a task are the copies reduced in a step of their own.
+    """
+    slices = slices or log_slices(raw, log)
+    if slices.flooded:
+        return Timeline.of(stage_events(raw, log), log.key, [log.time], slices)
+    return Timeline.of(usable_events(raw, log), log.key, [log.time], slices).keep_greatest(log.precedence)
 
-def history_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, known_at: datetime | None = None) -> DataFrame:
-    """The history straight from a raw log; with ``known_at``, as it stood at that arrival time."""
-    known = arrived(raw, until=known_at, log=log)
-    return build_history(stage_events(known, log), log, log_slices(known, log))
+
+def history_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
+    """The history straight from a raw log, without storing staging."""
+    return _periods(staged_timeline(raw, log, slices), log)
+
+
+def current_state_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
+    """The current state straight from a raw log, without storing staging."""
+    return build_current_state(staged_timeline(raw, log, slices).rows, log)
 
 
 def changed_keys(staged: DataFrame, mart: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """The entities for which staging holds an arrival that the mart's progress column has not reached."""
-    newest = staged.groupBy(log.key).agg(F.max(log.arrival).alias("staged_ingestion_ts"))
-    reached = mart.groupBy(log.key).agg(F.max(PROGRESS).alias("mart_ingestion_ts"))
-    behind = F.col("staged_ingestion_ts") > F.coalesce("mart_ingestion_ts", moment(NEVER_PROCESSED))
-    return newest.join(reached, log.key, "left").where(behind)
+    return (
+        staged.select(log.key, log.arrival)
+        .unionByName(mart.select(log.key, PROGRESS), allowMissingColumns=True)
+        .groupBy(log.key)
+        .agg(F.max(log.arrival).alias("staged_ingestion_ts"), F.max(PROGRESS).alias("mart_ingestion_ts"))
+        .where(F.col("staged_ingestion_ts") > F.coalesce("mart_ingestion_ts", moment(NEVER_PROCESSED)))
+    )

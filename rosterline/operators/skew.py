@@ -55,6 +55,9 @@ class Slices:
 
     Any cuts give right results, so slices planned on a cheap table (the raw log) can be used on an
     expensive one with the same types of key and order (the history derived from it).
+
+    Attributes:
+        cuts: values of :func:`position` as JSON, which carries them to the executors as one literal.
     """
 
     hot_keys: tuple[Any, ...] = ()
@@ -69,20 +72,21 @@ class Slices:
         if total <= size:
             return cls()
         step = min(SAMPLED_ROWS_PER_SLICE, size)
-        sample = rows.select(key, *order).sample(step / size, seed=0)
-        sample = sample.select(F.col(key).alias("key"), position([key, *order]).alias("cut"))
-        rows_before = F.row_number().over(Window.partitionBy("key").orderBy("cut")) - 1
+        sample = rows.select(key, *order).sample(step / size, seed=0).select(key, position([key, *order]).alias("cut"))
+        # Every step-th sampled row of a key is a cut, which makes at most about MAX_CUTS in all.
         found = (
-            sample.withColumn("rows_before", rows_before)
-            .where((F.col("rows_before") > 0) & (F.col("rows_before") % step == 0))
-            .agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
-            .select(
-                F.array_distinct("cuts.value0").alias("keys"),
-                F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON)).alias("cuts"),
-            )
-            .first()
+            sample.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("cut")))
+            .where(f"number > 1 AND (number - 1) % {step} = 0")
+            .select(key, F.to_json("cut", _EXACT_JSON))
+            .collect()
         )
-        return cls(tuple(found["keys"]), tuple(found["cuts"]), sample.schema["cut"].dataType)
+        hot_keys = tuple(dict.fromkeys(hot_key for hot_key, _ in found))
+        return cls(hot_keys, tuple(cut for _, cut in found), sample.schema["cut"].dataType)
+
+    @property
+    def flooded(self) -> bool:
+        """Whether more than a slice's worth of rows share one position, where no cut can part them."""
+        return len(set(self.cuts)) < len(self.cuts)
 
     def is_hot(self, key: str) -> Column:
         """True for the rows of hot keys and false, never null, for all others."""
@@ -93,7 +97,7 @@ class Slices:
         """The slice of each row. It never decreases along a key's rows, and is 0 for ordinary keys."""
         if not self.cuts:
             return F.lit(0)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.cut_type), _EXACT_JSON)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.cut_type), _EXACT_JSON))
         here = position([key, *order])
         strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
 
@@ -125,3 +129,26 @@ def join_by_key(
         in_place = rows.where(hot).join(F.broadcast(per_key.where(hot)), key, how)
         joined = rows.where(~hot).join(per_key, key, how).unionByName(in_place)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+
+
+class KeySet:
+    """The entities that a job works on. They are counted once, and the count decides how each join is done.
+
+    Args:
+        values: a stored table with one column of distinct ids.
+    """
+
+    def __init__(self, values: DataFrame) -> None:
+        self.values = values
+        (self.column,) = values.columns
+        self.count = values.count()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows of these entities."""
+        if not self.count:
+            return rows.limit(0)
+        return join_by_key(rows, self.values, self.column, "left_semi", self.count)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other entities, and those without a key."""
+        return join_by_key(rows, self.values, self.column, "left_anti", self.count)

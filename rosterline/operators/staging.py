@@ -40,12 +40,18 @@ def _cast(value: Column, found: DataType, declared: DataType) -> Column:
 
 def clean_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """Cast to the declared types and lower-case the operation. Text is not trimmed and nulls stay."""
-    columns = {
-        field.name: _cast(F.col(field.name), raw.schema[field.name].dataType, field.dataType)
+    found = {field.name: field.dataType for field in raw.schema}
+    casts = {
+        field.name: _cast(F.col(field.name), found[field.name], field.dataType)
         for field in log.schema
+        if found[field.name] != field.dataType
     }
-    columns[log.operation] = F.lower(columns[log.operation])
-    return raw.select(*(value.alias(name) for name, value in columns.items()))
+    return raw.select(*log.schema.names).withColumns(casts).withColumn(log.operation, F.lower(log.operation))
+
+
+def usable_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
+    """The cleaned rows that can be staged, with all versions of each event."""
+    return clean_events(raw, log).where(is_usable(log))
 
 
 def keep_greatest(rows: DataFrame, group: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -65,4 +71,4 @@ def winning_versions(events: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame
 
 def stage_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """The content of staging for a raw log. Null attributes are kept; filling them comes later."""
-    return winning_versions(clean_events(raw, log).where(is_usable(log)), log)
+    return winning_versions(usable_events(raw, log), log)

@@ -29,13 +29,15 @@ class Scan:
         within: its value over the rows of one slice, given their ordered window.
         summary: the aggregate that a slice offers to the others, given the position of a row.
         across: what a slice receives, given the summary column and the ordered window of slices.
-        combine: the result from the first and the third of these.
+        combine: the value over all slices, from the first and the third of these.
+        finish: turns that value into the result.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] = lambda value: value
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -72,7 +74,8 @@ def _neighbour(value: Column | str, step: Callable[..., Column], edge: Callable[
         within=lambda rows: step(boxed).over(rows),
         summary=lambda place: edge(boxed, place),
         across=lambda summary, slices: step(summary).over(slices),
-        combine=lambda own, carried: F.coalesce(own, carried)["value"],
+        combine=F.coalesce,
+        finish=lambda box: box["value"],
     )
 
 
@@ -154,19 +157,27 @@ class Timeline:
         """Keep some rows; later scans see only those."""
         return replace(self, _sliced=self._sliced.where(condition))
 
+    def keep_greatest(self, precedence: Sequence[str]) -> Timeline:
+        """Of the rows at one place in the order keep, whole, the greatest by ``precedence``, nulls least."""
+        window = self._window(*map(F.desc_nulls_last, precedence))
+        place = F.struct(*self._order)
+        marked = self._sliced.withColumn("_beaten", F.lag(place).over(window).eqNullSafe(place))
+        return replace(self, _sliced=marked.where("NOT _beaten").drop("_beaten"))
+
     def scan(self, /, **scans: Scan) -> Timeline:
         """Add or replace columns, other than the key and the order, with the results of scans."""
-        group = [self._key, SLICE] if self._slices.hot_keys else [self._key]
-        window = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, self._order))
-        rows = self._sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        window, rows = self._window(), self._sliced
+        values = {name: scan.within(window) for name, scan in scans.items()}
         if self._slices.hot_keys:
             same_slice = F.col(self._key).eqNullSafe(F.col("_to_key")) & (F.col(SLICE) == F.col("_to_slice"))
-            rows = rows.join(F.broadcast(self._carried(scans)), same_slice, "left")
-            carried = {name: F.col("_carried")[name] for name in scans}
-        else:
-            carried = {name: F.lit(None).cast(rows.schema[name].dataType) for name in scans}
-        results = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
-        return replace(self, _sliced=rows.withColumns(results).drop("_to_key", "_to_slice", "_carried"))
+            rows = rows.withColumns(values).join(F.broadcast(self._carried(scans)), same_slice, "left")
+            values = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        rows = rows.withColumns({name: scan.finish(values[name]) for name, scan in scans.items()})
+        return replace(self, _sliced=rows.drop("_to_key", "_to_slice", "_carried"))
+
+    def _window(self, *tie_breakers: Column) -> WindowSpec:
+        group = [self._key, SLICE] if self._slices.hot_keys else [self._key]
+        return Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, self._order), *tie_breakers)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot key, so at most twice as many as there are cuts."""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import MICROSECOND, moment
 from rosterline.operators.periods import has_key_and_start, periods_to_events, repaired_periods
-from rosterline.operators.skew import join_by_key
+from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable, stage_events
 from rosterline.plans.refresh import refresh
-from rosterline.plans.warehouse import CURRENT_STATE, Warehouse
+from rosterline.plans.warehouse import Warehouse
 from rosterline.session import side_by_side
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.scratch import Scratch
@@ -23,16 +24,12 @@ def load_late_events(
     warehouse: Warehouse, raw: RawLog, batch: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append a batch, run incrementally, and return the periods of its entities that were inserted or corrected."""
-    key, scratch = warehouse.log.key, Scratch(warehouse.spark)
-    keys = scratch.keep(batch.select(key).distinct())
-
-    def their_history() -> DataFrame:
-        return join_by_key(warehouse.history.read(), keys, key, "left_semi")
-
-    before = scratch.keep(their_history())
+    scratch = Scratch(warehouse.spark)
+    keys = KeySet(scratch.keep(batch.select(warehouse.log.key).distinct()))
+    before = scratch.keep(keys.matching(warehouse.history.read()))
     raw.append(batch, loaded_at)
     refresh(warehouse, raw)
-    return repaired_periods(before, their_history(), warehouse.log)
+    return scratch.keep(repaired_periods(before, keys.matching(warehouse.history.read()), warehouse.log))
 
 
 def backfill_periods(
@@ -43,8 +40,7 @@ def backfill_periods(
     The events go through the raw log, so a full refresh keeps them. Periods without a key or a start go
     to the table ``rejected_periods``. A backfill that is repeated under the same ``name`` adds nothing.
     """
-    rejected = ParquetTable(warehouse.spark, f"{warehouse.location}/rejected_periods")
-    rejected.append(periods.where(~has_key_and_start(warehouse.log)), name)
+    warehouse.rejected_periods.append(periods.where(~has_key_and_start(warehouse.log)), name)
     events = Scratch(warehouse.spark).keep(periods_to_events(periods, warehouse.log))
     raw.append(events, loaded_at, name)
     refresh(warehouse, raw)
@@ -57,22 +53,24 @@ def roll_back_loads(warehouse: Warehouse, raw: RawLog, start: datetime, end: dat
     Versions that those loads had overwritten come back. The raw log is changed last, so a rollback
     that was stopped still finds its work when it is repeated.
     """
+    _require_tables(raw.table, warehouse.quarantine, warehouse.staging, *warehouse.marts.values())
     log = warehouse.log
     withdrawn = (F.col(log.arrival) >= moment(start)) & (F.col(log.arrival) < moment(end))
     with Scratch(warehouse.spark) as scratch:
         touched = raw.read(after=start - MICROSECOND, until=end - MICROSECOND).where(is_usable(log))
-        keys = scratch.keep(touched.select(log.key).distinct())
-        count = keys.count()
-        if count:
-            # Loads still waiting to be staged must stay out, or the watermark would pass their other rows.
-            watermark = warehouse.watermark()
-            staged_loads = raw.read(until=watermark) if watermark else raw.read().limit(0)
-            remaining = join_by_key(staged_loads.where(~withdrawn), keys, log.key, "left_semi", count)
-            warehouse.staging.replace_keys(keys, scratch.keep(stage_events(remaining, log)))
-            warehouse.recompute(keys)
-    warehouse.quarantine.delete_where(withdrawn)
+        keys = KeySet(scratch.keep(touched.select(log.key).distinct()))
+        # Loads still waiting to be staged must stay out, or the watermark would pass their other rows.
+        watermark = warehouse.watermark()
+        staged_loads = raw.read(until=watermark) if watermark else raw.read().limit(0)
+        events = scratch.keep(stage_events(keys.matching(staged_loads.where(~withdrawn)), log))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.staging.replace_keys(keys, events),
+            lambda: warehouse.recompute(keys, events),
+            lambda: warehouse.quarantine.delete_where(withdrawn),
+        )
     raw.table.delete_where(withdrawn)
-    return count
+    return keys.count
 
 
 def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> int:
@@ -81,16 +79,20 @@ def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> i
     The tables are brought up to date first, so that a return which has arrived protects its employee.
     The current state says who is due and is changed last, so a stopped purge is completed by repeating it.
     """
-    if not raw.table.exists():
-        raise FileNotFoundError(f"{raw.table.path} is not a raw table that rows can be erased from")
+    _require_tables(raw.table)
     refresh(warehouse, raw)
     due = warehouse.current_state.read().where(~F.col("is_active") & (F.col("effective_as_of") < moment(left_before)))
+    tables = [raw.table, warehouse.quarantine, warehouse.rejected_periods, warehouse.staging, *warehouse.marts.values()]
+    first = [table for table in tables if table is not warehouse.current_state and table.exists()]
     with Scratch(warehouse.spark) as scratch:
-        keys = scratch.keep(due.select(warehouse.log.key))
-        count = keys.count()
-        raw.table.delete_keys(keys)
-        marts = [table for mart, table in warehouse.marts.items() if mart != CURRENT_STATE]
-        derived = [warehouse.quarantine, warehouse.staging, *marts]
-        side_by_side(warehouse.spark, *(lambda table=table: table.delete_keys(keys) for table in derived))
+        keys = KeySet(scratch.keep(due.select(warehouse.log.key)))
+        side_by_side(warehouse.spark, *(partial(table.delete_keys, keys) for table in first))
         warehouse.current_state.delete_keys(keys)
-    return count
+    return keys.count
+
+
+def _require_tables(*tables: ParquetTable) -> None:
+    """Stop before anything is changed if the job could not be carried through."""
+    missing = [table.path for table in tables if not table.exists()]
+    if missing:
+        raise FileNotFoundError(f"there is no table to delete rows from at {', '.join(missing)}")

@@ -46,7 +46,9 @@ def update_staging(warehouse: Warehouse, raw: RawLog, until: datetime | None = N
     warehouse.merge_into_staging(new)
 
 
-def refresh(warehouse: Warehouse, raw: RawLog, mode: str = "incremental", until: datetime | None = None) -> dict[str, int | None]:
+def refresh(
+    warehouse: Warehouse, raw: RawLog, mode: str = "incremental", until: datetime | None = None
+) -> dict[str, int | None]:
     """Bring staging and then the marts up to date, and return :attr:`RunReport.recomputed`.
 
     An incremental run builds missing tables and merges into the others. All it needs to know is in the
@@ -79,15 +81,17 @@ def run(
     *,
     log: ChangeLog = EMPLOYEES,
     until: datetime | None = None,
-    staging_grain: str = "month",
+    grain: str = "month",
     questions: Questions | None = None,
 ) -> RunReport:
     """Refresh all tables under ``target_location`` from the raw log, which is only read, and test them.
 
-    With ``questions``, the tables, the forward fill and the business queries are also registered as
-    views of the session.
+    Args:
+        grain: the span of business time per partition when staging is built.
+        questions: if given, the tables, the forward fill and the business queries are also registered
+            as views of the session.
     """
-    warehouse = Warehouse(spark, target_location, log, staging_grain=staging_grain)
+    warehouse = Warehouse(spark, target_location, log, staging_grain=grain)
     recomputed = refresh(warehouse, RawLog(spark, raw_location, log), mode, until)
     if questions is not None:
         register_views(warehouse, questions)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.operators.history import build_current_state, build_history, changed_keys
-from rosterline.operators.skew import join_by_key
-from rosterline.operators.staging import arrived, clean_events, is_usable, stage_events, winning_versions
+from rosterline.operators.skew import KeySet
+from rosterline.operators.staging import arrived, stage_events, usable_events, winning_versions
 from rosterline.quality.feed import blocked_rows
 from rosterline.schemas import EMPLOYEES, ChangeLog
 from rosterline.session import side_by_side
@@ -63,6 +64,7 @@ class Warehouse:
         self.log = log
         self.staging = ParquetTable(spark, f"{self.location}/staging")
         self.quarantine = ParquetTable(spark, f"{self.location}/quarantine")
+        self.rejected_periods = ParquetTable(spark, f"{self.location}/rejected_periods")
         self.marts = {mart: ParquetTable(spark, f"{self.location}/{mart.name}") for mart in marts}
         self._staging_layout = Layout.by_time(log.time, [log.time, log.key], staging_grain)
 
@@ -104,8 +106,7 @@ class Warehouse:
         if not self.staging.exists():
             self.staging.replace(stage_events(raw, self.log), self._staging_layout)
             return
-        events = clean_events(raw, self.log).where(is_usable(self.log))
-        self.staging.merge_resolving(events, lambda versions: winning_versions(versions, self.log))
+        self.staging.merge_resolving(usable_events(raw, self.log), partial(winning_versions, log=self.log))
 
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
@@ -123,20 +124,16 @@ class Warehouse:
             return None
         staged = self.staging.read()
         with Scratch(self.spark) as scratch:
-            behind = scratch.keep(changed_keys(staged, table.read(), self.log).select(key))
-            count = behind.count()
-            # Even with nothing to recompute, the merge carries a change of schema over.
-            events = join_by_key(staged, behind, key, "left_semi", count) if count else staged.limit(0)
-            table.merge(mart.build(events, self.log), on=[key, *mart.row_key], check_keys=False)
-        return count
-
-    def recompute(self, keys: DataFrame) -> None:
-        """In every mart, replace the rows of some entities by what staging now gives, which may be nothing.
-
-        Args:
-            keys: a stored table of distinct values of the key column.
-        """
-        events = join_by_key(self.staging.read(), keys, self.log.key, "left_semi")
+            behind = KeySet(scratch.keep(changed_keys(staged, table.read(), self.log).select(key)))
+            if behind.count:
+                events = scratch.keep(behind.matching(staged))
+                table.merge_prepared(mart.build(events, self.log), on=[key, *mart.row_key])
+            else:
+                table.change_schema(mart.build(staged.limit(0), self.log).schema)
+        return behind.count
+
+    def recompute(self, keys: KeySet, events: DataFrame) -> None:
+        """In every mart, replace the rows of some entities by what their staged events give, which may be nothing."""
 
         def recompute_in(mart: Mart) -> None:
             if self.marts[mart].exists():
@@ -148,7 +145,7 @@ class Warehouse:
 
     def for_each_mart(self, step: Callable[[Mart], int | None]) -> dict[str, int | None]:
         """Run a step on all marts at the same time and return its results by the marts' names."""
-        results = side_by_side(self.spark, *(lambda mart=mart: step(mart) for mart in self.marts))
+        results = side_by_side(self.spark, *(partial(step, mart) for mart in self.marts))
         return {mart.name: result for mart, result in zip(self.marts, results)}
 
     def _last_arrival(self, table: ParquetTable) -> datetime | None:

@@ -15,6 +15,10 @@ from rosterline.schemas import EMPLOYEES, ChangeLog
 logger = logging.getLogger(__name__)
 
 
+class DataTestError(Exception):
+    """A table broke a rule that its readers depend on."""
+
+
 @dataclass(frozen=True)
 class DataTest:
     """A rule for some columns. ``offends`` picks the rows that break it; without one, values must not repeat."""
@@ -23,6 +27,13 @@ class DataTest:
     columns: tuple[str, ...]
     offends: Callable[[], Column] | None = None
 
+    def failures(self, table: DataFrame) -> DataFrame:
+        """The rows that break the rule, or each repeated value with its number of ``copies``."""
+        if self.offends:
+            return table.where(self.offends())
+        values = table.dropna(subset=list(self.columns)).groupBy(*self.columns)
+        return values.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
 
 def not_null(column: str) -> DataTest:
     return DataTest("not_null", (column,), lambda: F.col(column).isNull())
@@ -72,15 +83,13 @@ def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
         tests = suite.get(model, ())
         by_row = [_outcome(model, test, F.count_if(test.offends())) for test in tests if test.offends]
         if by_row:
-            outcomes.append(table.agg(F.array(*by_row).alias("outcomes")))
+            outcomes.append(table.agg(F.array(*by_row)))
         for test in tests:
             if not test.offends:
-                values = table.dropna(subset=list(test.columns)).groupBy(*test.columns)
-                repeated = values.agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-                outcomes.append(repeated.agg(F.array(_outcome(model, test, F.count("*"))).alias("outcomes")))
+                outcomes.append(test.failures(table).agg(F.array(_outcome(model, test, F.count("*")))))
     if not outcomes:
         raise ValueError(f"the suite has no test for any of the tables {sorted(tables)}")
-    return reduce(DataFrame.union, outcomes).select(F.inline("outcomes"))
+    return reduce(DataFrame.union, outcomes).toDF("outcomes").select(F.inline("outcomes"))
 
 
 @dataclass(frozen=True)
@@ -102,6 +111,12 @@ class Verdict:
     def passed(self) -> bool:
         return not self.failed
 
+    def require(self, *columns: str) -> None:
+        """Raise :class:`DataTestError` if a test of one of these columns failed."""
+        broken = [f"{row.test}({row.column_name}) on {row.model}" for row in self.failed if row.column_name in columns]
+        if broken:
+            raise DataTestError(f"failed: {', '.join(broken)}")
+
     def log(self) -> None:
         for row in self.failed:
             logger.warning("%s(%s) on %s: %d failures", row.test, row.column_name, row.model, row.failures)

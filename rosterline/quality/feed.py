@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import DAY, SECOND, WEEK, elapsed, month_start
+from rosterline.operators.history import staged_timeline
 from rosterline.operators.skew import Slices
-from rosterline.operators.staging import clean_events, is_usable
+from rosterline.operators.staging import is_usable, usable_events
 from rosterline.operators.timeline import Timeline, previous, running_max
 from rosterline.schemas import EMPLOYEES, ChangeLog
 
@@ -42,7 +43,7 @@ def repeated_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     contradicts itself, so that arrival time cannot pick the winner.
     """
     version, last = F.col("version"), F.col("last")
-    events = clean_events(raw, log).where(is_usable(log))
+    events = usable_events(raw, log)
     versions = events.groupBy(log.time, log.key, F.struct(*log.precedence[1:]).alias("version")).agg(
         F.count("*").alias("copies"), F.min(log.arrival).alias("first"), F.max(log.arrival).alias("last")
     )
@@ -119,9 +120,9 @@ def arrival_lags(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     return bands.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("arrival_month")))
 
 
-def lifecycle_issues(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
-    """The events that do not fit a life cycle: no create at first, a create or a delete too many."""
-    events = Timeline.of(staged, log.key, [log.time], slices).scan(
+def lifecycle_issues(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
+    """The staged events that do not fit a life cycle: no create at first, a create or a delete too many."""
+    events = staged_timeline(raw, log).scan(
         previous_operation=previous(log.operation), previous_time=previous(log.time)
     )
     is_first = F.col("previous_time").isNull()

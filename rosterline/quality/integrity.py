@@ -34,10 +34,11 @@ def history_faults(history: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
         + rows_where(next_start.isNotNull() & (end.isNull() | (end > next_start)), last_copy),
         "gap_rows": rows_where(end < start, other_copies) + rows_where(end < next_start, last_copy),
     }
+    counts = {**faults, "open_rows": rows_where(end.isNull(), copies)}
     return (
         periods.scan(next_start=following(start))
         .rows.groupBy(log.key)
-        .agg(*(count.alias(name) for name, count in faults.items()), rows_where(end.isNull(), copies).alias("open_rows"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .where((F.col("open_rows") != 1) | (F.greatest(*faults) > 0))
     )
 

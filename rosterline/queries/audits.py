@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.operators.history import build_current_state, build_history, log_slices
-from rosterline.operators.staging import clean_events, stage_events, winning_versions
+from rosterline.operators.history import build_current_state, build_history
+from rosterline.operators.staging import clean_events, winning_versions
 from rosterline.quality import feed
 from rosterline.quality.data_tests import Verdict, count_failures, standard_suite
 from rosterline.quality.integrity import history_faults
@@ -125,8 +125,7 @@ GROUP BY arrival_month, band
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged events that are a missing create, a second create or a second delete."""
-    raw = inputs.raw_log(spark, data_dir).read()
-    return feed.lifecycle_issues(stage_events(raw), slices=log_slices(raw))
+    return feed.lifecycle_issues(inputs.raw_log(spark, data_dir).read())
 
 
 LIFECYCLE_ISSUES_SQL = f"""

@@ -16,7 +16,7 @@ from rosterline.plans.views import Questions, register_forward_fill, summarise_m
 from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Warehouse
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import MODELS, USABLE, models_sql, staged_sql
-from rosterline.schemas import ARRIVAL, EMPLOYEES_V2, PROGRESS
+from rosterline.schemas import ARRIVAL, EMPLOYEE, EMPLOYEES_V2, PROGRESS
 
 # The arrival times up to which successive runs see the log; None is all of it.
 RUN_CUTS = (datetime(2025, 1, 1), datetime(2025, 6, 24), None)
@@ -64,7 +64,7 @@ FORWARD_FILL_SQL = f"WITH {MODELS} SELECT * FROM filled"
 def history_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history as stored and tested by one build from the whole raw log."""
     warehouse = _built(spark, data_dir, HISTORY)
-    check(warehouse, [HISTORY.name])
+    check(warehouse, [HISTORY.name]).require(EMPLOYEE, "valid_from")
     return warehouse.history.read()
 
 
@@ -79,7 +79,7 @@ HISTORY_SQL = f"WITH {MODELS} SELECT * FROM history"
 def current_state_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state as stored and tested by one build from the whole raw log."""
     warehouse = _built(spark, data_dir, CURRENT_STATE)
-    check(warehouse, [CURRENT_STATE.name])
+    check(warehouse, [CURRENT_STATE.name]).require(EMPLOYEE)
     return warehouse.current_state.read()
 
 

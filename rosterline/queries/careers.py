@@ -81,9 +81,11 @@ WITH {MODELS},
 o AS (FROM history WHERE is_active AND {holds_at("TIMESTAMP '2023-12-31 23:59:59'")}),
 n AS (FROM history WHERE is_active AND {holds_at("TIMESTAMP '2024-12-31 23:59:59'")})
 SELECT employee_id,
-       CASE WHEN o.is_active IS NULL THEN 'joined' WHEN n.is_active IS NULL THEN 'left' ELSE 'changed' END AS change_type,
+       CASE WHEN o.is_active IS NULL THEN 'joined' WHEN n.is_active IS NULL THEN 'left'
+            ELSE 'changed' END AS change_type,
        o.full_name AS old_full_name, n.full_name AS new_full_name, o.department AS old_department,
        n.department AS new_department, o.salary AS old_salary, n.salary AS new_salary
 FROM o FULL JOIN n USING (employee_id)
-WHERE (o.is_active, o.full_name, o.department, o.salary) IS DISTINCT FROM (n.is_active, n.full_name, n.department, n.salary)
+WHERE (o.is_active, o.full_name, o.department, o.salary)
+      IS DISTINCT FROM (n.is_active, n.full_name, n.department, n.salary)
 """

@@ -36,7 +36,7 @@ ORDERS = ChangeLog(
 
 def history_as_known_at(spark: SparkSession, data_dir: str, known_at: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """The history as it stood at an earlier arrival time, before later events and corrections came in."""
-    return history_of_log(inputs.raw_log(spark, data_dir).read(), known_at=known_at)
+    return history_of_log(inputs.raw_log(spark, data_dir).read(until=known_at))
 
 
 _KNOWN_ROWS = "(FROM raw_employee_events WHERE ingestion_ts <= '2025-01-01')"
@@ -58,7 +58,8 @@ staged AS (
     SELECT * FROM loads JOIN {USABLE} USING (employee_id) WHERE ingestion_ts <= known_at
     QUALIFY row_number() OVER (
         PARTITION BY employee_id, known_at, _de_source_datetime
-        ORDER BY ingestion_ts DESC, full_name DESC, department DESC, salary DESC, lower(_de_source_operation) DESC) = 1),
+        ORDER BY ingestion_ts DESC, full_name DESC, department DESC, salary DESC,
+                 lower(_de_source_operation) DESC) = 1),
 histories AS (
     SELECT employee_id, last_value(full_name IGNORE NULLS) OVER w AS full_name,
            last_value(department IGNORE NULLS) OVER w AS department, last_value(salary IGNORE NULLS) OVER w AS salary,
@@ -67,7 +68,8 @@ histories AS (
     FROM staged WINDOW w AS (PARTITION BY employee_id, known_at ORDER BY _de_source_datetime)),
 runs AS (
     SELECT *, load_no - row_number() OVER (
-        PARTITION BY employee_id, full_name, department, salary, is_active, valid_from, valid_to ORDER BY load_no) AS run
+        PARTITION BY employee_id, full_name, department, salary, is_active, valid_from, valid_to
+        ORDER BY load_no) AS run
     FROM histories)
 SELECT employee_id, full_name, department, salary, is_active, valid_from, valid_to,
        min(known_at) AS known_from, arg_max_null(next_load, load_no) AS known_to

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterline.functions.time import Months
-from rosterline.operators.history import build_current_state, build_history, history_of_log, log_slices
+from rosterline.operators.history import current_state_of_log, history_of_log, log_slices
 from rosterline.operators.skew import Slices
-from rosterline.operators.staging import stage_events
 from rosterline.plans.refresh import refresh
 from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Warehouse
 from rosterline.schemas import EMPLOYEES, EMPLOYEES_V2
@@ -64,7 +63,7 @@ def installation(spark: SparkSession, data_dir: str) -> tuple[Warehouse, RawLog]
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_current_state(stage_events(raw_log(spark, data_dir).read()))
+    return current_state_of_log(raw_log(spark, data_dir).read())
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def sliced_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slice
     """The history with the slices it is built in, so that a report on it need not compute it for a sample."""
     raw = raw_log(spark, data_dir).read()
     slices = log_slices(raw)
-    return build_history(stage_events(raw), slices=slices), slices
+    return history_of_log(raw, slices=slices), slices
 
 
 def stored_mart(spark: SparkSession, data_dir: str, mart: Mart) -> ParquetTable:

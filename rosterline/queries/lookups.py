@@ -67,7 +67,9 @@ def employee_state_at_time(
     return lookups.state_at(inputs.stored_mart(spark, data_dir, HISTORY).read_key(employee_id), employee_id, when)
 
 
-STATE_AT_TIME_SQL = f"""{_STAFF} FROM history WHERE employee_id = 102 AND {holds_at("TIMESTAMP '2024-01-12 15:00:00'")}"""
+STATE_AT_TIME_SQL = f"""
+{_STAFF} FROM history WHERE employee_id = 102 AND {holds_at("TIMESTAMP '2024-01-12 15:00:00'")}
+"""
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,9 @@ _REMAINING_LOADS = "(FROM raw_employee_events WHERE ingestion_ts < '2025-03-10'
 ROLLED_BACK_HISTORY_SQL = f"WITH {models_sql(_REMAINING_LOADS)} SELECT * FROM history"
 
 
-def history_retention_purge(spark: SparkSession, data_dir: str, left_before: datetime = datetime(2024, 1, 1)) -> DataFrame:
+def history_retention_purge(
+    spark: SparkSession, data_dir: str, left_before: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
     """The stored history after everyone who left before the retention date has been erased from all tables."""
     warehouse, raw = inputs.installation(spark, data_dir)
     purge_leavers(warehouse, raw, left_before)

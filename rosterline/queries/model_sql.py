@@ -10,7 +10,8 @@ from rosterline.schemas import EMPLOYEES
 def staged_sql(source: str, attributes: Sequence[str] = EMPLOYEES.attributes, quarantine: bool = True) -> str:
     """A SELECT of the staged events of a raw relation."""
     usable = "employee_id IS NOT NULL AND _de_source_datetime IS NOT NULL" if quarantine else "TRUE"
-    order = ", ".join(f"{name} DESC NULLS LAST" for name in ("ingestion_ts", *attributes, "lower(_de_source_operation)"))
+    precedence = ("ingestion_ts", *attributes, "lower(_de_source_operation)")
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in precedence)
     return f"""
     SELECT employee_id, {", ".join(attributes)}, lower(_de_source_operation) AS _de_source_operation,
            _de_source_datetime, ingestion_ts

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.analytics.organisation import chains_of_command, team_totals
-from rosterline.operators.history import build_current_state
-from rosterline.operators.staging import stage_events
+from rosterline.operators.history import current_state_of_log
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import models_sql
 from rosterline.schemas import EMPLOYEES_V2
@@ -19,7 +18,7 @@ reaches AS (FROM links UNION SELECT r.below, l.above FROM reaches r JOIN links l
 
 def _organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw_log_v2(spark, data_dir)
-    return build_current_state(stage_events(raw.read(), raw.log), raw.log)
+    return current_state_of_log(raw.read(), raw.log)
 
 
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python line of every column expression costs about twenty calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more stages than the default cache holds, so each micro-batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without a master, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("rosterline").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("rosterline").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

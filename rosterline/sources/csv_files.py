@@ -84,7 +84,8 @@ def split_lines(lines: DataFrame, schema: StructType, scratch: Scratch) -> tuple
     # The ids rise along each file split. They are stored at once, so a retried task cannot change them.
     parsed = parse_lines(lines.withColumn("_line_id", F.monotonically_increasing_id()), schema)
     parsed = scratch.keep(parsed.withColumn("line", F.when(F.col("record").isNull(), F.col("line"))))
-    headers = parsed.dropna(subset="_first_split_of").groupBy("_first_split_of").agg(F.min("_line_id").alias("_line_id"))
+    first_splits = parsed.dropna(subset="_first_split_of").groupBy("_first_split_of")
+    headers = first_splits.agg(F.min("_line_id").alias("_line_id"))
     body = join_by_key(parsed, scratch.keep(headers.select("_line_id")), "_line_id", "left_anti")
     records = body.where(F.col("record").isNotNull()).select("file_name", "record.*")
     return records, body.where(F.col("record").isNull()).select("file_name", "line")

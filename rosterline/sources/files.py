@@ -47,11 +47,14 @@ class Files:
         if not self._fs.rename(self._path(finished), self._path(path)):
             raise OSError(f"could not rename {finished} to {path}")
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that lasts no longer than the Spark application."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path(path))
+        self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
     def discard(self, own_folder: str) -> None:

@@ -18,7 +18,7 @@ PART = "part"
 TIME_GRAINS = {"year": 4, "month": 7, "day": 10}
 
 BUCKET_BYTES = 256 << 20
-MIN_BUCKETS = 16
+MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 
 

@@ -57,10 +57,10 @@ def covering_schema(old: StructType, new: StructType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns and types of a schema; columns they lack become null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+    found = dict(rows.dtypes)
+    casts = {
+        field.name: (F.col(field.name) if field.name in found else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if found.get(field.name) != field.dataType.simpleString()
+    }
+    return (rows.withColumns(casts) if casts else rows).select(*schema.names)

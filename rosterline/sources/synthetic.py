@@ -26,7 +26,7 @@ def _hires(ids: DataFrame) -> DataFrame:
         number,
         F.concat(F.lit("Employee_"), number, F.lit(" Name")).alias("full_name"),
         F.get(F.lit(DEPARTMENT_NAMES), (number % len(DEPARTMENT_NAMES)).cast("int")).alias("department"),
-        (50_000 + number * 7 % 50_000).alias("salary"),
+        (50_000 + number * 7 % 50_000).cast(EMPLOYEES.schema["salary"].dataType).alias("salary"),
         (moment(datetime(2024, 1, 1)) + number * F.lit(timedelta(seconds=37))).alias(EVENT_TIME),
     )
 
@@ -34,8 +34,11 @@ def _hires(ids: DataFrame) -> DataFrame:
 def _event(time: Column, operation: str = "update", **changes: Column) -> Column:
     """An event that repeats the hire but for the given changes."""
     values = {OPERATION: F.lit(operation), EVENT_TIME: time, **changes}
-    fields = EMPLOYEES.batch_schema
-    return F.struct(*(values.get(field.name, F.col(field.name)).cast(field.dataType).alias(field.name) for field in fields))
+    fields = [
+        values[field.name].cast(field.dataType).alias(field.name) if field.name in values else field.name
+        for field in EMPLOYEES.batch_schema
+    ]
+    return F.struct(*fields)
 
 
 def _days_on(days: int) -> Column:

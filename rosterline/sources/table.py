@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterline.functions.time import MICROSECOND, moment
-from rosterline.operators.skew import join_by_key
+from rosterline.operators.skew import KeySet
 from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
@@ -135,12 +135,13 @@ class ParquetTable:
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"{batch!r} cannot be used as the name of a batch")
         if not self.exists():
-            self.replace(rows.limit(0))
+            self._files.make_folder(self._data)
+            self._write_new_file(self._description_file, _Description(rows.schema, Layout()).to_json())
         description = self._settle()
         if batch is not None and self.has_partition(batch):
             return
         schema = covering_schema(description.schema, rows.schema)
-        self._rewrite([], lambda stored: stored, schema)
+        self.change_schema(schema)
         rows = conform(rows, schema)
         if description.layout.sort:
             rows = rows.sortWithinPartitions(*description.layout.sort)
@@ -153,67 +154,64 @@ class ParquetTable:
         finally:
             self._files.discard(incoming)
 
-    def merge(
-        self,
-        source: DataFrame,
-        on: Sequence[str],
-        update_columns: Sequence[str] | None = None,
-        check_keys: bool = True,
-    ) -> None:
+    def merge(self, source: DataFrame, on: Sequence[str], update_columns: Sequence[str] | None = None) -> None:
         """Update the rows that match the source on ``on`` and insert the others. Nothing is deleted.
 
-        The table takes on the source's schema: columns are added, dropped and retyped to match.
+        The table takes on the source's schema: columns are added, dropped and retyped to match. The
+        source is computed once, and refused if it has a null or repeated key.
 
         Args:
             update_columns: what a match updates; by default everything.
-            check_keys: refuse null and repeated keys. Turn it off for a source that cannot have any.
         """
+        with Scratch(self.spark) as scratch:
+            source = scratch.keep(source)
+            _require_unique_keys(source, on)
+            self.merge_prepared(source, on, update_columns)
+
+    def merge_prepared(self, source: DataFrame, on: Sequence[str], update_columns: Sequence[str] | None = None) -> None:
+        """:meth:`merge` for a source with sound keys that is derived from stored rows, so can be read repeatedly."""
         layout = self._settle().layout
         if layout.column not in on:
             raise ValueError(f"{self.path} can only be merged on columns that include its layout column")
-        with Scratch(self.spark) as scratch:
-            placed = scratch.keep(source.withColumn(PART, layout.partition()))
-            if check_keys:
-                _require_unique_keys(placed, on)
-            self._rewrite(_partitions_of(placed), lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
+        placed = source.withColumn(PART, layout.partition())
+        self._rewrite(_partitions_of(placed), lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
 
     def merge_resolving(self, source: DataFrame, resolve: Change) -> None:
         """Merge where the source does not always win: ``resolve`` picks from stored and new rows together.
 
-        It sees only the partitions that the source touches. As in :meth:`merge`, the table takes on the
-        source's schema. The source is read twice.
+        It sees only the partitions that the source touches and must leave a row in each. As in
+        :meth:`merge`, the table takes on the source's schema. The source is read twice.
         """
         placed = source.withColumn(PART, self._settle().layout.partition())
         self._rewrite(_partitions_of(placed), lambda stored: resolve(stored.unionByName(placed)), source.schema)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows that have one of the distinct values in ``keys``, a single column, by ``rows``."""
-        layout = self._settle().layout
-        (key,) = keys.columns
-        placed = rows.withColumn(PART, layout.partition())
-        if key == layout.column:
-            touched = keys.withColumn(PART, layout.partition())
-        else:
-            touched = join_by_key(self._scan(), keys, key, "left_semi").select(PART).union(placed.select(PART))
-        self._rewrite(
-            _partitions_of(touched),
-            lambda stored: join_by_key(stored, keys, key, "left_anti").unionByName(placed),
-            rows.schema,
-        )
+    def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
+        """Replace all rows of the keys by ``rows``, which must hold no other keys."""
+        placed = rows.withColumn(PART, self._settle().layout.partition())
+        touched = self._partitions_with(keys, placed)
+        self._rewrite(touched, lambda stored: keys.others(stored).unionByName(placed), rows.schema, deletes=True)
 
-    def delete_keys(self, keys: DataFrame) -> None:
-        """Delete all rows that have one of the distinct values in ``keys``, a single column."""
-        self._settle()
-        (key,) = keys.columns
-        key_count = keys.count()
-        touched = _partitions_of(join_by_key(self._scan(), keys, key, "left_semi", key_count))
-        self._rewrite(touched, lambda stored: join_by_key(stored, keys, key, "left_anti", key_count))
+    def delete_keys(self, keys: KeySet) -> None:
+        """Delete all rows of the keys."""
+        self._rewrite(self._partitions_with(keys), keys.others, deletes=True)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
         self._settle()
         touched = _partitions_of(self._scan().where(condition))
-        self._rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        self._rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)), deletes=True)
+
+    def change_schema(self, schema: StructType) -> None:
+        """Add, drop and retype columns to match the schema."""
+        self._rewrite([], lambda stored: stored, schema)
+
+    def _partitions_with(self, keys: KeySet, incoming: DataFrame | None = None) -> list[str]:
+        """Where rows of the keys are or will be. A table that is laid out by them need not be read for that."""
+        layout = self._settle().layout
+        if layout.column == keys.column:
+            return _partitions_of(keys.values.withColumn(PART, layout.partition()))
+        found = keys.matching(self._scan()).select(PART)
+        return _partitions_of(found if incoming is None else found.union(incoming.select(PART)))
 
     def _describe(self) -> tuple[_Description, bool]:
         """The description in force, and whether its rows still wait under ``redo/``."""
@@ -230,7 +228,7 @@ class ParquetTable:
         description, unfinished = self._describe()
         if unfinished:
             logger.warning("finishing an interrupted write to %s", self.path)
-            self._publish(description)
+            self._publish(description, deletes=True)
         return description
 
     def _scan(self) -> DataFrame:
@@ -243,11 +241,16 @@ class ParquetTable:
             return saved
         return reader.parquet(self._data).where(~F.col(PART).isin(description.rewritten)).unionByName(saved)
 
-    def _rewrite(self, partitions: list[str], change: Change, schema: StructType | None = None) -> None:
+    def _rewrite(
+        self, partitions: list[str], change: Change, schema: StructType | None = None, deletes: bool = False
+    ) -> None:
         """Replace partitions by what ``change`` makes of their rows, and move the table to a new schema.
 
         Adding, dropping and widening columns leaves other partitions as they are, because Parquet
         reads their files in the new schema. Any other change of schema rewrites them all.
+
+        Args:
+            deletes: whether the change can leave a partition empty.
         """
         old = self._settle()
         schema = schema or old.schema
@@ -262,20 +265,20 @@ class ParquetTable:
         else:
             new = _Description(schema, old.layout, [*old.retired, *difference.dropped], sorted(partitions))
             stored = stored.where(F.col(PART).isin(partitions))
-        self._commit(change(conform(stored, new.stored_schema)), new)
+        self._commit(change(conform(stored, new.stored_schema)), new, deletes)
 
-    def _commit(self, rows: DataFrame, description: _Description) -> None:
+    def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
         conform(rows, description.stored_schema).write.mode("overwrite").parquet(self._redo)
         description = replace(description, write_id=uuid.uuid4().hex)
         self._write_new_file(self._redo_description_file, description.to_json())
-        self._publish(description)
+        self._publish(description, deletes)
         self._files.discard(self._redo)
 
-    def _publish(self, description: _Description) -> None:
+    def _publish(self, description: _Description, deletes: bool) -> None:
         rows = self.spark.read.schema(description.stored_schema).parquet(self._redo)
         self._overwrite(rows, description)
-        if description.rewritten:
+        if deletes and description.rewritten:
             # A dynamic overwrite passes over partitions for which it has no rows.
             for name in set(description.rewritten) - set(_partitions_of(rows)):
                 rows.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self._data}/{PART}={name}")

@@ -16,7 +16,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, oldest file first."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 

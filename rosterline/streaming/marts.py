@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.analytics.workforce import department_totals
 from rosterline.operators.sessions import edit_sessions
+from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable
 from rosterline.plans.warehouse import Mart, Warehouse
 from rosterline.quality.feed import blocked_rows
 from rosterline.session import side_by_side
+from rosterline.sources.scratch import Scratch
 from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
 
@@ -25,16 +27,23 @@ EDIT_SESSIONS = Mart("edit_sessions", edit_sessions, ("first_event_at",))
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Quarantine and stage a batch of raw rows, then recompute its entities in every mart."""
-    log = warehouse.log
     raw = batch.scratch.keep(batch.rows)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.quarantine.append(blocked_rows(raw, log), batch.name),
-        lambda: warehouse.merge_into_staging(raw),
+        lambda: _update_models(warehouse, raw, batch.scratch),
+        lambda: warehouse.quarantine.append(blocked_rows(raw, warehouse.log), batch.name),
     )
-    if warehouse.marts:
+
+
+def _update_models(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> None:
+    log = warehouse.log
+    warehouse.merge_into_staging(raw)
+    if any(table.exists() for table in warehouse.marts.values()):
         # Batches need not come in order of arrival, so the marts' progress column cannot say who changed.
-        warehouse.recompute(batch.scratch.keep(raw.where(is_usable(log)).select(log.key).distinct()))
+        keys = KeySet(scratch.keep(raw.where(is_usable(log)).select(log.key).distinct()))
+        warehouse.recompute(keys, scratch.keep(keys.matching(warehouse.staging.read())))
+    else:
+        warehouse.for_each_mart(warehouse.rebuild_mart)
 
 
 def maintain_warehouse(

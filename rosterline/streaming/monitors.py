@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.functions.time import WEEK, moment
 from rosterline.operators.history import NEVER_PROCESSED
-from rosterline.operators.skew import join_by_key
+from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable
 from rosterline.quality.feed import out_of_order_events
 from rosterline.schemas import EMPLOYEES, ChangeLog
@@ -47,10 +47,11 @@ def monitor_feed(
     """Keep :func:`feed_health` in a table, open windows included. The state is one row of counts per window."""
 
     def store(batch: MicroBatch) -> None:
+        updated = batch.scratch.keep(batch.rows)
         if windows.exists():
-            windows.merge(batch.rows, on=["window_start"], check_keys=False)
+            windows.merge_prepared(updated, on=["window_start"])
         else:
-            windows.replace(batch.scratch.keep(batch.rows), Layout.by_time("window_start", ["window_start"], "year"))
+            windows.replace(updated, Layout.by_time("window_start", ["window_start"], "year"))
 
     return for_each_batch(feed_health(raw, log), store, checkpoint, interval, output_mode="update")
 
@@ -76,14 +77,14 @@ def alert_out_of_order(
         sightings = batch.scratch.keep(batch.rows.where(is_usable(log)).select(log.key, log.time, log.arrival))
         remembers = latest_times.exists()
         if remembers:
-            keys = batch.scratch.keep(sightings.select(log.key).distinct())
-            earlier = join_by_key(latest_times.read(), keys, log.key, "left_semi")
+            keys = KeySet(batch.scratch.keep(sightings.select(log.key).distinct()))
+            earlier = batch.scratch.keep(keys.matching(latest_times.read()))
             sightings = sightings.unionByName(earlier.withColumn(log.arrival, moment(NEVER_PROCESSED)))
         # The alerts are stored first: a replay then skips them, although the memory may have moved on.
         alerts.append(out_of_order_events(sightings, log), batch.name)
         latest = sightings.groupBy(log.key).agg(F.max(log.time).alias(log.time))
         if remembers:
-            latest_times.merge(latest, on=[log.key], check_keys=False)
+            latest_times.merge_prepared(latest, on=[log.key])
         else:
             latest_times.replace(latest, Layout.by_key(log.key, [log.key], buckets))
 
