@@ -33,7 +33,8 @@ class RawLog:
     def read(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows that arrived strictly after one time and no later than another, in the declared schema."""
         if self.table.exists():
-            return self.table.read_range(after and after + MICROSECOND, until and until + MICROSECOND)
+            stored = self.table.read_range(after and after + MICROSECOND, until and until + MICROSECOND)
+            return conform(stored, self.log.schema)
         return arrived(self.spark.read.schema(self.log.schema).parquet(self.table.path), after, until, self.log)
 
     def last_arrival(self) -> datetime | None:
