@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.time import MICROSECOND, close_of_day, elapsed, start_of_day
+from rosterline.analytics.workforce import staff_at_month_ends
+from rosterline.functions.time import MICROSECOND, Months, close_of_day, elapsed, start_of_day
 from rosterline.operators.asof import asof_join
 from rosterline.operators.bitemporal import beliefs_about
 from rosterline.operators.skew import Slices
@@ -75,6 +76,19 @@ def audit_payslips(payslips: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def unpaid_staff(payslips: DataFrame, history: DataFrame, months: Months) -> DataFrame:
+    """One row per month and employee who was active at its close but has no payslip for any day of it."""
+    first = F.greatest(months.number("period_start"), F.lit(0))
+    last = F.least(months.number("period_end"), F.lit(months.count - 1))
+    paid = (
+        payslips.where((F.col("period_start") <= F.col("period_end")) & (first <= last))
+        .select(EMPLOYEE, F.explode(F.sequence(first, last)).alias("month"))
+        .select(months.last_day("month").alias("month_end"), EMPLOYEE)
+        .distinct()
+    )
+    return staff_at_month_ends(history, months).join(paid, ["month_end", EMPLOYEE], "left_anti")
+
+
 def back_pay_candidates(payslips: DataFrame, raw: DataFrame) -> DataFrame:
     """The payslips for which the salary at the close of the pay period is no longer what it was when paid."""
     scratch = Scratch(payslips.sparkSession)

@@ -111,6 +111,10 @@ class Commands:
         """Run the data tests on the stored tables."""
         return _print_verdict(check(self.warehouse))
 
+    def verify(self) -> int:
+        """Compare the stored tables with a rebuild from the raw log."""
+        return _print_verdict(maintenance.verify(self.warehouse, self.raw))
+
     def stream_csv(self) -> None:
         """Append CSV files to the raw log as they arrive."""
         text, rejects = watch_text(self.spark, self.args.source), ParquetTable(self.spark, self.args.rejects)
@@ -185,6 +189,7 @@ _COMMANDS = {
     Commands.generate_late: ["raw", "employee_ids"],
     Commands.run: ["raw", "target", "--mode", "--until", "--staging-grain"],
     Commands.test: ["target"],
+    Commands.verify: ["raw", "target"],
     Commands.stream_csv: ["raw", "source", "--rejects", "--checkpoint", "--interval"],
     Commands.stream: ["source", "target", "--checkpoint", "--interval"],
     Commands.backfill: ["raw", "target", "source", "--name", "--loaded-at"],

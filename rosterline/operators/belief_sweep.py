@@ -25,7 +25,7 @@ def sweep(entity: tuple, events: Iterable[tuple]) -> Iterator[tuple]:
 
     Args:
         entity: put in front of each version.
-        events: ``(entity, arrival, time, tag, values)`` by arrival and time, one per arrival and time.
+        events: ``(entity, arrival, time, tag, values)`` by arrival and time; where both are equal, the last counts.
 
     Yields:
         ``(*entity, known_from, known_to, time, next_time, tag, *filled_values)``

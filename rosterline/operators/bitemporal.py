@@ -8,7 +8,7 @@ Hot keys are cut into slices of business time. A slice depends on the others in
 change from load to load: the values it inherits, and the time of the first event after it. These are
 worked out from per-slice summaries and handed to the slice as silent events at its two ends.
 
-Inside this module times are microseconds and attributes are text, which Python handles fastest.
+Inside this module times are microseconds, and values go through the sweep as text: Python handles those fastest.
 """
 
 from __future__ import annotations
@@ -42,10 +42,10 @@ def build_bitemporal_history(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Data
     The rows with a null ``known_to`` are today's history.
     """
     slices = log_slices(raw, log)
-    events = _encode(_load_winners(raw, log), is_active(log).cast("string"), log.attributes, log, slices)
-    return _replay_sliced(events, log.attributes, slices).select(
+    events = _encode(_versions(raw, log, slices), is_active(log).cast("string"), log, slices)
+    return _replay_sliced(events, log.attributes, log.precedence[1:], slices).select(
         F.col("_key").alias(log.key),
-        *_decoded(log.attributes, log),
+        *log.attributes,
         F.col("_tag").cast("boolean").alias("is_active"),
         _business_time("_time").alias("valid_from"),
         _business_time("_next_time").alias("valid_to"),
@@ -67,31 +67,30 @@ def beliefs_about(
         follow each other without gaps; neighbours may hold equal values.
     """
     slices = log_slices(raw, log)
-    events = _encode(_load_winners(raw, log), F.lit(belief_sweep.SILENT), attributes, log, slices)
-    questions = _encode(moments, F.lit("question"), [], log, slices).withColumn("_time", F.col("_time") + 1)
-    return _replay_sliced(events.unionByName(questions, allowMissingColumns=True), attributes, slices).select(
-        F.col("_key").alias(log.key),
-        _business_time("_time").alias(log.time),
-        *_decoded(attributes, log),
-        *_known_interval(),
+    events = _encode(_versions(raw, log, slices), F.lit(belief_sweep.SILENT), log, slices)
+    questions = _encode(moments, F.lit("question"), log, slices).withColumn("_time", F.col("_time") + 1)
+    both = events.unionByName(questions, allowMissingColumns=True)
+    return _replay_sliced(both, attributes, log.precedence[1:], slices).select(
+        F.col("_key").alias(log.key), _business_time("_time").alias(log.time), *attributes, *_known_interval()
     )
 
 
-def _load_winners(raw: DataFrame, log: ChangeLog) -> DataFrame:
-    """The version of each event that counts within each load."""
-    return keep_greatest(usable_events(raw, log), [log.time, log.key, log.arrival], log.precedence[1:])
+def _versions(raw: DataFrame, log: ChangeLog, slices: Slices) -> DataFrame:
+    """The usable rows. The sweep settles rivals within a load, unless they are so many that they would fill a task."""
+    events = usable_events(raw, log)
+    return keep_greatest(events, [log.time, log.key, log.arrival], log.precedence[1:]) if slices.flooded else events
 
 
-def _encode(events: DataFrame, tag: Column, attributes: Sequence[str], log: ChangeLog, slices: Slices) -> DataFrame:
+def _encode(events: DataFrame, tag: Column, log: ChangeLog, slices: Slices) -> DataFrame:
     # Doubled times leave a free place just after every instant, where a question about it can stand.
-    return events.select(
-        F.col(log.key).alias("_key"),
-        slices.number(log.key, [log.time]).alias("_slice"),
-        since_epoch(log.arrival, MICROSECOND).alias("_arrival"),
-        (since_epoch(log.time, MICROSECOND) * 2).alias("_time"),
-        tag.alias("_tag"),
-        *(F.col(name).cast("string") for name in attributes),
-    )
+    encoded = {
+        "_key": F.col(log.key),
+        "_slice": slices.number(log.key, [log.time]),
+        "_arrival": since_epoch(log.arrival, MICROSECOND),
+        "_time": since_epoch(log.time, MICROSECOND) * 2,
+        "_tag": tag,
+    }
+    return events.withColumns(encoded)
 
 
 def _timestamp(micros: Column) -> Column:
@@ -106,11 +105,7 @@ def _known_interval() -> list[Column]:
     return [_timestamp(F.col("_arrival")).alias("known_from"), _timestamp(F.col("_until")).alias("known_to")]
 
 
-def _decoded(attributes: Sequence[str], log: ChangeLog) -> list[Column]:
-    return [F.col(name).cast(log.schema[name].dataType) for name in attributes]
-
-
-def _replay(events: DataFrame, values: Sequence[str]) -> DataFrame:
+def _replay(events: DataFrame, values: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
     """The versions of all periods, with each slice of each key taken on its own."""
     schema = schema_of(
         _key=events.schema["_key"].dataType,
@@ -118,18 +113,22 @@ def _replay(events: DataFrame, values: Sequence[str]) -> DataFrame:
         **dict.fromkeys(["_arrival", "_until", "_time", "_next_time"], LongType()),
         **dict.fromkeys(["_tag", *values], StringType()),
     )
+    order = ["_key", "_slice", "_arrival", "_time"]
     return (
-        events.select("_key", "_slice", "_arrival", "_time", "_tag", *values)
-        .repartition("_key", "_slice")
-        .sortWithinPartitions("_key", "_slice", "_arrival", "_time")
+        events.repartition("_key", "_slice")
+        .sortWithinPartitions(*order, *precedence)
+        .select(*order, "_tag", *(F.col(name).cast("string") for name in values))
         .mapInArrow(partial(belief_sweep.sweep_partition, schema=to_arrow_schema(schema)), schema)
+        .withColumns({name: F.col(name).cast(events.schema[name].dataType) for name in values})
     )
 
 
-def _replay_sliced(events: DataFrame, attributes: Sequence[str], slices: Slices) -> DataFrame:
+def _replay_sliced(
+    events: DataFrame, attributes: Sequence[str], precedence: Sequence[str], slices: Slices
+) -> DataFrame:
     """The versions of all periods, with each slice of a hot key told what lies beyond its ends."""
     if not slices.hot_keys:
-        return _replay(events, attributes)
+        return _replay(events, attributes, precedence)
     hot = events.where(slices.is_hot("_key"))
     loads_so_far = Window.partitionBy("_key", "_slice").orderBy("_arrival")
     first_times = (
@@ -139,7 +138,7 @@ def _replay_sliced(events: DataFrame, attributes: Sequence[str], slices: Slices)
         .where(F.col("_time") == F.col("_first_time"))
         .withColumn("_first_time", F.col("_first_time").cast("string"))
     )
-    last_values = _replay(hot.withColumn("_tag", F.lit("summary")), attributes).where(F.col("_next_time").isNull())
+    last_values = _replay(hot.withColumn("_tag", F.lit("summary")), attributes, precedence).where("_next_time IS NULL")
     receivers = first_times.groupBy("_key", "_slice").agg(F.min("_arrival").alias("_arrival"))
 
     inherited = _pass_on(last_values, attributes, receivers, direction=1).withColumn("_time", F.lit(_BEFORE_ALL_EVENTS))
@@ -147,7 +146,8 @@ def _replay_sliced(events: DataFrame, attributes: Sequence[str], slices: Slices)
         "_key", "_slice", "_arrival", F.col("_first_time").cast("long").alias("_time")
     )
     ends = inherited.unionByName(successors.dropna(subset="_time"), allowMissingColumns=True)
-    return _replay(events.unionByName(ends.withColumn("_tag", F.lit(belief_sweep.SILENT))), attributes)
+    ends = ends.withColumn("_tag", F.lit(belief_sweep.SILENT))
+    return _replay(events.unionByName(ends, allowMissingColumns=True), attributes, precedence)
 
 
 def _pass_on(summaries: DataFrame, values: Sequence[str], receivers: DataFrame, direction: int) -> DataFrame:

@@ -6,6 +6,7 @@ change how evenly tasks are loaded but never a result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-# A key with fewer rows than this is never worth splitting.
+# Fewer rows than this are never worth a task of their own.
 MIN_SLICE_ROWS_SETTING = "spark.rosterline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
+
+# Slicing costs a second pass over a key's rows, which pays only if they fill more than this many slices.
+HOT_KEY_SLICES = 2
 
 # The most rows of ids and numbers that are broadcast.
 MAX_BROADCAST_KEYS_SETTING = "spark.rosterline.maxBroadcastKeys"
@@ -66,22 +70,25 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, key: str, order: Sequence[str] = ()) -> Slices:
-        """Sample the key and order columns, and cut each key after every slice's worth of rows."""
+        """Sample the key and order columns, and cut each hot key after every slice's worth of rows."""
         total = rows.count()
         size = rows_per_slice(rows.sparkSession, total)
-        if total <= size:
+        if total <= HOT_KEY_SLICES * size:
             return cls()
         step = min(SAMPLED_ROWS_PER_SLICE, size)
-        sample = rows.select(key, *order).sample(step / size, seed=0).select(key, position([key, *order]).alias("cut"))
+        sample = rows.select(key, *order).sample(step / size, seed=0)
+        sample = sample.select(F.col(key).alias("key"), position([key, *order]).alias("cut"))
         # Every step-th sampled row of a key is a cut, which makes at most about MAX_CUTS in all.
         found = (
-            sample.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("cut")))
+            sample.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("cut")))
             .where(f"number > 1 AND (number - 1) % {step} = 0")
-            .select(key, F.to_json("cut", _EXACT_JSON))
+            .select("key", F.to_json("cut", _EXACT_JSON))
             .collect()
         )
-        hot_keys = tuple(dict.fromkeys(hot_key for hot_key, _ in found))
-        return cls(hot_keys, tuple(cut for _, cut in found), sample.schema["cut"].dataType)
+        cut_counts = Counter(owner for owner, _ in found)
+        hot_keys = tuple(owner for owner, count in cut_counts.items() if count >= HOT_KEY_SLICES)
+        cuts = tuple(cut for owner, cut in found if cut_counts[owner] >= HOT_KEY_SLICES)
+        return cls(hot_keys, cuts, sample.schema["cut"].dataType)
 
     @property
     def flooded(self) -> bool:

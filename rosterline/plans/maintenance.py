@@ -1,4 +1,4 @@
-"""Jobs outside the schedule: loading late or historical events, withdrawing loads and erasing people."""
+"""Jobs outside the schedule: loading late or old events, withdrawing loads, erasing people, verifying tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from rosterline.operators.periods import has_key_and_start, periods_to_events, r
 from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable, stage_events
 from rosterline.plans.refresh import refresh
-from rosterline.plans.warehouse import Warehouse
+from rosterline.plans.warehouse import HISTORY, Warehouse
+from rosterline.quality.data_tests import Verdict, count_failures, same_rows, unique
+from rosterline.quality.integrity import unbroken_periods
 from rosterline.session import side_by_side
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.scratch import Scratch
@@ -60,9 +62,8 @@ def roll_back_loads(warehouse: Warehouse, raw: RawLog, start: datetime, end: dat
         touched = raw.read(after=start - MICROSECOND, until=end - MICROSECOND).where(is_usable(log))
         keys = KeySet(scratch.keep(touched.select(log.key).distinct()))
         # Loads still waiting to be staged must stay out, or the watermark would pass their other rows.
-        watermark = warehouse.watermark()
-        staged_loads = raw.read(until=watermark) if watermark else raw.read().limit(0)
-        events = scratch.keep(stage_events(keys.matching(staged_loads.where(~withdrawn)), log))
+        remaining = _staged_loads(warehouse, raw).where(~withdrawn)
+        events = scratch.keep(stage_events(keys.matching(remaining), log))
         side_by_side(
             warehouse.spark,
             lambda: warehouse.staging.replace_keys(keys, events),
@@ -91,6 +92,26 @@ def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> i
     return keys.count
 
 
+def verify(warehouse: Warehouse, raw: RawLog) -> Verdict:
+    """Check that merges have not let the tables drift: keys are unique, periods unbroken, and all equal a rebuild.
+
+    This costs about as much as a full run but writes nothing. Loads that are not yet staged are left out.
+    """
+    log, staged = warehouse.log, warehouse.staging.read()
+    suite = {"staging": [unique(log.key, log.time), same_rows(stage_events(_staged_loads(warehouse, raw), log))]}
+    for mart in warehouse.marts:
+        suite[mart.name] = [unique(log.key, *mart.row_key), same_rows(mart.build(staged, log))]
+    if HISTORY in warehouse.marts:
+        suite[HISTORY.name].append(unbroken_periods(log))
+    return Verdict.of(count_failures(warehouse.read_models(), suite))
+
+
+def _staged_loads(warehouse: Warehouse, raw: RawLog) -> DataFrame:
+    """The raw rows up to staging's watermark."""
+    watermark = warehouse.watermark()
+    return raw.read(until=watermark) if watermark else raw.read().limit(0)
+
+
 def _require_tables(*tables: ParquetTable) -> None:
     """Stop before anything is changed if the job could not be carried through."""
     missing = [table.path for table in tables if not table.exists()]

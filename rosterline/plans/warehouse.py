@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.operators.history import build_current_state, build_history, changed_keys
-from rosterline.operators.skew import KeySet
+from rosterline.operators.skew import KeySet, Slices
 from rosterline.operators.staging import arrived, stage_events, usable_events, winning_versions
 from rosterline.quality.feed import blocked_rows
 from rosterline.schemas import EMPLOYEES, ChangeLog
@@ -26,19 +26,21 @@ class Mart:
     """A table in which an entity's rows depend only on that entity's staged events.
 
     Attributes:
-        build: makes the rows from all staged events of some entities.
+        build: makes the rows, given all staged events of some entities and the log's description.
         row_key: the columns that tell an entity's rows apart.
+        sliced: whether there is a row per event, and ``build`` takes the ``slices`` of hot keys.
     """
 
     name: str
-    build: Callable[[DataFrame, ChangeLog], DataFrame]
+    build: Callable[..., DataFrame]
     row_key: tuple[str, ...] = ()
+    sliced: bool = False
 
     def layout(self, log: ChangeLog, expected_bytes: int) -> Layout:
-        return Layout.by_key(log.key, [log.key, *self.row_key], bucket_count(expected_bytes))
+        return Layout.by_key(log.key, bucket_count(expected_bytes), self.row_key)
 
 
-HISTORY = Mart("history", build_history, ("valid_from",))
+HISTORY = Mart("history", build_history, ("valid_from",), sliced=True)
 CURRENT_STATE = Mart("current_state", build_current_state)
 
 
@@ -110,7 +112,13 @@ class Warehouse:
 
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
-        self.marts[mart].replace(mart.build(self.staging.read(), self.log), mart.layout(self.log, self.staging.size()))
+        staged, log = self.staging.read(), self.log
+        table, layout = self.marts[mart], mart.layout(log, self.staging.size())
+        if mart.sliced:
+            slices = Slices.plan(staged, log.key, [log.time])
+            table.replace(mart.build(staged, log, slices), layout, slices)
+        else:
+            table.replace(mart.build(staged, log), layout)
 
     def catch_up_mart(self, mart: Mart) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.

@@ -21,32 +21,50 @@ class DataTestError(Exception):
 
 @dataclass(frozen=True)
 class DataTest:
-    """A rule for some columns. ``offends`` picks the rows that break it; without one, values must not repeat."""
+    """A rule for some columns of a table.
+
+    Attributes:
+        failures: given the table, one row for each breach of the rule.
+        offends: for a rule that looks at one row at a time, the condition that a row breaks it.
+    """
 
     name: str
     columns: tuple[str, ...]
-    offends: Callable[[], Column] | None = None
+    failures: Callable[[DataFrame], DataFrame]
+    offends: Column | None = None
 
-    def failures(self, table: DataFrame) -> DataFrame:
-        """The rows that break the rule, or each repeated value with its number of ``copies``."""
-        if self.offends:
-            return table.where(self.offends())
-        values = table.dropna(subset=list(self.columns)).groupBy(*self.columns)
-        return values.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+def _row_test(name: str, column: str, offends: Column) -> DataTest:
+    return DataTest(name, (column,), lambda table: table.where(offends), offends)
 
 
 def not_null(column: str) -> DataTest:
-    return DataTest("not_null", (column,), lambda: F.col(column).isNull())
+    return _row_test("not_null", column, F.isnull(column))
 
 
 def accepted_values(column: str, values: Sequence[object]) -> DataTest:
     """Every value must be one of those listed. Nulls pass."""
-    return DataTest("accepted_values", (column,), lambda: ~F.col(column).isin(*values))
+    return _row_test("accepted_values", column, ~F.col(column).isin(*values))
 
 
 def unique(*columns: str) -> DataTest:
     """No combination of values may occur twice. Each repeated one is one failure; those with a null pass."""
-    return DataTest("unique", columns)
+
+    def repeated(table: DataFrame) -> DataFrame:
+        values = table.dropna(subset=list(columns)).groupBy(*columns)
+        return values.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+    return DataTest("unique", columns, repeated)
+
+
+def same_rows(expected: DataFrame) -> DataTest:
+    """The table must hold exactly these rows. Each one that it has too often or too seldom is one failure."""
+
+    def differences(table: DataFrame) -> DataFrame:
+        signed = table.withColumn("surplus", F.lit(1)).unionByName(expected.withColumn("surplus", F.lit(-1)))
+        return signed.groupBy(*table.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)
+
+    return DataTest("same_rows", ("*",), differences)
 
 
 Suite = Mapping[str, Sequence[DataTest]]
@@ -81,11 +99,11 @@ def count_failures(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     outcomes = []
     for model, table in tables.items():
         tests = suite.get(model, ())
-        by_row = [_outcome(model, test, F.count_if(test.offends())) for test in tests if test.offends]
+        by_row = [_outcome(model, test, F.count_if(test.offends)) for test in tests if test.offends is not None]
         if by_row:
             outcomes.append(table.agg(F.array(*by_row)))
         for test in tests:
-            if not test.offends:
+            if test.offends is None:
                 outcomes.append(test.failures(table).agg(F.array(_outcome(model, test, F.count("*")))))
     if not outcomes:
         raise ValueError(f"the suite has no test for any of the tables {sorted(tables)}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterline.operators.periods import has_key_and_start
 from rosterline.operators.skew import Slices
 from rosterline.operators.timeline import Timeline, following
+from rosterline.quality.data_tests import DataTest
 from rosterline.schemas import EMPLOYEES, ChangeLog
 
 
@@ -43,6 +44,11 @@ def history_faults(history: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     )
 
 
+def unbroken_periods(log: ChangeLog = EMPLOYEES) -> DataTest:
+    """:func:`history_faults` as a data test, with one failure per entity."""
+    return DataTest("unbroken_periods", ("valid_from", "valid_to"), lambda history: history_faults(history, log))
+
+
 def rows_per_entity(
     staging: DataFrame, history: DataFrame, current_state: DataFrame, log: ChangeLog = EMPLOYEES
 ) -> DataFrame:

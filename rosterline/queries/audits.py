@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.operators.history import build_current_state, build_history
+from rosterline.operators.history import build_current_state, build_history, staged_timeline
 from rosterline.operators.staging import clean_events, winning_versions
 from rosterline.quality import feed
+from rosterline.quality.attributes import inherited_attributes, unlisted_departments
 from rosterline.quality.data_tests import Verdict, count_failures, standard_suite
 from rosterline.quality.integrity import history_faults
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import MODELS, USABLE, models_sql
-from rosterline.schemas import IMPORTED_PERIODS
+from rosterline.schemas import DEPARTMENTS, IMPORTED_PERIODS
 from rosterline.sources.scratch import Scratch
 from rosterline.sources.table import ParquetTable
 
@@ -164,3 +165,36 @@ SELECT employee_id, count(*) FILTER (NOT keyed) AS missing_keys,
 FROM steps GROUP BY employee_id
 HAVING open_rows <> 1 OR missing_keys + repeated_keys + empty_periods + overlapping_rows + gap_rows > 0
 """
+
+
+def inherited_attribute_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current values of active employees that come from the forward fill, and how old they are."""
+    return inherited_attributes(staged_timeline(inputs.raw_log(spark, data_dir).read()).rows)
+
+
+INHERITED_ATTRIBUTES_SQL = f"""
+WITH {MODELS},
+cells AS (
+    SELECT employee_id, _de_source_datetime, unnest(['full_name', 'department', 'salary']) AS attribute,
+           unnest([full_name, department, salary::VARCHAR]) AS sent
+    FROM staging)
+SELECT employee_id, effective_as_of, attribute, max(_de_source_datetime) FILTER (sent IS NOT NULL) AS last_sent_at,
+       (epoch_us(effective_as_of) - epoch_us(last_sent_at)) // 86400000000 AS days_inherited
+FROM cells JOIN current_state USING (employee_id) WHERE is_active
+GROUP BY employee_id, effective_as_of, attribute HAVING last_sent_at IS DISTINCT FROM effective_as_of
+"""
+
+
+def unlisted_department_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active staff whose department is missing from the list of departments, by the value they have."""
+    departments = inputs.read_table(spark, data_dir, "departments", DEPARTMENTS)
+    return unlisted_departments(inputs.current_state(spark, data_dir), departments)
+
+
+UNLISTED_DEPARTMENTS_SQL = f"""
+WITH {MODELS}
+SELECT department, count(*) AS headcount, coalesce(sum(salary), 0)::DECIMAL(20, 2) AS salary_sum,
+       (SELECT min(d.department) FROM departments d
+        WHERE lower(trim(d.department, ' ')) = lower(trim(c.department, ' '))) AS probably_meant
+FROM current_state c ANTI JOIN departments USING (department) WHERE is_active GROUP BY department
+"""

@@ -12,9 +12,8 @@ from rosterline.operators.history import current_state_of_log, history_of_log, l
 from rosterline.operators.skew import Slices
 from rosterline.plans.refresh import refresh
 from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Warehouse
-from rosterline.schemas import EMPLOYEES, EMPLOYEES_V2
+from rosterline.schemas import EMPLOYEES_V2
 from rosterline.session import side_by_side
-from rosterline.sources.files import Files
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.scratch import Scratch
 from rosterline.sources.table import ParquetTable
@@ -79,8 +78,8 @@ def sliced_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slice
 
 def stored_mart(spark: SparkSession, data_dir: str, mart: Mart) -> ParquetTable:
     """The history or the current state, written in its usual layout straight from the raw log."""
-    source = raw_log(spark, data_dir).table.path
-    rows = {HISTORY: history, CURRENT_STATE: current_state}[mart](spark, data_dir)
-    table = ParquetTable(spark, new_location(spark, mart.name))
-    table.replace(rows, mart.layout(EMPLOYEES, Files(spark, source).size(source)))
+    raw = raw_log(spark, data_dir)
+    build = {HISTORY: history_of_log, CURRENT_STATE: current_state_of_log}[mart]
+    slices, table = log_slices(raw.read()), ParquetTable(spark, new_location(spark, mart.name))
+    table.replace(build(raw.read(), raw.log, slices), mart.layout(raw.log, raw.size()), slices)
     return table

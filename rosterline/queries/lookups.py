@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.analytics import lookups
+from rosterline.analytics.name_search import find_by_name
 from rosterline.plans.warehouse import CURRENT_STATE, HISTORY
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import CAREER, MODELS, holds_at
@@ -120,3 +121,8 @@ FROM lookup_requests r
 LEFT JOIN history h ON r.employee_id = h.employee_id AND {holds_at("coalesce(as_of, TIMESTAMP '99999-01-01')")}
 WHERE r.employee_id IS NOT NULL
 """
+
+
+def requested_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose each requested name is, also if it is a former name, differently written or misspelt."""
+    return find_by_name(inputs.stored_mart(spark, data_dir, HISTORY).read(), _requests(spark, data_dir))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.analytics import payroll
-from rosterline.analytics.payslips import audit_payslips, back_pay_candidates
+from rosterline.analytics.payslips import audit_payslips, back_pay_candidates, unpaid_staff
 from rosterline.functions.time import Months
 from rosterline.plans.warehouse import HISTORY
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import MODELS, MONTHS, USABLE, holds_at
 from rosterline.schemas import DEPARTMENTS, PAYSLIPS
 
+PAID_MONTHS = Months(date(2024, 7, 1), date(2024, 12, 31))
+
 _OVERLAPS = "valid_from < closes AND opens < coalesce(valid_to, TIMESTAMP 'infinity')"
 _WEIGHT = """(epoch_us(least(valid_to, closes)) - epoch_us(greatest(valid_from, opens)))
              / (epoch_us(closes) - epoch_us(opens))"""
@@ -105,3 +109,20 @@ FROM slips s LEFT JOIN believed USING (payslip_id)
 LEFT JOIN history h ON s.employee_id = h.employee_id AND {holds_at("moment")}
 WHERE salary_then IS DISTINCT FROM salary
 """
+
+
+def missing_payslips(spark: SparkSession, data_dir: str, months: Months = PAID_MONTHS) -> DataFrame:
+    """The employees who were active at a month's end and got no payslip for that month."""
+    payslips = inputs.read_table(spark, data_dir, "payslips", PAYSLIPS)
+    return unpaid_staff(payslips, inputs.history(spark, data_dir), months)
+
+
+UNPAID_STAFF_SQL = f"""
+WITH {MODELS}, {MONTHS}
+SELECT moment::DATE AS month_end, employee_id, full_name, department, salary
+FROM months JOIN history h ON {holds_at("moment")}
+WHERE is_active AND opens BETWEEN '2024-07-01' AND '2024-12-01' AND NOT EXISTS (
+    FROM payslips p
+    WHERE p.employee_id = h.employee_id AND period_start <= period_end
+      AND period_start < closes AND period_end >= opens)
+"""

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
+from rosterline.operators.skew import Slices
 
 # The partition column of every table. It is part of the folder names only; readers never see it.
 PART = "part"
@@ -43,8 +44,8 @@ class Layout:
         return cls(column, tuple(sort), grain=grain)
 
     @classmethod
-    def by_key(cls, column: str, sort: Sequence[str], buckets: int) -> Layout:
-        return cls(column, tuple(sort), buckets=buckets)
+    def by_key(cls, column: str, buckets: int, then_by: Sequence[str] = ()) -> Layout:
+        return cls(column, (column, *then_by), buckets=buckets)
 
     def partition(self, value: Column | None = None) -> Column:
         """The name of the partition for a value of the layout column, by default each row's own."""
@@ -56,6 +57,21 @@ class Layout:
             return F.pmod(F.xxhash64(value.cast("string")), F.lit(self.buckets)).cast("string")
         return F.coalesce(value.cast("date").cast("string").substr(1, TIME_GRAINS[self.grain]), F.lit("none"))
 
+    def arrange(self, rows: DataFrame, slices: Slices | None = None) -> DataFrame:
+        """Shuffle and sort rows that have their partition, so that each is written as few, ordered files.
+
+        Rebalancing packs small partitions into one task and splits those that are too large for one.
+        The slices of hot keys also get files of their own; unless given, they are planned from the rows.
+        """
+        if self.column is None:
+            return rows
+        order = self.sort[1:]
+        slice_number = F.lit(0)
+        if self.buckets and order:
+            slice_number = (slices or Slices.plan(rows, self.column, order)).number(self.column, order)
+        spread = rows.withColumn("_slice", slice_number).hint("rebalance", PART, "_slice").drop("_slice")
+        return spread.sortWithinPartitions(PART, *self.sort)
+
     def may_hold(self, earliest: datetime | None, latest: datetime | None) -> Column:
         """Whether a partition of a time layout can have rows in the inclusive range; None sets no limit."""
         period = F.col(PART).substr(1, TIME_GRAINS[self.grain])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -12,10 +13,13 @@ from pyspark.sql.types import StructType
 from rosterline.functions.time import MICROSECOND, in_utc, moment
 from rosterline.operators.staging import arrived
 from rosterline.schemas import EMPLOYEES, ChangeLog
+from rosterline.sources.files import Files
 from rosterline.sources.layout import Layout
 from rosterline.sources.schema_sync import SchemaChange, conform
 from rosterline.sources.table import ParquetTable
 
+logger = logging.getLogger(__name__)
+
 
 class RawLog:
     """The raw log at a location.
@@ -37,6 +41,10 @@ class RawLog:
             return conform(stored, self.log.schema)
         return arrived(self.spark.read.schema(self.log.schema).parquet(self.table.path), after, until, self.log)
 
+    def size(self) -> int:
+        """The bytes that the log takes up."""
+        return Files(self.spark, self.table.path).size(self.table.path)
+
     def last_arrival(self) -> datetime | None:
         return self.read().agg(F.max(self.log.arrival)).first()[0]
 
@@ -63,6 +71,7 @@ class RawLog:
         if not self.table.exists():
             raise FileNotFoundError(f"there is no raw table at {self.table.path}; create it first")
         if name is not None and self.table.has_partition(f"????-??_{name}"):
+            logger.warning("skipping the load %s, which %s has received before", name, self.table.path)
             return
         loaded_at = in_utc(loaded_at or datetime.now(timezone.utc))
         stamped = self.stamp(batch, loaded_at)

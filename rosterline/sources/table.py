@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterline.functions.time import MICROSECOND, moment
-from rosterline.operators.skew import KeySet
+from rosterline.operators.skew import KeySet, Slices
 from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
@@ -115,15 +115,19 @@ class ParquetTable:
             rows = rows.where(F.col(layout.column) < moment(end))
         return rows.drop(PART)
 
-    def replace(self, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Create the table from the rows, or replace whatever it held."""
+    def replace(self, rows: DataFrame, layout: Layout = Layout(), slices: Slices | None = None) -> None:
+        """Create the table from the rows, or replace whatever it held.
+
+        Args:
+            slices: those of the rows' hot keys, if known, which saves computing the rows for a sample.
+        """
         description = _Description(rows.schema, layout)
         placed = rows.withColumn(PART, layout.partition())
         if self.exists():
             self._settle()
             self._commit(placed, description)
         else:
-            self._overwrite(placed, description)
+            self._overwrite(layout.arrange(placed, slices), description)
             self._write_new_file(self._description_file, description.to_json())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -277,7 +281,7 @@ class ParquetTable:
 
     def _publish(self, description: _Description, deletes: bool) -> None:
         rows = self.spark.read.schema(description.stored_schema).parquet(self._redo)
-        self._overwrite(rows, description)
+        self._overwrite(description.layout.arrange(rows), description)
         if deletes and description.rewritten:
             # A dynamic overwrite passes over partitions for which it has no rows.
             for name in set(description.rewritten) - set(_partitions_of(rows)):
@@ -285,10 +289,6 @@ class ParquetTable:
         self._files.write_text(self._description_file, description.to_json())
 
     def _overwrite(self, rows: DataFrame, description: _Description) -> None:
-        layout = description.layout
-        if layout.column is not None:
-            # Rebalancing packs small partitions into one task and splits those that are too large for one.
-            rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, *layout.sort)
         mode = "static" if description.rewritten is None else "dynamic"
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self._data)
 

@@ -19,8 +19,8 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, oldest file first."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """The rows of the Parquet files that arrive in a folder or below it, oldest file first."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.functions.time import WEEK, moment
-from rosterline.operators.history import NEVER_PROCESSED
 from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable
 from rosterline.quality.feed import out_of_order_events
@@ -79,13 +78,13 @@ def alert_out_of_order(
         if remembers:
             keys = KeySet(batch.scratch.keep(sightings.select(log.key).distinct()))
             earlier = batch.scratch.keep(keys.matching(latest_times.read()))
-            sightings = sightings.unionByName(earlier.withColumn(log.arrival, moment(NEVER_PROCESSED)))
+            sightings = sightings.unionByName(earlier.withColumn(log.arrival, moment(datetime.min)))
         # The alerts are stored first: a replay then skips them, although the memory may have moved on.
         alerts.append(out_of_order_events(sightings, log), batch.name)
         latest = sightings.groupBy(log.key).agg(F.max(log.time).alias(log.time))
         if remembers:
             latest_times.merge_prepared(latest, on=[log.key])
         else:
-            latest_times.replace(latest, Layout.by_key(log.key, [log.key], buckets))
+            latest_times.replace(latest, Layout.by_key(log.key, buckets))
 
     return for_each_batch(raw, alert, checkpoint, interval)

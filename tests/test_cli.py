@@ -105,3 +105,12 @@ def test_a_feed_with_new_attributes_is_loaded_into_the_same_log(spark, raw, ware
     assert rows(warehouse.history.read(), *EMPLOYEES_V2.attributes) == Counter(
         [("Ada", None, 10, None), ("Ada", "C7", 5_000_000_000, 2)]
     )
+
+
+def test_csv_files_stream_through_the_raw_log_into_the_marts(raw, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/seed.csv").write_text(SEED)
+    folders = [raw.table.path, f"{tmp_path}/inbox", "--rejects", f"{tmp_path}/rejects"]
+    assert main(["stream-csv", *folders, "--checkpoint", f"{tmp_path}/ingest"]) == 0
+    assert main(["stream", f"{raw.table.path}/data", warehouse.location, "--checkpoint", f"{tmp_path}/marts"]) == 0
+    assert rows(warehouse.current_state.read(), "employee_id", *EMPLOYEES.attributes) == Counter(STAFF)

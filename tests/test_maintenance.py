@@ -1,12 +1,13 @@
-"""Rolling back loads, erasing leavers and backfilling periods."""
+"""Rolling back loads, erasing leavers, backfilling periods and verifying the tables."""
 
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterline import refresh
-from rosterline.plans.maintenance import backfill_periods, purge_leavers, roll_back_loads
+from rosterline.plans.maintenance import backfill_periods, purge_leavers, roll_back_loads, verify
 from rosterline.schemas import IMPORTED_PERIODS
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
@@ -86,3 +87,12 @@ def test_a_backfill_cuts_overlaps_closes_gaps_and_can_be_repeated(spark, raw, wa
     assert rows(made) == Counter(row[:-1] for row in events)
     assert rows(warehouse.rejected_periods.read()) == Counter(periods[-2:])
     assert_warehouse_holds(warehouse, events)
+
+
+def test_verification_finds_a_lost_period_and_is_not_misled_by_waiting_loads(spark, raw, warehouse):
+    log = [event(1, f"2024-0{month}-01", salary=month) for month in (1, 2, 3)]
+    raw.create(frame(spark, [*log, event(2, "2024-01-01", arrival="2025-02-01")]))
+    refresh(warehouse, raw, until=at("2025-01-01"))
+    warehouse.history.delete_where(F.col("salary") == 2)
+    failed = {(row.model, row.test): row.failures for row in verify(warehouse, raw).failed}
+    assert failed == {("history", "same_rows"): 1, ("history", "unbroken_periods"): 1}

@@ -55,6 +55,8 @@ REPORTS = {
     audits.arrival_lag_profile: audits.ARRIVAL_LAGS_SQL,
     audits.lifecycle_violations: audits.LIFECYCLE_ISSUES_SQL,
     audits.history_integrity_check: audits.HISTORY_FAULTS_SQL,
+    audits.inherited_attribute_report: audits.INHERITED_ATTRIBUTES_SQL,
+    audits.unlisted_department_report: audits.UNLISTED_DEPARTMENTS_SQL,
     histories.history_as_known_at: histories.EARLIER_HISTORY_SQL,
     histories.bitemporal_history: histories.BITEMPORAL_HISTORY_SQL,
     histories.history_without_no_op_rows: histories.FUSED_HISTORY_SQL,
@@ -74,6 +76,7 @@ REPORTS = {
     payroll.top_paid_per_department: payroll.BEST_PAID_SQL,
     payroll.payslip_audit: payroll.PAYSLIP_AUDIT_SQL,
     payroll.retroactive_salary_changes: payroll.BACK_PAY_SQL,
+    payroll.missing_payslips: payroll.UNPAID_STAFF_SQL,
     organisation.reporting_chains: organisation.CHAINS_OF_COMMAND_SQL,
     organisation.manager_team_rollup: organisation.TEAM_TOTALS_SQL,
     estimates.approx_hot_employees: estimates.FLOODING_EMPLOYEES_SQL,

@@ -12,7 +12,7 @@ from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout
 from rosterline.sources.scratch import CHECKPOINT_SETTING, Scratch
 from rosterline.sources.table import ParquetTable
-from tests.support import Stopped, at, frame, rows, stop, stored_files
+from tests.support import Stopped, at, frame, rows, session_settings, stop, stored_files
 
 COLUMNS = "id long, name string, pay decimal(6,2)"
 STORED = [(number, f"old {number}", number) for number in range(20)]
@@ -21,7 +21,7 @@ STORED = [(number, f"old {number}", number) for number in range(20)]
 @pytest.fixture
 def table(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "table"))
-    table.replace(frame(spark, STORED, COLUMNS), Layout.by_key("id", ["id"], buckets=4))
+    table.replace(frame(spark, STORED, COLUMNS), Layout.by_key("id", buckets=4))
     return table
 
 
@@ -114,6 +114,16 @@ def test_reads_by_key_and_by_time_open_no_other_partition(spark, table, tmp_path
     assert rows(by_time.read_range(at("2024-02-01"), at("2024-03-01"))) == Counter(times[1:3])
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path, as_if_large):
+    table = ParquetTable(spark, str(tmp_path / "skewed"))
+    periods = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "id AS start")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(periods, Layout.by_key("key", buckets=4, then_by=["start"]))
+    hot_rows_per_file = rows(table.read_key(-1).select(F.input_file_name()))
+    assert hot_rows_per_file.total() == 1000
+    assert len(hot_rows_per_file) >= 3
+
+
 def test_a_named_batch_is_appended_once(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "appended"))
     for name in ("first", "second", "first"):
