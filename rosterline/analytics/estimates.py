@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import month_start
+from rosterline.operators.skew import parallelism
 from rosterline.operators.staging import is_usable
 from rosterline.schemas import ARRIVAL, EMPLOYEE
 
@@ -56,8 +57,8 @@ def flooding_employees(raw: DataFrame, share: float = 0.001) -> DataFrame:
     that qualify. A second pass counts just those, so the other ids are never shuffled.
     """
     ids = raw.select(EMPLOYEE).dropna()
-    # The summaries of all tasks are merged in one place, so their number is tied to the cluster's size.
-    summarised = ids.coalesce(2 * raw.sparkSession.sparkContext.defaultParallelism)
+    # The summaries of all tasks are merged in one place, so their number is kept from growing with the log.
+    summarised = ids.coalesce(parallelism(raw.sparkSession))
     frequent = summarised.stat.freqItems([EMPLOYEE], share / 2).toDF("ids")
     candidates = frequent.select(F.explode("ids").alias("candidate"))
     counts = (

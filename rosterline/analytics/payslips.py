@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.analytics.workforce import staff_at_month_ends
-from rosterline.functions.time import MICROSECOND, Months, close_of_day, elapsed, start_of_day
+from rosterline.functions.time import MICROSECOND, Months, close_of_day, elapsed, moment, start_of_day
 from rosterline.operators.asof import asof_join
 from rosterline.operators.bitemporal import beliefs_about
+from rosterline.operators.history import valid_during
 from rosterline.operators.skew import Slices
 from rosterline.operators.timeline import Timeline, last_known, running_sum
 from rosterline.schemas import ARRIVAL, EMPLOYEE, EVENT_TIME
@@ -26,6 +29,14 @@ def with_state_when_paid(payslips: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _in_paid_range(payslips: DataFrame) -> Column:
+    """Whether a period touches the days from the first pay period to the last, as a filter that reaches the scan."""
+    first, last = payslips.agg(F.min("period_start"), F.max("period_end")).first()
+    if first is None or last is None:
+        return F.lit(False)
+    return valid_during(datetime.combine(first, time.min), datetime.combine(last, time.max))
+
+
 def _meter_readings(periods: DataFrame, payslips: DataFrame) -> DataFrame:
     """Active periods, and between them a reading at the start and at the end of each payslip's span."""
     span = F.array(start_of_day("period_start"), start_of_day(F.date_add("period_end", 1)))
@@ -44,6 +55,7 @@ def audit_payslips(payslips: DataFrame, history: DataFrame) -> DataFrame:
     """
     order = ["at", "payslip_id", "edge"]
     payslips = payslips.select("payslip_id", EMPLOYEE, "gross_pay", "period_start", "period_end")
+    history = history.where(_in_paid_range(payslips))
     slices = Slices.plan(_meter_readings(history, payslips), EMPLOYEE, order)
     start, end, salary = F.col("period.valid_from"), F.col("period.valid_to"), F.col("period.salary")
     length = elapsed(start, end, MICROSECOND)
@@ -93,14 +105,12 @@ def back_pay_candidates(payslips: DataFrame, raw: DataFrame) -> DataFrame:
     """The payslips for which the salary at the close of the pay period is no longer what it was when paid."""
     scratch = Scratch(payslips.sparkSession)
     subject = [EMPLOYEE, EVENT_TIME]
-    slips = scratch.keep(
-        payslips.select("payslip_id", EMPLOYEE, "period_end", "paid_at")
-        .dropna()
-        .distinct()
-        .withColumn(EVENT_TIME, close_of_day("period_end"))
-    )
+    slips = payslips.select("payslip_id", EMPLOYEE, "period_end", "paid_at").dropna().distinct()
+    slips = scratch.keep(slips.withColumn(EVENT_TIME, close_of_day("period_end")))
+    (last_moment,) = slips.agg(F.max(EVENT_TIME)).first()
+    events = raw.where(F.col(EVENT_TIME) <= moment(last_moment or datetime.min))
     moments = slips.groupBy(*subject).agg(F.min("paid_at").alias(ARRIVAL))
-    beliefs = scratch.keep(beliefs_about(moments, raw, ["salary"]))
+    beliefs = scratch.keep(beliefs_about(moments, events, ["salary"]))
     today = beliefs.where(F.col("known_to").isNull()).select(*subject, F.col("salary").alias("salary_now"))
     outdated = scratch.keep(
         beliefs.dropna(subset="known_to").join(today, subject).where(~F.col("salary").eqNullSafe(F.col("salary_now")))

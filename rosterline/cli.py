@@ -48,7 +48,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "end": {**_TIME, "help": "first later arrival time to keep"},
     "--mode": {"choices": MODES, "default": "incremental"},
     "--until": {**_TIME, "help": "leave out the rows that arrived later"},
-    "--staging-grain": {"choices": list(TIME_GRAINS), "default": "month", "help": "business time per partition"},
+    "--staging-grain": {"choices": list(TIME_GRAINS), "help": "business time per partition (default: by size)"},
     "--loaded-at": {**_TIME, "help": "arrival time of the load (default: now)"},
     "--name": {"required": True, "help": "identifies the load, so that a retry adds nothing"},
     "--rejects": {"required": True, "help": "table for the unreadable lines"},

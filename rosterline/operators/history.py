@@ -22,10 +22,14 @@ def is_active(log: ChangeLog = EMPLOYEES) -> Column:
     return F.col(log.operation) != log.delete_operation
 
 
+def valid_during(first: datetime, last: datetime) -> Column:
+    """Whether a period holds at any moment of an inclusive range. Its end does not belong to it; a null end is open."""
+    return (F.col("valid_from") <= moment(last)) & (F.isnull("valid_to") | (F.col("valid_to") > moment(first)))
+
+
 def valid_at(when: datetime) -> Column:
-    """Whether a period holds at a moment. Its start belongs to it, its end does not, a null end is open."""
-    instant = moment(when)
-    return (F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant))
+    """Whether a period holds at a moment."""
+    return valid_during(when, when)
 
 
 def forward_fill(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:

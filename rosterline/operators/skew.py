@@ -42,15 +42,19 @@ def position(columns: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
-    """Half of what an evenly loaded shuffle partition would hold, but no less than the configured least."""
-    partitions = max(
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large stage."""
+    return max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 1),
         spark.sparkContext.defaultParallelism,
     )
+
+
+def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
+    """Half of what an evenly loaded shuffle partition would hold, but no less than the configured least."""
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(least, total_rows // min(2 * partitions, MAX_CUTS), 1)
+    return max(least, total_rows // min(2 * parallelism(spark), MAX_CUTS), 1)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from rosterline.plans.views import Questions, register_views
 from rosterline.plans.warehouse import Warehouse
 from rosterline.quality.data_tests import Verdict, count_failures, standard_suite
 from rosterline.schemas import EMPLOYEES, ChangeLog
+from rosterline.sources.layout import time_grain
 from rosterline.sources.raw_log import RawLog
 
 logger = logging.getLogger(__name__)
@@ -81,18 +82,19 @@ def run(
     *,
     log: ChangeLog = EMPLOYEES,
     until: datetime | None = None,
-    grain: str = "month",
+    grain: str | None = None,
     questions: Questions | None = None,
 ) -> RunReport:
     """Refresh all tables under ``target_location`` from the raw log, which is only read, and test them.
 
     Args:
-        grain: the span of business time per partition when staging is built.
+        grain: the span of business time per partition when staging is built; by default it suits the log's size.
         questions: if given, the tables, the forward fill and the business queries are also registered
             as views of the session.
     """
-    warehouse = Warehouse(spark, target_location, log, staging_grain=grain)
-    recomputed = refresh(warehouse, RawLog(spark, raw_location, log), mode, until)
+    raw = RawLog(spark, raw_location, log)
+    warehouse = Warehouse(spark, target_location, log, staging_grain=grain or time_grain(raw.size()))
+    recomputed = refresh(warehouse, raw, mode, until)
     if questions is not None:
         register_views(warehouse, questions)
     return RunReport(recomputed, check(warehouse))

@@ -28,20 +28,30 @@ def bucket_count(expected_bytes: int) -> int:
     return min(max(expected_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
+def time_grain(expected_bytes: int) -> str:
+    """The span of time per partition that suits a table of this size, which covers some years."""
+    return "day" if expected_bytes > 1000 * BUCKET_BYTES else "month"
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Partitions let reads and merges skip folders; the sort order lets Parquet statistics skip pages."""
+    """Partitions let reads and merges skip folders; the sort order lets Parquet statistics skip pages.
+
+    Attributes:
+        shuffle: false if rows come grouped by partition of their own accord, as those of a log do by arrival.
+    """
 
     column: str | None = None
     sort: tuple[str, ...] = ()
     grain: str | None = None
     buckets: int | None = None
+    shuffle: bool = True
 
     @classmethod
-    def by_time(cls, column: str, sort: Sequence[str], grain: str = "month") -> Layout:
+    def by_time(cls, column: str, sort: Sequence[str], grain: str = "month", shuffle: bool = True) -> Layout:
         if grain not in TIME_GRAINS:
             raise ValueError(f"the grain must be one of {', '.join(TIME_GRAINS)}, not {grain!r}")
-        return cls(column, tuple(sort), grain=grain)
+        return cls(column, tuple(sort), grain=grain, shuffle=shuffle)
 
     @classmethod
     def by_key(cls, column: str, buckets: int, then_by: Sequence[str] = ()) -> Layout:
@@ -66,11 +76,12 @@ class Layout:
         if self.column is None:
             return rows
         order = self.sort[1:]
-        slice_number = F.lit(0)
         if self.buckets and order:
-            slice_number = (slices or Slices.plan(rows, self.column, order)).number(self.column, order)
-        spread = rows.withColumn("_slice", slice_number).hint("rebalance", PART, "_slice").drop("_slice")
-        return spread.sortWithinPartitions(PART, *self.sort)
+            number = (slices or Slices.plan(rows, self.column, order)).number(self.column, order)
+            rows = rows.withColumn("_slice", number).hint("rebalance", PART, "_slice").drop("_slice")
+        elif self.shuffle:
+            rows = rows.hint("rebalance", PART)
+        return rows.sortWithinPartitions(PART, *self.sort)
 
     def may_hold(self, earliest: datetime | None, latest: datetime | None) -> Column:
         """Whether a partition of a time layout can have rows in the inclusive range; None sets no limit."""

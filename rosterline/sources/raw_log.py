@@ -52,7 +52,7 @@ class RawLog:
         """Create or replace the table: empty, or holding rows that already have their arrival times."""
         if rows is None:
             rows = conform(self.spark.range(0), self.log.schema)
-        layout = Layout.by_time(self.log.arrival, sort=[self.log.time])
+        layout = Layout.by_time(self.log.arrival, sort=[self.log.time], shuffle=False)
         self.table.replace(_checked(rows, self.log.schema), layout)
 
     def stamp(self, batch: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.analytics.payslips import with_state_when_paid
-from rosterline.functions.time import moment
+from rosterline.operators.history import valid_during
+from rosterline.operators.skew import KeySet
 from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
 
@@ -17,17 +18,17 @@ def enrich_payslips(
 ) -> StreamingQuery:
     """Append each payslip once, with the period of the stored history in which it was paid.
 
-    Copies may arrive any time apart, so the state store keeps every payslip id. For a large feed, use
-    the RocksDB state store provider.
+    Copies may arrive any time apart, so every id has to be remembered. The table itself is that memory.
+    A state store would hold them all a second time, and would send all copies of a payslip to one task.
     """
 
     def enrich(batch: MicroBatch) -> None:
-        slips, paid = batch.scratch.keep_measured(batch.rows, first=F.min("paid_at"), last=F.max("paid_at"))
-        if paid["first"] is None:
-            periods = history.read().limit(0)
-        else:
-            ended_before = (F.col("valid_to") <= moment(paid["first"])).eqNullSafe(True)
-            periods = history.read().where((F.col("valid_from") <= moment(paid["last"])) & ~ended_before)
-        enriched.append(with_state_when_paid(slips, periods), batch.name)
-
-    return for_each_batch(payslips.dropDuplicates(["payslip_id"]), enrich, checkpoint, interval)
+        slips, paid = batch.scratch.keep_measured(batch.rows.distinct(), first=F.min("paid_at"), last=F.max("paid_at"))
+        periods = history.read().where(valid_during(*paid) if paid["first"] else F.lit(False))
+        tagged = with_state_when_paid(slips, periods)
+        if enriched.exists():
+            stored = KeySet(slips.select("payslip_id")).matching(enriched.read())
+            tagged = tagged.join(stored, "payslip_id", "left_anti")
+        enriched.append(tagged, batch.name)
+
+    return for_each_batch(payslips, enrich, checkpoint, interval)

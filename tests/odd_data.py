@@ -104,7 +104,7 @@ def _orders(random: Random) -> list[tuple]:
     ]
 
 
-def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
+def write_tables(folder: Path, seed: int = 1) -> str:
     """Write every table that the queries read, and return the folder."""
     random = Random(seed)
     tables = {
@@ -118,5 +118,5 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "orders": (_orders(random), ORDERS.schema),
     }
     for name, (records, schema) in tables.items():
-        write_parquet(folder / f"{name}.parquet", [] if empty else records, schema)
+        write_parquet(folder / f"{name}.parquet", records, schema)
     return str(folder)
