@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from rosterline.functions.time import MICROSECOND, moment, since_epoch
 from rosterline.operators import belief_sweep
 from rosterline.operators.history import is_active, log_slices
-from rosterline.operators.skew import Slices
+from rosterline.operators.skew import SLICE, Slices
 from rosterline.operators.staging import keep_greatest, usable_events
 from rosterline.schemas import EMPLOYEES, ChangeLog, schema_of
 
@@ -85,12 +85,11 @@ def _encode(events: DataFrame, tag: Column, log: ChangeLog, slices: Slices) -> D
     # Doubled times leave a free place just after every instant, where a question about it can stand.
     encoded = {
         "_key": F.col(log.key),
-        "_slice": slices.number(log.key, [log.time]),
         "_arrival": since_epoch(log.arrival, MICROSECOND),
         "_time": since_epoch(log.time, MICROSECOND) * 2,
         "_tag": tag,
     }
-    return events.withColumns(encoded)
+    return slices.assign(events, log.key, [log.time]).withColumns(encoded)
 
 
 def _timestamp(micros: Column) -> Column:
@@ -109,13 +108,13 @@ def _replay(events: DataFrame, values: Sequence[str], precedence: Sequence[str]
     """The versions of all periods, with each slice of each key taken on its own."""
     schema = schema_of(
         _key=events.schema["_key"].dataType,
-        _slice=IntegerType(),
+        **{SLICE: IntegerType()},
         **dict.fromkeys(["_arrival", "_until", "_time", "_next_time"], LongType()),
         **dict.fromkeys(["_tag", *values], StringType()),
     )
-    order = ["_key", "_slice", "_arrival", "_time"]
+    order = ["_key", SLICE, "_arrival", "_time"]
     return (
-        events.repartition("_key", "_slice")
+        events.repartition("_key", SLICE)
         .sortWithinPartitions(*order, *precedence)
         .select(*order, "_tag", *(F.col(name).cast("string") for name in values))
         .mapInArrow(partial(belief_sweep.sweep_partition, schema=to_arrow_schema(schema)), schema)
@@ -130,20 +129,20 @@ def _replay_sliced(
     if not slices.hot_keys:
         return _replay(events, attributes, precedence)
     hot = events.where(slices.is_hot("_key"))
-    loads_so_far = Window.partitionBy("_key", "_slice").orderBy("_arrival")
+    loads_so_far = Window.partitionBy("_key", SLICE).orderBy("_arrival")
     first_times = (
-        hot.groupBy("_key", "_slice", "_arrival")
+        hot.groupBy("_key", SLICE, "_arrival")
         .agg(F.min("_time").alias("_time"))
         .withColumn("_first_time", F.min("_time").over(loads_so_far))
         .where(F.col("_time") == F.col("_first_time"))
         .withColumn("_first_time", F.col("_first_time").cast("string"))
     )
     last_values = _replay(hot.withColumn("_tag", F.lit("summary")), attributes, precedence).where("_next_time IS NULL")
-    receivers = first_times.groupBy("_key", "_slice").agg(F.min("_arrival").alias("_arrival"))
+    receivers = first_times.groupBy("_key", SLICE).agg(F.min("_arrival").alias("_arrival"))
 
     inherited = _pass_on(last_values, attributes, receivers, direction=1).withColumn("_time", F.lit(_BEFORE_ALL_EVENTS))
     successors = _pass_on(first_times, ["_first_time"], receivers, direction=-1).select(
-        "_key", "_slice", "_arrival", F.col("_first_time").cast("long").alias("_time")
+        "_key", SLICE, "_arrival", F.col("_first_time").cast("long").alias("_time")
     )
     ends = inherited.unionByName(successors.dropna(subset="_time"), allowMissingColumns=True)
     ends = ends.withColumn("_tag", F.lit(belief_sweep.SILENT))
@@ -157,10 +156,10 @@ def _pass_on(summaries: DataFrame, values: Sequence[str], receivers: DataFrame,
     empty event just ahead of its own summary and sees what fills it. A ``direction`` of -1 takes the
     values from the slices after it instead.
     """
-    place = F.col("_slice").cast("long") * 2 * direction
+    place = F.col(SLICE).cast("long") * 2 * direction
     offers = summaries.select(
         "_key", "_arrival", (place + 1).alias("_time"), F.lit(belief_sweep.SILENT).alias("_tag"), *values
     )
     questions = receivers.select("_key", "_arrival", place.alias("_time"), F.lit("question").alias("_tag"))
-    answers = _replay(offers.unionByName(questions, allowMissingColumns=True).withColumn("_slice", F.lit(0)), values)
-    return answers.select("_key", F.shiftright(F.abs("_time"), 1).cast("int").alias("_slice"), "_arrival", *values)
+    answers = _replay(offers.unionByName(questions, allowMissingColumns=True).withColumn(SLICE, F.lit(0)), values)
+    return answers.select("_key", F.shiftright(F.abs("_time"), 1).cast("int").alias(SLICE), "_arrival", *values)

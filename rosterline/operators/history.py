@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
 from rosterline.operators.skew import Slices, position
-from rosterline.operators.staging import clean_events, stage_events, usable_events
+from rosterline.operators.staging import stage_events, usable_events
 from rosterline.operators.timeline import Timeline, following, last_known, overall_max
 from rosterline.schemas import EMPLOYEES, PROGRESS, ChangeLog
 
@@ -75,7 +75,7 @@ def build_current_state(staged: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFr
 
 def log_slices(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Slices:
     """Slices for the staged events or the history of a log, planned without computing either."""
-    return Slices.plan(clean_events(raw, log), log.key, [log.time])
+    return Slices.plan(usable_events(raw, log), log.key, [log.time], raw.count())
 
 
 def staged_timeline(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> Timeline:

@@ -31,6 +31,9 @@ DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 MAX_CUTS = 131_072
 SAMPLED_ROWS_PER_SLICE = 64
 
+# The column that holds the number of a row's slice.
+SLICE = "_slice"
+
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -65,7 +68,7 @@ class Slices:
     expensive one with the same types of key and order (the history derived from it).
 
     Attributes:
-        cuts: values of :func:`position` as JSON, which carries them to the executors as one literal.
+        cuts: ascending values of :func:`position`, as JSON, which carries many to the executors in one literal.
     """
 
     hot_keys: tuple[Any, ...] = ()
@@ -73,9 +76,13 @@ class Slices:
     cut_type: DataType | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str] = ()) -> Slices:
-        """Sample the key and order columns, and cut each hot key after every slice's worth of rows."""
-        total = rows.count()
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str] = (), total_rows: int | None = None) -> Slices:
+        """Sample the key and order columns, and cut each hot key after every slice's worth of rows.
+
+        Args:
+            total_rows: the number of rows, or a close bound on it, if that is cheaper to come by than a count.
+        """
+        total = rows.count() if total_rows is None else total_rows
         size = rows_per_slice(rows.sparkSession, total)
         if total <= HOT_KEY_SLICES * size:
             return cls()
@@ -86,12 +93,13 @@ class Slices:
         found = (
             sample.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("cut")))
             .where(f"number > 1 AND (number - 1) % {step} = 0")
-            .select("key", F.to_json("cut", _EXACT_JSON))
+            .select("key", "number", F.to_json("cut", _EXACT_JSON).alias("cut"))
             .collect()
         )
-        cut_counts = Counter(owner for owner, _ in found)
+        found.sort(key=lambda row: (row.key is None, row.key, row.number))
+        cut_counts = Counter(row.key for row in found)
         hot_keys = tuple(owner for owner, count in cut_counts.items() if count >= HOT_KEY_SLICES)
-        cuts = tuple(cut for owner, cut in found if cut_counts[owner] >= HOT_KEY_SLICES)
+        cuts = tuple(row.cut for row in found if cut_counts[row.key] >= HOT_KEY_SLICES)
         return cls(hot_keys, cuts, sample.schema["cut"].dataType)
 
     @property
@@ -104,19 +112,22 @@ class Slices:
         listed = F.col(key).isNotNull() & F.col(key).isin([k for k in self.hot_keys if k is not None])
         return listed | F.col(key).isNull() if None in self.hot_keys else listed
 
-    def number(self, key: str, order: Sequence[str]) -> Column:
-        """The slice of each row. It never decreases along a key's rows, and is 0 for ordinary keys."""
+    def assign(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """Add the number of each row's slice. It never decreases along a key's rows, and is 0 for ordinary keys."""
+        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return F.lit(0)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.cut_type), _EXACT_JSON))
-        here = position([key, *order])
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= here, passed + stride).otherwise(passed)
-
-        # A binary search for the number of cuts at or before the row.
-        return F.when(self.is_hot(key), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return rows
+        rows = rows.withColumn("_place", F.when(self.is_hot(key), position([key, *order])))
+        # A binary search for the number of cuts at or before the row. Each step finds one bit of it, and
+        # is a projection of its own so that the search stays in generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << bit
+            listed = ",".join(self.cuts[stride - 1 :: 2 * stride])
+            midpoints = F.from_json(F.lit(f"[{listed}]"), ArrayType(self.cut_type), _EXACT_JSON)
+            passed = F.when(F.get(midpoints, SLICE) <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+        # Spark traces a join key through projections, here at twice the cost per step, but not through a generator.
+        return rows.drop("_place").withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def join_by_key(

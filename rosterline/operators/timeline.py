@@ -16,9 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import as_column
-from rosterline.operators.skew import Slices, position
-
-SLICE = "_slice"
+from rosterline.operators.skew import SLICE, Slices, position
 
 
 @dataclass(frozen=True)
@@ -146,7 +144,7 @@ class Timeline:
         """Order the rows. Unless ``slices`` are given, they are sampled now to look for hot keys."""
         slices = slices or Slices.plan(rows, key, order)
         if slices.hot_keys:
-            rows = rows.withColumn(SLICE, slices.number(key, order))
+            rows = slices.assign(rows, key, order)
         return cls(rows, key, tuple(order), slices)
 
     @property

@@ -17,8 +17,12 @@ from rosterline.schemas import DEPARTMENTS, PAYSLIPS
 PAID_MONTHS = Months(date(2024, 7, 1), date(2024, 12, 31))
 
 _OVERLAPS = "valid_from < closes AND opens < coalesce(valid_to, TIMESTAMP 'infinity')"
-_WEIGHT = """(epoch_us(least(valid_to, closes)) - epoch_us(greatest(valid_from, opens)))
-             / (epoch_us(closes) - epoch_us(opens))"""
+_OVERLAP = "(epoch_us(least(valid_to, closes)) - epoch_us(greatest(valid_from, opens)))"
+_SPAN = "any_value(epoch_us(closes) - epoch_us(opens))"
+
+# Sums are exact, and become the nearest double by way of text.
+_SHARE = f"sum({_OVERLAP})::VARCHAR::DOUBLE / {_SPAN}"
+_PAY = f"sum({_OVERLAP} * coalesce(salary, 0))::VARCHAR::DOUBLE / {_SPAN} / 12"
 
 
 def monthly_payroll_cost(spark: SparkSession, data_dir: str, months: Months = inputs.REPORTING_MONTHS) -> DataFrame:
@@ -28,8 +32,7 @@ def monthly_payroll_cost(spark: SparkSession, data_dir: str, months: Months = in
 
 ACCRUED_COST_SQL = f"""
 WITH {MODELS}, {MONTHS}
-SELECT opens::DATE AS month_start, department, sum({_WEIGHT}) AS average_headcount,
-       sum({_WEIGHT} * coalesce(salary, 0) / 12) AS cost
+SELECT opens::DATE AS month_start, department, {_SHARE} AS average_headcount, {_PAY} AS cost
 FROM months JOIN history ON {_OVERLAPS} WHERE is_active GROUP BY month_start, department
 """
 
@@ -45,7 +48,8 @@ WITH {MODELS}
 SELECT CASE grouping(division, department) WHEN 0 THEN 'department' WHEN 1 THEN 'division' ELSE 'total' END
            AS rollup_level,
        division, department, count(*) AS headcount, sum(salary)::DECIMAL(20, 2) AS salary_sum,
-       min(salary) AS min_salary, max(salary) AS max_salary, median(salary::DOUBLE) AS median_salary
+       min(salary) AS min_salary, max(salary) AS max_salary,
+       median(salary::DECIMAL(18, 4))::DECIMAL(18, 3)::DOUBLE AS median_salary
 FROM (FROM current_state LEFT JOIN departments USING (department) WHERE is_active)
 GROUP BY ROLLUP (division, department)
 """
@@ -77,7 +81,7 @@ slips AS (
            (employee_id IS NOT NULL AND period_end >= period_start) IS TRUE AS sound
     FROM payslips),
 worked AS (
-    SELECT payslip_id, sum({_WEIGHT}) AS share, sum({_WEIGHT} * coalesce(salary, 0) / 12) AS pay
+    SELECT payslip_id, {_SHARE} AS share, {_PAY} AS pay
     FROM slips JOIN history USING (employee_id) WHERE sound AND is_active AND {_OVERLAPS} GROUP BY payslip_id)
 SELECT payslip_id, employee_id, gross_pay,
        CASE WHEN NOT sound THEN 'invalid' WHEN share IS NULL THEN 'not_employed' ELSE 'employed' END AS status,

@@ -1,4 +1,4 @@
-"""Stops the scheduled run between two writes and in the middle of one, and lets it recover."""
+"""A drill for the scheduled run: it is stopped between two writes and in the middle of one, and has to recover."""
 
 from __future__ import annotations
 
@@ -9,37 +9,34 @@ from pyspark.sql import functions as F
 
 from rosterline.plans.refresh import refresh, run, update_staging
 from rosterline.plans.warehouse import HISTORY, Warehouse
+from rosterline.quality.integrity import rows_per_entity
 from rosterline.queries import inputs
 from rosterline.queries.builds import RUN_CUTS
 from rosterline.queries.model_sql import MODELS
-from rosterline.quality.integrity import rows_per_entity
-from rosterline.sources.layout import PART
+from rosterline.sources.layout import MIN_BUCKETS, PART
 from rosterline.sources.table import ParquetTable
 
 
-class Stopped(Exception):
-    """Stands for the job being killed."""
-
-
-class StopsWhileWriting(ParquetTable):
-    """Replaces half of the partitions that it should and then dies, leaving old and new files side by side."""
+class _StopsWhileWriting(ParquetTable):
+    """Replaces only its first buckets and then gives up, leaving old and new files side by side."""
 
-    def _overwrite(self, rows, description) -> None:
-        super()._overwrite(rows.where(F.col(PART).cast("int") % 2 == 0), description)
-        raise Stopped
+    def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
+        super()._overwrite(rows.where(F.col(PART).cast("int") < MIN_BUCKETS // 2), whole_table)
+        raise InterruptedError(f"stopped while writing {self.path}")
 
 
-def incremental_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raw, target = inputs.raw_log(spark, sf_dir), inputs.new_location(spark, "warehouse")
+def incremental_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's current state and numbers of stored rows after three runs, of which two were stopped."""
+    raw, target = inputs.raw_log(spark, data_dir), inputs.new_location(spark, "warehouse")
     first, second, _ = RUN_CUTS
     run(spark, raw.table.path, target, until=first)
 
     update_staging(Warehouse(spark, target), raw, until=second)
 
-    doomed = Warehouse(spark, target)
-    doomed.marts[HISTORY] = StopsWhileWriting(spark, doomed.history.path)
-    with suppress(Stopped):
-        refresh(doomed, raw)
+    interrupted = Warehouse(spark, target)
+    interrupted.marts[HISTORY] = _StopsWhileWriting(spark, interrupted.history.path)
+    with suppress(InterruptedError):
+        refresh(interrupted, raw)
 
     run(spark, raw.table.path, target)
     return rows_per_entity(**Warehouse(spark, target).read_models())

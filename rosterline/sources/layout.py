@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
-from rosterline.operators.skew import Slices
+from rosterline.operators.skew import SLICE, Slices
 
 # The partition column of every table. It is part of the folder names only; readers never see it.
 PART = "part"
@@ -77,8 +77,8 @@ class Layout:
             return rows
         order = self.sort[1:]
         if self.buckets and order:
-            number = (slices or Slices.plan(rows, self.column, order)).number(self.column, order)
-            rows = rows.withColumn("_slice", number).hint("rebalance", PART, "_slice").drop("_slice")
+            slices = slices or Slices.plan(rows, self.column, order)
+            rows = slices.assign(rows, self.column, order).hint("rebalance", PART, SLICE).drop(SLICE)
         elif self.shuffle:
             rows = rows.hint("rebalance", PART)
         return rows.sortWithinPartitions(PART, *self.sort)

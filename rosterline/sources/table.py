@@ -127,7 +127,7 @@ class ParquetTable:
             self._settle()
             self._commit(placed, description)
         else:
-            self._overwrite(layout.arrange(placed, slices), description)
+            self._overwrite(layout.arrange(placed, slices), whole_table=True)
             self._write_new_file(self._description_file, description.to_json())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -281,15 +281,15 @@ class ParquetTable:
 
     def _publish(self, description: _Description, deletes: bool) -> None:
         rows = self.spark.read.schema(description.stored_schema).parquet(self._redo)
-        self._overwrite(description.layout.arrange(rows), description)
+        self._overwrite(description.layout.arrange(rows), whole_table=description.rewritten is None)
         if deletes and description.rewritten:
             # A dynamic overwrite passes over partitions for which it has no rows.
             for name in set(description.rewritten) - set(_partitions_of(rows)):
                 rows.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self._data}/{PART}={name}")
         self._files.write_text(self._description_file, description.to_json())
 
-    def _overwrite(self, rows: DataFrame, description: _Description) -> None:
-        mode = "static" if description.rewritten is None else "dynamic"
+    def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
+        mode = "static" if whole_table else "dynamic"
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self._data)
 
     def _write_new_file(self, path: str, text: str) -> None:

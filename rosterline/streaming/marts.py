@@ -36,14 +36,16 @@ def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 
 def _update_models(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> None:
-    log = warehouse.log
-    warehouse.merge_into_staging(raw)
-    if any(table.exists() for table in warehouse.marts.values()):
-        # Batches need not come in order of arrival, so the marts' progress column cannot say who changed.
-        keys = KeySet(scratch.keep(raw.where(is_usable(log)).select(log.key).distinct()))
-        warehouse.recompute(keys, scratch.keep(keys.matching(warehouse.staging.read())))
-    else:
+    if not any(table.exists() for table in warehouse.marts.values()):
+        warehouse.merge_into_staging(raw)
         warehouse.for_each_mart(warehouse.rebuild_mart)
+        return
+    # Batches need not come in order of arrival, so the marts' progress column cannot say who changed.
+    changed = raw.where(is_usable(warehouse.log)).select(warehouse.log.key).distinct()
+    keys, _ = side_by_side(
+        warehouse.spark, lambda: KeySet(scratch.keep(changed)), lambda: warehouse.merge_into_staging(raw)
+    )
+    warehouse.recompute(keys, scratch.keep(keys.matching(warehouse.staging.read())))
 
 
 def maintain_warehouse(

@@ -13,7 +13,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -108,15 +107,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Both must have the same columns and rows, in any order. Doubles may differ in their last digits."""
+    """Both must have the same columns and exactly the same rows, in any order."""
 
-    def in_order(table: pa.Table) -> list[tuple]:
-        records = zip(*(column.to_pylist() for column in table.columns))
-        return sorted(records, key=lambda record: [repr(value) for value in record if not isinstance(value, float)])
-
-    def tolerant(record: tuple) -> tuple:
-        return tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in record)
+    def records(table: pa.Table) -> Counter:
+        return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
     found, expected = result.toArrow(), run_sql(sql, data_dir)
     assert found.column_names == expected.column_names
-    assert in_order(found) == list(map(tolerant, in_order(expected)))
+    assert found.schema.types == expected.schema.types
+    assert records(found) == records(expected)

@@ -13,6 +13,7 @@ from rosterline.queries import (
     maintenance,
     organisation,
     payroll,
+    recovery,
     workforce,
 )
 from tests.support import assert_matches_sql, session_settings
@@ -27,6 +28,7 @@ JOBS = {
     builds.current_state_full_build: builds.CURRENT_STATE_SQL,
     builds.current_state_incremental_merge: builds.CURRENT_STATE_SQL,
     builds.full_refresh_run: builds.MODEL_TOTALS_SQL,
+    recovery.incremental_run_restart: recovery.RECOVERED_TABLES_SQL,
     builds.staging_schema_sync: builds.SYNCED_STAGING_SQL,
     builds.history_schema_sync: builds.SYNCED_HISTORY_SQL,
     maintenance.late_event_repair: maintenance.REPAIRED_PERIODS_SQL,

@@ -87,8 +87,8 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch):
 def test_a_stop_after_old_files_are_gone_and_before_new_ones_are_in_loses_nothing(spark, table, monkeypatch):
     overwrite = ParquetTable._overwrite
 
-    def lose_most_rows(self, content, description):
-        overwrite(self, content.where("id = 0"), description)
+    def lose_most_rows(self, content, whole_table):
+        overwrite(self, content.where("id = 0"), whole_table)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):

@@ -1,6 +1,7 @@
 """Sliced windows and joins must give what plain ones give, while spreading hot keys."""
 
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.operators import timeline
 from rosterline.operators.asof import asof_join
-from rosterline.operators.skew import Slices, join_by_key, rows_per_slice
+from rosterline.operators.skew import SLICE, Slices, join_by_key, rows_per_slice
 from rosterline.operators.timeline import Timeline
 from tests.support import frame, rows
 
@@ -23,7 +24,7 @@ def skewed(spark):
     return frame(spark, [*records, (1, None, 7), (2, None, None)], "key long, time long, value long")
 
 
-def test_every_scan_equals_its_plain_window(skewed, as_if_large):
+def test_every_scan_equals_its_plain_window_wherever_the_cuts_are(skewed, as_if_large):
     in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("time"))
     plain = {
         timeline.last_known: F.last("value", ignorenulls=True).over(in_order),
@@ -37,7 +38,7 @@ def test_every_scan_equals_its_plain_window(skewed, as_if_large):
     expected = rows(skewed.select("*", *plain.values()))
     planned = Slices.plan(skewed, "key", ["time"])
     assert set(planned.hot_keys) == {1, None}
-    for slices in (planned, Slices()):
+    for slices in (planned, Slices(), replace(planned, cuts=planned.cuts[::-2])):
         scans = {scan.__name__: scan("value") for scan in plain}
         assert rows(Timeline.of(skewed, "key", ["time"], slices).scan(**scans).rows) == expected
 
@@ -53,7 +54,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_under_the_default_settings
     total = 1_500_000
     log = spark.range(total).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "xxhash64(id) AS time")
     slices = Slices.plan(log, "key", ["time"])
-    (largest,) = log.groupBy("key", slices.number("key", ["time"])).count().agg(F.max("count")).first()
+    (largest,) = slices.assign(log, "key", ["time"]).groupBy("key", SLICE).count().agg(F.max("count")).first()
     assert slices.hot_keys == (-1,)
     assert largest < 1.5 * rows_per_slice(spark, total) < total / 10
 
