@@ -7,9 +7,10 @@ data test failed.
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ from rosterline.streaming.marts import maintain_warehouse
 
 DATA_TESTS_FAILED = 3
 
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"rosterline.queries.{name}")
+    except (AttributeError, ImportError) as error:
+        raise ArgumentTypeError(f"rosterline.queries has no {name}") from error
+
+
 _TIME = {"type": datetime.fromisoformat}
 
 # Every argument, described once. Each command lists those that it takes.
@@ -40,6 +49,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "raw": {"help": "location of the raw log"},
     "target": {"help": "folder that holds staging and the marts"},
     "source": {"help": "folder of the files to read"},
+    "query": {"type": _named_query, "help": "module and function, such as workforce.daily_headcount"},
     "employee_id": {"type": int},
     "employee_ids": {"type": int, "nargs": "+"},
     "full_name": {"help": "the name as it is now, exactly"},
@@ -169,12 +179,18 @@ class Commands:
         wanted = self.args.employee_id
         self._answer(lookups.state_at, self.warehouse.history.read_key(wanted), wanted, self.args.moment)
 
+    def query(self) -> None:
+        """Run one of rosterline.queries over a folder of input tables."""
+        self._deliver(self.args.query(self.spark, self.args.source))
+
     def _periods_of_name(self) -> DataFrame:
         warehouse = self.warehouse
         return lookups.periods_of_named(warehouse.history.read(), warehouse.current_state.read(), self.args.full_name)
 
     def _answer(self, question: Callable[..., DataFrame], *arguments: Any, **options: Any) -> None:
-        rows = question(*arguments, attributes=self.log.attributes, **options)
+        self._deliver(question(*arguments, attributes=self.log.attributes, **options))
+
+    def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
             rows.write.parquet(self.args.output)
         else:
@@ -202,6 +218,7 @@ _COMMANDS = {
     Commands.staff_at: ["target", "moment", "--output"],
     Commands.first_state: ["target", "full_name", "--output"],
     Commands.state_at: ["target", "employee_id", "moment", "--output"],
+    Commands.query: ["query", "source", "--output"],
 }
 
 

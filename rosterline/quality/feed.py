@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.time import DAY, SECOND, WEEK, elapsed, month_start
 from rosterline.operators.history import staged_timeline
-from rosterline.operators.skew import Slices
+from rosterline.operators.skew import KeySet, Slices
 from rosterline.operators.staging import is_usable, usable_events
 from rosterline.operators.timeline import Timeline, previous, running_max
 from rosterline.schemas import EMPLOYEES, ChangeLog
+from rosterline.sources.scratch import Scratch
 
 
 def rule_breaches(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
@@ -36,6 +37,14 @@ def blocked_rows(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     return rule_breaches(raw.where(~is_usable(log)), log).drop("blocked")
 
 
+def _possible_repeats(events: DataFrame, log: ChangeLog) -> DataFrame:
+    """The rows whose event has a hash that occurs twice, which spares all others the wider shuffles that follow."""
+    scratch = Scratch(events.sparkSession)
+    hashed = events.withColumn("_event", F.xxhash64(log.key, log.time))
+    repeated = KeySet(scratch.keep(hashed.groupBy("_event").count().where("count > 1").select("_event")))
+    return scratch.keep(repeated.matching(hashed).drop("_event"))
+
+
 def repeated_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """The events that arrived more than once.
 
@@ -43,7 +52,7 @@ def repeated_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     contradicts itself, so that arrival time cannot pick the winner.
     """
     version, last = F.col("version"), F.col("last")
-    events = usable_events(raw, log)
+    events = _possible_repeats(usable_events(raw, log), log)
     versions = events.groupBy(log.time, log.key, F.struct(*log.precedence[1:]).alias("version")).agg(
         F.count("*").alias("copies"), F.min(log.arrival).alias("first"), F.max(log.arrival).alias("last")
     )

@@ -21,6 +21,8 @@ from rosterline.schemas import ARRIVAL, EMPLOYEE, EMPLOYEES_V2, PROGRESS
 # The arrival times up to which successive runs see the log; None is all of it.
 RUN_CUTS = (datetime(2025, 1, 1), datetime(2025, 6, 24), None)
 
+SAMPLE_QUESTIONS = Questions(102, "Alice Johnson", state_at=datetime(2024, 1, 12, 15), active_at=inputs.YEAR_END_2024)
+
 
 def _built(spark: SparkSession, data_dir: str, *marts: Mart, cuts: Sequence[datetime | None] = (None,)) -> Warehouse:
     """A new warehouse after one run per cut. The first builds its tables in full, the others merge."""
@@ -91,10 +93,9 @@ def current_state_incremental_merge(spark: SparkSession, data_dir: str) -> DataF
 CURRENT_STATE_SQL = f"WITH {MODELS} SELECT * FROM current_state"
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_run(spark: SparkSession, data_dir: str, questions: Questions = SAMPLE_QUESTIONS) -> DataFrame:
     """Control totals of every model after a full run of the entry point."""
     source = inputs.raw_log(spark, data_dir).table.path
-    questions = Questions(102, "Agency Pool Record", datetime(2024, 1, 12, 15), inputs.YEAR_END_2024)
     run(spark, source, inputs.new_location(spark, "warehouse"), "full", questions=questions)
     return summarise_models(spark)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,19 +19,18 @@ PART = "part"
 # How much of an ISO date names the partition.
 TIME_GRAINS = {"year": 4, "month": 7, "day": 10}
 
-BUCKET_BYTES = 256 << 20
 MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 
 
 def bucket_count(expected_bytes: int) -> int:
-    """How many buckets suit a table of this size. A bucket that outgrows one file is written as several."""
-    return min(max(expected_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+    """How many buckets suit a table. Their number and size grow together: 128 for a gigabyte, 4,096 for a terabyte."""
+    return min(max(math.isqrt(expected_bytes // 2**16), MIN_BUCKETS), MAX_BUCKETS)
 
 
 def time_grain(expected_bytes: int) -> str:
-    """The span of time per partition that suits a table of this size, which covers some years."""
-    return "day" if expected_bytes > 1000 * BUCKET_BYTES else "month"
+    """The span of time per partition that suits a table which covers some years: days beyond 256 gigabytes."""
+    return "day" if expected_bytes > 256 * 2**30 else "month"
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ class RawLog:
         """
         if not self.table.exists():
             raise FileNotFoundError(f"there is no raw table at {self.table.path}; create it first")
-        if name is not None and self.table.has_partition(f"????-??_{name}"):
+        if name is not None and self.table.has_batch(name, prefix="????-??_"):
             logger.warning("skipping the load %s, which %s has received before", name, self.table.path)
             return
         loaded_at = in_utc(loaded_at or datetime.now(timezone.utc))

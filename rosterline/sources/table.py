@@ -86,9 +86,11 @@ class ParquetTable:
         """The bytes of Parquet that the table holds."""
         return self._files.size(self._data)
 
-    def has_partition(self, pattern: str) -> bool:
-        """Whether the name of a partition or appended batch matches the glob pattern."""
-        return self._files.any_match(f"{self._data}/{PART}={pattern}")
+    def has_batch(self, batch: str, prefix: str = "") -> bool:
+        """Whether a batch was appended under this name, or under it and a prefix given as a glob pattern."""
+        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"{batch!r} cannot be used as the name of a batch")
+        return self._files.any_match(f"{self._data}/{PART}={prefix}{batch}")
 
     def read(self) -> DataFrame:
         return self._scan().drop(PART)
@@ -136,14 +138,14 @@ class ParquetTable:
         A ``batch`` name makes the append repeatable: a batch that the table already has is skipped.
         Without a name, nothing is recorded if there are no rows.
         """
-        if batch is not None and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise ValueError(f"{batch!r} cannot be used as the name of a batch")
+        if batch is not None and self.has_batch(batch):
+            return
         if not self.exists():
             self._files.make_folder(self._data)
             self._write_new_file(self._description_file, _Description(rows.schema, Layout()).to_json())
         description = self._settle()
-        if batch is not None and self.has_partition(batch):
-            return
+        if description.layout.column is not None and description.layout.shuffle:
+            raise ValueError(f"appended rows would lie outside the layout of {self.path}; merge them instead")
         schema = covering_schema(description.schema, rows.schema)
         self.change_schema(schema)
         rows = conform(rows, schema)

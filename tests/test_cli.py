@@ -114,3 +114,10 @@ def test_csv_files_stream_through_the_raw_log_into_the_marts(raw, warehouse, tmp
     assert main(["stream-csv", *folders, "--checkpoint", f"{tmp_path}/ingest"]) == 0
     assert main(["stream", f"{raw.table.path}/data", warehouse.location, "--checkpoint", f"{tmp_path}/marts"]) == 0
     assert rows(warehouse.current_state.read(), "employee_id", *EMPLOYEES.attributes) == Counter(STAFF)
+
+
+def test_a_query_is_run_by_its_name(spark, odd_dir, capsys):
+    assert main(["query", "audits.arrival_lag_profile", odd_dir]) == 0
+    assert "beyond_week" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "audits.nothing", odd_dir])

@@ -107,6 +107,13 @@ def test_planted_rehires_are_linked_and_namesakes_who_overlap_are_not(spark):
     )
 
 
+def test_findings_on_odd_rows_do_not_depend_on_slicing(spark, odd_dir, request):
+    queries = [learning.salary_entry_anomalies, learning.duplicate_person_matching]
+    plain = [rows(query(spark, odd_dir)) for query in queries]
+    request.getfixturevalue("as_if_large")
+    assert [rows(query(spark, odd_dir)) for query in queries] == plain
+
+
 def test_findings_on_the_sample_tables_are_few_and_distinct(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     employees = run_sql(f"WITH {MODELS} SELECT employee_id FROM current_state", data_dir).num_rows

@@ -133,6 +133,11 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
         table.append(table.read(), "../elsewhere")
 
 
+def test_rows_cannot_be_appended_past_a_tables_buckets(table):
+    with pytest.raises(ValueError, match="merge them instead"):
+        table.append(table.read())
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder_and_removes_only_itself(spark):
     with Scratch(spark) as outer:
         kept = outer.keep(spark.range(3))
