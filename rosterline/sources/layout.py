@@ -19,7 +19,7 @@ PART = "part"
 # How much of an ISO date names the partition.
 TIME_GRAINS = {"year": 4, "month": 7, "day": 10}
 
-MIN_BUCKETS = 8
+MIN_BUCKETS = 16
 MAX_BUCKETS = 16_384
 
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
+
+from rosterline.schemas import schema_of
 
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
@@ -47,12 +49,13 @@ class SchemaChange:
 
 
 def covering_schema(old: StructType, new: StructType) -> StructType:
-    """All columns of both schemas. A shared one keeps its old type if that can hold the new values."""
-    kept = [
-        new[field.name] if field.name in new.names and not widens(new[field.name].dataType, field.dataType) else field
-        for field in old
-    ]
-    return StructType(kept + [field for field in new if field.name not in old.names])
+    """All columns of both schemas, in types that lose no value: the wider of the two, or else text."""
+    types = {field.name: field.dataType for field in old}
+    for field in new:
+        stored = types.setdefault(field.name, field.dataType)
+        if not widens(field.dataType, stored):
+            types[field.name] = field.dataType if widens(stored, field.dataType) else StringType()
+    return schema_of(**types)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -96,14 +96,19 @@ class ParquetTable:
         return self._scan().drop(PART)
 
     def read_key(self, value: Any) -> DataFrame:
-        """The rows with one value of the layout column, read from the one bucket that can hold them."""
-        description, _ = self._describe()
+        """The rows with one value of the layout column, without even listing the files of other buckets."""
+        description, unfinished = self._describe()
         layout = description.layout
         if not layout.buckets:
             raise ValueError(f"{self.path} is not laid out by key")
         wanted = F.lit(value).cast(description.schema[layout.column].dataType)
-        in_bucket = self._scan().where(F.col(PART) == layout.partition(wanted))
-        return in_bucket.where(F.col(layout.column) == wanted).drop(PART)
+        (bucket,) = self.spark.range(1, numPartitions=1).select(layout.partition(wanted)).first()
+        folder = f"{self._data}/{PART}={bucket}"
+        if not unfinished and self._files.exists(folder):
+            in_bucket = self.spark.read.schema(description.schema).parquet(folder)
+        else:
+            in_bucket = self._scan().where(F.col(PART) == bucket).drop(PART)
+        return in_bucket.where(F.col(layout.column) == wanted)
 
     def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows whose layout column is in ``[start, end)``, without opening other partitions."""
@@ -133,19 +138,19 @@ class ParquetTable:
             self._write_new_file(self._description_file, description.to_json())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows as a partition of their own, all at once or not at all. New columns are added.
+        """Add rows as a partition of their own, all at once or not at all. Columns are added and widened to fit.
 
         A ``batch`` name makes the append repeatable: a batch that the table already has is skipped.
         Without a name, nothing is recorded if there are no rows.
         """
-        if batch is not None and self.has_batch(batch):
-            return
         if not self.exists():
             self._files.make_folder(self._data)
             self._write_new_file(self._description_file, _Description(rows.schema, Layout()).to_json())
         description = self._settle()
         if description.layout.column is not None and description.layout.shuffle:
             raise ValueError(f"appended rows would lie outside the layout of {self.path}; merge them instead")
+        if batch is not None and self.has_batch(batch):
+            return
         schema = covering_schema(description.schema, rows.schema)
         self.change_schema(schema)
         rows = conform(rows, schema)

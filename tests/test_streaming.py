@@ -1,5 +1,6 @@
 """Streaming jobs must neither lose nor repeat input, across restarts and replayed batches."""
 
+import os
 from collections import Counter
 from itertools import count
 
@@ -65,6 +66,23 @@ def test_batches_in_any_order_give_a_full_build(feed, warehouse):
     assert_warehouse_holds(warehouse, log)
 
 
+def test_a_running_job_takes_files_one_by_one_and_a_lesser_version_does_not_win(spark, feed):
+    warehouse = Warehouse(spark, str(feed.folder / "warehouse"), marts=())
+    correction = event(1, "2024-01-01", arrival="2025-02-01")
+    for number, row in enumerate([correction, event(1, "2024-01-01", "Ada")]):
+        write_parquet(feed.inbox / f"{number}.parquet", [row])
+        os.utime(feed.inbox / f"{number}.parquet", (number, number))
+    stream = watch_parquet(spark, str(feed.inbox), EMPLOYEES.schema, files_per_batch=1)
+    job = maintain_warehouse(stream, warehouse, feed.checkpoint, interval="100 milliseconds")
+    try:
+        job.processAllAvailable()
+        assert job.isActive
+        assert job.lastProgress.batchId >= 1
+    finally:
+        job.stop()
+    assert rows(warehouse.staging.read()) == Counter([correction])
+
+
 def test_totals_withdraw_old_contributions_and_a_late_event_fuses_sessions(spark, feed):
     warehouse = Warehouse(spark, str(feed.folder / "warehouse"), marts=(CURRENT_STATE, EDIT_SESSIONS))
     totals, sessions = feed.table("totals"), warehouse.marts[EDIT_SESSIONS]

@@ -97,6 +97,7 @@ def test_a_stop_after_old_files_are_gone_and_before_new_ones_are_in_loses_nothin
     merged, files = [(0, "new", 0), *STORED[1:]], f"{table.path}/data"
     assert spark.read.parquet(files).count() < len(merged)
     assert rows(table.read()) == Counter(merged)
+    assert [table.read_key(row[0]).first() for row in merged] == merged
 
     table.merge(frame(spark, [(50, "next", 1)], COLUMNS), on=["id"])
     assert rows(spark.read.parquet(files).drop(PART)) == Counter([*merged, (50, "next", 1)])
@@ -133,6 +134,13 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
         table.append(table.read(), "../elsewhere")
 
 
+def test_an_append_never_narrows_what_is_stored(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "appended"))
+    table.append(frame(spark, [(2**40, "old", Decimal("10.50"))], COLUMNS))
+    table.append(frame(spark, [(1, 123_456, True)], "id int, pay int, remote boolean"))
+    assert rows(table.read()) == Counter([(2**40, "old", "10.50", None), (1, None, "123456", True)])
+
+
 def test_rows_cannot_be_appended_past_a_tables_buckets(table):
     with pytest.raises(ValueError, match="merge them instead"):
         table.append(table.read())
