@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import canonical_name, typo_keys
+from rosterline.operators.skew import parallelism
 from rosterline.operators.staging import keep_greatest
 from rosterline.schemas import EMPLOYEE
 from rosterline.sources.scratch import Scratch
@@ -23,8 +24,10 @@ def _with_clues(names: DataFrame, as_current: Column) -> DataFrame:
         "former": exact,
         "current": F.when(as_current, exact),
     }
+    # A few bytes of names make many clues, so tasks must not be sized by those bytes.
     return (
-        names.withColumn("words", canonical_name("full_name"))
+        names.repartition(parallelism(names.sparkSession), "full_name")
+        .withColumn("words", canonical_name("full_name"))
         .select("*", F.posexplode(F.array(*(clues[kind] for kind in MATCH_KINDS))).alias("strength", "clues"))
         .select(*names.columns, "strength", F.explode("clues").alias("clue"))
     )

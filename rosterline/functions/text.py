@@ -14,6 +14,9 @@ _BASE_LETTERS = {
     if letter.islower() and unicodedata.normalize("NFD", letter) != letter
 }
 
+# A longer word was not typed as part of a name, and has to match exactly.
+_LONGEST_TYPED_WORD = 50
+
 
 def plain_text(text: Column | str) -> Column:
     """Lower-cased, trimmed and without accents, whether they were composed or not."""
@@ -33,13 +36,25 @@ def canonical_name(name: Column | str) -> Column:
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
 
-def typo_keys(text: Column) -> Column:
-    """Hashes of a text and of it with each one character left out.
+def typo_keys(name: Column) -> Column:
+    """Hashes of a canonical name's set of words, as it is and with each one letter left out.
 
-    Two texts share one if a character was added, dropped or replaced, or if two neighbours were swapped.
+    Two names share one if in one word a letter was added, dropped or replaced, or two neighbours were
+    swapped. Words are hashed singly and combined, so the work grows with the name's length, not its square.
     """
-    length = F.length(text)
-    return F.transform(
-        F.sequence(F.lit(0), length),
-        lambda kept: F.xxhash64(F.concat(text.substr(F.lit(1), kept), text.substr(kept + 2, length))),
-    )
+    words = F.array_distinct(F.split(name, " "))
+
+    def toggle(combined: Column, word: Column) -> Column:
+        return combined.bitwiseXOR(F.xxhash64(word))
+
+    def respellings(combined: Column, word: Column) -> Column:
+        length, others = F.length(word), toggle(combined, word)
+        return F.transform(
+            F.sequence(F.when(length > _LONGEST_TYPED_WORD, length).otherwise(0), length),
+            lambda kept: toggle(others, F.concat(F.left(word, kept), word.substr(kept + 2, length))),
+        )
+
+    def all_respellings(combined: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(words, lambda word: respellings(combined, word))))
+
+    return F.aggregate(words, F.lit(0).cast("long"), toggle, all_respellings)

@@ -76,7 +76,7 @@ def _clues(profiles: DataFrame, offers: bool) -> DataFrame:
         clue("rehire", rehire_time, name),
     )
     named = profiles.withColumn("name", F.explode("names"))
-    misspelt = named.where(rehire_time.isNotNull()).withColumn("spelling", F.explode(F.array_distinct(typo_keys(name))))
+    misspelt = named.where(rehire_time.isNotNull()).withColumn("spelling", F.explode(typo_keys(name)))
     return (
         named.select(EMPLOYEE, F.explode(exact).alias("found"))
         .union(misspelt.select(EMPLOYEE, clue("rehire_misspelt", rehire_time, F.col("spelling"), department)))

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, event, frame, rows
 
 
 def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spark):
+    pasted = "x" * 200_000
     log = [
         event(1, "2024-01-01", "Ada Oakhollow"),
         event(1, "2024-02-01", "Ada Brégère"),
@@ -20,6 +21,7 @@ def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spa
         event(4, "2024-02-01", operation="delete"),
         event(5, "2024-01-01", ""),
         event(6, "2024-01-01"),
+        event(7, "2024-01-01", f"{pasted} Quill"),
     ]
     expected = [
         ("Cy Marrow", 2, "current", 4, False),
@@ -28,6 +30,9 @@ def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spa
         (" BREGERE, ada", 1, "same_words", 1, False),
         ("Ada Oakholow", 1, "misspelt", 1, False),
         ("Dee Larkpsur", 1, "misspelt", None, True),
+        ("Zda Oakhollow", 1, "misspelt", 1, False),
+        (f"{pasted} Quil", 1, "misspelt", 7, False),
+        (f"{pasted}y Quill", 1, None, None, False),
         ("Nobody Known", 1, None, None, False),
         (" ", 1, None, None, False),
     ]
