@@ -29,12 +29,14 @@ class Mart:
         build: makes the rows, given all staged events of some entities and the log's description.
         row_key: the columns that tell an entity's rows apart.
         sliced: whether there is a row per event, and ``build`` takes the ``slices`` of hot keys.
+        loses_rows: whether a new event can make a row vanish, which a merge would leave in place.
     """
 
     name: str
     build: Callable[..., DataFrame]
     row_key: tuple[str, ...] = ()
     sliced: bool = False
+    loses_rows: bool = False
 
     def layout(self, log: ChangeLog, expected_bytes: int) -> Layout:
         return Layout.by_key(log.key, bucket_count(expected_bytes), self.row_key)
@@ -133,11 +135,14 @@ class Warehouse:
         staged = self.staging.read()
         with Scratch(self.spark) as scratch:
             behind = KeySet(scratch.keep(changed_keys(staged, table.read(), self.log).select(key)))
-            if behind.count:
-                events = scratch.keep(behind.matching(staged))
-                table.merge_prepared(mart.build(events, self.log), on=[key, *mart.row_key])
-            else:
+            if not behind.count:
                 table.change_schema(mart.build(staged.limit(0), self.log).schema)
+                return 0
+            rows = mart.build(scratch.keep(behind.matching(staged)), self.log)
+            if mart.loses_rows:
+                table.replace_keys(behind, rows)
+            else:
+                table.merge_prepared(rows, on=[key, *mart.row_key])
         return behind.count
 
     def recompute(self, keys: KeySet, events: DataFrame) -> None:

@@ -22,7 +22,7 @@ from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
 
 # Bursts of edits, to be listed among a warehouse's marts. A late event can extend a session or fuse two.
-EDIT_SESSIONS = Mart("edit_sessions", edit_sessions, ("first_event_at",))
+EDIT_SESSIONS = Mart("edit_sessions", edit_sessions, ("first_event_at",), loses_rows=True)
 
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:

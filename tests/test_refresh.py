@@ -7,6 +7,7 @@ import pytest
 from rosterline import HISTORY, RawLog, Warehouse, refresh, run
 from rosterline.plans.refresh import update_staging
 from rosterline.schemas import EMPLOYEES_V2
+from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import brute_force, odd_data
 from tests.brute_force import assert_warehouse_holds
 from tests.support import Stopped, at, event, frame, rows, stop, stored_files, write_parquet
@@ -88,6 +89,15 @@ def test_a_new_schema_reaches_the_marts_even_without_new_rows(spark, raw, wareho
     assert rows(current, *EMPLOYEES_V2.attributes) == Counter([("Ada", None, 10, None), ("Ben", None, None, None)])
 
 
+def test_a_mart_whose_rows_can_vanish_keeps_no_stale_ones(spark, raw, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "sessions"), marts=(EDIT_SESSIONS,))
+    two_sessions = [event(1, f"2024-01-01 {clock}") for clock in ("09:00", "09:30", "10:30", "10:40")]
+    raw.create(frame(spark, [*two_sessions, event(1, "2024-01-01 10:00", arrival="2025-02-01")]))
+    refresh(warehouse, raw, until=at("2025-01-01"))
+    refresh(warehouse, raw)
+    assert rows(warehouse.marts[EDIT_SESSIONS].read(), "event_count") == {(5,): 1}
+
+
 def test_an_unknown_mode_is_refused(raw, warehouse):
     with pytest.raises(ValueError, match="incremental, full"):
         refresh(warehouse, raw, "fast")
