@@ -25,24 +25,25 @@ from rosterline.sources.table import ParquetTable
 class Mart:
     """A table in which an entity's rows depend only on that entity's staged events.
 
+    A mart with a row per entity or per event must have the progress column, and scheduled runs merge into
+    it. In any other a new event could make a row vanish, so they rebuild it.
+
     Attributes:
         build: makes the rows, given all staged events of some entities and the log's description.
         row_key: the columns that tell an entity's rows apart.
-        sliced: whether there is a row per event, and ``build`` takes the ``slices`` of hot keys.
-        loses_rows: whether a new event can make a row vanish, which a merge would leave in place.
+        per_event: whether the row key is the time of each event. ``build`` then also takes the slices of hot keys.
     """
 
     name: str
     build: Callable[..., DataFrame]
     row_key: tuple[str, ...] = ()
-    sliced: bool = False
-    loses_rows: bool = False
+    per_event: bool = False
 
     def layout(self, log: ChangeLog, expected_bytes: int) -> Layout:
         return Layout.by_key(log.key, bucket_count(expected_bytes), self.row_key)
 
 
-HISTORY = Mart("history", build_history, ("valid_from",), sliced=True)
+HISTORY = Mart("history", build_history, ("valid_from",), per_event=True)
 CURRENT_STATE = Mart("current_state", build_current_state)
 
 
@@ -116,7 +117,7 @@ class Warehouse:
         """Replace a mart by what all of staging gives."""
         staged, log = self.staging.read(), self.log
         table, layout = self.marts[mart], mart.layout(log, self.staging.size())
-        if mart.sliced:
+        if mart.per_event:
             slices = Slices.plan(staged, log.key, [log.time])
             table.replace(mart.build(staged, log, slices), layout, slices)
         else:
@@ -126,10 +127,10 @@ class Warehouse:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
 
         They are recomputed from all their events, which is how a late event repairs old periods.
-        Returns their number, or None if the mart was missing and has been built in full.
+        Returns their number, or None if the mart had to be built in full.
         """
         table, key = self.marts[mart], self.log.key
-        if not table.exists():
+        if not table.exists() or (mart.row_key and not mart.per_event):
             self.rebuild_mart(mart)
             return None
         staged = self.staging.read()
@@ -138,11 +139,9 @@ class Warehouse:
             if not behind.count:
                 table.change_schema(mart.build(staged.limit(0), self.log).schema)
                 return 0
-            rows = mart.build(scratch.keep(behind.matching(staged)), self.log)
-            if mart.loses_rows:
-                table.replace_keys(behind, rows)
-            else:
-                table.merge_prepared(rows, on=[key, *mart.row_key])
+            events = scratch.keep(behind.matching(staged))
+            on = events.select(key, self.log.time).toDF(key, *mart.row_key) if mart.per_event else behind.values
+            table.merge_prepared(mart.build(events, self.log), on)
         return behind.count
 
     def recompute(self, keys: KeySet, events: DataFrame) -> None:

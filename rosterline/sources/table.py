@@ -177,15 +177,20 @@ class ParquetTable:
         with Scratch(self.spark) as scratch:
             source = scratch.keep(source)
             _require_unique_keys(source, on)
-            self.merge_prepared(source, on, update_columns)
+            self.merge_prepared(source, source.select(*on), update_columns)
 
-    def merge_prepared(self, source: DataFrame, on: Sequence[str], update_columns: Sequence[str] | None = None) -> None:
-        """:meth:`merge` for a source with sound keys that is derived from stored rows, so can be read repeatedly."""
+    def merge_prepared(self, source: DataFrame, on: DataFrame, update_columns: Sequence[str] | None = None) -> None:
+        """:meth:`merge` without copying and checking the source, for a caller who knows its keys.
+
+        Args:
+            on: the columns to merge on, with exactly the values that the source has, read from stored rows.
+        """
         layout = self._settle().layout
-        if layout.column not in on:
+        if layout.column not in on.columns:
             raise ValueError(f"{self.path} can only be merged on columns that include its layout column")
         placed = source.withColumn(PART, layout.partition())
-        self._rewrite(_partitions_of(placed), lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
+        touched = _partitions_of(on.withColumn(PART, layout.partition()))
+        self._rewrite(touched, lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
 
     def merge_resolving(self, source: DataFrame, resolve: Change) -> None:
         """Merge where the source does not always win: ``resolve`` picks from stored and new rows together.
@@ -316,15 +321,15 @@ def _require_unique_keys(source: DataFrame, on: Sequence[str]) -> None:
         raise ValueError(f"cannot merge a source with a null or repeated key: {offender}")
 
 
-def _upsert(
-    stored: DataFrame, source: DataFrame, on: Sequence[str], update_columns: Sequence[str] | None
-) -> DataFrame:
-    unmatched = stored.join(source, list(on), "left_anti")
+def _upsert(stored: DataFrame, source: DataFrame, keys: DataFrame, update_columns: Sequence[str] | None) -> DataFrame:
+    # Keys are listed from coarse to fine, and a join sorts fastest with the finest first.
+    on = keys.columns[::-1]
+    unmatched = stored.join(keys, on, "left_anti")
     if update_columns is not None:
         kept = [name for name in source.columns if name not in (*on, *update_columns)]
         old = F.col("_old")
         source = (
-            source.join(stored.select(*on, F.struct(*kept).alias("_old")), list(on), "left")
+            source.join(stored.select(*on, F.struct(*kept).alias("_old")), on, "left")
             .withColumns({name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in kept})
             .drop("_old")
         )

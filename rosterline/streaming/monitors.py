@@ -48,7 +48,7 @@ def monitor_feed(
     def store(batch: MicroBatch) -> None:
         updated = batch.scratch.keep(batch.rows)
         if windows.exists():
-            windows.merge_prepared(updated, on=["window_start"])
+            windows.merge_prepared(updated, on=updated.select("window_start"))
         else:
             windows.replace(updated, Layout.by_time("window_start", ["window_start"], "year"))
 
@@ -83,7 +83,7 @@ def alert_out_of_order(
         alerts.append(out_of_order_events(sightings, log), batch.name)
         latest = sightings.groupBy(log.key).agg(F.max(log.time).alias(log.time))
         if remembers:
-            latest_times.merge_prepared(latest, on=[log.key])
+            latest_times.merge_prepared(latest, on=keys.values)
         else:
             latest_times.replace(latest, Layout.by_key(log.key, buckets))
 
