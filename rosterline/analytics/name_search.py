@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.text import canonical_name, typo_keys
+from rosterline.functions.text import canonical_name, one_slip_apart, typo_clues
 from rosterline.operators.skew import parallelism
 from rosterline.operators.staging import keep_greatest
 from rosterline.schemas import EMPLOYEE
@@ -16,20 +16,23 @@ MATCH_KINDS = ("misspelt", "same_words", "former", "current")
 
 
 def _with_clues(names: DataFrame, as_current: Column) -> DataFrame:
-    """One row per hash under which a ``full_name`` can be found, with the ``strength`` of such a match."""
-    words, exact = F.col("words"), F.array(F.xxhash64("full_name"))
+    """One row per ``key`` and ``hole`` under which a ``full_name`` can be found, with the ``strength`` of that."""
+
+    def whole(text: str) -> Column:
+        return F.array(F.struct(F.xxhash64(text).alias("key"), F.lit("").alias("hole")))
+
     clues = {
-        "misspelt": typo_keys(words),
-        "same_words": F.when(words.isNotNull(), F.array(F.xxhash64(words))),
-        "former": exact,
-        "current": F.when(as_current, exact),
+        "misspelt": typo_clues(F.col("words")),
+        "same_words": F.when(F.col("words").isNotNull(), whole("words")),
+        "former": whole("full_name"),
+        "current": F.when(as_current, whole("full_name")),
     }
     # A few bytes of names make many clues, so tasks must not be sized by those bytes.
     return (
         names.repartition(parallelism(names.sparkSession), "full_name")
         .withColumn("words", canonical_name("full_name"))
         .select("*", F.posexplode(F.array(*(clues[kind] for kind in MATCH_KINDS))).alias("strength", "clues"))
-        .select(*names.columns, "strength", F.explode("clues").alias("clue"))
+        .select(*names.columns, "strength", F.inline("clues"))
     )
 
 
@@ -49,12 +52,15 @@ def find_by_name(history: DataFrame, names: DataFrame) -> DataFrame:
     )
     asked = names.dropna(subset="full_name").groupBy("full_name").agg(F.count("*").alias("requests"))
     # Between two stored tables Spark broadcasts by their real size, or else splits the rows of a common clue.
-    known = scratch.keep(_with_clues(borne, F.col("is_current")).groupBy("strength", "clue").agg(*span))
+    known = scratch.keep(_with_clues(borne, F.col("is_current")).groupBy("strength", "key", "hole").agg(*span))
     sought = scratch.keep(_with_clues(asked, F.lit(True)))
+    # A shared key only says that two names agree outside a hole.
+    confirmed = one_slip_apart(F.col("hole"), F.col("known_hole"))
     matches = (
-        sought.join(known, ["strength", "clue"], "left")
-        .groupBy("full_name", "requests", F.when(F.col("lowest").isNotNull(), F.col("strength")).alias("strength"))
+        sought.join(known.withColumnRenamed("hole", "known_hole"), ["strength", "key"], "left")
+        .groupBy("full_name", "requests", F.when(confirmed, F.col("strength")).alias("strength"))
         .agg(*span)
+        .withColumns({end: F.when(F.col("strength").isNotNull(), F.col(end)) for end in ("lowest", "highest")})
     )
     ambiguous = ~F.col("lowest").eqNullSafe(F.col("highest"))
     return keep_greatest(matches, ["full_name"], ["strength"]).select(

@@ -14,8 +14,8 @@ _BASE_LETTERS = {
     if letter.islower() and unicodedata.normalize("NFD", letter) != letter
 }
 
-# A longer word was not typed as part of a name, and has to match exactly.
-_LONGEST_TYPED_WORD = 50
+# The most places at which a hole is cut into one word. A longer word gets wider holes.
+_HOLES_PER_WORD = 12
 
 
 def plain_text(text: Column | str) -> Column:
@@ -36,25 +36,52 @@ def canonical_name(name: Column | str) -> Column:
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
 
-def typo_keys(name: Column) -> Column:
-    """Hashes of a canonical name's set of words, as it is and with each one letter left out.
+def typo_clues(name: Column) -> Column:
+    """Ways to cut a hole into one word of a canonical name: the text in the ``hole``, and a ``key`` for all the rest.
 
-    Two names share one if in one word a letter was added, dropped or replaced, or two neighbours were
-    swapped. Words are hashed singly and combined, so the work grows with the name's length, not its square.
+    Two names differ by at most one slip if and only if they share a key whose holes are :func:`one_slip_apart`.
+    A word has a fixed number of holes, which together cover all of it, so the work grows only with its length.
     """
-    words = F.array_distinct(F.split(name, " "))
 
-    def toggle(combined: Column, word: Column) -> Column:
-        return combined.bitwiseXOR(F.xxhash64(word))
+    def add(total: Column, word: Column) -> Column:
+        return total + F.xxhash64(word).cast("decimal(38)")
 
-    def respellings(combined: Column, word: Column) -> Column:
-        length, others = F.length(word), toggle(combined, word)
-        return F.transform(
-            F.sequence(F.when(length > _LONGEST_TYPED_WORD, length).otherwise(0), length),
-            lambda kept: toggle(others, F.concat(F.left(word, kept), word.substr(kept + 2, length))),
-        )
+    def clues_of_word(total: Column, word: Column) -> Column:
+        length, others = F.length(word), total - add(F.lit(0), word)
 
-    def all_respellings(combined: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(words, lambda word: respellings(combined, word))))
+        def cut_as_for(size: Column) -> Column:
+            count = F.least(size, F.lit(_HOLES_PER_WORD))
 
-    return F.aggregate(words, F.lit(0).cast("long"), toggle, all_respellings)
+            def clue(number: Column) -> Column:
+                head, end = (F.floor(size * place / count).cast("int") for place in (number - 1, number))
+                # The hole takes in one more letter, so that a swap with it is inside.
+                tail = F.greatest(size - end - 1, F.lit(0))
+                key = F.xxhash64(others, size, head, F.left(word, head), F.right(word, tail))
+                return F.struct(key.alias("key"), F.substring(word, head + 1, length - head - tail).alias("hole"))
+
+            return F.transform(F.sequence(F.lit(1), count), clue)
+
+        # A word with a letter too many must be cut where the shorter one is.
+        return F.flatten(F.transform(F.sequence(F.greatest(length - 1, F.lit(1)), length), cut_as_for))
+
+    words = F.split(name, " ")
+    return F.aggregate(
+        words,
+        F.lit(0).cast("decimal(38)"),
+        add,
+        lambda total: F.flatten(F.transform(F.array_distinct(words), lambda word: clues_of_word(total, word))),
+    )
+
+
+def one_slip_apart(one: Column, other: Column) -> Column:
+    """Whether two texts are equal but for one letter added, dropped or replaced, or for two neighbours swapped."""
+    pairs = F.arrays_zip(F.split(one, "").alias("one"), F.split(other, "").alias("other"))
+    placed = F.transform(pairs, lambda pair, place: pair.withField("place", place))
+
+    def is_swap(wrong: Column) -> Column:
+        first, second = F.get(wrong, 0), F.get(wrong, 1)
+        crossed = (first["one"] == second["other"]) & (first["other"] == second["one"])
+        return (F.size(wrong) == 2) & (first["place"] + 1 == second["place"]) & crossed
+
+    swapped = F.exists(F.array(F.filter(placed, lambda pair: ~pair["one"].eqNullSafe(pair["other"]))), is_swap)
+    return (F.levenshtein(one, other, 1) >= 0) | ((F.length(one) == F.length(other)) & swapped)

@@ -17,6 +17,9 @@ SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# What sources write when they do not know a date.
+PLACEHOLDER_TIMES = (datetime(1970, 1, 1), datetime(2099, 12, 31))
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -32,6 +35,11 @@ def moment(value: datetime) -> Column:
     return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
+def real_time(time: Column | str) -> Column:
+    """The time, or null if it is a placeholder."""
+    return F.when(~as_column(time).isin(*map(moment, PLACEHOLDER_TIMES)), as_column(time))
+
+
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """The whole units of time from ``start`` to ``end``, taking the floor of negative spans too."""
     micros = F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))

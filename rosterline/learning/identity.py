@@ -1,30 +1,26 @@
 """Linking employee ids that probably belong to one person.
 
-A person holds their ids one after another, so each id is compared with its direct predecessor under
-each rule: the id with the same clue that ended, or for a double entry began, most recently before it
-began. That is one pass along a timeline per clue, and a name shared by millions forms no pairs.
+Ids meet under clues, such as a name with a department. A clue is worth less the more ids share it, and beyond a
+few dozen it cannot make a link confident enough whatever else speaks for it. Such clues are counted and set aside,
+so a name shared by millions forms no pairs, while under all others every possible predecessor is scored.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.text import canonical_name, label_id, typo_keys
-from rosterline.functions.time import DAY, elapsed, moment
+from rosterline.functions.text import canonical_name, label_id, one_slip_apart, typo_clues
+from rosterline.functions.time import DAY, elapsed, real_time
 from rosterline.operators.hierarchy import walk_to_top
 from rosterline.operators.history import is_active
-from rosterline.operators.skew import join_by_key
+from rosterline.operators.skew import join_by_key, parallelism
 from rosterline.operators.staging import keep_greatest
-from rosterline.operators.timeline import Timeline, last_known, overall_sum
 from rosterline.schemas import EMPLOYEE, EVENT_TIME
 from rosterline.sources.scratch import Scratch
 
-# What sources write when they do not know a date.
-PLACEHOLDER_TIMES = (datetime(1970, 1, 1), datetime(2099, 12, 31))
-
 # The log-odds of being one person that each rule stands for when no third id shares the clue.
 RULE_WEIGHTS = {
     "double_entry": 3.0,
@@ -32,15 +28,22 @@ RULE_WEIGHTS = {
     "rehire": 1.0,
     "rehire_misspelt": -0.25,
 }
-SIMILAR_PAY_WEIGHT = 1.0
+SAME_PAY_WEIGHT = 1.0
+UNRELATED_PAY_WEIGHT = -2.0
 YEAR_AWAY_WEIGHT = -0.5
 
-# The most by which the logarithms of two salaries differ for them to count as similar.
+# For a double entry: per month between the two starts.
+MONTH_APART_WEIGHT = -1.0
+
+# The difference between the logarithms of two salaries that speaks neither for a link nor against it.
 _SIMILAR_PAY = 0.15
 
 
 def _profiles(events: DataFrame) -> DataFrame:
-    """How each id began and ended. ``left_at`` is null unless its last event is a delete."""
+    """How each id began and ended. ``left_at`` is null unless its last dated event is a delete.
+
+    An event with a placeholder for its time tells no date, but its attributes count.
+    """
 
     def known(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col(EVENT_TIME))
@@ -50,94 +53,99 @@ def _profiles(events: DataFrame) -> DataFrame:
         for end, pick in (("first", F.min_by), ("last", F.max_by))
         for name in ("full_name", "department", "salary")
     ]
-    left_at = F.max_by(F.when(~is_active(), F.col(EVENT_TIME)), EVENT_TIME)
-    names = F.array_compact(F.array(canonical_name("first_full_name"), canonical_name("last_full_name")))
-    return (
-        events.where(~F.col(EVENT_TIME).isin(*map(moment, PLACEHOLDER_TIMES)))
-        .groupBy(EMPLOYEE)
-        .agg(F.min(EVENT_TIME).alias("started_at"), left_at.alias("left_at"), *ends)
-        .withColumn("names", F.array_distinct(names))
-    )
+    time = real_time(EVENT_TIME)
+    left_at = F.max_by(F.when(~is_active(), time), time)
+    return events.groupBy(EMPLOYEE).agg(F.min(time).alias("started_at"), left_at.alias("left_at"), *ends)
 
 
-def _clues(profiles: DataFrame, offers: bool) -> DataFrame:
+def _under_each_name(profiles: DataFrame, events: DataFrame) -> DataFrame:
+    """Each profile once for every canonical ``name`` that its id has borne."""
+    names = events.select(EMPLOYEE, "full_name").distinct().select(EMPLOYEE, canonical_name("full_name").alias("name"))
+    return profiles.drop("first_full_name", "last_full_name").join(names.distinct(), EMPLOYEE)
+
+
+def _clues(named: DataFrame, offers: bool) -> DataFrame:
     """One row per clue by which an id can be found later (``offers``), or by which it seeks a predecessor."""
-    name = F.col("name")
-    department = label_id("last_department" if offers else "first_department")
-    rehire_time = F.col("left_at" if offers else "started_at")
+    name, end = F.col("name"), "last" if offers else "first"
+    department, rehire_time = label_id(f"{end}_department"), F.col("left_at" if offers else "started_at")
 
-    def clue(rule: str, time: Column, *parts: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(rule), *parts).alias("clue"), F.lit(rule).alias("rule"), time.alias("at"))
+    def clue(rule: str, time: Column, salary: str, hole: Column, *parts: Column) -> Column:
+        fields = {"clue": F.xxhash64(F.lit(rule), *parts), "rule": F.lit(rule), "at": time, "hole": hole}
+        return F.struct(*(value.alias(field) for field, value in fields.items()), F.log(salary).alias("pay"))
+
+    def rehire(rule: str, *parts: Column, hole: Column | None = None) -> Column:
+        return clue(rule, rehire_time, f"{end}_salary", F.lit("") if hole is None else hole, *parts)
 
     hired_with_salary = F.when(F.col("first_salary").isNotNull(), F.col("started_at"))
+    first_terms = name, label_id("first_department"), F.col("first_salary")
     exact = F.array(
-        clue("double_entry", hired_with_salary, name, label_id("first_department"), F.col("first_salary")),
-        clue("rehire_same_department", rehire_time, name, department),
-        clue("rehire", rehire_time, name),
-    )
-    named = profiles.withColumn("name", F.explode("names"))
-    misspelt = named.where(rehire_time.isNotNull()).withColumn("spelling", F.explode(typo_keys(name)))
-    return (
-        named.select(EMPLOYEE, F.explode(exact).alias("found"))
-        .union(misspelt.select(EMPLOYEE, clue("rehire_misspelt", rehire_time, F.col("spelling"), department)))
-        .select(EMPLOYEE, "found.*", F.lit(offers).alias("offers"))
-        .dropna(subset="at")
+        clue("double_entry", hired_with_salary, "first_salary", F.lit(""), *first_terms),
+        rehire("rehire_same_department", name, department),
+        rehire("rehire", name),
     )
+    misspelt = F.transform(typo_clues(name), lambda cut: rehire("rehire_misspelt", cut.key, department, hole=cut.hole))
+    found = F.when(rehire_time.isNull(), exact).otherwise(F.concat(exact, misspelt))
+    clues = named.dropna(subset="name").select(EMPLOYEE, F.inline(found), F.lit(offers).alias("offers"))
+    return clues.dropna(subset="at")
 
 
-def _candidates(profiles: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each id's direct predecessor under each of its clues, and how many ids ``share`` that clue."""
-    offers = F.col("offers")
-    clues = scratch.keep(_clues(profiles, offers=True).union(_clues(profiles, offers=False)))
-    return (
-        Timeline.of(clues, "clue", ["at", EMPLOYEE, "offers"])
-        .scan(
-            earlier_id=last_known(F.when(offers, F.col(EMPLOYEE))),
-            sought_by=overall_sum((~offers).cast("int")),
-            offered_by=overall_sum(offers.cast("int")),
-        )
-        .where(~offers & (F.col("earlier_id") != F.col(EMPLOYEE)))
-        .rows.select(EMPLOYEE, "earlier_id", "rule", F.greatest(F.col("sought_by") - 1, "offered_by").alias("share"))
+def _candidates(named: DataFrame, least_evidence: float, scratch: Scratch) -> DataFrame:
+    """Every pair of an id and an earlier one under a clue that could give enough ``evidence``, with what it gives."""
+    # A few bytes of names make many clues, so tasks must not be sized by those bytes.
+    named = named.repartition(parallelism(named.sparkSession), EMPLOYEE)
+    clues, offers = scratch.keep(_clues(named, offers=True).union(_clues(named, offers=False))), F.col("offers")
+    rule_weight = F.create_map(*(F.lit(item) for pair in RULE_WEIGHTS.items() for item in pair))[F.col("rule")]
+    share = F.greatest(F.count_if(~offers) - 1, F.count_if(offers))
+    telling = (
+        clues.select("clue", "rule", EMPLOYEE, "offers")
+        .distinct()
+        .groupBy("clue", "rule")
+        .agg((rule_weight - F.log(share)).alias("worth"), (F.min(EMPLOYEE) < F.max(EMPLOYEE)).alias("is_shared"))
+        .where(F.col("is_shared") & (F.col("worth") + SAME_PAY_WEIGHT >= least_evidence))
+    )
+    clues = join_by_key(clues, scratch.keep(telling.select("clue", "worth")), "clue", "inner")
+    earlier = clues.where(offers).select("clue", F.struct("at", EMPLOYEE, "hole", "pay").alias("earlier"))
+    in_order = F.struct("earlier.at", f"earlier.{EMPLOYEE}") < F.struct("at", EMPLOYEE)
+    days, is_rehire = elapsed("earlier.at", "at", DAY), F.col("rule") != "double_entry"
+    pay = F.zeroifnull(SAME_PAY_WEIGHT * (1 - F.abs(F.col("pay") - F.col("earlier.pay")) / _SIMILAR_PAY))
+    per_day = F.when(is_rehire, YEAR_AWAY_WEIGHT / 365).otherwise(MONTH_APART_WEIGHT / 30)
+    pairs = clues.where(~offers).join(earlier, "clue")
+    return pairs.where(in_order & one_slip_apart(F.col("hole"), F.col("earlier.hole"))).select(
+        EMPLOYEE,
+        F.col(f"earlier.{EMPLOYEE}").alias("earlier_id"),
+        "rule",
+        F.when(is_rehire, days).alias("days_away"),
+        (F.col("worth") + F.greatest(pay, F.lit(UNRELATED_PAY_WEIGHT)) + per_day * days).alias("evidence"),
     )
 
 
 def link_ids(events: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """One row per id that probably continues an ``earlier_id``, with the evidence.
 
-    Names are compared without regard to case, accents, word order and nicknames. Of rival links to one
-    id only the best is kept, so a person's ids form a chain; ``person_id`` is the first of them.
+    All names that an id has borne are compared, without regard to case, accents, word order and nicknames. Of
+    rival links to one id only the best is kept, so a person's ids form a chain; ``person_id`` is the first of them.
     ``confidence`` ranks the links for a human to go through. Its weights are set by judgement, since
     the log holds no confirmed matches to fit them to.
 
     Args:
         events: staged events, from one system or several.
+        min_confidence: the lower it is, the more widely shared are the clues that have to be followed up.
     """
-    scratch = Scratch(events.sparkSession)
-    profiles = scratch.keep(_profiles(events))
-    beginnings = profiles.select(EMPLOYEE, "started_at", "first_salary", F.col("first_full_name").alias("full_name"))
-    endings = profiles.select(F.col(EMPLOYEE).alias("earlier_id"), "left_at", "last_salary")
-    days_away = F.when(F.col("rule") != "double_entry", elapsed("left_at", "started_at", DAY))
-    similar_pay = F.abs(F.log("first_salary") - F.log("last_salary")) <= _SIMILAR_PAY
-    rule_weight = F.create_map(*(F.lit(item) for pair in RULE_WEIGHTS.items() for item in pair))[F.col("rule")]
-    evidence = (
-        rule_weight
-        - F.log("share")
-        + F.when(similar_pay, SIMILAR_PAY_WEIGHT).otherwise(0.0)
-        + YEAR_AWAY_WEIGHT * F.zeroifnull(days_away) / 365
-    )
-    candidates = scratch.keep(_candidates(profiles, scratch))
-    scored = (
-        join_by_key(candidates, endings, "earlier_id", "inner")
-        .join(beginnings, EMPLOYEE)
-        .withColumns({"days_away": days_away, "confidence": F.round(1 / (1 + F.exp(-evidence)), 4)})
-        .where(F.col("confidence") >= min_confidence)
-    )
-    best = keep_greatest(scored, [EMPLOYEE], ["confidence", "earlier_id", "rule"])
-    links = scratch.keep(keep_greatest(best, ["earlier_id"], ["confidence", EMPLOYEE]))
+    if not 0.05 <= min_confidence < 1:
+        raise ValueError("the least confidence must be from 0.05 to below 1")
+    spark, least_evidence = events.sparkSession, math.log(min_confidence / (1 - min_confidence))
+    with Scratch(spark) as scratch:
+        events = scratch.keep(events)
+        profiles = scratch.keep(_profiles(events))
+        scored = _candidates(scratch.keep(_under_each_name(profiles, events)), least_evidence, scratch)
+        scored = scored.where(F.col("evidence") >= least_evidence)
+        best = keep_greatest(scored, [EMPLOYEE], ["evidence", "earlier_id", "rule"])
+        links = Scratch(spark).keep(
+            keep_greatest(best, ["earlier_id"], ["evidence", EMPLOYEE])
+            .join(profiles.select(EMPLOYEE, "last_full_name").toDF("earlier_id", "earlier_name"), "earlier_id")
+            .join(profiles.select(EMPLOYEE, F.col("first_full_name").alias("full_name")), EMPLOYEE)
+            .withColumn("confidence", F.round(1 / (1 + F.exp(-F.col("evidence"))), 4))
+        )
     people = walk_to_top(links, EMPLOYEE, "earlier_id").select(EMPLOYEE, F.col("top_id").alias("person_id"))
-    earlier_names = profiles.select(F.col(EMPLOYEE).alias("earlier_id"), F.col("last_full_name").alias("earlier_name"))
-    return (
-        links.join(people, EMPLOYEE)
-        .join(earlier_names, "earlier_id")
-        .select("person_id", "earlier_id", EMPLOYEE, "earlier_name", "full_name", "rule", "days_away", "confidence")
-    )
+    reported = ["person_id", "earlier_id", EMPLOYEE, "earlier_name", "full_name", "rule", "days_away", "confidence"]
+    return links.join(people, EMPLOYEE).select(*reported)

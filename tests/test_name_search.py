@@ -1,8 +1,13 @@
 """Resolving names that are former, differently written or misspelt."""
 
 from collections import Counter
+from itertools import product
+from random import Random
+
+from pyspark.sql import functions as F
 
 from rosterline.analytics.name_search import find_by_name
+from rosterline.functions.text import one_slip_apart, typo_clues
 from rosterline.operators.history import history_of_log
 from rosterline.queries.lookups import requested_name_resolution
 from rosterline.queries.model_sql import MODELS
@@ -22,6 +27,7 @@ def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spa
         event(5, "2024-01-01", ""),
         event(6, "2024-01-01"),
         event(7, "2024-01-01", f"{pasted} Quill"),
+        event(8, "2024-01-01", "Dan Wu"),
     ]
     expected = [
         ("Cy Marrow", 2, "current", 4, False),
@@ -32,7 +38,10 @@ def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spa
         ("Dee Larkpsur", 1, "misspelt", None, True),
         ("Zda Oakhollow", 1, "misspelt", 1, False),
         (f"{pasted} Quil", 1, "misspelt", 7, False),
-        (f"{pasted}y Quill", 1, None, None, False),
+        (f"{pasted}y Quill", 1, "misspelt", 7, False),
+        (f"{pasted}yz Quill", 1, None, None, False),
+        ("Ana Wu", 1, None, None, False),
+        ("Dna Wu", 1, "misspelt", 8, False),
         ("Nobody Known", 1, None, None, False),
         (" ", 1, None, None, False),
     ]
@@ -41,6 +50,20 @@ def test_the_best_kind_of_match_counts_and_namesakes_are_not_guessed_between(spa
     assert rows(found) == Counter(expected)
 
 
+def test_clues_find_exactly_the_words_one_slip_apart_at_any_length(spark):
+    def slips(word):
+        cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        edited = {head + letter + tail[skip:] for head, tail in cuts for letter in ("", *"abc") for skip in (0, 1)}
+        return (edited | {head + tail[:2][::-1] + tail[2:] for head, tail in cuts}) - {""}
+
+    short = {"".join(letters) for length in range(1, 5) for letters in product("abc", repeat=length)}
+    words = short | slips("".join(Random(1).choices("abc", k=40)))
+    clues = frame(spark, zip(words), "word string").select("word", F.inline(typo_clues(F.col("word"))))
+    pairs = clues.join(clues.toDF("other", "key", "other_hole"), "key")
+    found = pairs.where(one_slip_apart(F.col("hole"), F.col("other_hole"))).select("word", "other").distinct()
+    assert set(rows(found)) == {(word, other) for word in words for other in slips(word) & words}
+
+
 def test_current_matches_are_those_of_the_exact_lookup(spark, odd_dir):
     exact = f"""WITH {MODELS} SELECT full_name, count(*) > 1 AS ambiguous FROM current_state
                 WHERE full_name IN (SELECT full_name FROM lookup_requests) GROUP BY full_name"""
