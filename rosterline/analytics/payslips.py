@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterline.analytics.workforce import staff_at_month_ends
 from rosterline.functions.time import MICROSECOND, Months, close_of_day, elapsed, moment, start_of_day
 from rosterline.operators.asof import asof_join
-from rosterline.operators.bitemporal import beliefs_about
+from rosterline.operators.hindsight import then_and_now
 from rosterline.operators.history import valid_during
 from rosterline.operators.skew import Slices
 from rosterline.operators.timeline import Timeline, last_known, running_sum
@@ -88,12 +88,22 @@ def audit_payslips(payslips: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def unpaid_staff(payslips: DataFrame, history: DataFrame, months: Months) -> DataFrame:
-    """One row per month and employee who was active at its close but has no payslip for any day of it."""
+def unpaid_staff(payslips: DataFrame, history: DataFrame, months: Months | None = None) -> DataFrame:
+    """One row per month and employee who was active at its close but has no payslip for any day of it.
+
+    Args:
+        months: by default, all from the first that a payslip is for to the last; none if there is no payslip.
+    """
+    payslips = payslips.where(F.col("period_start") <= F.col("period_end"))
+    if months is None:
+        start, end = payslips.agg(F.min("period_start"), F.max("period_end")).first()
+        if start is None:
+            start, end, history = date.today(), date.today(), history.limit(0)
+        months = Months(start, end)
     first = F.greatest(months.number("period_start"), F.lit(0))
     last = F.least(months.number("period_end"), F.lit(months.count - 1))
     paid = (
-        payslips.where((F.col("period_start") <= F.col("period_end")) & (first <= last))
+        payslips.where(first <= last)
         .select(EMPLOYEE, F.explode(F.sequence(first, last)).alias("month"))
         .select(months.last_day("month").alias("month_end"), EMPLOYEE)
         .distinct()
@@ -103,20 +113,11 @@ def unpaid_staff(payslips: DataFrame, history: DataFrame, months: Months) -> Dat
 
 def back_pay_candidates(payslips: DataFrame, raw: DataFrame) -> DataFrame:
     """The payslips for which the salary at the close of the pay period is no longer what it was when paid."""
-    scratch = Scratch(payslips.sparkSession)
-    subject = [EMPLOYEE, EVENT_TIME]
-    slips = payslips.select("payslip_id", EMPLOYEE, "period_end", "paid_at").dropna().distinct()
-    slips = scratch.keep(slips.withColumn(EVENT_TIME, close_of_day("period_end")))
-    (last_moment,) = slips.agg(F.max(EVENT_TIME)).first()
-    events = raw.where(F.col(EVENT_TIME) <= moment(last_moment or datetime.min))
-    moments = slips.groupBy(*subject).agg(F.min("paid_at").alias(ARRIVAL))
-    beliefs = scratch.keep(beliefs_about(moments, events, ["salary"]))
-    today = beliefs.where(F.col("known_to").isNull()).select(*subject, F.col("salary").alias("salary_now"))
-    outdated = scratch.keep(
-        beliefs.dropna(subset="known_to").join(today, subject).where(~F.col("salary").eqNullSafe(F.col("salary_now")))
-    )
-    return (
-        asof_join(slips, outdated, subject, "paid_at", "known_from", into="belief")
-        .where(F.col("paid_at") < F.col("belief.known_to"))
-        .select("payslip_id", EMPLOYEE, "period_end", F.col("belief.salary").alias("salary_then"), "belief.salary_now")
+    slips = payslips.select("payslip_id", EMPLOYEE, "period_end", F.col("paid_at").alias(ARRIVAL)).dropna().distinct()
+    slips = slips.withColumn(EVENT_TIME, close_of_day("period_end"))
+    with Scratch(payslips.sparkSession) as scratch:
+        slips, (last_moment,) = scratch.keep_measured(slips, last=F.max(EVENT_TIME))
+        salaries = then_and_now(slips, raw.where(F.col(EVENT_TIME) <= moment(last_moment or datetime.min)), "salary")
+    return salaries.where(~F.col("then").eqNullSafe(F.col("now"))).select(
+        "payslip_id", EMPLOYEE, "period_end", F.col("then").alias("salary_then"), F.col("now").alias("salary_now")
     )

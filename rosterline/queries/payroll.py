@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.analytics import payroll
@@ -14,8 +12,6 @@ from rosterline.queries import inputs
 from rosterline.queries.model_sql import MODELS, MONTHS, USABLE, holds_at
 from rosterline.schemas import DEPARTMENTS, PAYSLIPS
 
-PAID_MONTHS = Months(date(2024, 7, 1), date(2024, 12, 31))
-
 _OVERLAPS = "valid_from < closes AND opens < coalesce(valid_to, TIMESTAMP 'infinity')"
 _OVERLAP = "(epoch_us(least(valid_to, closes)) - epoch_us(greatest(valid_from, opens)))"
 _SPAN = "any_value(epoch_us(closes) - epoch_us(opens))"
@@ -115,18 +111,21 @@ WHERE salary_then IS DISTINCT FROM salary
 """
 
 
-def missing_payslips(spark: SparkSession, data_dir: str, months: Months = PAID_MONTHS) -> DataFrame:
-    """The employees who were active at a month's end and got no payslip for that month."""
+def missing_payslips(spark: SparkSession, data_dir: str, months: Months | None = None) -> DataFrame:
+    """The employees who were active at the end of a month of the payroll and got no payslip for it."""
     payslips = inputs.read_table(spark, data_dir, "payslips", PAYSLIPS)
     return unpaid_staff(payslips, inputs.history(spark, data_dir), months)
 
 
 UNPAID_STAFF_SQL = f"""
-WITH {MODELS}, {MONTHS}
+WITH {MODELS},
+sound AS (FROM payslips WHERE period_start <= period_end),
+months AS (
+    SELECT opens, opens + INTERVAL 1 MONTH AS closes, closes - INTERVAL 1 SECOND AS moment
+    FROM (SELECT unnest(generate_series(date_trunc('month', min(period_start)), max(period_end), INTERVAL 1 MONTH))
+          FROM sound) AS t(opens))
 SELECT moment::DATE AS month_end, employee_id, full_name, department, salary
 FROM months JOIN history h ON {holds_at("moment")}
-WHERE is_active AND opens BETWEEN '2024-07-01' AND '2024-12-01' AND NOT EXISTS (
-    FROM payslips p
-    WHERE p.employee_id = h.employee_id AND period_start <= period_end
-      AND period_start < closes AND period_end >= opens)
+WHERE is_active AND NOT EXISTS (
+    FROM sound p WHERE p.employee_id = h.employee_id AND period_start < closes AND period_end >= opens)
 """
