@@ -4,9 +4,10 @@ Rebuilding the history once per load would cost events times loads, and no windo
 nearest earlier value among those that had arrived". So Spark groups and sorts the events, and a short
 sweep (:mod:`rosterline.operators.belief_sweep`) replays the loads of each group.
 
-Hot keys are cut into slices of business time. A slice depends on the others in two ways, both of which
-change from load to load: the values it inherits, and the time of the first event after it. These are
-worked out from per-slice summaries and handed to the slice as silent events at its two ends.
+Hot keys are cut into slices of business time, of a fixed size because the sweep holds one in memory. A slice
+depends on the others in two ways, both of which change from load to load: the values it inherits, and the time
+of the first event after it. These are worked out from per-slice summaries, in a tree of small groups, and handed
+to the slice as silent events at its two ends.
 
 Inside this module times are microseconds, and values go through the sweep as text: Python handles those fastest.
 """
@@ -29,11 +30,15 @@ from rosterline.operators.history import is_active, log_slices
 from rosterline.operators.skew import SLICE, Slices
 from rosterline.operators.staging import keep_greatest, usable_events
 from rosterline.schemas import EMPLOYEES, ChangeLog, schema_of
+from rosterline.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(belief_sweep)
 
 _BEFORE_ALL_EVENTS = -(2**63)
 
+# The most slices whose summaries meet in one sweep.
+_GROUP_SLICES = 64
+
 
 def build_bitemporal_history(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """One row per version of a period and unbroken run of loads whose history held it.
@@ -41,40 +46,18 @@ def build_bitemporal_history(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Data
     ``known_from`` is the run's first load and ``known_to`` the first later one without the version.
     The rows with a null ``known_to`` are today's history.
     """
-    slices = log_slices(raw, log)
+    slices = log_slices(raw, log, small=True)
     events = _encode(_versions(raw, log, slices), is_active(log).cast("string"), log, slices)
     return _replay_sliced(events, log.attributes, log.precedence[1:], slices).select(
         F.col("_key").alias(log.key),
         *log.attributes,
         F.col("_tag").cast("boolean").alias("is_active"),
-        _business_time("_time").alias("valid_from"),
-        _business_time("_next_time").alias("valid_to"),
+        _timestamp(F.col("_time")).alias("valid_from"),
+        _timestamp(F.col("_next_time")).alias("valid_to"),
         *_known_interval(),
     )
 
 
-def beliefs_about(
-    moments: DataFrame, raw: DataFrame, attributes: Sequence[str], log: ChangeLog = EMPLOYEES
-) -> DataFrame:
-    """What some attributes of entities at chosen moments were believed to be, as the loads came in.
-
-    Args:
-        moments: unique in the log's key and time columns. The arrival column says from when on
-            beliefs are wanted.
-
-    Returns:
-        The key, the time, the attributes, ``known_from`` and ``known_to``. The intervals of a moment
-        follow each other without gaps; neighbours may hold equal values.
-    """
-    slices = log_slices(raw, log)
-    events = _encode(_versions(raw, log, slices), F.lit(belief_sweep.SILENT), log, slices)
-    questions = _encode(moments, F.lit("question"), log, slices).withColumn("_time", F.col("_time") + 1)
-    both = events.unionByName(questions, allowMissingColumns=True)
-    return _replay_sliced(both, attributes, log.precedence[1:], slices).select(
-        F.col("_key").alias(log.key), _business_time("_time").alias(log.time), *attributes, *_known_interval()
-    )
-
-
 def _versions(raw: DataFrame, log: ChangeLog, slices: Slices) -> DataFrame:
     """The usable rows. The sweep settles rivals within a load, unless they are so many that they would fill a task."""
     events = usable_events(raw, log)
@@ -82,11 +65,10 @@ def _versions(raw: DataFrame, log: ChangeLog, slices: Slices) -> DataFrame:
 
 
 def _encode(events: DataFrame, tag: Column, log: ChangeLog, slices: Slices) -> DataFrame:
-    # Doubled times leave a free place just after every instant, where a question about it can stand.
     encoded = {
         "_key": F.col(log.key),
         "_arrival": since_epoch(log.arrival, MICROSECOND),
-        "_time": since_epoch(log.time, MICROSECOND) * 2,
+        "_time": since_epoch(log.time, MICROSECOND),
         "_tag": tag,
     }
     return slices.assign(events, log.key, [log.time]).withColumns(encoded)
@@ -96,10 +78,6 @@ def _timestamp(micros: Column) -> Column:
     return moment(datetime(1970, 1, 1)) + micros * F.lit(MICROSECOND)
 
 
-def _business_time(name: str) -> Column:
-    return _timestamp(F.shiftright(name, 1))
-
-
 def _known_interval() -> list[Column]:
     return [_timestamp(F.col("_arrival")).alias("known_from"), _timestamp(F.col("_until")).alias("known_to")]
 
@@ -128,38 +106,57 @@ def _replay_sliced(
     """The versions of all periods, with each slice of a hot key told what lies beyond its ends."""
     if not slices.hot_keys:
         return _replay(events, attributes, precedence)
-    hot = events.where(slices.is_hot("_key"))
+    scratch, count = Scratch(events.sparkSession), len(slices.cuts) + 1
+    hot = scratch.keep(events.where(slices.is_hot("_key")))
     loads_so_far = Window.partitionBy("_key", SLICE).orderBy("_arrival")
-    first_times = (
+    first_times = scratch.keep(
         hot.groupBy("_key", SLICE, "_arrival")
         .agg(F.min("_time").alias("_time"))
         .withColumn("_first_time", F.min("_time").over(loads_so_far))
         .where(F.col("_time") == F.col("_first_time"))
         .withColumn("_first_time", F.col("_first_time").cast("string"))
     )
-    last_values = _replay(hot.withColumn("_tag", F.lit("summary")), attributes, precedence).where("_next_time IS NULL")
     receivers = first_times.groupBy("_key", SLICE).agg(F.min("_arrival").alias("_arrival"))
+    inherited = _pass_on(_last_values(hot, attributes, precedence), attributes, receivers, count, scratch)
 
-    inherited = _pass_on(last_values, attributes, receivers, direction=1).withColumn("_time", F.lit(_BEFORE_ALL_EVENTS))
-    successors = _pass_on(first_times, ["_first_time"], receivers, direction=-1).select(
-        "_key", SLICE, "_arrival", F.col("_first_time").cast("long").alias("_time")
-    )
-    ends = inherited.unionByName(successors.dropna(subset="_time"), allowMissingColumns=True)
-    ends = ends.withColumn("_tag", F.lit(belief_sweep.SILENT))
+    def mirrored(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, count - 1 - F.col(SLICE))
+
+    successors = mirrored(_pass_on(mirrored(first_times), ["_first_time"], mirrored(receivers), count, scratch))
+    successors = successors.withColumn("_time", F.col("_first_time").cast("long")).drop("_first_time")
+    ends = scratch.keep(inherited.unionByName(successors.dropna(subset="_time"), allowMissingColumns=True))
+    scratch.release_all_but(ends)
     return _replay(events.unionByName(ends, allowMissingColumns=True), attributes, precedence)
 
 
-def _pass_on(summaries: DataFrame, values: Sequence[str], receivers: DataFrame, direction: int) -> DataFrame:
-    """For each slice, load by load, the nearest non-null values among the summaries of the slices before it.
+def _last_values(events: DataFrame, values: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    """For each slice, load by load, the values of its last period."""
+    return _replay(events.withColumn("_tag", F.lit("summary")), values, precedence).where("_next_time IS NULL")
+
+
+def _pass_on(
+    summaries: DataFrame, values: Sequence[str], receivers: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """Silent events that give each of ``count`` slices, load by load, the nearest values of the slices before it.
 
     This is the same forward fill one level up, with slices in the place of events: each slice puts an
-    empty event just ahead of its own summary and sees what fills it. A ``direction`` of -1 takes the
-    values from the slices after it instead.
+    empty event just ahead of its own summary and sees what fills it. Groups of slices in turn take the place
+    of slices, until one group is left.
     """
-    place = F.col(SLICE).cast("long") * 2 * direction
-    offers = summaries.select(
-        "_key", "_arrival", (place + 1).alias("_time"), F.lit(belief_sweep.SILENT).alias("_tag"), *values
+    placed = {SLICE: F.floor(F.col(SLICE) / _GROUP_SLICES).cast("int"), "_time": F.col(SLICE).cast("long") * 2}
+    questions = receivers.withColumns({**placed, "_tag": F.lit("question")})
+    offers = summaries.select("_key", SLICE, "_arrival", *values)
+    offers = offers.withColumns({**placed, "_time": placed["_time"] + 1, "_tag": F.lit(belief_sweep.SILENT)})
+    if count > _GROUP_SLICES:
+        offers = scratch.keep(offers)
+        groups = questions.groupBy("_key", SLICE).agg(F.min("_arrival").alias("_arrival"))
+        inherited = _pass_on(_last_values(offers, values), values, groups, -(-count // _GROUP_SLICES), scratch)
+        offers = offers.unionByName(inherited)
+    return _replay(offers.unionByName(questions, allowMissingColumns=True), values).select(
+        "_key",
+        F.shiftright("_time", 1).cast("int").alias(SLICE),
+        "_arrival",
+        *values,
+        F.lit(_BEFORE_ALL_EVENTS).alias("_time"),
+        F.lit(belief_sweep.SILENT).alias("_tag"),
     )
-    questions = receivers.select("_key", "_arrival", place.alias("_time"), F.lit("question").alias("_tag"))
-    answers = _replay(offers.unionByName(questions, allowMissingColumns=True).withColumn(SLICE, F.lit(0)), values)
-    return answers.select("_key", F.shiftright(F.abs("_time"), 1).cast("int").alias(SLICE), "_arrival", *values)

@@ -37,6 +37,7 @@ def walk_to_top(links: DataFrame, key: str, parent: str) -> DataFrame:
     climbing = None
     while True:
         state, count = scratch.keep_measured(state, nodes=F.count("*"), climbing=F.count_if(~done))
+        scratch.release_all_but(state)
         # Of the nodes that have a top, the nearest to it always arrives. If none did, only rings are left.
         if count["climbing"] in (0, climbing):
             break
@@ -124,6 +125,7 @@ def _gather_upwards(nodes: DataFrame, key: str, measures: Sequence[str]) -> Data
             suspects=F.count_if("in_ring"),
             renamed=F.count_if(F.col("in_ring") & F.col("renamed")),
         )
+        scratch.release_all_but(state)
         # Outside rings, fewer nodes have ever longer paths on both sides in every pass, until none has.
         if not count["pointers"] or (count["suspects"] == suspects and not count["renamed"]):
             return state

@@ -41,15 +41,16 @@ def forward_fill(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices |
 
 def build_history(staged: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
     """One period per staged event, with complete attributes, lasting until the entity's next event."""
-    return _periods(Timeline.of(staged, log.key, [log.time], slices), log)
+    return _periods(Timeline.of(staged, log.key, [log.time], slices), log).rows
 
 
-def _periods(events: Timeline, log: ChangeLog) -> DataFrame:
+def _periods(events: Timeline, log: ChangeLog) -> Timeline:
     periods = events.scan(
         **{name: last_known(name) for name in log.attributes},
         **{"valid_to": following(log.time), PROGRESS: overall_max(log.arrival)},
     )
-    return periods.rows.select(
+    return periods.select(
+        ["valid_from"],
         log.key,
         *log.attributes,
         is_active(log).alias("is_active"),
@@ -73,25 +74,43 @@ def build_current_state(staged: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFr
     )
 
 
-def log_slices(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Slices:
+def open_periods(history: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
+    """The current state, read off a history that is up to date."""
+    since = F.col("valid_from").alias("effective_as_of")
+    return history.where(F.isnull("valid_to")).select(log.key, *log.attributes, since, "is_active", PROGRESS)
+
+
+def log_slices(raw: DataFrame, log: ChangeLog = EMPLOYEES, small: bool = False) -> Slices:
     """Slices for the staged events or the history of a log, planned without computing either."""
-    return Slices.plan(usable_events(raw, log), log.key, [log.time], raw.count())
+    return Slices.plan(usable_events(raw, log), log.key, [log.time], raw.count(), small)
 
 
-def staged_timeline(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> Timeline:
+def staged_timeline(
+    raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None, for_chain: bool = False
+) -> Timeline:
     """Each entity's staged events in order. Removing duplicates shares the shuffle and sort of what follows.
 
     Only if one event is repeated often enough to fill a task are the copies reduced in a step of their own.
     """
-    slices = slices or log_slices(raw, log)
+    slices, ordered = slices or log_slices(raw, log), Timeline.for_chain if for_chain else Timeline.of
     if slices.flooded:
-        return Timeline.of(stage_events(raw, log), log.key, [log.time], slices)
-    return Timeline.of(usable_events(raw, log), log.key, [log.time], slices).keep_greatest(log.precedence)
+        return ordered(stage_events(raw, log), log.key, [log.time], slices)
+    return ordered(usable_events(raw, log), log.key, [log.time], slices).keep_greatest(log.precedence)
 
 
 def history_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
     """The history straight from a raw log, without storing staging."""
-    return _periods(staged_timeline(raw, log, slices), log)
+    return _periods(staged_timeline(raw, log, slices), log).rows
+
+
+def history_timeline(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> Timeline:
+    """The same history still in order, so that a report on it needs no further shuffle or pass over the log."""
+    return _periods(staged_timeline(raw, log, for_chain=True), log)
+
+
+def careers(history: DataFrame | Timeline, log: ChangeLog = EMPLOYEES) -> Timeline:
+    """Each entity's periods in order of time."""
+    return history if isinstance(history, Timeline) else Timeline.for_chain(history, log.key, ["valid_from"])
 
 
 def current_state_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:

@@ -54,10 +54,19 @@ def parallelism(spark: SparkSession) -> int:
     )
 
 
-def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
-    """Half of what an evenly loaded shuffle partition would hold, but no less than the configured least."""
+def rows_per_slice(spark: SparkSession, total_rows: int, small: bool = False) -> int:
+    """Half of what an evenly loaded shuffle partition would hold, but no less than the configured least.
+
+    Args:
+        small: stay at that least for as long as ``MAX_CUTS`` allows, whatever the number of partitions.
+    """
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(least, total_rows // min(2 * parallelism(spark), MAX_CUTS), 1)
+    return max(least, total_rows // (MAX_CUTS if small else min(2 * parallelism(spark), MAX_CUTS)), 1)
+
+
+def may_broadcast(spark: SparkSession, key_count: int) -> bool:
+    """Whether so many rows of ids and numbers are few enough to be sent to every executor."""
+    return key_count <= int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
 
 
 @dataclass(frozen=True)
@@ -76,14 +85,17 @@ class Slices:
     cut_type: DataType | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str] = (), total_rows: int | None = None) -> Slices:
+    def plan(
+        cls, rows: DataFrame, key: str, order: Sequence[str] = (), total_rows: int | None = None, small: bool = False
+    ) -> Slices:
         """Sample the key and order columns, and cut each hot key after every slice's worth of rows.
 
         Args:
             total_rows: the number of rows, or a close bound on it, if that is cheaper to come by than a count.
+            small: for work that holds a whole slice in memory; see :func:`rows_per_slice`.
         """
         total = rows.count() if total_rows is None else total_rows
-        size = rows_per_slice(rows.sparkSession, total)
+        size = rows_per_slice(rows.sparkSession, total, small)
         if total <= HOT_KEY_SLICES * size:
             return cls()
         step = min(SAMPLED_ROWS_PER_SLICE, size)
@@ -143,8 +155,7 @@ def join_by_key(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         key_count: the number of rows in ``per_key``, or a bound on it, if the caller knows.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
-    if (per_key.count() if key_count is None else key_count) <= limit:
+    if may_broadcast(rows.sparkSession, per_key.count() if key_count is None else key_count):
         joined = rows.join(F.broadcast(per_key), key, how)
     else:
         hot = Slices.plan(rows, key).is_hot(key)

@@ -5,6 +5,9 @@ A plain window sends all rows of a key to one task. Here the rows of hot keys ar
 its neighbours, such as the last known salary or the next event time, is aggregated to one row per
 slice, passed along by a second, tiny window, and joined back. Without hot keys only the plain window
 is left.
+
+Those summaries need a second pass over all that came before them, which would double the plan at each step of
+a chain. For chains, :meth:`Timeline.for_chain` therefore stores the rows of hot keys once, apart from the others.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.time import as_column
 from rosterline.operators.skew import SLICE, Slices, position
+from rosterline.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -138,6 +142,7 @@ class Timeline:
     _key: str
     _order: tuple[str, ...]
     _slices: Slices
+    _ordinary: Timeline | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], slices: Slices | None = None) -> Timeline:
@@ -147,31 +152,51 @@ class Timeline:
             rows = slices.assign(rows, key, order)
         return cls(rows, key, tuple(order), slices)
 
+    @classmethod
+    def for_chain(cls, rows: DataFrame, key: str, order: Sequence[str], slices: Slices | None = None) -> Timeline:
+        """Like :meth:`of`, but the rows are computed only twice, however many scans follow."""
+        slices = slices or Slices.plan(rows, key, order)
+        if not slices.hot_keys:
+            return cls.of(rows, key, order, slices)
+        hot = Scratch(rows.sparkSession).keep(slices.assign(rows.where(slices.is_hot(key)), key, order))
+        return cls(hot, key, tuple(order), slices, cls.of(rows.where(~slices.is_hot(key)), key, order, Slices()))
+
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(SLICE)
+        rows = self._sliced.drop(SLICE)
+        return self._ordinary.rows.unionByName(rows) if self._ordinary else rows
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows; later scans see only those."""
-        return replace(self, _sliced=self._sliced.where(condition))
+        return self._step(self._sliced.where(condition), lambda others: others.where(condition))
+
+    def select(self, order: Sequence[str], *columns: Column | str) -> Timeline:
+        """Keep only some columns. They must include the key, and those of the order under the names given."""
+        rows = self._sliced.select(*columns, *[SLICE] * bool(self._slices.hot_keys))
+        return replace(self._step(rows, lambda others: others.select(order, *columns)), _order=tuple(order))
 
     def keep_greatest(self, precedence: Sequence[str]) -> Timeline:
         """Of the rows at one place in the order keep, whole, the greatest by ``precedence``, nulls least."""
         window = self._window(*map(F.desc_nulls_last, precedence))
         place = F.struct(*self._order)
         marked = self._sliced.withColumn("_beaten", F.lag(place).over(window).eqNullSafe(place))
-        return replace(self, _sliced=marked.where("NOT _beaten").drop("_beaten"))
+        return self._step(marked.where("NOT _beaten").drop("_beaten"), lambda others: others.keep_greatest(precedence))
 
     def scan(self, /, **scans: Scan) -> Timeline:
         """Add or replace columns, other than the key and the order, with the results of scans."""
         window, rows = self._window(), self._sliced
         values = {name: scan.within(window) for name, scan in scans.items()}
         if self._slices.hot_keys:
+            carried = Scratch(rows.sparkSession).keep(self._carried(scans)) if self._ordinary else self._carried(scans)
             same_slice = F.col(self._key).eqNullSafe(F.col("_to_key")) & (F.col(SLICE) == F.col("_to_slice"))
-            rows = rows.withColumns(values).join(F.broadcast(self._carried(scans)), same_slice, "left")
+            rows = rows.withColumns(values).join(F.broadcast(carried), same_slice, "left")
             values = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         rows = rows.withColumns({name: scan.finish(values[name]) for name, scan in scans.items()})
-        return replace(self, _sliced=rows.drop("_to_key", "_to_slice", "_carried"))
+        return self._step(rows.drop("_to_key", "_to_slice", "_carried"), lambda others: others.scan(**scans))
+
+    def _step(self, sliced: DataFrame, same_step: Callable[[Timeline], Timeline]) -> Timeline:
+        """Move on to the given rows, and take the same step for the ordinary keys if they are kept apart."""
+        return replace(self, _sliced=sliced, _ordinary=self._ordinary and same_step(self._ordinary))
 
     def _window(self, *tie_breakers: Column) -> WindowSpec:
         group = [self._key, SLICE] if self._slices.hot_keys else [self._key]

@@ -40,6 +40,7 @@ class Scratch:
         self._folder = f"{shared_folder(spark).rstrip('/')}/rosterline-{uuid.uuid4().hex}"
         self._files = Files(spark, self._folder)
         self._files.make_temporary_folder(self._folder)
+        self._kept: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -54,7 +55,14 @@ class Scratch:
         """Compute the rows now and return them without their lineage."""
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        kept = self._spark.read.schema(rows.schema).parquet(path)
+        self._kept[kept] = path
+        return kept
+
+    def release_all_but(self, needed: DataFrame) -> None:
+        """Remove the other results that were kept here, as a loop does with those of its earlier passes."""
+        for kept in [kept for kept in self._kept if kept is not needed]:
+            self._files.discard(self._kept.pop(kept))
 
     def keep_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
         """Like :meth:`keep`, and also return one row with the given aggregates over the result."""

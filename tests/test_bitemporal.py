@@ -26,7 +26,8 @@ def test_the_sweep_equals_a_rebuild_per_load(sent):
     assert Counter(versions) == Counter(brute_force.bitemporal_history(log))
 
 
-def test_slices_of_a_hot_key_see_each_other_load_by_load(spark, as_if_large):
+def test_slices_of_a_hot_key_see_each_other_load_by_load(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("rosterline.operators.bitemporal._GROUP_SLICES", 8)
     # A name that is hardly ever sent has to be inherited across several slices.
     log = [row if number % 25 == 0 else row._replace(name=None) for number, row in enumerate(odd_data.events(4))]
     assert rows(build_bitemporal_history(frame(spark, log))) == Counter(brute_force.bitemporal_history(log))
