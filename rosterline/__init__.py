@@ -1,8 +1,8 @@
 """Employee change history on Spark: from an append-only log to a type-2 history, and what can be asked of it."""
 
 from rosterline.plans.refresh import RunReport, refresh, run
-from rosterline.plans.views import Questions
-from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Warehouse
+from rosterline.plans.views import Questions, open_views
+from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Partitioning, Warehouse
 from rosterline.schemas import EMPLOYEES, ChangeLog, employee_log
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.table import ParquetTable
@@ -14,11 +14,13 @@ __all__ = [
     "ChangeLog",
     "Mart",
     "ParquetTable",
+    "Partitioning",
     "Questions",
     "RawLog",
     "RunReport",
     "Warehouse",
     "employee_log",
+    "open_views",
     "refresh",
     "run",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterline.operators.asof import asof_join
 from rosterline.operators.history import valid_at
-from rosterline.operators.skew import KeySet
+from rosterline.operators.skew import KeySet, Slices
 from rosterline.operators.timeline import Timeline, previous
 from rosterline.schemas import EMPLOYEE, EMPLOYEES
 from rosterline.sources.scratch import Scratch
@@ -53,24 +53,33 @@ def state_at(
     return history.where((F.col(EMPLOYEE) == employee_id) & valid_at(when)).select(EMPLOYEE, *attributes)
 
 
-def periods_of_named(history: DataFrame, current: DataFrame, names: DataFrame | str) -> DataFrame:
-    """The whole history of everyone, active or not, who now bears exactly one of the names.
+def bearers(current: DataFrame, names: DataFrame | str) -> DataFrame:
+    """The ids of everyone, active or not, who now bears exactly one of the names.
 
     Args:
         names: a single name, or any number of them in a ``full_name`` column.
     """
-    scratch = Scratch(history.sparkSession)
     if isinstance(names, str):
-        named = current.where(F.col("full_name") == names)
-    else:
+        return current.where(F.col("full_name") == names).select(EMPLOYEE)
+    return current.join(names, "full_name", "left_semi").select(EMPLOYEE)
+
+
+def periods_of_named(history: DataFrame, current: DataFrame, names: DataFrame | str) -> DataFrame:
+    """The whole history of the :func:`bearers` of the names."""
+    scratch = Scratch(history.sparkSession)
+    if not isinstance(names, str):
         # Between two stored tables Spark broadcasts by their real size, or else splits the rows of a common name.
-        named = current.join(scratch.keep(names.select("full_name").distinct()), "full_name", "left_semi")
-    return KeySet(scratch.keep(named.select(EMPLOYEE))).matching(history)
+        names = scratch.keep(names.select("full_name").distinct())
+    ids = scratch.keep(bearers(current, names))
+    scratch.release_all_but(ids)
+    return KeySet(ids).matching(history)
 
 
-def salary_history(periods: DataFrame, attributes: Attributes = EMPLOYEES.attributes) -> DataFrame:
+def salary_history(
+    periods: DataFrame, attributes: Attributes = EMPLOYEES.attributes, slices: Slices | None = None
+) -> DataFrame:
     """Whole histories in order of time, each period with the salary of the one before."""
-    steps = Timeline.of(periods, EMPLOYEE, ["valid_from"]).scan(previous_salary=previous("salary"))
+    steps = Timeline.of(periods, EMPLOYEE, ["valid_from"], slices).scan(previous_salary=previous("salary"))
     columns = [EMPLOYEE, *attributes, "valid_from", "valid_to", "previous_salary"]
     return steps.rows.select(*columns).orderBy("valid_from", EMPLOYEE)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from pkgutil import resolve_name
 from typing import Any
@@ -18,9 +19,11 @@ from pyspark.sql.types import StructType
 
 from rosterline.analytics import lookups
 from rosterline.plans import maintenance
-from rosterline.plans.refresh import MODES, check, run
-from rosterline.plans.warehouse import Warehouse
-from rosterline.quality.data_tests import Verdict
+from rosterline.plans.capture import capture_extracts
+from rosterline.plans.refresh import MODES, check, connect, run
+from rosterline.plans.views import open_views
+from rosterline.plans.warehouse import Partitioning, Warehouse
+from rosterline.quality.data_tests import Suite, Verdict
 from rosterline.schemas import EMPLOYEE, EMPLOYEES, ChangeLog, employee_log
 from rosterline.session import build_session
 from rosterline.sources.csv_files import load_seed
@@ -28,9 +31,9 @@ from rosterline.sources.layout import TIME_GRAINS
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.synthetic import generate_events, generate_late_events
 from rosterline.sources.table import ParquetTable
-from rosterline.streaming.batches import watch_parquet, watch_text
+from rosterline.streaming.batches import table_at, watch_parquet, watch_text
 from rosterline.streaming.ingest import ingest_csv
-from rosterline.streaming.marts import maintain_warehouse
+from rosterline.streaming.marts import follow_raw_log, maintain_warehouse
 
 DATA_TESTS_FAILED = 3
 
@@ -50,6 +53,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "target": {"help": "folder that holds staging and the marts"},
     "source": {"help": "folder of the files to read"},
     "query": {"type": _named_query, "help": "module and function, such as workforce.daily_headcount"},
+    "statement": {"help": "SQL over the tables and views, such as 'SELECT * FROM forward_fill_events'"},
     "employee_id": {"type": int},
     "employee_ids": {"type": int, "nargs": "+"},
     "full_name": {"help": "the name as it is now, exactly"},
@@ -59,9 +63,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--mode": {"choices": MODES, "default": "incremental"},
     "--until": {**_TIME, "help": "leave out the rows that arrived later"},
     "--staging-grain": {"choices": list(TIME_GRAINS), "help": "business time per partition (default: by size)"},
+    "--staging-by-key": {"action": "store_true", "help": "divide staging by employee, for small and frequent batches"},
+    "--buckets": {"type": int, "help": "partitions of each table that is divided by employee (default: by size)"},
+    "--suite": {"type": resolve_name, "help": "module:function that takes the session and returns more data tests"},
     "--loaded-at": {**_TIME, "help": "arrival time of the load (default: now)"},
     "--name": {"required": True, "help": "identifies the load, so that a retry adds nothing"},
-    "--rejects": {"required": True, "help": "table for the unreadable lines"},
+    "--rejects": {"required": True, "help": "table for the lines or rows that are set aside"},
     "--employees": {"type": int, "default": 1000},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
@@ -80,11 +87,24 @@ class Commands:
 
     @property
     def raw(self) -> RawLog:
-        return RawLog(self.spark, self.args.raw, self.log)
+        return RawLog(self.spark, self.args.raw, self.log or EMPLOYEES)
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.target, self.log)
+        return Warehouse(self.spark, self.args.target, self.log, partitioning=self.partitioning)
+
+    @property
+    def installation(self) -> tuple[Warehouse, RawLog]:
+        return connect(self.spark, self.args.raw, self.args.target, self.log)
+
+    @property
+    def partitioning(self) -> Partitioning | None:
+        given = {field.name: value for field in fields(Partitioning) if (value := getattr(self.args, field.name, None))}
+        return Partitioning(**given) if given else None
+
+    @property
+    def suite(self) -> Suite | None:
+        return self.args.suite and self.args.suite(self.spark)
 
     def create_raw(self) -> None:
         """Create an empty raw log, replacing any that is there."""
@@ -98,6 +118,11 @@ class Commands:
         """Append a folder of Parquet files to the raw log as one load."""
         self.raw.append(self.spark.read.parquet(self.args.source), self.args.loaded_at, self.args.name)
 
+    def capture(self) -> None:
+        """Append the changes between full extracts, given as Parquet, to the raw log."""
+        extracts, rejects = self.spark.read.parquet(self.args.source), ParquetTable(self.spark, self.args.rejects)
+        capture_extracts(extracts, self.raw, rejects, self.args.loaded_at)
+
     def generate(self) -> None:
         """Append rule-made careers to the raw log."""
         self.raw.append(generate_events(self.spark, self.args.employees))
@@ -110,20 +135,19 @@ class Commands:
     def run(self) -> int:
         """Bring staging and the marts up to date, and test them."""
         args = self.args
-        report = run(
-            self.spark, args.raw, args.target, args.mode, log=self.log, until=args.until, grain=args.staging_grain
-        )
+        options = {"log": self.log, "until": args.until, "partitioning": self.partitioning, "suite": self.suite}
+        report = run(self.spark, args.raw, args.target, args.mode, **options)
         for mart, count in report.recomputed.items():
             print(f"{mart}: built in full" if count is None else f"{mart}: {count} employees recomputed")
         return _print_verdict(report.tests)
 
     def test(self) -> int:
         """Run the data tests on the stored tables."""
-        return _print_verdict(check(self.warehouse))
+        return _print_verdict(check(self.warehouse, suite=self.suite))
 
     def verify(self) -> int:
         """Compare the stored tables with a rebuild from the raw log."""
-        return _print_verdict(maintenance.verify(self.warehouse, self.raw))
+        return _print_verdict(maintenance.verify(*self.installation))
 
     def stream_csv(self) -> None:
         """Append CSV files to the raw log as they arrive."""
@@ -131,23 +155,39 @@ class Commands:
         ingest_csv(text, self.raw, rejects, self.args.checkpoint, self.args.interval).awaitTermination()
 
     def stream(self) -> None:
-        """Keep staging and the marts current from arriving Parquet files of raw rows."""
-        rows = watch_parquet(self.spark, self.args.source, self.log.schema)
-        maintain_warehouse(rows, self.warehouse, self.args.checkpoint, self.args.interval).awaitTermination()
+        """Keep staging and the marts current from a raw log, or from arriving Parquet files of raw rows."""
+        args, table = self.args, table_at(self.spark, self.args.source)
+        if table:
+            warehouse, raw = connect(self.spark, table.path, args.target, self.log, self.partitioning)
+            job = follow_raw_log(raw, warehouse, args.checkpoint, args.interval)
+        else:
+            warehouse = self.warehouse
+            rows = watch_parquet(self.spark, args.source, warehouse.log.schema)
+            job = maintain_warehouse(rows, warehouse, args.checkpoint, args.interval)
+        job.awaitTermination()
 
     def backfill(self) -> None:
         """Extend the history with another system's validity periods, given as Parquet."""
         periods = self.spark.read.parquet(self.args.source)
-        maintenance.backfill_periods(self.warehouse, self.raw, periods, self.args.name, self.args.loaded_at)
+        maintenance.backfill_periods(*self.installation, periods, self.args.name, self.args.loaded_at)
 
     def rollback(self) -> None:
         """Withdraw a range of loads from all tables."""
-        count = maintenance.roll_back_loads(self.warehouse, self.raw, self.args.start, self.args.end)
+        count = maintenance.roll_back_loads(*self.installation, self.args.start, self.args.end)
         print(f"{count} employees repaired")
 
     def purge(self) -> None:
         """Erase everyone who left before a moment from all tables."""
-        print(f"{maintenance.purge_leavers(self.warehouse, self.raw, self.args.moment)} employees erased")
+        print(f"{maintenance.purge_leavers(*self.installation, self.args.moment)} employees erased")
+
+    def relayout(self) -> None:
+        """Divide the stored tables anew and fuse their small files."""
+        maintenance.relayout(self.warehouse, self.partitioning or Partitioning())
+
+    def sql(self) -> None:
+        """Run a statement over the tables and their views."""
+        open_views(self.spark, self.args.target)
+        self._deliver(self.spark.sql(self.args.statement))
 
     def employee(self) -> None:
         """Show an active employee's current attributes."""
@@ -188,7 +228,7 @@ class Commands:
         return lookups.periods_of_named(warehouse.history.read(), warehouse.current_state.read(), self.args.full_name)
 
     def _answer(self, question: Callable[..., DataFrame], *arguments: Any, **options: Any) -> None:
-        self._deliver(question(*arguments, attributes=self.log.attributes, **options))
+        self._deliver(question(*arguments, attributes=self.warehouse.log.attributes, **options))
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -197,20 +237,25 @@ class Commands:
             rows.show(truncate=False)
 
 
+_PARTITIONING = ["--staging-grain", "--staging-by-key", "--buckets"]
+
 _COMMANDS = {
     Commands.create_raw: ["raw"],
     Commands.seed: ["raw", "source", "--rejects", "--loaded-at"],
     Commands.append: ["raw", "source", "--name", "--loaded-at"],
+    Commands.capture: ["raw", "source", "--rejects", "--loaded-at"],
     Commands.generate: ["raw", "--employees"],
     Commands.generate_late: ["raw", "employee_ids"],
-    Commands.run: ["raw", "target", "--mode", "--until", "--staging-grain"],
-    Commands.test: ["target"],
+    Commands.run: ["raw", "target", "--mode", "--until", "--suite", *_PARTITIONING],
+    Commands.test: ["target", "--suite"],
     Commands.verify: ["raw", "target"],
     Commands.stream_csv: ["raw", "source", "--rejects", "--checkpoint", "--interval"],
-    Commands.stream: ["source", "target", "--checkpoint", "--interval"],
+    Commands.stream: ["source", "target", "--checkpoint", "--interval", *_PARTITIONING],
     Commands.backfill: ["raw", "target", "source", "--name", "--loaded-at"],
     Commands.rollback: ["raw", "target", "start", "end"],
     Commands.purge: ["raw", "target", "moment"],
+    Commands.relayout: ["target", *_PARTITIONING],
+    Commands.sql: ["target", "statement", "--output"],
     Commands.employee: ["target", "employee_id", "--output"],
     Commands.staff: ["target", "--output"],
     Commands.highest_paid: ["target", "--require-salary", "--output"],
@@ -222,9 +267,9 @@ _COMMANDS = {
 }
 
 
-def _described_log(attributes: str | None) -> ChangeLog:
+def _described_log(attributes: str | None) -> ChangeLog | None:
     if attributes is None:
-        return EMPLOYEES
+        return None
     return employee_log(**{field.name: field.dataType for field in StructType.fromDDL(attributes)})
 
 
@@ -238,7 +283,7 @@ def _print_verdict(verdict: Verdict) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rosterline", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
-    parser.add_argument("--attributes", help="the feed's tracked columns, such as 'full_name string, grade int'")
+    parser.add_argument("--attributes", help="new tracked columns of the feed, such as 'full_name string, grade int'")
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, arguments in _COMMANDS.items():
         command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)

@@ -1,7 +1,8 @@
-"""Jobs outside the schedule: loading late or old events, withdrawing loads, erasing people, verifying tables."""
+"""Jobs outside the schedule: late and old events, withdrawn loads, erasure, new layouts and verification."""
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from rosterline.operators.periods import has_key_and_start, periods_to_events, r
 from rosterline.operators.skew import KeySet
 from rosterline.operators.staging import is_usable, stage_events
 from rosterline.plans.refresh import refresh
-from rosterline.plans.warehouse import HISTORY, Warehouse
+from rosterline.plans.warehouse import HISTORY, Partitioning, Warehouse
 from rosterline.quality.data_tests import Verdict, count_failures, same_rows, unique
 from rosterline.quality.integrity import unbroken_periods
 from rosterline.session import side_by_side
@@ -26,12 +27,12 @@ def load_late_events(
     warehouse: Warehouse, raw: RawLog, batch: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append a batch, run incrementally, and return the periods of its entities that were inserted or corrected."""
-    scratch = Scratch(warehouse.spark)
-    keys = KeySet(scratch.keep(batch.select(warehouse.log.key).distinct()))
-    before = scratch.keep(keys.matching(warehouse.history.read()))
-    raw.append(batch, loaded_at)
-    refresh(warehouse, raw)
-    return scratch.keep(repaired_periods(before, keys.matching(warehouse.history.read()), warehouse.log))
+    with Scratch(warehouse.spark) as scratch:
+        keys = KeySet(scratch.keep(batch.select(warehouse.log.key).distinct()))
+        before = scratch.keep(warehouse.history.read_keys(keys))
+        raw.append(batch, loaded_at)
+        refresh(warehouse, raw)
+        return Scratch(warehouse.spark).keep(repaired_periods(before, warehouse.history.read_keys(keys), warehouse.log))
 
 
 def backfill_periods(
@@ -43,7 +44,7 @@ def backfill_periods(
     to the table ``rejected_periods``. A backfill that is repeated under the same ``name`` adds nothing.
     """
     warehouse.rejected_periods.append(periods.where(~has_key_and_start(warehouse.log)), name)
-    events = Scratch(warehouse.spark).keep(periods_to_events(periods, warehouse.log))
+    events = periods_to_events(periods, warehouse.log)
     raw.append(events, loaded_at, name)
     refresh(warehouse, raw)
     return events
@@ -56,6 +57,8 @@ def roll_back_loads(warehouse: Warehouse, raw: RawLog, start: datetime, end: dat
     that was stopped still finds its work when it is repeated.
     """
     _require_tables(raw.table, warehouse.quarantine, warehouse.staging, *warehouse.marts.values())
+    warehouse.require_same_feed(raw.log)
+    warehouse.mend_marts()
     log = warehouse.log
     withdrawn = (F.col(log.arrival) >= moment(start)) & (F.col(log.arrival) < moment(end))
     with Scratch(warehouse.spark) as scratch:
@@ -67,7 +70,7 @@ def roll_back_loads(warehouse: Warehouse, raw: RawLog, start: datetime, end: dat
         side_by_side(
             warehouse.spark,
             lambda: warehouse.staging.replace_keys(keys, events),
-            lambda: warehouse.recompute(keys, events),
+            lambda: warehouse.recompute(keys, events, withdrawn=True),
             lambda: warehouse.quarantine.delete_where(withdrawn),
         )
     raw.table.delete_where(withdrawn)
@@ -83,7 +86,8 @@ def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> i
     _require_tables(raw.table)
     refresh(warehouse, raw)
     due = warehouse.current_state.read().where(~F.col("is_active") & (F.col("effective_as_of") < moment(left_before)))
-    tables = [raw.table, warehouse.quarantine, warehouse.rejected_periods, warehouse.staging, *warehouse.marts.values()]
+    set_aside = [warehouse.quarantine, warehouse.rejected_periods, warehouse.test_failures]
+    tables = [raw.table, *set_aside, warehouse.staging, *warehouse.marts.values()]
     first = [table for table in tables if table is not warehouse.current_state and table.exists()]
     with Scratch(warehouse.spark) as scratch:
         keys = KeySet(scratch.keep(due.select(warehouse.log.key)))
@@ -92,6 +96,22 @@ def purge_leavers(warehouse: Warehouse, raw: RawLog, left_before: datetime) -> i
     return keys.count
 
 
+def relayout(warehouse: Warehouse, partitioning: Partitioning = Partitioning()) -> None:
+    """Divide staging and the marts anew and fuse their small files, from their own rows and without the raw log.
+
+    Rows, schemas and progress stay as they are, and later runs and lookups follow the new layout. A job that
+    was stopped is completed by repeating it.
+    """
+    _require_tables(warehouse.staging, *warehouse.marts.values())
+    warehouse.mend_marts()
+    log, size = warehouse.log, warehouse.staging.size()
+    layouts = {table: mart.layout(log, size, partitioning.buckets) for mart, table in warehouse.marts.items()}
+    layouts[warehouse.staging] = partitioning.staging_layout(log, size)
+    warehouse.partitioning = partitioning
+    warehouse.remember(partitioning=asdict(partitioning))
+    side_by_side(warehouse.spark, *(partial(table.relayout, layout) for table, layout in layouts.items()))
+
+
 def verify(warehouse: Warehouse, raw: RawLog) -> Verdict:
     """Check that merges have not let the tables drift: keys are unique, periods unbroken, and all equal a rebuild.
 

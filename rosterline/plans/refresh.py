@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from rosterline.operators.staging import is_usable
 from rosterline.plans.views import Questions, register_views
-from rosterline.plans.warehouse import Warehouse
-from rosterline.quality.data_tests import Verdict, count_failures, standard_suite
-from rosterline.schemas import EMPLOYEES, ChangeLog
-from rosterline.sources.layout import time_grain
+from rosterline.plans.warehouse import Partitioning, Warehouse
+from rosterline.quality.data_tests import Suite, Verdict, combined, count_failures, failures_by_entity, standard_suite
+from rosterline.schemas import FILE_NAME, ChangeLog
+from rosterline.session import side_by_side
 from rosterline.sources.raw_log import RawLog
+from rosterline.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -37,14 +40,15 @@ class RunReport:
 def update_staging(warehouse: Warehouse, raw: RawLog, until: datetime | None = None) -> None:
     """Stage the rows that arrived after staging's watermark, however old their business time."""
     if not (warehouse.staging.exists() and warehouse.quarantine.exists()):
-        warehouse.rebuild_staging(raw.read(until=until))
+        warehouse.rebuild_staging(raw.read(until=until), raw.size())
         return
     watermark = warehouse.watermark()
     logger.info("staging the rows that arrived after %s", watermark)
     new = raw.read(after=watermark, until=until)
+    latest = new.where(is_usable(warehouse.log)).agg(F.max(warehouse.log.arrival))
+    (watermark,), _ = side_by_side(warehouse.spark, latest.first, lambda: warehouse.quarantine_new_loads(new))
     # The merge moves the watermark, so it comes last: a run that stops earlier is offered the same rows again.
-    warehouse.quarantine_new_loads(new)
-    warehouse.merge_into_staging(new)
+    warehouse.merge_into_staging(new, watermark)
 
 
 def refresh(
@@ -60,41 +64,80 @@ def refresh(
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, not {mode!r}")
+    warehouse.require_same_feed(raw.log)
     if mode == "full":
-        warehouse.rebuild_staging(raw.read(until=until))
+        warehouse.rebuild_staging(raw.read(until=until), raw.size())
         return warehouse.for_each_mart(warehouse.rebuild_mart)
     update_staging(warehouse, raw, until)
     return warehouse.for_each_mart(warehouse.catch_up_mart)
 
 
-def check(warehouse: Warehouse, models: Sequence[str] | None = None) -> Verdict:
-    """Run the data tests on the named tables, by default all. Failures are logged and returned, not raised."""
-    verdict = Verdict.of(count_failures(warehouse.read_models(models), standard_suite(warehouse.log)))
+def check(warehouse: Warehouse, models: Sequence[str] | None = None, suite: Suite | None = None) -> Verdict:
+    """Run the data tests on the named tables, by default all. Failures are logged and returned, not raised.
+
+    Args:
+        suite: the caller's own tests, run beside the standard ones. Who fails either is then stored in the table
+            ``test_failures``, which later checks keep current.
+    """
+    tables, tests = warehouse.read_models(models), combined(standard_suite(warehouse.log), suite or {})
+    unknown = set(suite or ()) - {"staging", *(mart.name for mart in warehouse.marts)}
+    if unknown:
+        raise ValueError(f"the suite has tests for tables that do not exist: {', '.join(sorted(unknown))}")
+    verdict = Verdict.of(count_failures(tables, tests))
     verdict.log()
+    if suite is not None or warehouse.test_failures.exists():
+        with Scratch(warehouse.spark) as scratch:
+            warehouse.test_failures.replace(failures_by_entity(tables, tests, verdict, warehouse.log.key, scratch))
     return verdict
 
 
+def connect(
+    spark: SparkSession,
+    raw_location: str,
+    target_location: str,
+    log: ChangeLog | None = None,
+    partitioning: Partitioning | None = None,
+) -> tuple[Warehouse, RawLog]:
+    """A warehouse and its raw log, described alike: by ``log``, or else as the stored tables are.
+
+    Columns of the raw log that a given description leaves out are ignored from then on. Any others that it has
+    gained are refused, because a run would pass over their values for good.
+    """
+    warehouse = Warehouse(spark, target_location, log, partitioning=partitioning)
+    raw = RawLog(spark, raw_location, warehouse.log)
+    undescribed = set(raw.stored_columns()) - {*raw.log.schema.names, FILE_NAME}
+    if log is not None:
+        warehouse.remember(ignored_columns=sorted(undescribed))
+    elif gained := undescribed - set(warehouse.settings().get("ignored_columns", ())):
+        raise ValueError(f"the raw log has new columns ({', '.join(sorted(gained))}); say which attributes to track")
+    return warehouse, raw
+
+
 def run(
     spark: SparkSession,
     raw_location: str,
     target_location: str,
     mode: str = "incremental",
     *,
-    log: ChangeLog = EMPLOYEES,
+    log: ChangeLog | None = None,
     until: datetime | None = None,
-    grain: str | None = None,
+    partitioning: Partitioning | None = None,
     questions: Questions | None = None,
+    suite: Suite | None = None,
 ) -> RunReport:
-    """Refresh all tables under ``target_location`` from the raw log, which is only read, and test them.
+    """Refresh all tables under ``target_location`` from the raw log, publish the views and run the data tests.
+
+    The raw log is only read. The log's description, the partitioning and the questions are kept with the
+    target, and need to be given again only to change them.
 
     Args:
-        grain: the span of business time per partition when staging is built; by default it suits the log's size.
-        questions: if given, the tables, the forward fill and the business queries are also registered
-            as views of the session.
+        partitioning: applies to the tables that this run builds in full.
+        questions: the parameters of the business views.
+        suite: the caller's own data tests; see :func:`check`.
     """
-    raw = RawLog(spark, raw_location, log)
-    warehouse = Warehouse(spark, target_location, log, staging_grain=grain or time_grain(raw.size()))
+    warehouse, raw = connect(spark, raw_location, target_location, log, partitioning)
     recomputed = refresh(warehouse, raw, mode, until)
     if questions is not None:
-        register_views(warehouse, questions)
-    return RunReport(recomputed, check(warehouse))
+        questions.store(warehouse)
+    verdict, _ = side_by_side(spark, lambda: check(warehouse, suite=suite), lambda: register_views(warehouse))
+    return RunReport(recomputed, verdict)

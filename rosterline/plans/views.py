@@ -1,4 +1,4 @@
-"""SQL views over the stored tables. They hold no data and are registered anew after each run."""
+"""SQL views over the stored tables. They hold no data: each run registers them anew, and so can any session."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from rosterline.analytics import lookups
 from rosterline.operators.history import forward_fill, is_active
+from rosterline.operators.skew import Slices
 from rosterline.plans.warehouse import Warehouse
 from rosterline.schemas import ARRIVAL, EMPLOYEE, PROGRESS
 
-FORWARD_FILLED = "forward_filled"
+FORWARD_FILL = "forward_fill_events"
+
+_NAMES_TABLE = "requested_names"
 
 
 @dataclass(frozen=True)
@@ -22,50 +25,84 @@ class Questions:
     """The parameters of the business views.
 
     Attributes:
-        employee_id: whom ``active_employee`` and ``state_at`` are about.
-        full_name: whom ``salary_history`` and ``first_state`` are about.
-        state_at: the moment of ``state_at``.
-        active_at: the moment of ``active_staff_at``.
+        employee_id: whom ``active_employee_lookup`` and ``employee_state_at_time`` are about.
+        names: whom ``salary_history_by_name`` and ``first_state_by_name`` are about: one name, or any number
+            of them in a ``full_name`` column.
+        state_at: the moment of ``employee_state_at_time``.
+        active_at: the moment of ``active_employees_as_of``.
     """
 
     employee_id: int
-    full_name: str
+    names: DataFrame | str
     state_at: datetime
     active_at: datetime
 
+    def store(self, warehouse: Warehouse) -> None:
+        name = self.names if isinstance(self.names, str) else None
+        if name is None:
+            warehouse.table(_NAMES_TABLE).replace(self.names.select("full_name").dropna().distinct())
+        moments = {"state_at": self.state_at.isoformat(), "active_at": self.active_at.isoformat()}
+        warehouse.remember(questions={"employee_id": self.employee_id, "name": name, **moments})
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> Questions | None:
+        found = warehouse.settings().get("questions")
+        if found is None:
+            return None
+        names = warehouse.table(_NAMES_TABLE).read() if found["name"] is None else found["name"]
+        return cls(found["employee_id"], names, *map(datetime.fromisoformat, (found["state_at"], found["active_at"])))
 
-def register_forward_fill(warehouse: Warehouse) -> DataFrame:
+
+def register_forward_fill(warehouse: Warehouse, slices: Slices | None = None) -> DataFrame:
     """Expose staging with its partial updates completed as a view, and return that view."""
-    forward_fill(warehouse.staging.read(), warehouse.log).createOrReplaceTempView(FORWARD_FILLED)
-    return warehouse.spark.table(FORWARD_FILLED)
+    forward_fill(warehouse.staging.read(), warehouse.log, slices).createOrReplaceTempView(FORWARD_FILL)
+    return warehouse.spark.table(FORWARD_FILL)
 
 
-def register_views(warehouse: Warehouse, questions: Questions) -> None:
-    """Expose the tables under their names, the forward fill, and the seven business queries."""
-    models = warehouse.read_models()
-    history, current, attributes = models["history"], models["current_state"], warehouse.log.attributes
-    named = lookups.periods_of_named(history, current, questions.full_name)
-    views = {
-        **models,
-        "active_employee": lookups.active_employee(current, questions.employee_id, attributes),
-        "active_staff": lookups.active_staff(current, attributes),
-        "highest_paid": lookups.highest_paid(current, attributes=attributes),
-        "salary_history": lookups.salary_history(named, attributes),
-        "active_staff_at": lookups.active_staff_at(history, questions.active_at, attributes),
-        "first_state": lookups.first_state(named, attributes),
-        "state_at": lookups.state_at(history, questions.employee_id, questions.state_at, attributes),
-    }
+def register_views(warehouse: Warehouse) -> list[str]:
+    """Expose the tables, the forward fill and the business questions in the session, and return the views' names.
+
+    The questions need a feed of employees with names and salaries, and five of them need stored parameters.
+    """
+    log, views = warehouse.log, warehouse.read_models()
+    slices = Slices.plan(views["staging"], log.key, [log.time])
+    if log.key == EMPLOYEE and {"full_name", "salary"} <= set(log.attributes):
+        views |= _business_views(views["history"], views["current_state"], warehouse, slices)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    register_forward_fill(warehouse)
+    register_forward_fill(warehouse, slices)
+    return [*views, FORWARD_FILL]
+
+
+def open_views(spark: SparkSession, target_location: str) -> list[str]:
+    """Register all views of a target without running anything. Call it again after another session's run."""
+    return register_views(Warehouse(spark, target_location))
+
+
+def _business_views(history: DataFrame, current: DataFrame, warehouse: Warehouse, slices: Slices) -> dict:
+    attributes, asked = warehouse.log.attributes, Questions.stored(warehouse)
+    views = {
+        "active_employees": lookups.active_staff(current, attributes),
+        "highest_paid_employee": lookups.highest_paid(current, attributes=attributes),
+    }
+    if asked is None:
+        return views
+    named = history.join(lookups.bearers(current, asked.names), EMPLOYEE, "left_semi")
+    return views | {
+        "active_employee_lookup": lookups.active_employee(current, asked.employee_id, attributes),
+        "salary_history_by_name": lookups.salary_history(named, attributes, slices),
+        "active_employees_as_of": lookups.active_staff_at(history, asked.active_at, attributes),
+        "first_state_by_name": lookups.first_state(named, attributes),
+        "employee_state_at_time": lookups.state_at(history, asked.employee_id, asked.state_at, attributes),
+    }
 
 
 def summarise_models(spark: SparkSession) -> DataFrame:
     """Control totals of the four registered models, to set against each other or against an earlier run."""
     events, marts = (is_active(), ARRIVAL), (F.col("is_active"), PROGRESS)
-    models = {"staging": events, FORWARD_FILLED: events, "history": marts, "current_state": marts}
+    models = {"staging": events, "forward_filled": events, "history": marts, "current_state": marts}
     summaries = [
-        spark.table(name).agg(
+        spark.table(FORWARD_FILL if name == "forward_filled" else name).agg(
             F.lit(name).alias("model"),
             F.count("*").alias("row_count"),
             F.count_distinct(EMPLOYEE).alias("employees"),

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators.history import build_current_state, build_history, changed_keys
+from rosterline.operators.history import build_current_state, build_history, changed_keys, log_slices
 from rosterline.operators.skew import KeySet, Slices
 from rosterline.operators.staging import arrived, stage_events, usable_events, winning_versions
 from rosterline.quality.feed import blocked_rows
-from rosterline.schemas import EMPLOYEES, ChangeLog
+from rosterline.schemas import EMPLOYEES, ChangeLog, employee_log_of
 from rosterline.session import side_by_side
-from rosterline.sources.layout import Layout, bucket_count
+from rosterline.sources.files import Files
+from rosterline.sources.layout import Layout, bucket_count, time_grain
 from rosterline.sources.scratch import Scratch
-from rosterline.sources.table import ParquetTable
+from rosterline.sources.table import DerivedTable, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -39,48 +42,100 @@ class Mart:
     row_key: tuple[str, ...] = ()
     per_event: bool = False
 
-    def layout(self, log: ChangeLog, expected_bytes: int) -> Layout:
-        return Layout.by_key(log.key, bucket_count(expected_bytes), self.row_key)
+    @property
+    def rows_can_vanish(self) -> bool:
+        return bool(self.row_key) and not self.per_event
+
+    def layout(self, log: ChangeLog, expected_bytes: int, buckets: int | None = None) -> Layout:
+        return Layout.by_key(log.key, buckets or bucket_count(expected_bytes), self.row_key)
+
+    def rows_of(self, events: DataFrame, log: ChangeLog) -> tuple[DataFrame, Slices | None]:
+        """The mart's rows for these events, and the slices that they are built in, if any."""
+        if not self.per_event:
+            return self.build(events, log), None
+        slices = Slices.plan(events, log.key, [log.time])
+        return self.build(events, log, slices), slices
 
 
 HISTORY = Mart("history", build_history, ("valid_from",), per_event=True)
 CURRENT_STATE = Mart("current_state", build_current_state)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How finely tables are divided when they are built or laid out anew. What is None is chosen by size.
+
+    Attributes:
+        staging_grain: the span of business time per partition of staging: "year", "month" or "day".
+        buckets: the number of partitions of each table that is laid out by key.
+        staging_by_key: lay staging out like the marts. Small, frequent batches then read and write only their
+            entities' buckets, but it can no longer be read by ranges of time.
+    """
+
+    staging_grain: str | None = None
+    buckets: int | None = None
+    staging_by_key: bool = False
+
+    def staging_layout(self, log: ChangeLog, expected_bytes: int) -> Layout:
+        if self.staging_by_key:
+            return Layout.by_key(log.key, self.buckets or bucket_count(expected_bytes), [log.time])
+        return Layout.by_time(log.time, [log.time, log.key], self.staging_grain or time_grain(expected_bytes))
+
+
 class Warehouse:
     """Staging, its quarantine and the marts, each a table under ``location``.
 
     Args:
+        log: by default the feed that staging holds. Columns are only ever dropped if another is given.
         marts: the marts to keep. They read only staging, never each other.
-        staging_grain: the span of business time per staging partition when the table is built.
-            A merge rewrites the partitions it touches, so a very large log is better off with "day".
+        partitioning: by default the one that the tables were last built or laid out with.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        log: ChangeLog = EMPLOYEES,
+        log: ChangeLog | None = None,
         marts: tuple[Mart, ...] = (HISTORY, CURRENT_STATE),
-        staging_grain: str = "month",
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.log = log
-        self.staging = ParquetTable(spark, f"{self.location}/staging")
-        self.quarantine = ParquetTable(spark, f"{self.location}/quarantine")
-        self.rejected_periods = ParquetTable(spark, f"{self.location}/rejected_periods")
-        self.marts = {mart: ParquetTable(spark, f"{self.location}/{mart.name}") for mart in marts}
-        self._staging_layout = Layout.by_time(log.time, [log.time, log.key], staging_grain)
+        self.staging = self.table("staging")
+        self.quarantine = self.table("quarantine")
+        self.rejected_periods = self.table("rejected_periods")
+        self.test_failures = self.table("test_failures")
+        self.marts = {mart: DerivedTable(spark, f"{self.location}/{mart.name}") for mart in marts}
+        self._files, self._settings_file = Files(spark, self.location), f"{self.location}/settings.json"
+        self.log = log or (employee_log_of(self.staging.schema()) if self.staging.exists() else EMPLOYEES)
+        self.partitioning = partitioning or Partitioning(**self.settings().get("partitioning", {}))
 
     @property
-    def history(self) -> ParquetTable:
+    def history(self) -> DerivedTable:
         return self.marts[HISTORY]
 
     @property
-    def current_state(self) -> ParquetTable:
+    def current_state(self) -> DerivedTable:
         return self.marts[CURRENT_STATE]
 
+    def table(self, name: str) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.location}/{name}")
+
+    def settings(self) -> dict[str, Any]:
+        """What earlier jobs were told, so that later ones need not be."""
+        return json.loads(self._files.read_text(self._settings_file) or "{}")
+
+    def remember(self, **changes: Any) -> None:
+        settings = self.settings()
+        if settings | changes != settings:
+            self._files.write_text(self._settings_file, json.dumps(settings | changes, indent=2))
+
+    def require_same_feed(self, log: ChangeLog) -> None:
+        """Refuse a raw log that is read without some of the columns that the tables track."""
+        missing = [name for name in self.log.schema.names if name not in log.schema.names]
+        if missing:
+            raise ValueError(f"the raw log is described without {', '.join(missing)}, which {self.location} holds")
+
     def read_models(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, by default staging and all marts."""
         tables = {"staging": self.staging, **{mart.name: table for mart, table in self.marts.items()}}
@@ -88,13 +143,14 @@ class Warehouse:
 
     def watermark(self) -> datetime | None:
         """The greatest arrival time in staging; None if staging is missing or empty."""
-        return self._last_arrival(self.staging)
+        noted = self.staging.exists() and self.staging.note()
+        return datetime.fromisoformat(noted) if noted else self._last_arrival(self.staging)
 
-    def rebuild_staging(self, raw: DataFrame) -> None:
+    def rebuild_staging(self, raw: DataFrame, expected_bytes: int = 0) -> None:
         """Replace staging and the quarantine by what a whole raw log gives."""
         side_by_side(
             self.spark,
-            lambda: self.staging.replace(stage_events(raw, self.log), self._staging_layout),
+            lambda: self._build_staging(raw, expected_bytes),
             lambda: self.quarantine.replace(blocked_rows(raw, self.log)),
         )
 
@@ -106,31 +162,33 @@ class Warehouse:
         new = arrived(raw, after=self._last_arrival(self.quarantine), log=self.log)
         self.quarantine.append(blocked_rows(new, self.log))
 
-    def merge_into_staging(self, raw: DataFrame) -> None:
-        """Merge raw rows on entity and business time. The greater version wins, so order and repeats do not matter."""
+    def merge_into_staging(self, raw: DataFrame, watermark: datetime | None = None) -> None:
+        """Merge raw rows on entity and business time. The greater version wins, so order and repeats do not matter.
+
+        Args:
+            watermark: the greatest arrival time in staging afterwards, if known. It spares the next run a scan.
+        """
         if not self.staging.exists():
-            self.staging.replace(stage_events(raw, self.log), self._staging_layout)
+            self._build_staging(raw, 0)
             return
-        self.staging.merge_resolving(usable_events(raw, self.log), partial(winning_versions, log=self.log))
+        events, resolve = usable_events(raw, self.log), partial(winning_versions, log=self.log)
+        note = watermark and watermark.isoformat()
+        self.staging.merge_resolving(events, [self.log.key, self.log.time], resolve, note)
 
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
-        staged, log = self.staging.read(), self.log
-        table, layout = self.marts[mart], mart.layout(log, self.staging.size())
-        if mart.per_event:
-            slices = Slices.plan(staged, log.key, [log.time])
-            table.replace(mart.build(staged, log, slices), layout, slices)
-        else:
-            table.replace(mart.build(staged, log), layout)
+        rows, slices = mart.rows_of(self.staging.read(), self.log)
+        self.marts[mart].replace(rows, mart.layout(self.log, self.staging.size(), self.partitioning.buckets), slices)
 
     def catch_up_mart(self, mart: Mart) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
 
-        They are recomputed from all their events, which is how a late event repairs old periods.
+        They are recomputed from all their events, which is how a late event repairs old periods. Each of their
+        stored rows then has a new one with the same key, so the merge need only look at whose a row is.
         Returns their number, or None if the mart had to be built in full.
         """
         table, key = self.marts[mart], self.log.key
-        if not table.exists() or (mart.row_key and not mart.per_event):
+        if not table.exists() or mart.rows_can_vanish:
             self.rebuild_mart(mart)
             return None
         staged = self.staging.read()
@@ -139,26 +197,41 @@ class Warehouse:
             if not behind.count:
                 table.change_schema(mart.build(staged.limit(0), self.log).schema)
                 return 0
-            events = scratch.keep(behind.matching(staged))
-            on = events.select(key, self.log.time).toDF(key, *mart.row_key) if mart.per_event else behind.values
-            table.merge_prepared(mart.build(events, self.log), on)
+            events = self.staging.read_keys(behind)
+            rows, slices = mart.rows_of(scratch.keep(events) if mart.per_event else events, self.log)
+            table.replace_keys(behind, rows, slices, deletes=False)
         return behind.count
 
-    def recompute(self, keys: KeySet, events: DataFrame) -> None:
-        """In every mart, replace the rows of some entities by what their staged events give, which may be nothing."""
+    def recompute(self, keys: KeySet, events: DataFrame, withdrawn: bool = False) -> None:
+        """In every mart, replace the rows of some entities by what their staged events give.
+
+        Args:
+            withdrawn: whether events were taken away, so that an entity may have none left.
+        """
 
         def recompute_in(mart: Mart) -> None:
             if self.marts[mart].exists():
-                self.marts[mart].replace_keys(keys, mart.build(events, self.log))
+                self.marts[mart].replace_keys(keys, *mart.rows_of(events, self.log), withdrawn or mart.rows_can_vanish)
             else:
                 self.rebuild_mart(mart)
 
         self.for_each_mart(recompute_in)
 
+    def mend_marts(self) -> None:
+        """Rebuild any mart that a stopped write left with gaps. Catching up by the progress column fills them too."""
+        for mart, table in self.marts.items():
+            if table.has_gaps():
+                self.rebuild_mart(mart)
+
     def for_each_mart(self, step: Callable[[Mart], int | None]) -> dict[str, int | None]:
         """Run a step on all marts at the same time and return its results by the marts' names."""
         results = side_by_side(self.spark, *(partial(step, mart) for mart in self.marts))
         return {mart.name: result for mart, result in zip(self.marts, results)}
 
+    def _build_staging(self, raw: DataFrame, expected_bytes: int) -> None:
+        layout = self.partitioning.staging_layout(self.log, expected_bytes)
+        self.remember(partitioning=asdict(self.partitioning))
+        self.staging.replace(stage_events(raw, self.log), layout, log_slices(raw, self.log) if layout.buckets else None)
+
     def _last_arrival(self, table: ParquetTable) -> datetime | None:
         return table.read().agg(F.max(self.log.arrival)).first()[0] if table.exists() else None

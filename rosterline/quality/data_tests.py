@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterline.schemas import EMPLOYEES, ChangeLog
+from rosterline.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -26,12 +27,18 @@ class DataTest:
     Attributes:
         failures: given the table, one row for each breach of the rule.
         offends: for a rule that looks at one row at a time, the condition that a row breaks it.
+        by_value: whether a breach is a value of the columns, for which all rows that have it are to blame.
     """
 
     name: str
     columns: tuple[str, ...]
     failures: Callable[[DataFrame], DataFrame]
     offends: Column | None = None
+    by_value: bool = False
+
+    def named(self, name: str) -> DataTest:
+        """The same test, reported under a name of the caller's."""
+        return replace(self, name=name)
 
 
 def _row_test(name: str, column: str, offends: Column) -> DataTest:
@@ -47,6 +54,20 @@ def accepted_values(column: str, values: Sequence[object]) -> DataTest:
     return _row_test("accepted_values", column, ~F.col(column).isin(*values))
 
 
+def satisfies(column: str, condition: Column) -> DataTest:
+    """The condition must not be false for any row. Where it is null the row passes."""
+    return _row_test("satisfies", column, ~condition)
+
+
+def listed_in(column: str, allowed: DataFrame) -> DataTest:
+    """Every value must occur in the column of the same name of another table. Nulls pass."""
+
+    def unlisted(table: DataFrame) -> DataFrame:
+        return table.dropna(subset=column).join(allowed.select(column), column, "left_anti")
+
+    return DataTest("listed_in", (column,), unlisted)
+
+
 def unique(*columns: str) -> DataTest:
     """No combination of values may occur twice. Each repeated one is one failure; those with a null pass."""
 
@@ -54,7 +75,7 @@ def unique(*columns: str) -> DataTest:
         values = table.dropna(subset=list(columns)).groupBy(*columns)
         return values.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
-    return DataTest("unique", columns, repeated)
+    return DataTest("unique", columns, repeated, by_value=True)
 
 
 def same_rows(expected: DataFrame) -> DataTest:
@@ -84,6 +105,10 @@ def standard_suite(log: ChangeLog = EMPLOYEES) -> Suite:
     }
 
 
+def combined(one: Suite, other: Suite) -> Suite:
+    return {model: [*one.get(model, ()), *other.get(model, ())] for model in {**one, **other}}
+
+
 def _outcome(model: str, test: DataTest, failures: Column) -> Column:
     return F.struct(
         F.lit(model).alias("model"),
@@ -142,3 +167,25 @@ class Verdict:
             logger.info("all %d data tests passed", len(self.outcomes))
         else:
             logger.warning("%d of %d data tests failed", len(self.failed), len(self.outcomes))
+
+
+def failures_by_entity(
+    tables: Mapping[str, DataFrame], suite: Suite, verdict: Verdict, key: str, scratch: Scratch
+) -> DataFrame:
+    """For each test that the verdict has as failed, the number of ``failing_rows`` of each entity that has any."""
+
+    def traced(model: str, test_name: str, column_name: str, failing: DataFrame) -> DataFrame:
+        labels = {"model": F.lit(model), "test_name": F.lit(test_name), "column_name": F.lit(column_name)}
+        counted = failing.groupBy(key).agg(F.count("*").alias("failing_rows"))
+        return counted.withColumns(labels).select(*labels, key, "failing_rows")
+
+    failed = {(row.model, row.test, row.column_name) for row in verdict.failed}
+    found = [traced("", "", "", next(iter(tables.values())).limit(0))]
+    for model, table in tables.items():
+        for test in suite.get(model, ()):
+            if (label := (model, test.name, ", ".join(test.columns))) in failed:
+                failing = test.failures(table)
+                if test.by_value:
+                    failing = table.join(scratch.keep(failing), list(test.columns), "left_semi")
+                found.append(traced(*label, failing))
+    return reduce(DataFrame.union, found)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterline.functions.time import Months
-from rosterline.operators.history import current_state_of_log, history_of_log, log_slices
-from rosterline.operators.skew import Slices
+from rosterline.operators.history import current_state_of_log, history_of_log, history_timeline, log_slices
+from rosterline.operators.timeline import Timeline
 from rosterline.plans.refresh import refresh
-from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Warehouse
+from rosterline.plans.warehouse import CURRENT_STATE, HISTORY, Mart, Partitioning, Warehouse
 from rosterline.schemas import EMPLOYEES_V2
 from rosterline.session import side_by_side
 from rosterline.sources.raw_log import RawLog
@@ -49,8 +49,8 @@ def new_location(spark: SparkSession, name: str) -> str:
     return Scratch(spark).path(name)
 
 
-def new_warehouse(spark: SparkSession, *marts: Mart) -> Warehouse:
-    return Warehouse(spark, new_location(spark, "warehouse"), marts=marts)
+def new_warehouse(spark: SparkSession, *marts: Mart, partitioning: Partitioning | None = None) -> Warehouse:
+    return Warehouse(spark, new_location(spark, "warehouse"), marts=marts, partitioning=partitioning)
 
 
 def installation(spark: SparkSession, data_dir: str) -> tuple[Warehouse, RawLog]:
@@ -69,11 +69,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_of_log(raw_log(spark, data_dir).read())
 
 
-def sliced_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
-    """The history with the slices it is built in, so that a report on it need not compute it for a sample."""
-    raw = raw_log(spark, data_dir).read()
-    slices = log_slices(raw)
-    return history_of_log(raw, slices=slices), slices
+def ordered_history(spark: SparkSession, data_dir: str) -> Timeline:
+    return history_timeline(raw_log(spark, data_dir).read())
 
 
 def stored_mart(spark: SparkSession, data_dir: str, mart: Mart) -> ParquetTable:

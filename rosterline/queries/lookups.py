@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rosterline.analytics import lookups
 from rosterline.analytics.name_search import find_by_name
+from rosterline.operators.history import open_periods
 from rosterline.plans.warehouse import CURRENT_STATE, HISTORY
 from rosterline.queries import inputs
 from rosterline.queries.model_sql import CAREER, MODELS, holds_at
-from rosterline.schemas import LOOKUP_REQUESTS
-from rosterline.session import side_by_side
+from rosterline.schemas import EMPLOYEES, LOOKUP_REQUESTS
+from rosterline.sources.table import ParquetTable
 
 _STAFF = f"WITH {MODELS} SELECT employee_id, full_name, department, salary"
 
@@ -78,11 +79,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _periods_of_requested_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    history, current = side_by_side(
-        spark,
-        lambda: inputs.stored_mart(spark, data_dir, HISTORY),
-        lambda: inputs.stored_mart(spark, data_dir, CURRENT_STATE),
-    )
+    history = inputs.stored_mart(spark, data_dir, HISTORY)
+    current = ParquetTable(spark, inputs.new_location(spark, CURRENT_STATE.name))
+    current.replace(open_periods(history.read()), CURRENT_STATE.layout(EMPLOYEES, history.size()))
     return lookups.periods_of_named(history.read(), current.read(), _requests(spark, data_dir))
 
 

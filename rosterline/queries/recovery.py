@@ -14,10 +14,10 @@ from rosterline.queries import inputs
 from rosterline.queries.builds import RUN_CUTS
 from rosterline.queries.model_sql import MODELS
 from rosterline.sources.layout import MIN_BUCKETS, PART
-from rosterline.sources.table import ParquetTable
+from rosterline.sources.table import DerivedTable
 
 
-class _StopsWhileWriting(ParquetTable):
+class _StopsWhileWriting(DerivedTable):
     """Replaces only its first buckets and then gives up, leaving old and new files side by side."""
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
@@ -36,7 +36,8 @@ def incremental_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted = Warehouse(spark, target)
     interrupted.marts[HISTORY] = _StopsWhileWriting(spark, interrupted.history.path)
     with suppress(InterruptedError):
-        refresh(interrupted, raw)
+        if refresh(interrupted, raw)[HISTORY.name]:
+            raise RuntimeError("the drill proves nothing: the history was merged without being stopped")
 
     run(spark, raw.table.path, target)
     return rows_per_entity(**Warehouse(spark, target).read_models())

@@ -21,6 +21,9 @@ OPERATION = "_de_source_operation"
 EVENT_TIME = "_de_source_datetime"
 ARRIVAL = "ingestion_ts"
 
+# In a raw log that is fed from files: where each row came from.
+FILE_NAME = "file_name"
+
 # On every mart row: the newest arrival of its entity that the mart has processed.
 PROGRESS = "_stg_ingestion_ts"
 
@@ -70,10 +73,20 @@ class ChangeLog:
         return StructType([field for field in self.schema if field.name != self.arrival])
 
 
+_ENVELOPE = {OPERATION: StringType(), EVENT_TIME: TimestampNTZType(), ARRIVAL: TimestampNTZType()}
+
+
 def employee_log(**attributes: DataType) -> ChangeLog:
     """The description of an employee feed that carries the given attributes."""
-    envelope = {OPERATION: StringType(), EVENT_TIME: TimestampNTZType(), ARRIVAL: TimestampNTZType()}
-    return ChangeLog(schema_of(employee_id=LongType(), **attributes, **envelope), tuple(attributes))
+    return ChangeLog(schema_of(employee_id=LongType(), **attributes, **_ENVELOPE), tuple(attributes))
+
+
+def employee_log_of(schema: StructType) -> ChangeLog:
+    """The description of the employee feed that has exactly these columns."""
+    fixed = {EMPLOYEE, *_ENVELOPE}
+    if not fixed <= set(schema.names):
+        raise ValueError(f"{', '.join(schema.names)} are not the columns of an employee feed; describe the log")
+    return ChangeLog(schema, tuple(name for name in schema.names if name not in (*fixed, FILE_NAME)))
 
 
 EMPLOYEES = employee_log(full_name=StringType(), department=StringType(), salary=DecimalType(10, 2))
@@ -105,4 +118,12 @@ PAYSLIPS = schema_of(
     paid_at=TimestampNTZType(),
 )
 
+EXTRACTS = schema_of(
+    extracted_at=TimestampNTZType(),
+    employee_id=LongType(),
+    full_name=StringType(),
+    department=StringType(),
+    salary=DecimalType(10, 2),
+)
+
 DEPARTMENTS = schema_of(department=StringType(), division=StringType())

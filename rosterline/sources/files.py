@@ -23,6 +23,11 @@ class Files:
         """The bytes stored at or under the path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def census(self, folder: str) -> tuple[int, int, int]:
+        """How many folders, files and bytes there are at and under the folder."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getDirectoryCount(), summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists(path):

@@ -22,10 +22,13 @@ TIME_GRAINS = {"year": 4, "month": 7, "day": 10}
 MIN_BUCKETS = 16
 MAX_BUCKETS = 16_384
 
+# A table of n buckets is meant to hold n times this many bytes in each.
+BUCKET_UNIT_BYTES = 2**16
+
 
 def bucket_count(expected_bytes: int) -> int:
     """How many buckets suit a table. Their number and size grow together: 128 for a gigabyte, 4,096 for a terabyte."""
-    return min(max(math.isqrt(expected_bytes // 2**16), MIN_BUCKETS), MAX_BUCKETS)
+    return min(max(math.isqrt(expected_bytes // BUCKET_UNIT_BYTES), MIN_BUCKETS), MAX_BUCKETS)
 
 
 def time_grain(expected_bytes: int) -> str:
@@ -67,21 +70,21 @@ class Layout:
             return F.pmod(F.xxhash64(value.cast("string")), F.lit(self.buckets)).cast("string")
         return F.coalesce(value.cast("date").cast("string").substr(1, TIME_GRAINS[self.grain]), F.lit("none"))
 
-    def arrange(self, rows: DataFrame, slices: Slices | None = None) -> DataFrame:
-        """Shuffle and sort rows that have their partition, so that each is written as few, ordered files.
+    def gather(self, rows: DataFrame, slices: Slices | None = None) -> DataFrame:
+        """Shuffle rows that have their partition, so that each partition is written as few files.
 
         Rebalancing packs small partitions into one task and splits those that are too large for one.
         The slices of hot keys also get files of their own; unless given, they are planned from the rows.
         """
-        if self.column is None:
-            return rows
         order = self.sort[1:]
         if self.buckets and order:
             slices = slices or Slices.plan(rows, self.column, order)
-            rows = slices.assign(rows, self.column, order).hint("rebalance", PART, SLICE).drop(SLICE)
-        elif self.shuffle:
-            rows = rows.hint("rebalance", PART)
-        return rows.sortWithinPartitions(PART, *self.sort)
+            return slices.assign(rows, self.column, order).hint("rebalance", PART, SLICE).drop(SLICE)
+        return rows.hint("rebalance", PART) if self.column and self.shuffle else rows
+
+    def order(self, rows: DataFrame) -> DataFrame:
+        """Sort the rows of each task as they are to lie in its files."""
+        return rows.sortWithinPartitions(PART, *self.sort) if self.column else rows
 
     def may_hold(self, earliest: datetime | None, latest: datetime | None) -> Column:
         """Whether a partition of a time layout can have rows in the inclusive range; None sets no limit."""

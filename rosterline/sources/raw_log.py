@@ -41,6 +41,12 @@ class RawLog:
             return conform(stored, self.log.schema)
         return arrived(self.spark.read.schema(self.log.schema).parquet(self.table.path), after, until, self.log)
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table really has, whatever it was described with; of outside files, one is asked."""
+        if self.table.exists():
+            return self.table.schema().names
+        return self.spark.read.parquet(self.table.path).columns if self.size() else []
+
     def size(self) -> int:
         """The bytes that the log takes up."""
         return Files(self.spark, self.table.path).size(self.table.path)

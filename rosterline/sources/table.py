@@ -2,11 +2,12 @@
 
 A table is plain Parquet under ``data/``, which any tool can read, and a ``table.json`` with its schema
 and layout. Changes replace whole partitions through Spark's dynamic partition overwrite and leave all
-other files alone.
+other files alone. Only the rows that change are shuffled; the others are copied by the tasks that read them.
 
 That overwrite is not atomic, so the new content is first saved under ``redo/`` and only then copied
 into place. A job that stops before the saved copy is complete has changed nothing. If it stops later,
-reads take the affected partitions from the saved copy and the next write finishes the job.
+reads take the affected partitions from the saved copy and the next write finishes the job. A table
+that can be computed again from another does without the copy: see :class:`DerivedTable`.
 
 A table must have one writer at a time.
 """
@@ -27,15 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterline.functions.time import MICROSECOND, moment
-from rosterline.operators.skew import KeySet, Slices
+from rosterline.operators.skew import KeySet, Slices, may_broadcast, parallelism
 from rosterline.sources.files import Files
-from rosterline.sources.layout import PART, Layout
+from rosterline.sources.layout import PART, Layout, bucket_count
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
 from rosterline.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
-Change = Callable[[DataFrame], DataFrame]
+# Given the stored rows of some partitions: those that stay as they are, and those that are new or changed, if any.
+Change = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
+
+# Each merge adds a file to the partitions it touches. Once they have this many small ones, the next fuses them.
+_SMALL_FILES_PER_PARTITION = 8
+_SMALL_FILE_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,7 @@ class _Description:
     Attributes:
         retired: dropped columns that older files still contain.
         rewritten: the partitions that the last write replaced; None for the whole table.
+        note: what the last writer recorded about the rows.
     """
 
     schema: StructType
@@ -52,6 +59,7 @@ class _Description:
     retired: Sequence[str] = ()
     rewritten: Sequence[str] | None = None
     write_id: str = ""
+    note: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
@@ -86,6 +94,16 @@ class ParquetTable:
         """The bytes of Parquet that the table holds."""
         return self._files.size(self._data)
 
+    def schema(self) -> StructType:
+        return self._describe()[0].schema
+
+    def layout(self) -> Layout:
+        return self._describe()[0].layout
+
+    def note(self) -> str | None:
+        """What was committed with the last merge; None if the rows have been changed in any other way since."""
+        return self._describe()[0].note
+
     def has_batch(self, batch: str, prefix: str = "") -> bool:
         """Whether a batch was appended under this name, or under it and a prefix given as a glob pattern."""
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
@@ -95,6 +113,10 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self._scan().drop(PART)
 
+    def watch(self) -> DataFrame:
+        """A stream of the rows in each new file. After a rewrite, old rows come again."""
+        return self.spark.readStream.schema(self.schema()).parquet(self._data, recursiveFileLookup=True)
+
     def read_key(self, value: Any) -> DataFrame:
         """The rows with one value of the layout column, without even listing the files of other buckets."""
         description, unfinished = self._describe()
@@ -110,6 +132,13 @@ class ParquetTable:
             in_bucket = self._scan().where(F.col(PART) == bucket).drop(PART)
         return in_bucket.where(F.col(layout.column) == wanted)
 
+    def read_keys(self, keys: KeySet) -> DataFrame:
+        """The rows of some entities. Of a table that is laid out by them, only their buckets are opened."""
+        layout, rows = self.layout(), self._scan()
+        if layout.column == keys.column:
+            rows = rows.where(F.col(PART).isin(_partitions_of(keys.values.withColumn(PART, layout.partition()))))
+        return keys.matching(rows.drop(PART))
+
     def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows whose layout column is in ``[start, end)``, without opening other partitions."""
         layout = self._describe()[0].layout
@@ -129,14 +158,27 @@ class ParquetTable:
             slices: those of the rows' hot keys, if known, which saves computing the rows for a sample.
         """
         description = _Description(rows.schema, layout)
-        placed = rows.withColumn(PART, layout.partition())
+        placed = layout.gather(rows.withColumn(PART, layout.partition()), slices)
         if self.exists():
             self._settle()
             self._commit(placed, description)
         else:
-            self._overwrite(layout.arrange(placed, slices), whole_table=True)
+            self._overwrite(layout.order(placed), whole_table=True)
             self._write_new_file(self._description_file, description.to_json())
 
+    def relayout(self, layout: Layout) -> None:
+        """Write the same rows in another layout, or just in fewer files. Nothing of the old one is left."""
+        old = self._settle()
+        placed = layout.gather(self.read().withColumn(PART, layout.partition()))
+        self._commit(placed, _Description(old.schema, layout, note=old.note))
+
+    def grow_buckets(self) -> None:
+        """Lay the table out anew if its size calls for twice its buckets, so each time it has grown fourfold."""
+        layout, suitable = self.layout(), bucket_count(self.size())
+        if layout.buckets and suitable >= 2 * layout.buckets:
+            logger.info("spreading %s over %d buckets", self.path, suitable)
+            self.relayout(replace(layout, buckets=suitable))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows as a partition of their own, all at once or not at all. Columns are added and widened to fit.
 
@@ -192,34 +234,55 @@ class ParquetTable:
         touched = _partitions_of(on.withColumn(PART, layout.partition()))
         self._rewrite(touched, lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
 
-    def merge_resolving(self, source: DataFrame, resolve: Change) -> None:
+    def merge_resolving(
+        self, source: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame], note: str | None = None
+    ) -> None:
         """Merge where the source does not always win: ``resolve`` picks from stored and new rows together.
 
-        It sees only the partitions that the source touches and must leave a row in each. As in
-        :meth:`merge`, the table takes on the source's schema. The source is read twice.
+        It must leave one row for each value of ``on``. It sees the stored rows that the source contends with or,
+        if the source is too large to broadcast, all in the partitions that it touches. As in :meth:`merge`, the
+        table takes on the source's schema. The source is read three times.
+
+        Args:
+            note: is committed together with the rows.
         """
         placed = source.withColumn(PART, self._settle().layout.partition())
-        self._rewrite(_partitions_of(placed), lambda stored: resolve(stored.unionByName(placed)), source.schema)
+        incoming = dict(placed.groupBy(PART).count().collect())
+
+        def change(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            if not may_broadcast(self.spark, sum(incoming.values())):
+                return stored.limit(0), resolve(stored.unionByName(placed))
+            contended = F.broadcast(source.select(F.xxhash64(*on).alias("_contended")))
+            same = F.xxhash64(*on) == F.col("_contended")
+            others, rivals = (stored.join(contended, same, how) for how in ("left_anti", "left_semi"))
+            return others, resolve(rivals.unionByName(placed))
+
+        self._rewrite(list(incoming), change, source.schema, note=note)
 
-    def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
-        """Replace all rows of the keys by ``rows``, which must hold no other keys."""
+    def replace_keys(self, keys: KeySet, rows: DataFrame, slices: Slices | None = None, deletes: bool = True) -> None:
+        """Replace all rows of the keys by ``rows``, which must hold no other keys.
+
+        Args:
+            slices: as in :meth:`replace`.
+            deletes: false if every key is sure to have a row afterwards, which allows a cheaper write.
+        """
         placed = rows.withColumn(PART, self._settle().layout.partition())
         touched = self._partitions_with(keys, placed)
-        self._rewrite(touched, lambda stored: keys.others(stored).unionByName(placed), rows.schema, deletes=True)
+        self._rewrite(touched, lambda stored: (keys.others(stored), placed), rows.schema, deletes, slices)
 
     def delete_keys(self, keys: KeySet) -> None:
         """Delete all rows of the keys."""
-        self._rewrite(self._partitions_with(keys), keys.others, deletes=True)
+        self._rewrite(self._partitions_with(keys), lambda stored: (keys.others(stored), None), deletes=True)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
         self._settle()
         touched = _partitions_of(self._scan().where(condition))
-        self._rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)), deletes=True)
+        self._rewrite(touched, lambda stored: (stored.where(~condition.eqNullSafe(True)), None), deletes=True)
 
     def change_schema(self, schema: StructType) -> None:
         """Add, drop and retype columns to match the schema."""
-        self._rewrite([], lambda stored: stored, schema)
+        self._rewrite([], lambda stored: (stored, None), schema)
 
     def _partitions_with(self, keys: KeySet, incoming: DataFrame | None = None) -> list[str]:
         """Where rows of the keys are or will be. A table that is laid out by them need not be read for that."""
@@ -258,7 +321,13 @@ class ParquetTable:
         return reader.parquet(self._data).where(~F.col(PART).isin(description.rewritten)).unionByName(saved)
 
     def _rewrite(
-        self, partitions: list[str], change: Change, schema: StructType | None = None, deletes: bool = False
+        self,
+        partitions: list[str],
+        change: Change,
+        schema: StructType | None = None,
+        deletes: bool = False,
+        slices: Slices | None = None,
+        note: str | None = None,
     ) -> None:
         """Replace partitions by what ``change`` makes of their rows, and move the table to a new schema.
 
@@ -281,11 +350,20 @@ class ParquetTable:
         else:
             new = _Description(schema, old.layout, [*old.retired, *difference.dropped], sorted(partitions))
             stored = stored.where(F.col(PART).isin(partitions))
-        self._commit(change(conform(stored, new.stored_schema)), new, deletes)
+        rows, changed = change(conform(stored, new.stored_schema))
+        if changed is not None and self._is_fragmented():
+            rows = old.layout.gather(rows.unionByName(changed))
+        elif changed is not None:
+            rows = rows.unionByName(old.layout.gather(changed, slices))
+        self._commit(rows, replace(new, note=note), deletes)
+
+    def _is_fragmented(self) -> bool:
+        partitions, files, size = self._files.census(self._data)
+        return files > _SMALL_FILES_PER_PARTITION * partitions + size // _SMALL_FILE_BYTES + parallelism(self.spark)
 
     def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
-        conform(rows, description.stored_schema).write.mode("overwrite").parquet(self._redo)
+        description.layout.order(conform(rows, description.stored_schema)).write.mode("overwrite").parquet(self._redo)
         description = replace(description, write_id=uuid.uuid4().hex)
         self._write_new_file(self._redo_description_file, description.to_json())
         self._publish(description, deletes)
@@ -293,7 +371,7 @@ class ParquetTable:
 
     def _publish(self, description: _Description, deletes: bool) -> None:
         rows = self.spark.read.schema(description.stored_schema).parquet(self._redo)
-        self._overwrite(description.layout.arrange(rows), whole_table=description.rewritten is None)
+        self._overwrite(description.layout.order(rows), whole_table=description.rewritten is None)
         if deletes and description.rewritten:
             # A dynamic overwrite passes over partitions for which it has no rows.
             for name in set(description.rewritten) - set(_partitions_of(rows)):
@@ -309,6 +387,34 @@ class ParquetTable:
         self._files.publish(f"{path}.draft", path)
 
 
+class DerivedTable(ParquetTable):
+    """A table that its owner can compute again from another, so that a merge writes each row only once.
+
+    Spark writes the new partitions aside and then swaps them in one by one. A stop leaves each either old or new,
+    and repeating the merge completes it. Only a stop in the instant of a swap can leave one missing, which
+    :meth:`has_gaps` tells the owner. Deletions and changes of schema still go through a saved copy.
+    """
+
+    @property
+    def _swapping_file(self) -> str:
+        return f"{self.path}/swapping.txt"
+
+    def has_gaps(self) -> bool:
+        names = (self._files.read_text(self._swapping_file) or "").split()
+        return not all(self._files.exists(f"{self._data}/{PART}={name}") for name in names)
+
+    def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
+        is_merge = description.rewritten and not deletes and not SchemaChange.between(self.schema(), description.schema)
+        # The copy that a recovery has left behind goes when the next one takes its place.
+        if is_merge and not self._files.exists(self._redo):
+            existing = (name for name in description.rewritten if self._files.exists(f"{self._data}/{PART}={name}"))
+            self._files.write_text(self._swapping_file, "\n".join(existing))
+            self._overwrite(description.layout.order(conform(rows, description.stored_schema)), whole_table=False)
+        else:
+            super()._commit(rows, description, deletes)
+        self._files.write_text(self._swapping_file, "")
+
+
 def _partitions_of(rows: DataFrame) -> list[str]:
     """The names of the partitions that hold the rows: one value per folder, whatever the number of rows."""
     return [row[PART] for row in rows.select(PART).distinct().collect()]
@@ -321,7 +427,9 @@ def _require_unique_keys(source: DataFrame, on: Sequence[str]) -> None:
         raise ValueError(f"cannot merge a source with a null or repeated key: {offender}")
 
 
-def _upsert(stored: DataFrame, source: DataFrame, keys: DataFrame, update_columns: Sequence[str] | None) -> DataFrame:
+def _upsert(
+    stored: DataFrame, source: DataFrame, keys: DataFrame, update_columns: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
     # Keys are listed from coarse to fine, and a join sorts fastest with the finest first.
     on = keys.columns[::-1]
     unmatched = stored.join(keys, on, "left_anti")
@@ -333,4 +441,4 @@ def _upsert(stored: DataFrame, source: DataFrame, keys: DataFrame, update_column
             .withColumns({name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in kept})
             .drop("_old")
         )
-    return unmatched.unionByName(source)
+    return unmatched, source

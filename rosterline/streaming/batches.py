@@ -10,16 +10,28 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rosterline.sources.scratch import Scratch
+from rosterline.sources.table import ParquetTable
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
+def table_at(spark: SparkSession, folder: str) -> ParquetTable | None:
+    """The stored table that has this folder as its own or as that of its data, if there is one."""
+    candidates = (ParquetTable(spark, path) for path in (folder, folder.rstrip("/").removesuffix("/data")))
+    return next((table for table in candidates if table.exists()), None)
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder or below it, oldest file first."""
+    """The rows of the Parquet files that arrive in a folder or below it, oldest file first.
+
+    A stored table is refused: deleting from it rewrites its files, whose rows would then arrive a second time.
+    """
+    if table_at(spark, folder):
+        raise ValueError(f"{folder} belongs to a table whose files get rewritten; follow it as a raw log instead")
     return _reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterline.schemas import ChangeLog
+from rosterline.schemas import FILE_NAME, ChangeLog
 from rosterline.sources.csv_files import file_lines, split_lines
 from rosterline.sources.raw_log import RawLog
 from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
 
-FILE_NAME = "file_name"
-
 
 def with_file_names(log: ChangeLog) -> ChangeLog:
     """The description of a raw log that also records which file each row came from."""

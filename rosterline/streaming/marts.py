@@ -2,7 +2,9 @@
 
 A correction can withdraw a value and bring back one from any distance in the past, so an entity's
 state is all of its events. That state lives in the staging table, where a hot key is spread over many
-files and tasks, not in a state store, where it would be one task's.
+files and tasks, not in a state store, where it would be one task's. With staging laid out by key
+(see :class:`rosterline.Partitioning`), a batch reads and writes only the buckets of its own entities.
+Tables get more buckets as they grow, unless their number was fixed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from rosterline.operators.staging import is_usable
 from rosterline.plans.warehouse import Mart, Warehouse
 from rosterline.quality.feed import blocked_rows
 from rosterline.session import side_by_side
+from rosterline.sources.raw_log import RawLog
+from rosterline.sources.schema_sync import conform
 from rosterline.sources.scratch import Scratch
 from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
@@ -36,16 +40,21 @@ def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 
 def _update_models(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> None:
-    if not any(table.exists() for table in warehouse.marts.values()):
+    warehouse.mend_marts()
+    if any(table.exists() for table in warehouse.marts.values()):
+        # Batches need not come in order of arrival, so the marts' progress column cannot say who changed.
+        changed = raw.where(is_usable(warehouse.log)).select(warehouse.log.key).distinct()
+        keys, _ = side_by_side(
+            warehouse.spark, lambda: KeySet(scratch.keep(changed)), lambda: warehouse.merge_into_staging(raw)
+        )
+        events = warehouse.staging.read_keys(keys)
+        # An aggregation is better off reading just its own columns from staging.
+        warehouse.recompute(keys, scratch.keep(events) if any(mart.per_event for mart in warehouse.marts) else events)
+    else:
         warehouse.merge_into_staging(raw)
         warehouse.for_each_mart(warehouse.rebuild_mart)
-        return
-    # Batches need not come in order of arrival, so the marts' progress column cannot say who changed.
-    changed = raw.where(is_usable(warehouse.log)).select(warehouse.log.key).distinct()
-    keys, _ = side_by_side(
-        warehouse.spark, lambda: KeySet(scratch.keep(changed)), lambda: warehouse.merge_into_staging(raw)
-    )
-    warehouse.recompute(keys, scratch.keep(keys.matching(warehouse.staging.read())))
+    if warehouse.partitioning.buckets is None:
+        side_by_side(warehouse.spark, *(table.grow_buckets for table in (warehouse.staging, *warehouse.marts.values())))
 
 
 def maintain_warehouse(
@@ -55,6 +64,26 @@ def maintain_warehouse(
     return for_each_batch(raw, lambda batch: apply_batch(warehouse, batch), checkpoint, interval)
 
 
+def follow_raw_log(raw: RawLog, warehouse: Warehouse, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Keep a warehouse current from the loads that are appended to a raw table.
+
+    A purge or a rollback rewrites files of that table, and their rows come again. Merging them changes nothing,
+    and the quarantine knows them by their arrival times. Stop the stream while such a job runs, as a table
+    takes one writer at a time.
+    """
+    warehouse.require_same_feed(raw.log)
+
+    def take_loads(batch: MicroBatch) -> None:
+        rows = batch.scratch.keep(batch.rows)
+        side_by_side(
+            warehouse.spark,
+            lambda: _update_models(warehouse, rows, batch.scratch),
+            lambda: warehouse.quarantine_new_loads(rows),
+        )
+
+    return for_each_batch(conform(raw.table.watch(), raw.log.schema), take_loads, checkpoint, interval)
+
+
 def maintain_department_totals(
     raw: DataFrame, warehouse: Warehouse, totals: ParquetTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -69,7 +69,7 @@ def alert_out_of_order(
     Args:
         raw: must deliver whole loads in order of arrival.
         latest_times: the job's memory, each entity's greatest business time so far.
-        buckets: the number of partitions of that table when it is created.
+        buckets: the number of partitions of that table when it is created. It gets more as it grows.
     """
 
     def alert(batch: MicroBatch) -> None:
@@ -77,14 +77,15 @@ def alert_out_of_order(
         remembers = latest_times.exists()
         if remembers:
             keys = KeySet(batch.scratch.keep(sightings.select(log.key).distinct()))
-            earlier = batch.scratch.keep(keys.matching(latest_times.read()))
+            earlier = batch.scratch.keep(latest_times.read_keys(keys))
             sightings = sightings.unionByName(earlier.withColumn(log.arrival, moment(datetime.min)))
         # The alerts are stored first: a replay then skips them, although the memory may have moved on.
         alerts.append(out_of_order_events(sightings, log), batch.name)
         latest = sightings.groupBy(log.key).agg(F.max(log.time).alias(log.time))
         if remembers:
-            latest_times.merge_prepared(latest, on=keys.values)
+            latest_times.replace_keys(keys, latest, deletes=False)
         else:
             latest_times.replace(latest, Layout.by_key(log.key, buckets))
+        latest_times.grow_buckets()
 
     return for_each_batch(raw, alert, checkpoint, interval)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterline.analytics.payslips import with_state_when_paid
 from rosterline.operators.history import valid_during
 from rosterline.operators.skew import KeySet
+from rosterline.schemas import EMPLOYEE
 from rosterline.sources.table import ParquetTable
 from rosterline.streaming.batches import MicroBatch, for_each_batch
 
@@ -20,15 +21,17 @@ def enrich_payslips(
 
     Copies may arrive any time apart, so every id has to be remembered. The table itself is that memory.
     A state store would hold them all a second time, and would send all copies of a payslip to one task.
+    A batch reads only the stored ids in its own range, and only the periods of its own employees.
     """
 
     def enrich(batch: MicroBatch) -> None:
-        slips, paid = batch.scratch.keep_measured(batch.rows.distinct(), first=F.min("paid_at"), last=F.max("paid_at"))
-        periods = history.read().where(valid_during(*paid) if paid["first"] else F.lit(False))
-        tagged = with_state_when_paid(slips, periods)
+        scratch, number = batch.scratch, F.col("payslip_id")
+        slips, ids = scratch.keep_measured(batch.rows.distinct(), first=F.min(number), last=F.max(number))
         if enriched.exists():
-            stored = KeySet(slips.select("payslip_id")).matching(enriched.read())
-            tagged = tagged.join(stored, "payslip_id", "left_anti")
-        enriched.append(tagged, batch.name)
+            slips = slips.join(enriched.read().where(number.between(*ids)), "payslip_id", "left_anti")
+        slips, paid = scratch.keep_measured(slips, first=F.min("paid_at"), last=F.max("paid_at"))
+        periods = history.read_keys(KeySet(scratch.keep(slips.select(EMPLOYEE).distinct())))
+        periods = periods.where(valid_during(*paid) if paid["first"] else F.lit(False))
+        enriched.append(with_state_when_paid(slips, periods), batch.name)
 
     return for_each_batch(payslips, enrich, checkpoint, interval)

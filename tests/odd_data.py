@@ -104,6 +104,14 @@ def _orders(random: Random) -> list[tuple]:
     ]
 
 
+def extracts(seed: float) -> list[tuple]:
+    """Four extracts with absences and rival listings, and a fifth that lists nobody."""
+    random = Random(seed)
+    listed = [(random.choice(_BOUNDARIES), _employee(random), *_attributes(random)) for _ in range(200)]
+    steady = [(time, 500, "Ada Oak", random.choice([None, "Sales"]), None) for time in _BOUNDARIES]
+    return [*listed, *listed[:10], *steady, (datetime(2024, 2, 1), None, "nobody's", None, None)]
+
+
 def write_tables(folder: Path, seed: int = 1) -> str:
     """Write every table that the queries read, and return the folder."""
     random = Random(seed)
@@ -116,6 +124,7 @@ def write_tables(folder: Path, seed: int = 1) -> str:
         "lookup_requests": (_requests(random), schemas.LOOKUP_REQUESTS),
         "departments": ([("Sales", "Market"), ("Legal", "Office"), ("Platform", "Office")], schemas.DEPARTMENTS),
         "orders": (_orders(random), ORDERS.schema),
+        "workforce_extracts": (extracts(random.random()), schemas.EXTRACTS),
     }
     for name, (records, schema) in tables.items():
         write_parquet(folder / f"{name}.parquet", records, schema)

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from rosterline import Questions, Warehouse
+from rosterline import Questions, Warehouse, open_views
 from rosterline.cli import DATA_TESTS_FAILED, main
-from rosterline.plans.views import register_views
+from rosterline.quality.data_tests import accepted_values
 from rosterline.schemas import EMPLOYEES, EMPLOYEES_V2
 from tests.support import at, event, frame, rows, write_parquet
 
@@ -32,13 +32,13 @@ ALICES_PERIODS = [
 
 # Each business question: its view, its command with the arguments after the target, and the answer.
 ANSWERS = [
-    ("active_employee", ["employee", "102"], STAFF[1:]),
-    ("active_staff", ["staff"], STAFF),
-    ("highest_paid", ["highest-paid"], STAFF[:1]),
-    ("salary_history", ["salary-history", "Alice Johnson"], ALICES_PERIODS),
-    ("active_staff_at", ["staff-at", "2024-12-31T23:59:59"], STAFF),
-    ("first_state", ["first-state", "Alice Johnson"], [(*ALICE, "Engineering", 75000)]),
-    ("state_at", ["state-at", "102", "2024-01-12T15:00"], [(*BOB, "Sales", 65000)]),
+    ("active_employee_lookup", ["employee", "102"], STAFF[1:]),
+    ("active_employees", ["staff"], STAFF),
+    ("highest_paid_employee", ["highest-paid"], STAFF[:1]),
+    ("salary_history_by_name", ["salary-history", "Alice Johnson"], ALICES_PERIODS),
+    ("active_employees_as_of", ["staff-at", "2024-12-31T23:59:59"], STAFF),
+    ("first_state_by_name", ["first-state", "Alice Johnson"], [(*ALICE, "Engineering", 75000)]),
+    ("employee_state_at_time", ["state-at", "102", "2024-01-12T15:00"], [(*BOB, "Sales", 65000)]),
 ]
 
 
@@ -49,7 +49,8 @@ def seeded(spark, tmp_path_factory):
     assert main(["seed", f"{folder}/raw", f"{folder}/seed.csv", "--rejects", f"{folder}/rejects"]) == 0
     assert main(["run", f"{folder}/raw", f"{folder}/target"]) == 0
     warehouse = Warehouse(spark, f"{folder}/target")
-    register_views(warehouse, Questions(102, "Alice Johnson", at("2024-01-12 15:00"), at("2024-12-31 23:59:59")))
+    Questions(102, "Alice Johnson", at("2024-01-12 15:00"), at("2024-12-31 23:59:59")).store(warehouse)
+    open_views(spark, warehouse.location)
     return warehouse.location
 
 
@@ -65,6 +66,20 @@ def test_a_salary_history_is_shown_in_order_of_time(seeded, capsys):
     assert shown == [str(period[4]) for period in ALICES_PERIODS]
 
 
+def test_sql_reaches_the_views(seeded, capsys):
+    assert main(["sql", seeded, "SELECT concat(count(*), ' events') FROM forward_fill_events"]) == 0
+    assert "6 events" in capsys.readouterr().out
+
+
+def only_sales(_spark):
+    return {"current_state": [accepted_values("department", ["Sales"]).named("only_sales")]}
+
+
+def test_a_callers_suite_decides_the_exit_status(seeded, capsys):
+    assert main(["test", seeded, "--suite", f"{__name__}:only_sales"]) == DATA_TESTS_FAILED
+    assert "only_sales(department) FAILED for 2" in capsys.readouterr().out
+
+
 def test_generated_late_events_split_the_first_period_and_nothing_else(raw, warehouse, capsys):
     run = ["run", raw.table.path, warehouse.location]
     for command in (["create-raw", raw.table.path], ["generate", raw.table.path], run):
@@ -94,26 +109,36 @@ def test_a_failed_data_test_shows_in_the_exit_status_until_the_load_is_withdrawn
     assert main(["test", warehouse.location]) == 0
 
 
-def test_a_feed_with_new_attributes_is_loaded_into_the_same_log(spark, raw, warehouse, tmp_path):
-    raw.create(frame(spark, [event(1, "2024-01-01", "Ada", "Sales", "10")]))
+def test_a_feed_with_new_attributes_is_described_once_and_no_later_command_drops_them(spark, raw, warehouse, tmp_path):
+    leaver = event(2, "2023-01-01", operation="delete", arrival="2024-01-01")
+    mistake = event(1, "2020-01-01", arrival="2024-06-01")
+    raw.create(frame(spark, [event(1, "2024-01-01", "Ada", "Sales", "10"), mistake, leaver]))
+    folders = [raw.table.path, warehouse.location]
+    assert main(["run", *folders]) == 0
     change = (1, None, "C7", 5_000_000_000, 2, "update", at("2024-02-01"))
     write_parquet(tmp_path / "batch.parquet", [change], EMPLOYEES_V2.batch_schema)
     new_feed = ["--attributes", "full_name string, cost_center string, salary decimal(12,2), manager_id bigint"]
-    assert main([*new_feed, "run", raw.table.path, warehouse.location]) == 0
     assert main([*new_feed, "append", raw.table.path, str(tmp_path / "batch.parquet"), "--name", "first"]) == 0
-    assert main([*new_feed, "run", raw.table.path, warehouse.location]) == 0
+    with pytest.raises(ValueError, match=r"new columns \(cost_center, manager_id\)"):
+        main(["run", *folders])
+    assert main([*new_feed, "run", *folders]) == 0
+
+    for command, *arguments in (["run"], ["purge", "2024-01-01"], ["rollback", "2024-06-01", "2024-06-02"]):
+        assert main([command, *folders, *arguments]) == 0
     assert rows(warehouse.history.read(), *EMPLOYEES_V2.attributes) == Counter(
         [("Ada", None, 10, None), ("Ada", "C7", 5_000_000_000, 2)]
     )
 
 
-def test_csv_files_stream_through_the_raw_log_into_the_marts(raw, warehouse, tmp_path):
+def test_csv_files_stream_through_the_raw_log_into_the_marts_and_a_purge_repeats_nothing(raw, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/seed.csv").write_text(SEED)
+    (tmp_path / "inbox/seed.csv").write_text(f"{SEED}7,Cy Marrow,,,delete,2020-01-01 00:00:00\n,No Id,,,,\n")
     folders = [raw.table.path, f"{tmp_path}/inbox", "--rejects", f"{tmp_path}/rejects"]
+    stream = ["stream", f"{raw.table.path}/data", warehouse.location, "--checkpoint", f"{tmp_path}/marts"]
     assert main(["stream-csv", *folders, "--checkpoint", f"{tmp_path}/ingest"]) == 0
-    assert main(["stream", f"{raw.table.path}/data", warehouse.location, "--checkpoint", f"{tmp_path}/marts"]) == 0
+    assert main(stream) == main(["purge", raw.table.path, warehouse.location, "2021-01-01"]) == main(stream) == 0
     assert rows(warehouse.current_state.read(), "employee_id", *EMPLOYEES.attributes) == Counter(STAFF)
+    assert rows(warehouse.quarantine.read(), "full_name") == {("No Id",): 1}
 
 
 def test_a_query_is_run_by_its_name(spark, odd_dir, capsys):

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline import refresh
-from rosterline.plans.maintenance import backfill_periods, purge_leavers, roll_back_loads, verify
+from rosterline import Partitioning, Warehouse, refresh
+from rosterline.plans.maintenance import backfill_periods, purge_leavers, relayout, roll_back_loads, verify
 from rosterline.schemas import IMPORTED_PERIODS
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
@@ -89,6 +89,28 @@ def test_a_backfill_cuts_overlaps_closes_gaps_and_can_be_repeated(spark, raw, wa
     assert_warehouse_holds(warehouse, events)
 
 
+def test_a_stopped_relayout_loses_nothing_and_later_runs_use_the_new_layout(spark, raw, warehouse, monkeypatch):
+    log, cut, coarser = odd_data.events(22), at("2025-03-10"), Partitioning("year", buckets=3)
+    raw.create(frame(spark, log))
+    refresh(warehouse, raw, until=cut)
+    old_files = {path for path in stored_files(warehouse.location) if "quarantine" not in path.parts}
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.history, "_overwrite", stop)
+        relayout(warehouse, coarser)
+    assert_warehouse_holds(warehouse, [row for row in log if row.arrival <= cut])
+    relayout(warehouse, coarser)
+    assert not old_files & stored_files(warehouse.location)
+    assert len(stored_files(warehouse.history.path)) == 3
+
+    reopened = Warehouse(spark, warehouse.location)
+    assert refresh(reopened, raw, until=cut) == {"history": 0, "current_state": 0}
+    refresh(reopened, raw)
+    assert_warehouse_holds(reopened, log)
+    assert reopened.partitioning == coarser
+    assert {len(path.parent.name) for path in stored_files(reopened.staging.path)} == {len("part=2024")}
+    assert rows(reopened.history.read_key(102)) == rows(reopened.history.read().where("employee_id = 102"))
+
+
 def test_verification_finds_a_lost_period_and_is_not_misled_by_waiting_loads(spark, raw, warehouse):
     log = [event(1, f"2024-0{month}-01", salary=month) for month in (1, 2, 3)]
     raw.create(frame(spark, [*log, event(2, "2024-01-01", arrival="2025-02-01")]))

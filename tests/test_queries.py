@@ -7,6 +7,7 @@ from rosterline.queries import (
     builds,
     careers,
     estimates,
+    extracts,
     histories,
     loads,
     lookups,
@@ -14,6 +15,7 @@ from rosterline.queries import (
     organisation,
     payroll,
     recovery,
+    runs,
     workforce,
 )
 from tests.support import assert_matches_sql, session_settings
@@ -29,6 +31,8 @@ JOBS = {
     builds.current_state_incremental_merge: builds.CURRENT_STATE_SQL,
     builds.full_refresh_run: builds.MODEL_TOTALS_SQL,
     recovery.incremental_run_restart: recovery.RECOVERED_TABLES_SQL,
+    runs.published_views: runs.VIEW_ROWS_SQL,
+    runs.warehouse_relayout: builds.HISTORY_SQL,
     builds.staging_schema_sync: builds.SYNCED_STAGING_SQL,
     builds.history_schema_sync: builds.SYNCED_HISTORY_SQL,
     maintenance.late_event_repair: maintenance.REPAIRED_PERIODS_SQL,
@@ -39,6 +43,9 @@ JOBS = {
 
 REPORTS = {
     loads.synthetic_log_load: loads.SYNTHETIC_LOG_SQL,
+    runs.caller_test_suite_run: runs.CALLER_TEST_FAILURES_SQL,
+    extracts.snapshot_change_capture: extracts.CAPTURED_EVENTS_SQL,
+    extracts.extract_reconciliation: extracts.DISAGREEMENTS_SQL,
     builds.staging_time_range_read: builds.STAGED_MONTH_SQL,
     builds.forward_fill_events: builds.FORWARD_FILL_SQL,
     builds.changed_employee_detection: builds.CHANGED_EMPLOYEES_SQL,

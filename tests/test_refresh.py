@@ -1,11 +1,13 @@
 """However runs are cut or stopped, the stored tables must end up equal to a full build."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from rosterline import HISTORY, RawLog, Warehouse, refresh, run
+from rosterline import HISTORY, Questions, RawLog, Warehouse, open_views, refresh, run
 from rosterline.plans.refresh import update_staging
+from rosterline.quality.data_tests import not_null
 from rosterline.schemas import EMPLOYEES_V2
 from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import brute_force, odd_data
@@ -57,6 +59,39 @@ def test_a_run_that_is_stopped_in_each_table_in_turn_loses_and_doubles_nothing(s
     assert rows(as_plain_parquet) == Counter(brute_force.history(LOG))
 
 
+def test_a_bucket_that_a_stop_took_away_in_mid_swap_is_computed_again(spark, raw, warehouse, tmp_path, monkeypatch):
+    def stop_between_old_and_new(content, whole_table):
+        Path(warehouse.history.path, f"data/part={content.first().part}").rename(tmp_path / "swapped_out")
+        raise Stopped
+
+    log = [*LOG, *(event(key, "2024-01-01", arrival="2024-04-01") for key in range(10, 90))]
+    raw.create(frame(spark, log))
+    refresh(warehouse, raw, until=at("2024-04-01"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.history, "_overwrite", stop_between_old_and_new)
+        refresh(warehouse, raw)
+    assert warehouse.history.has_gaps()
+    assert 1 < refresh(warehouse, raw)["history"] < 20
+    assert not warehouse.history.has_gaps()
+    assert_warehouse_holds(warehouse, log)
+
+
+def test_views_and_stored_failures_follow_later_runs_that_are_told_nothing(spark, raw, warehouse):
+    raw.create(frame(spark, [*LOG, event(2, "2024-05-01", salary="5", operation="D", arrival="2024-04-04")]))
+    asked, suite = Questions(1, "Ada", at("2024-02-15"), at("2024-01-01")), {"current_state": [not_null("salary")]}
+    report = run(spark, raw.table.path, warehouse.location, until=at("2024-04-01"), questions=asked, suite=suite)
+    assert [row.column_name for row in report.tests.failed] == ["salary"]
+    assert rows(warehouse.test_failures.read()) == {("current_state", "not_null", "salary", 2, 1): 1}
+    assert rows(spark.table("employee_state_at_time"), "department") == {("Sales",): 1}
+
+    run(spark, raw.table.path, warehouse.location)
+    assert rows(warehouse.test_failures.read(), "model", "test_name") == {("staging", "accepted_values"): 1}
+    other = spark.newSession()
+    assert len(open_views(other, warehouse.location)) == 11
+    for session in (spark, other):
+        assert rows(session.table("employee_state_at_time"), "department") == {("Legal",): 1}
+
+
 def test_each_mart_catches_up_from_its_own_progress(spark, raw, warehouse):
     raw.create(frame(spark, LOG))
     refresh(warehouse, raw, until=at("2024-04-01"))

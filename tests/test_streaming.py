@@ -3,11 +3,13 @@
 import os
 from collections import Counter
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterline import CURRENT_STATE, EMPLOYEES, HISTORY, ParquetTable, RawLog, Warehouse
+from rosterline import CURRENT_STATE, EMPLOYEES, HISTORY, ParquetTable, Partitioning, RawLog, Warehouse
 from rosterline.operators.history import history_of_log
 from rosterline.schemas import PAYSLIPS
 from rosterline.sources.scratch import Scratch
@@ -19,7 +21,7 @@ from rosterline.streaming.monitors import alert_out_of_order, monitor_feed
 from rosterline.streaming.payslips import enrich_payslips
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
-from tests.support import at, event, frame, rows, stop, write_parquet
+from tests.support import at, event, frame, rows, stop, stored_files, write_parquet
 
 
 class StopsAfterTheBatch(Scratch):
@@ -66,6 +68,27 @@ def test_batches_in_any_order_give_a_full_build(feed, warehouse):
     assert_warehouse_holds(warehouse, log)
 
 
+def test_a_stream_that_began_with_one_row_gets_more_buckets_and_touches_only_its_own(spark, feed, monkeypatch):
+    monkeypatch.setattr("rosterline.sources.layout.BUCKET_UNIT_BYTES", 16)
+    warehouse = Warehouse(spark, str(feed.folder / "warehouse"), partitioning=Partitioning(staging_by_key=True))
+    tables, log = (warehouse.staging, warehouse.history), [event(key, "2024-01-01", "Ada") for key in range(100)]
+    feed.deliver(log[:1], maintain_warehouse, warehouse)
+    assert [table.layout().buckets for table in tables] == [16, 16]
+    feed.deliver(log[1:-1], maintain_warehouse, warehouse)
+    assert all(table.layout().buckets >= 32 for table in tables)
+
+    before = stored_files(warehouse.location)
+    feed.deliver(log[-1:], maintain_warehouse, warehouse)
+    assert len(before - stored_files(warehouse.location)) <= 3
+    assert_warehouse_holds(warehouse, log)
+
+
+def test_the_files_of_a_table_cannot_be_watched_as_if_they_only_arrived(spark, raw):
+    raw.create()
+    with pytest.raises(ValueError, match="get rewritten"):
+        watch_parquet(spark, f"{raw.table.path}/data", EMPLOYEES.schema)
+
+
 def test_a_running_job_takes_files_one_by_one_and_a_lesser_version_does_not_win(spark, feed):
     warehouse = Warehouse(spark, str(feed.folder / "warehouse"), marts=())
     correction = event(1, "2024-01-01", arrival="2025-02-01")
@@ -138,7 +161,10 @@ def test_an_alert_is_raised_once_and_only_against_earlier_loads(feed):
 def test_a_payslip_is_tagged_once_however_far_apart_its_copies_arrive(spark, feed):
     history, enriched = feed.table(HISTORY.name), feed.table("enriched")
     career = [event(1, "2024-01-01", department="Sales"), event(1, "2024-03-01", operation="delete")]
-    history.replace(history_of_log(frame(spark, career)))
+    history.replace(history_of_log(frame(spark, [*career, event(2, "2024-01-01")])), HISTORY.layout(EMPLOYEES, 0))
+    (of_another_employee,) = history.read_key(2).inputFiles()
+    # Deliberately corrupted for the test: opening this file would fail the batch.
+    Path(urlparse(of_another_employee).path).write_bytes(b"not parquet")
     paid = ["2023-12-31", "2024-02-29", "2024-03-01", None]
     slips = [(number, 1, None, None, 100, at(time)) for number, time in enumerate(paid)]
     feed.deliver(slips[:3], enrich_payslips, history, enriched, schema=PAYSLIPS)

@@ -5,14 +5,15 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rosterline.operators.skew import KeySet
 from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout
 from rosterline.sources.scratch import CHECKPOINT_SETTING, Scratch
-from rosterline.sources.table import ParquetTable
-from tests.support import Stopped, at, frame, rows, session_settings, stop, stored_files
+from rosterline.sources.table import DerivedTable, ParquetTable
+from tests.support import Stopped, at, frame, plan, rows, session_settings, stop, stored_files
 
 COLUMNS = "id long, name string, pay decimal(6,2)"
 STORED = [(number, f"old {number}", number) for number in range(20)]
@@ -103,6 +104,32 @@ def test_a_stop_after_old_files_are_gone_and_before_new_ones_are_in_loses_nothin
     assert rows(spark.read.parquet(files).drop(PART)) == Counter([*merged, (50, "next", 1)])
 
 
+def test_a_derived_table_writes_each_row_once_and_shuffles_only_the_changed_ones(spark, table, monkeypatch):
+    derived, writes, write = DerivedTable(spark, table.path), [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        writes.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    derived.replace_keys(KeySet(spark.range(1)), frame(spark, [(0, "new", 0)], COLUMNS), deletes=False)
+    (steps,) = writes
+    above_the_shuffle, _, shuffled = steps.partition("Exchange hashpartitioning")
+    assert "FileScan" in above_the_shuffle and "FileScan" not in shuffled
+    assert rows(derived.read()) == Counter([(0, "new", 0), *STORED[1:]])
+
+
+def test_small_files_are_fused_once_merges_have_left_many(spark, table, monkeypatch):
+    monkeypatch.setattr("rosterline.sources.table._SMALL_FILES_PER_PARTITION", 0)
+    monkeypatch.setattr("rosterline.sources.table.parallelism", lambda _: 6)
+    counts = []
+    for first in (100, 200):
+        table.merge(frame(spark, [(number, "new", 1) for number in range(first, first + 40)], COLUMNS), on=["id"])
+        counts.append(len(stored_files(table.path)))
+    assert counts == [8, 4]
+    assert table.read().count() == 100
+
+
 def test_reads_by_key_and_by_time_open_no_other_partition(spark, table, tmp_path):
     times = [(at(text),) for text in ("2024-01-31 23:59:59.999999", "2024-02-01", "2024-02-29", "2024-03-01", None)]
     by_time = ParquetTable(spark, str(tmp_path / "by_time"))
@@ -111,7 +138,7 @@ def test_reads_by_key_and_by_time_open_no_other_partition(spark, table, tmp_path
         if not {7, at("2024-02-01")} & set(pq.ParquetFile(path).read().column(0).to_pylist()):
             # Deliberately corrupted for the test: opening this file would fail the read.
             path.write_bytes(b"not parquet")
-    assert rows(table.read_key(7)) == Counter([STORED[7]])
+    assert rows(table.read_key(7)) == rows(table.read_keys(KeySet(spark.range(7, 8)))) == Counter([STORED[7]])
     assert rows(by_time.read_range(at("2024-02-01"), at("2024-03-01"))) == Counter(times[1:3])
 
 
@@ -154,4 +181,7 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder_and_removes_only_i
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
         assert outer.path("anything").startswith(folder)
         assert not Files(spark, path).exists(path)
+        (earlier,) = outer.keep(spark.range(3, numPartitions=1)).inputFiles()
+        outer.release_all_but(kept)
+        assert not Files(spark, earlier).exists(earlier)
         assert kept.count() == 3
