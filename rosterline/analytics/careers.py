@@ -1,6 +1,6 @@
 """What changed for each employee, and when.
 
-The functions take a history. ``slices`` saves sampling it for hot employees if they are known already.
+The functions take a stored history, or one that is still in order from being built.
 """
 
 from __future__ import annotations
@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import DAY, elapsed
-from rosterline.operators.history import valid_at
-from rosterline.operators.skew import Slices
+from rosterline.operators.history import careers, valid_at
 from rosterline.operators.timeline import Timeline, following, overall_max, previous, running_sum
 from rosterline.schemas import EMPLOYEE, EMPLOYEES
 
 
-def careers(history: DataFrame, slices: Slices | None = None) -> Timeline:
-    """Each employee's periods in order of time."""
-    return Timeline.of(history, EMPLOYEE, ["valid_from"], slices)
-
-
-def attribute_changes(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def attribute_changes(history: DataFrame | Timeline) -> DataFrame:
     """One row per period and attribute that differs from the period before, with both values as text."""
     tracked = [*EMPLOYEES.attributes, "is_active"]
     comparisons = [
@@ -34,7 +28,7 @@ def attribute_changes(history: DataFrame, slices: Slices | None = None) -> DataF
         for name in tracked
     ]
     return (
-        careers(history, slices)
+        careers(history)
         .scan(before=previous(F.struct(*tracked)))
         .rows.where(~F.struct(*tracked).eqNullSafe(F.col("before")))
         .select(EMPLOYEE, F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons)))
@@ -42,11 +36,11 @@ def attribute_changes(history: DataFrame, slices: Slices | None = None) -> DataF
     )
 
 
-def raises_and_cuts(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def raises_and_cuts(history: DataFrame | Timeline) -> DataFrame:
     """Every change of a known salary, with its size and how long the old salary had stood."""
     salary, old = F.col("salary"), F.col("previous_salary")
     changes = (
-        careers(history, slices)
+        careers(history)
         .where(salary.isNotNull())
         .scan(previous_salary=previous(salary))
         .where(~salary.eqNullSafe(old))
@@ -65,12 +59,12 @@ def raises_and_cuts(history: DataFrame, slices: Slices | None = None) -> DataFra
     )
 
 
-def spells_of_employment(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def spells_of_employment(history: DataFrame | Timeline) -> DataFrame:
     """Each unbroken run of an employee's active periods, with the days away before it."""
     active = F.col("is_active").eqNullSafe(True)
     # Only the periods where activity flips are kept. Starts and ends of spells then alternate.
     starts = (
-        careers(history, slices)
+        careers(history)
         .scan(
             was_active=previous(active),
             left_from=previous("department"),

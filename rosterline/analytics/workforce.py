@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.analytics.careers import careers
 from rosterline.functions.time import DAY, MICROSECOND, Months, first_closing_day, month_start
-from rosterline.operators.skew import Slices
+from rosterline.operators.history import careers
 from rosterline.operators.staging import usable_events
-from rosterline.operators.timeline import previous, running_sum
+from rosterline.operators.timeline import Timeline, previous, running_sum
 from rosterline.schemas import ARRIVAL, EMPLOYEE, EMPLOYEES, EVENT_TIME, OPERATION
 
 SALARY_TOTAL = "decimal(20,2)"
@@ -121,11 +120,11 @@ def restated_headcounts(raw: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def movements_per_month(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def movements_per_month(history: DataFrame | Timeline) -> DataFrame:
     """Hires, rehires, leavers and transfers per month and department."""
     active, was_active = F.col("is_active").eqNullSafe(True), F.col("before.is_active").eqNullSafe(True)
     here, there = F.col("department"), F.col("before.department")
-    periods = careers(history, slices).scan(
+    periods = careers(history).scan(
         before=previous(F.struct("is_active", "department")), active_so_far=running_sum(active.cast("int"))
     )
     arrives, moves = active & ~was_active, active & was_active & ~here.eqNullSafe(there)
@@ -149,9 +148,9 @@ def movements_per_month(history: DataFrame, slices: Slices | None = None) -> Dat
     )
 
 
-def transfer_flows(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def transfer_flows(history: DataFrame | Timeline) -> DataFrame:
     """How many transfers lead from each department to each other one, and what they did to pay."""
-    steps = careers(history, slices).scan(before=previous(F.struct("is_active", "department", "salary")))
+    steps = careers(history).scan(before=previous(F.struct("is_active", "department", "salary")))
     pay_change = F.coalesce(F.sum(F.col("salary") - F.col("before.salary")), F.lit(0))
     moved = F.col("department") != F.col("before.department")
     flows = (

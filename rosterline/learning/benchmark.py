@@ -3,35 +3,35 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.analytics.careers import careers
-from rosterline.functions.numbers import clamp
 from rosterline.functions.text import label_id
-from rosterline.functions.time import DAY, since_epoch
+from rosterline.functions.time import DAY, real_time, since_epoch
 from rosterline.learning.pay_levels import log_salary
-from rosterline.operators.skew import Slices, join_by_key
-from rosterline.operators.timeline import previous
+from rosterline.operators.history import careers
+from rosterline.operators.skew import join_by_key
+from rosterline.operators.timeline import Timeline, previous
 from rosterline.schemas import EMPLOYEE
 from rosterline.sources.scratch import Scratch
 
 _FOLDS = 5
 
-# Labels are kept within this distance of the mean logarithm, a factor of about seven, to blunt entry errors.
-_LABEL_RANGE = 2.0
+# Beyond this error in the logarithm a label weighs less and less, as under Huber's loss, which blunts entry errors.
+_HUBER_ERROR = 0.3
+_REFITS = 2
 
-# Dates are kept within this many years of the mean hire, to blunt placeholders.
-_YEAR_RANGE = 5.0
+# Dates count in proportion within about this many years of the mean hire, and logarithmically beyond.
+_YEAR_SCALE = 5.0
 
 
-def _profiles(history: DataFrame, slices: Slices | None) -> DataFrame:
+def _profiles(history: DataFrame | Timeline) -> DataFrame:
     """One row per active employee. Apart from the current salary, nothing in it comes from their pay."""
-    year = since_epoch("valid_from", DAY) / 365.25
+    year = since_epoch(real_time("valid_from"), DAY) / 365.25
     moved = ~label_id("department").eqNullSafe(F.col("old_department_id"))
     return (
-        careers(history, slices)
+        careers(history)
         .scan(old_department_id=previous(label_id("department")))
         .rows.groupBy(EMPLOYEE)
         .agg(
@@ -62,30 +62,42 @@ def _with_peer_pay(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     return join_by_key(profiles.select("*", cell), scratch.keep(peers), "cell", "left")
 
 
-def expected_salaries(history: DataFrame, slices: Slices | None = None) -> DataFrame:
+def expected_salaries(history: DataFrame | Timeline) -> DataFrame:
     """Each active employee's current department and salary, and the salary that is typical for someone like them.
 
-    A regression on the logarithm of the salary weighs what peers in the department earn, the dates of
-    hire and of the last transfer, the number of departments worked in, and an earlier departure. An
-    employee's own salary is a training label but never among their features, not even through their
-    peers' mean. If no salary is known at all, the estimate is 0.
+    A robust regression on the logarithm of the salary weighs what peers in the department earn, the dates of
+    hire and of the last transfer, the number of departments worked in, and an earlier departure. Placeholder
+    dates count as unknown. An employee's own salary is a training label but never among their features, not
+    even through their peers' mean. If no salary is known at all, the estimate is 0.
     """
-    scratch = Scratch(history.sparkSession)
+    profiles = _profiles(history)
+    scratch = Scratch(profiles.sparkSession)
     profiles, mean = scratch.keep_measured(
-        _profiles(history, slices), pay=F.avg(log_salary()), spread=F.stddev_pop(log_salary()), hired=F.avg("hired")
+        profiles, pay=F.avg(log_salary()), spread=F.stddev_pop(log_salary()), hired=F.avg("hired")
     )
     reported = [EMPLOYEE, "department", "salary"]
     if not mean["spread"]:
         return profiles.select(*reported, F.zeroifnull(F.exp(F.lit(mean["pay"]))).alias("expected_salary"))
 
-    labelled = profiles.withColumn("label", clamp(log_salary() - mean["pay"], -_LABEL_RANGE, _LABEL_RANGE))
+    years = (F.zeroifnull(F.coalesce(year, "hired") - F.lit(mean["hired"])) for year in ("hired", "last_moved"))
     features = F.array(
         F.col("peer_pay"),
-        *(clamp(F.col(year) - mean["hired"], -_YEAR_RANGE, _YEAR_RANGE) for year in ("hired", "last_moved")),
-        F.log(F.least("postings", F.lit(10))),
+        *(F.asinh(year / _YEAR_SCALE) for year in years),
+        F.log("postings"),
         F.col("has_returned").cast("double"),
     )
+    labelled = profiles.withColumn("label", log_salary() - mean["pay"])
     described = _with_peer_pay(labelled, scratch).withColumn("features", array_to_vector(features))
-    model = LinearRegression(regParam=1e-4, solver="normal").fit(described.dropna(subset="label"))
-    expected = F.exp(mean["pay"] + clamp(F.col("prediction"), -_LABEL_RANGE, _LABEL_RANGE))
+    expected = F.exp(mean["pay"] + F.col("prediction"))
+    model = _robust_fit(described.dropna(subset="label"))
     return model.transform(described).select(*reported, F.round(expected, 2).alias("expected_salary"))
+
+
+def _robust_fit(examples: DataFrame) -> LinearRegressionModel:
+    """Least squares, reweighted by the errors of the fit before. Each fit is one pass over the examples."""
+    regression = LinearRegression(regParam=1e-4, solver="normal", weightCol="weight")
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+    weight = _HUBER_ERROR / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_ERROR))
+    for _ in range(_REFITS):
+        model = regression.fit(model.transform(examples).select("features", "label", weight.alias("weight")))
+    return model

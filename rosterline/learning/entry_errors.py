@@ -7,11 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.analytics.careers import careers
 from rosterline.functions.text import label_id
 from rosterline.learning.pay_levels import log_salary, with_pay_levels
-from rosterline.operators.skew import Slices
-from rosterline.operators.timeline import following, previous
+from rosterline.operators.history import careers
+from rosterline.operators.timeline import Timeline, following, previous
 from rosterline.schemas import EMPLOYEE
 from rosterline.sources.scratch import Scratch
 
@@ -28,11 +27,11 @@ SLIPS = {
 _SLIP_TOLERANCE = math.log(1.5)
 
 
-def _entries(history: DataFrame, slices: Slices | None) -> DataFrame:
+def _entries(history: DataFrame | Timeline) -> DataFrame:
     """The events that bring a new salary, each with the employee's entry ``before`` and ``after`` it."""
     entry = F.struct("salary", "department")
     return (
-        careers(history, slices)
+        careers(history)
         .scan(before=previous(entry))
         .where(~F.col("salary").eqNullSafe(F.col("before.salary")))
         .scan(after=following(entry))
@@ -54,9 +53,7 @@ def _expected_salary() -> Column:
     return F.coalesce(nearest["salary"], F.exp("pay_level"))
 
 
-def suspicious_salaries(
-    history: DataFrame, slices: Slices | None = None, deviations: float = 5.0, jump: float = 2.0
-) -> DataFrame:
+def suspicious_salaries(history: DataFrame | Timeline, deviations: float = 5.0, jump: float = 2.0) -> DataFrame:
     """The salary entries that are probably wrong, with the ``finding`` and what was more likely meant.
 
     - 'not_positive': zero or less.
@@ -68,9 +65,9 @@ def suspicious_salaries(
 
     ``likely_slip`` names the entry of :data:`SLIPS` that would explain the ``ratio`` to ``expected_salary``.
     """
-    scratch = Scratch(history.sparkSession)
-    far = math.log(jump)
-    entries = with_pay_levels(scratch.keep(_entries(history, slices)), scratch).withColumn(
+    entries, far = _entries(history), math.log(jump)
+    scratch = Scratch(entries.sparkSession)
+    entries = with_pay_levels(scratch.keep(entries), scratch).withColumn(
         "tolerance", F.greatest(F.col("pay_spread") * deviations, F.lit(far))
     )
     nearest_neighbour = F.least(_distance("salary", "before.salary"), _distance("salary", "after.salary"))
@@ -103,7 +100,7 @@ def suspicious_salaries(
             "salary",
             F.col("before.salary").alias("previous_salary"),
             F.col("after.salary").alias("next_salary"),
-            F.round(F.exp("pay_level"), 2).alias("department_median"),
+            F.round(F.exp("own_pay_level"), 2).alias("department_median"),
             "expected_salary",
             "ratio",
             "finding",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from rosterline.functions.text import label_id
 from rosterline.operators.skew import join_by_key
 from rosterline.sources.scratch import Scratch
 
-# A department with fewer salaries is judged by the whole workforce.
-MIN_SALARIES = 10
+# Each department is taken to have this many more salaries, spread like those of the whole workforce. They
+# outweigh one or two of its own, which may be slips, and count for less and less as it grows.
+PRIOR_SALARIES = 4
+_PRIOR_POINTS = 32
 
 # Logarithms are counted in steps of one percent, so a salary of ten digits falls into one of about 2,300 bins.
 _BINS_PER_UNIT = 100
@@ -24,42 +29,53 @@ def log_salary(salary: Column | str = "salary") -> Column:
     return F.log(salary)
 
 
-def _levels(histogram: DataFrame) -> DataFrame:
+def _levels(histogram: DataFrame, workforce_range: float) -> DataFrame:
     bins = Window.partitionBy("department_id")
-    share_so_far = F.sum("salaries").over(bins.orderBy("bin")) / F.sum("salaries").over(bins)
 
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("share_so_far") >= share, F.col("bin"))) / _BINS_PER_UNIT
+    def share_so_far(weight: str) -> Column:
+        return F.sum(weight).over(bins.orderBy("bin")) / F.sum(weight).over(bins)
+
+    def quantile(shares: str, share: float) -> Column:
+        return F.min(F.when(F.col(shares) >= share, F.col("bin"))) / _BINS_PER_UNIT
 
+    # The spreads are averaged. That of the blend would also measure how far the department is from the workforce.
+    count, own_range = F.zeroifnull(F.sum("salaries")), F.zeroifnull(quantile("own", 0.75) - quantile("own", 0.25))
+    quartile_range = (count * own_range + PRIOR_SALARIES * workforce_range) / (count + PRIOR_SALARIES)
     return (
-        histogram.withColumn("share_so_far", share_so_far)
+        histogram.withColumns({"own": share_so_far("salaries"), "blended": share_so_far("weight")})
         .groupBy("department_id")
         .agg(
-            F.sum("salaries").alias("salaries"),
-            quantile(0.5).alias("pay_level"),
-            ((quantile(0.75) - quantile(0.25)) / _QUARTILE_DISTANCE).alias("pay_spread"),
+            quantile("own", 0.5).alias("own_pay_level"),
+            quantile("blended", 0.5).alias("pay_level"),
+            (quartile_range / _QUARTILE_DISTANCE).alias("pay_spread"),
         )
     )
 
 
+def _workforce_bins(histogram: DataFrame) -> list[float]:
+    """The bins at evenly spaced quantiles of all salaries."""
+    overall = sorted(histogram.dropna(subset="bin").groupBy("bin").sum("salaries").collect())
+    if not overall:
+        return []
+    bins, counts = zip(*overall)
+    ranks = list(accumulate(counts))
+    return [bins[bisect_left(ranks, ranks[-1] * (point + 0.5) / _PRIOR_POINTS)] for point in range(_PRIOR_POINTS)]
+
+
 def with_pay_levels(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Add to stored rows with a department and a salary the ``pay_level`` and ``pay_spread`` of that department.
 
-    They are the median and a robust standard deviation of :func:`log_salary`. Being read off a
-    histogram, they do not depend on how the rows are partitioned. Both are null if no salary is positive.
+    They are the median and a robust standard deviation of :func:`log_salary`, over its own salaries and
+    ``PRIOR_SALARIES`` of the workforce. ``own_pay_level`` is the median of its own alone. Being read off a
+    histogram, they do not depend on how the rows are partitioned. All are null if no salary is positive.
     """
-    binned = rows.where(F.col("salary") > 0).select(
-        label_id("department").alias("department_id"), F.rint(log_salary() * _BINS_PER_UNIT).alias("bin")
-    )
-    # The rows with a null id describe all departments together.
-    histogram = binned.groupingSets([["department_id", "bin"], ["bin"]], "department_id", "bin")
-    measures = ["pay_level", "pay_spread"]
-    levels, overall = scratch.keep_measured(
-        _levels(histogram.agg(F.count("*").alias("salaries"))),
-        count=F.count("*"),
-        **{name: F.max(F.when(F.col("department_id").isNull(), F.col(name))) for name in measures},
-    )
-    reliable = levels.where(F.col("salaries") >= MIN_SALARIES).drop("salaries")
     keyed = rows.withColumn("department_id", label_id("department"))
-    joined = join_by_key(keyed, reliable, "department_id", "left", overall["count"])
-    return joined.withColumns({name: F.coalesce(name, F.lit(overall[name])) for name in measures})
+    binned = keyed.groupBy("department_id", F.rint(log_salary() * _BINS_PER_UNIT).alias("bin"))
+    histogram = scratch.keep(binned.agg(F.count("*").alias("salaries")))
+    bins = _workforce_bins(histogram)
+    workforce_range = (bins[len(bins) * 3 // 4] - bins[len(bins) // 4]) / _BINS_PER_UNIT if bins else 0.0
+    points = F.explode(F.array(*map(F.lit, bins)).cast("array<double>"))
+    prior = {"bin": points, "weight": F.lit(PRIOR_SALARIES / _PRIOR_POINTS)}
+    own = histogram.dropna(subset="bin").withColumn("weight", F.col("salaries"))
+    blended = own.unionByName(histogram.select("department_id").distinct().withColumns(prior), allowMissingColumns=True)
+    return join_by_key(keyed, scratch.keep(_levels(blended, workforce_range)), "department_id", "left")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.operators.history import careers
 from rosterline.operators.skew import Slices
 from rosterline.operators.staging import keep_greatest
 from rosterline.operators.timeline import Timeline, following, overall_sum, previous, running_sum
 from rosterline.schemas import EMPLOYEES, ChangeLog
 
 
-def fuse_unchanged_periods(history: DataFrame, log: ChangeLog = EMPLOYEES, slices: Slices | None = None) -> DataFrame:
+def fuse_unchanged_periods(history: DataFrame | Timeline, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """One row per run of consecutive periods with the same state; ``periods`` counts those fused."""
     state = F.struct(*log.attributes, "is_active")
     runs = (
-        Timeline.of(history, log.key, ["valid_from"], slices)
+        careers(history, log)
         .scan(_before=previous(state), _number=running_sum(F.lit(1)), _count=overall_sum(F.lit(1)))
         .where(~state.eqNullSafe(F.col("_before")))
         .scan(valid_to=following("valid_from"), _next_number=following("_number"))

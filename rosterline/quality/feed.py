@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import DAY, SECOND, WEEK, elapsed, month_start
@@ -77,31 +77,27 @@ def repeated_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
 
 def audit_loads(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
     """One row per load: the rows it brought and what they did to staging."""
-    usable = raw.where(is_usable(log))
-
-    def per_load(columns: list[str], seen: str, new: str) -> list[DataFrame]:
-        """How many distinct values each load has, and how many of them no earlier load had."""
-        present = usable.select(*columns, log.arrival).distinct()
-        first_seen = usable.groupBy(*columns).agg(F.min(log.arrival).alias(log.arrival))
-        return [
-            present.groupBy(log.arrival).agg(F.count("*").alias(seen)),
-            first_seen.groupBy(log.arrival).agg(F.count("*").alias(new)),
-        ]
-
-    counts = [
-        raw.groupBy(log.arrival).agg(F.count("*").alias("received"), F.count_if(~is_usable(log)).alias("rejected")),
-        *per_load([log.key, log.time], "events", "new_events"),
-        *per_load([log.key], "keys", "new_keys"),
-    ]
-    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), counts)
-    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in stacked.columns}
-    return stacked.groupBy(log.arrival).agg(
-        total["received"].alias("rows_received"),
-        total["rejected"].alias("rows_rejected"),
-        total["new_events"].alias("events_inserted"),
-        (total["events"] - total["new_events"]).alias("events_overwritten"),
-        total["keys"].alias("employees_touched"),
-        total["new_keys"].alias("employees_new"),
+    usable = is_usable(log)
+
+    def is_first(*columns: str) -> Column:
+        """Whether no earlier load had these values. The window sees at most one row per load."""
+        return F.col(log.arrival) == F.min(log.arrival).over(Window.partitionBy(*columns))
+
+    sightings = raw.groupBy(log.time, log.key, log.arrival).count().withColumn("new", is_first(log.time, log.key))
+    visits = sightings.groupBy(F.when(usable, F.col(log.key)).alias("who"), log.arrival).agg(
+        F.sum("count").alias("rows"), F.count_if(usable).alias("events"), F.count_if(usable & F.col("new")).alias("new")
+    )
+    return (
+        visits.withColumn("newcomer", F.when(is_first("who"), F.col("who")))
+        .groupBy(log.arrival)
+        .agg(
+            F.sum("rows").alias("rows_received"),
+            F.sum(F.when(F.isnull("who"), F.col("rows")).otherwise(0)).alias("rows_rejected"),
+            F.sum("new").alias("events_inserted"),
+            F.sum(F.col("events") - F.col("new")).alias("events_overwritten"),
+            F.count("who").alias("employees_touched"),
+            F.count("newcomer").alias("employees_new"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ from rosterline.queries.model_sql import CAREER, MODELS, holds_at
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every real change of a name, department, salary or active flag, with its old and new value."""
-    return careers.attribute_changes(*inputs.sliced_history(spark, data_dir))
+    return careers.attribute_changes(inputs.ordered_history(spark, data_dir))
 
 
 ATTRIBUTE_CHANGES_SQL = f"""
@@ -31,7 +31,7 @@ FROM cells QUALIFY old_value IS DISTINCT FROM new_value
 
 def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raises and cuts, with their size and how long the previous salary had stood."""
-    return careers.raises_and_cuts(*inputs.sliced_history(spark, data_dir))
+    return careers.raises_and_cuts(inputs.ordered_history(spark, data_dir))
 
 
 SALARY_CHANGES_SQL = f"""
@@ -49,7 +49,7 @@ FROM new_salaries {CAREER} QUALIFY days_unchanged IS NOT NULL
 
 def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of employment, with the time away before it."""
-    return careers.spells_of_employment(*inputs.sliced_history(spark, data_dir))
+    return careers.spells_of_employment(inputs.ordered_history(spark, data_dir))
 
 
 EMPLOYMENT_SPELLS_SQL = f"""

@@ -79,8 +79,7 @@ FROM runs GROUP BY employee_id, full_name, department, salary, is_active, valid_
 
 def history_without_no_op_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with consecutive periods fused where nothing changed."""
-    history, slices = inputs.sliced_history(spark, data_dir)
-    return fuse_unchanged_periods(history, slices=slices)
+    return fuse_unchanged_periods(inputs.ordered_history(spark, data_dir))
 
 
 FUSED_HISTORY_SQL = f"""

@@ -27,12 +27,12 @@ def attrition_risk_model(spark: SparkSession, data_dir: str, cut: datetime = inp
 
 def salary_benchmark_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active employee's salary beside what is typical for their department and career."""
-    return expected_salaries(*inputs.sliced_history(spark, data_dir))
+    return expected_salaries(inputs.ordered_history(spark, data_dir))
 
 
 def salary_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary entries that fit neither the employee's own history nor their department."""
-    return suspicious_salaries(*inputs.sliced_history(spark, data_dir))
+    return suspicious_salaries(inputs.ordered_history(spark, data_dir))
 
 
 def duplicate_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ steps AS (
 
 def monthly_workforce_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hires, rehires, leavers and transfers per month and department."""
-    return workforce.movements_per_month(*inputs.sliced_history(spark, data_dir))
+    return workforce.movements_per_month(inputs.ordered_history(spark, data_dir))
 
 
 MOVEMENTS_SQL = f"""
@@ -99,7 +99,7 @@ FROM moves GROUP BY month_start, department
 
 def department_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How staff flow between departments and how pay changes when they move."""
-    return workforce.transfer_flows(*inputs.sliced_history(spark, data_dir))
+    return workforce.transfer_flows(inputs.ordered_history(spark, data_dir))
 
 
 TRANSFER_FLOWS_SQL = f"""

@@ -6,6 +6,7 @@ from statistics import median
 
 import pytest
 
+from rosterline.learning.benchmark import expected_salaries
 from rosterline.learning.entry_errors import suspicious_salaries
 from rosterline.learning.identity import link_ids
 from rosterline.operators.history import history_of_log
@@ -55,10 +56,35 @@ def test_the_benchmark_is_finite_for_every_active_employee_of_odd_rows(spark, od
     assert all(math.isfinite(expected) for (expected,) in rows(found, "expected_salary"))
 
 
-def test_planted_slips_are_found_and_steady_high_pay_is_not(spark):
-    def career(key, *salaries):
-        return [event(key, f"2024-0{month}-01", "Ada", "Sales", pay) for month, pay in enumerate(salaries, 1)]
+def career(key, *salaries, department="Sales"):
+    return [event(key, f"2024-0{month}-01", "Ada", department, pay) for month, pay in enumerate(salaries, 1)]
+
+
+def spell(key, name, department, salary, start, end=None):
+    hire = event(key, start, name, department, salary, "create")
+    return [hire, event(key, end, operation="delete")] if end else [hire]
+
+
+def test_the_benchmark_reaches_any_level_of_pay_but_never_reads_an_employees_own(spark):
+    log = [row for key in range(200) for row in career(key, 40_000 + 10 * key)]
+    log += [row for key in range(200, 240) for row in career(key, 2_000_000, department="Board")]
+    log += career(300, 9_000, 10_000, department="Alone") + career(301, 800_000, 900_000, department="Apart")
+    estimates = expected_salaries(history_of_log(frame(spark, log)))
+    found = dict(estimates.select("employee_id", "expected_salary").collect())
+    assert found[200] == pytest.approx(2_000_000, rel=0.1)
+    assert found[300] == found[301]
+
+
+def test_a_small_department_is_judged_by_its_own_salaries(spark):
+    log = [row for key in range(100) for row in career(key, 40_000 + 100 * key)]
+    board = [*range(400_000, 480_000, 10_000), 4_400_000]
+    log += [row for key, salary in enumerate(board, 100) for row in career(key, salary, department="Board")]
+    (found,) = suspicious_salaries(history_of_log(frame(spark, log))).collect()
+    assert (found.salary, found.likely_slip) == (4_400_000, "extra_digit")
+    assert found.department_median == pytest.approx(440_000, rel=0.01)
 
+
+def test_planted_slips_are_found_and_steady_high_pay_is_not(spark):
     log = [row for key in range(100, 160) for row in career(key, 40_000 + 100 * key, 42_000 + 100 * key)]
     log += career(1, 50_000, 5_100_000, 52_000)
     log += career(2, 54_000, 4_500)
@@ -78,10 +104,6 @@ def test_planted_slips_are_found_and_steady_high_pay_is_not(spark):
 
 
 def test_planted_rehires_are_linked_and_namesakes_who_overlap_are_not(spark):
-    def spell(key, name, department, salary, start, end=None):
-        hire = event(key, start, name, department, salary, "create")
-        return [hire, event(key, end, operation="delete")] if end else [hire]
-
     log = [
         *spell(1, "Renée Oakhollow", "Sales", 50_000, "2020-01-01", "2021-01-01"),
         *spell(2, "OAKHOLLOW, Renee", "sales ", 52_000, "2021-03-01", "2022-01-01"),
@@ -107,6 +129,27 @@ def test_planted_rehires_are_linked_and_namesakes_who_overlap_are_not(spark):
     )
 
 
+def test_the_best_of_several_namesakes_is_linked_under_any_name_and_despite_placeholder_dates(spark):
+    log = [
+        *spell(1, "Ann Lee", "Sales", 50_000, "2020-01-01", "2023-01-01"),
+        *spell(2, "Ann Lee", "Sales", 140_000, "2020-01-01", "2023-01-15"),
+        *spell(3, "Ann Lee", "Sales", 50_500, "2023-03-01"),
+        *spell(4, "Bo Kim", "Legal", 60_000, "1970-01-01", "2023-01-01"),
+        *spell(5, "Bo Kim", "Legal", 61_000, "2023-02-01"),
+        *spell(6, "Cy Fox", "Sales", 40_000, "2016-01-01"),
+        *spell(7, "Cy Fox", "Sales", 40_000, "2023-01-01"),
+        *spell(8, "Eve First", "Sales", 70_000, "2020-01-01", "2023-01-01"),
+        event(8, "2021-01-01", "Eve Second"),
+        event(8, "2022-01-01", "Eve Third"),
+        *spell(9, "Eve Second", "Sales", 70_000, "2023-02-01"),
+        *spell(10, "Dan Wu", "Legal", 80_000, "2020-01-01", "2023-01-01"),
+        *spell(11, "Ana Wu", "Legal", 80_000, "2023-01-02"),
+        *spell(12, f"{'ab' * 1000} Long", "Legal", 90_000, "2020-01-01", "2023-01-01"),
+        *spell(13, f"{'ab' * 500}x{'ab' * 500} Long", "Legal", 90_000, "2023-01-02"),
+    ]
+    assert rows(link_ids(frame(spark, log)), "earlier_id", "employee_id") == Counter([(1, 3), (4, 5), (8, 9), (12, 13)])
+
+
 def test_findings_on_odd_rows_do_not_depend_on_slicing(spark, odd_dir, request):
     queries = [learning.salary_entry_anomalies, learning.duplicate_person_matching]
     plain = [rows(query(spark, odd_dir)) for query in queries]

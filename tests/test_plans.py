@@ -4,11 +4,12 @@ import pytest
 
 from rosterline.analytics import lookups
 from rosterline.operators.history import changed_keys, history_of_log
+from rosterline.operators.skew import rows_per_slice
 from rosterline.operators.staging import stage_events
 from rosterline.plans.warehouse import HISTORY
-from rosterline.queries import inputs
+from rosterline.queries import audits, careers, histories, inputs, payroll, workforce
 from rosterline.schemas import LOOKUP_REQUESTS
-from tests.support import at, plan
+from tests.support import at, plan, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,28 @@ def test_a_lookup_pushes_its_key_and_moment_to_the_scan(history):
 def test_requests_are_answered_without_pairing_them_with_periods(spark, odd_dir, history):
     requests = inputs.read_table(spark, odd_dir, "lookup_requests", LOOKUP_REQUESTS)
     assert "Join" not in plan(lookups.answer_requests(history, requests))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        careers.salary_changes,
+        careers.employment_spells,
+        careers.attribute_change_log,
+        histories.history_without_no_op_rows,
+        workforce.monthly_workforce_movements,
+        audits.load_audit,
+    ],
+    ids=lambda report: report.__name__,
+)
+def test_a_chain_of_windows_scans_the_log_once_more_after_hot_keys_are_set_apart(spark, odd_dir, as_if_large, report):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan(report(spark, odd_dir)).count("raw_employee_events") == 1
+
+
+def test_back_pay_runs_no_python(spark, odd_dir):
+    assert "Arrow" not in plan(payroll.retroactive_salary_changes(spark, odd_dir))
+
+
+def test_slices_that_are_held_in_memory_do_not_grow_with_the_table(spark):
+    assert rows_per_slice(spark, 10**6, small=True) == rows_per_slice(spark, 10**9, small=True)
