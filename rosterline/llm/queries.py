@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,41 @@ def default_tokenizer(folder: str | None = None) -> ByteBpeTokenizer:
     return ByteBpeTokenizer(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def _shingle_sets_sql(table: str, key: str, words: str) -> str:
+    return f"""
+    SELECT {key}, list_sort(list_distinct(list_transform(
+        range(if(len(words) > 0, greatest(len(words) - 4, 1), 0)),
+        lambda start: array_to_string(words[start + 1:start + 5], ' ')))) AS shingles
+    FROM (SELECT {key}, {words} AS words FROM {table})"""
+
+
+def _ascii_lower_sql(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
     flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "containment")
 
 
+_LETTER_RUNS = r"regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+')"
+
+CONTAMINATION_SQL = f"""
+WITH held AS (
+    SELECT doc_id, unnest(shingles) AS shingle FROM ({_shingle_sets_sql("documents", "doc_id", _LETTER_RUNS)})),
+items AS (
+    SELECT min(item_id) AS item_id, len(shingles) AS size, unnest(shingles) AS shingle
+    FROM ({_shingle_sets_sql("benchmark", "item_id", _LETTER_RUNS)}) GROUP BY shingles),
+leaks AS (
+    SELECT doc_id, item_id, count(*) / size AS containment FROM held JOIN items USING (shingle)
+    GROUP BY doc_id, item_id, size HAVING containment >= 0.75)
+SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
+       first(item_id ORDER BY containment DESC, item_id) AS item_id, max(containment) AS containment
+FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
     size = F.octet_length(or_empty("text")).cast("long")
@@ -87,6 +117,18 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, RULES_SCHEMA))
 
 
+WINNING_RULES_SQL = f"""
+WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+sites AS (
+    SELECT page_id, {_ascii_lower_sql("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM sites LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that came before, exactly or within two edits."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -100,3 +142,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+_LOWERED_WORDS = rf"regexp_extract_all({_ascii_lower_sql('text')}, '[^\x20\x09-\x0D]+')"
+
+NEAR_COPY_GROUPS_SQL = f"""
+WITH RECURSIVE sets AS ({_shingle_sets_sql("documents", "doc_id", _LOWERED_WORDS)}),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reach(doc_id, one) AS (SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, other FROM reach JOIN links USING (one))
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(one) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+"""

@@ -51,7 +51,7 @@ class WindowNetwork:
         hidden_error *= hidden > 0
         input_error = (inner.T @ hidden_error).reshape(2 * self.radius, self.embedding, -1)
         symbols = contexts.T.ravel()
-        embeddings = [np.bincount(symbols, input_error[:, axis].ravel(), self.symbols) for axis in range(self.embedding)]
+        embeddings = [np.bincount(symbols, axis.ravel(), self.symbols) for axis in input_error.swapaxes(0, 1)]
         parts = np.transpose(embeddings), hidden_error @ inputs, hidden_error.sum(1), error @ hidden.T, error.sum(1)
         return np.concatenate([part.ravel() for part in parts], dtype=parameters.dtype) / len(targets)
 
