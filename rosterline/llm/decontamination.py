@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.expressions import fingerprint, let, or_empty, word_windows, words_of
-from rosterline.llm.workspace import Workspace, annotate, broadcast_if_small
+from rosterline.llm.workspace import MAX_BROADCAST_ROWS, Workspace, annotate, broadcast_if_small
 
 # A shingle that more items than this share is part of a question template and says little about any of them.
 TEMPLATE_ITEMS = 8
@@ -131,8 +131,9 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     ordered = F.sort_array(F.array_distinct(word_windows(_words("text"), width, F.xxhash64)))
     # The outer generators keep Spark from inferring filters that would compute the signature again.
     signatures = texts.select("content", F.inline_outer(F.array(let(ordered, signature))))
+    probes = signatures.select("content", "size_bound", F.posexplode_outer("hashes").alias("rank", "hash"))
     return (
-        signatures.select("content", "size_bound", F.posexplode_outer("hashes").alias("rank", "hash"))
+        _possibly_indexed(probes, index)
         .join(broadcast_if_small(index), "hash")
         .where(F.col("rank") < F.col("size_bound") * F.col("share"))
         .groupBy("content", "item", "min_hits")
@@ -142,6 +143,14 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _possibly_indexed(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Pass probes through a Bloom filter of fixed size, so that few are shuffled if the index is too large to send."""
+    word = F.pmod(F.shiftright("hash", 18), F.lit(MAX_BROADCAST_ROWS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in (0, 6, 12)))
+    bloom = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return probes.join(F.broadcast(bloom), (word == F.col("word")) & (bits.bitwiseAND(bloom.bits) == bits), "left_semi")
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """One row per contaminated text. Only suspects are shingled again, and their copies only once."""
     candidates = broadcast_if_small(candidates)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rosterline.llm.batches import bytes_of, eight_byte_grams, small_batches, text_portions
 from rosterline.llm.expressions import or_empty
 from rosterline.llm.optimise import sigmoid
-from rosterline.llm.workspace import Workspace
+from rosterline.llm.workspace import Workspace, most_frequent
 
 # Bytes that UTF-8 never has, which stand for what comes before and after an address.
 _BEFORE, _AFTER = 0xFF, 0xFE
@@ -99,8 +99,8 @@ def train_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_00
     with Workspace(examples.sparkSession) as work:
         counts = work.keep(counts)
         sides = counts.where("NOT rejected"), counts.where("rejected")
-        trial = UrlModel(order, *(_smoothed(side, "in_trial", max_grams) for side in sides))
-        final = UrlModel(order, *(_smoothed(side, "in_all", max_grams) for side in sides))
+        trial = UrlModel(order, *(_smoothed(side, "in_trial", max_grams, work) for side in sides))
+        final = UrlModel(order, *(_smoothed(side, "in_all", max_grams, work) for side in sides))
     # A log-probability per byte is bounded, and so is the number of these bins.
     bins = examples.where("held_out").select(F.round(trial.log_ratio(F.col("address")), 2).alias("ratio"), "rejected")
     histogram = bins.groupBy("ratio", "rejected").count().toArrow()
@@ -133,12 +133,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
 
 
-def _smoothed(counts: DataFrame, count: str, max_grams: int) -> MarkovModel:
+def _smoothed(counts: DataFrame, count: str, max_grams: int, work: Workspace) -> MarkovModel:
     """A model of the most frequent grams. A context has at most 256 rows, however often it occurs."""
     context = Window.partitionBy(F.shiftright("gram", 8))
     direct = F.col(count) / (F.sum(count).over(context) + F.count("*").over(context))
     seen = counts.where(F.col(count) > 0).select("gram", count, direct.alias("direct"))
-    kept = seen.orderBy(F.desc(count), "gram").limit(max_grams).toArrow().sort_by("gram")
+    kept = most_frequent(work.keep(seen), count, "gram", max_grams).toArrow().sort_by("gram")
     grams, direct = kept["gram"].to_numpy(), kept["direct"].to_numpy()
     contexts, number = np.unique(grams >> 8, return_inverse=True)
     unknown = np.iinfo(np.int64).max

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def broadcast_if_small(stored: DataFrame, weight: Column | None = None) -> DataF
     return F.broadcast(stored) if size <= limit else stored
 
 
+def most_frequent(stored: DataFrame, count: str, key: str, limit: int) -> DataFrame:
+    """The rows of a stored table with the highest positive counts, ties going to the smaller key.
+
+    A plain top-k sends k rows of every partition to one task, so a histogram of the counts first rules most out.
+    """
+    level = F.floor(8 * F.log2(count))
+    histogram = sorted(stored.where(F.col(count) > 0).groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(rows for _, rows in histogram)
+    lowest = next((found for (found, _), total in zip(histogram, totals) if total >= limit), 0)
+    return stored.where(level >= lowest).orderBy(F.desc(count), key).limit(limit)
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """The documents that have an id, as ``doc_id``, ``text`` and a ``version`` that tells an id's texts apart."""
     text = or_empty("text")
