@@ -4,8 +4,8 @@ Only groups are wanted, so a pair that is already connected need not be looked a
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Each member of a bucket is compared with its most central one, which connects true copies in linear time.
-3. Where a bucket still spans several groups, those outside its largest are screened against the others.
-4. If they are many, as when texts share boilerplate, those with too much of their own to match any are excused first.
+3. A bucket that still spans several groups may be a crowd of near misses, as when texts share boilerplate. Its
+   members are dealt out again by their rarest shingles, which loses no link, and only then compared across groups.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.batches import small_batches
@@ -28,18 +28,13 @@ from rosterline.llm.workspace import Workspace, broadcast_if_small
 _SKETCHES = "doc_id long, n_shingles long, content binary, bands array<long>, sketch array<long>"
 
 
-def group_near_duplicates(
-    documents: DataFrame, similarity: ShingleSimilarity = ShingleSimilarity(), max_outsiders: int = 64
-) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, similarity: ShingleSimilarity = ShingleSimilarity()) -> DataFrame:
     """Link documents that are alike, and label each with the smallest id that it can reach.
 
     No link is false. One right at the threshold is missed about once in a million times, and closer ones far less
     often. Texts without words are linked with nothing. Rows that share an id each get a row and are one node, with
     the links of them all. Rows without an id have no component and are kept.
 
-    Args:
-        max_outsiders: beyond this many in a bucket, step 4 is taken. It cannot change a result.
-
     Returns:
         One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``kept`` for the smallest id of each.
     """
@@ -51,7 +46,7 @@ def group_near_duplicates(
         equal = linkable.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         linkable = linkable.join(broadcast_if_small(work.keep(equal.where("first < last"))), "content", "left")
         distinct = linkable.where("first IS NULL OR doc_id = first")
-        links = _Linker(distinct, texts, similarity, work).links(max_outsiders)
+        links = _Linker(distinct, texts, similarity, work).links()
         groups = connected_components(links.union(linkable.where("doc_id > first").select("doc_id", "first")), work)
         labelled = _labelled(sketches.select("doc_id", "n_shingles"), groups)
         result = labelled.withColumnRenamed("component", "component_id")
@@ -78,17 +73,15 @@ class _Linker:
         involved = sketches.select("doc_id", "sketch").join(self._centrality, "doc_id", "left_semi")
         self._sketches = broadcast_if_small(work.keep(involved.distinct()), F.size("sketch") / 4)
 
-    def links(self, max_outsiders: int) -> DataFrame:
+    def links(self) -> DataFrame:
         groups = connected_components(self._confirmed(self._pairs_with_centres()), self._work)
-        members = _labelled(self._members.where("size > 2").drop("size"), groups)
-        mixed, found = self._work.keep_measured(_mixed_buckets(members), most=F.max("outsiders"))
-        if found.most is None:
+        # Both members of a bucket of two have just been compared.
+        members = self._in_mixed_buckets(_labelled(self._members.where("size > 2"), groups))
+        suspects = self._work.keep(members.select("doc_id", "component").distinct())
+        if suspects.isEmpty():
             return groups
-        members = members.join(broadcast_if_small(mixed), "bucket")
-        if found.most > max_outsiders:
-            crowded = F.col("outsiders") > max_outsiders
-            members = members.where(~crowded).unionByName(self._able_to_match(members.where(crowded)))
-        return groups.union(self._confirmed(self._pairs_across_groups(self._work.keep(members.distinct()))))
+        members = self._in_mixed_buckets(self._by_rare_shingles(suspects))
+        return groups.union(self._confirmed(self._pairs_across_groups(members)))
 
     def _pairs_with_centres(self) -> DataFrame:
         rank = F.struct((-F.col("centrality")).alias("rank"), "doc_id")
@@ -99,36 +92,48 @@ class _Linker:
         sketched = pairs.join(self._sketches, "doc_id").join(self._sketches.toDF("other", "other_sketch"), "other")
         return sketched.where(self._similarity.may_be_alike(F.col("sketch"), F.col("other_sketch")))
 
-    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
-        members = members.join(self._sketches, "doc_id").withColumn("outside", F.col("component") != F.col("largest"))
-        apart = F.col("one.component") != F.col("two.component")
-        once = ~F.col("two.outside") | (F.col("one.doc_id") < F.col("two.doc_id"))
-        close = self._similarity.may_be_alike(F.col("one.sketch"), F.col("two.sketch"))
-        pairs = members.where("outside").alias("one").join(members.alias("two"), "bucket").where(apart & once & close)
-        return pairs.select("two.doc_id", F.col("one.doc_id").alias("other")).distinct()
+    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The members of buckets that span several groups, and whether each is ``outside`` the largest of them."""
+        parts = members.groupBy("bucket", "component").count().groupBy("bucket")
+        mixed = parts.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+        joined = members.join(broadcast_if_small(self._work.keep(mixed.where("groups > 1"))), "bucket")
+        return joined.select(*members.columns, (F.col("component") != F.col("largest.component")).alias("outside"))
 
-    def _able_to_match(self, members: DataFrame) -> DataFrame:
-        """Leave out members that provably match none of another group in their bucket.
+    def _by_rare_shingles(self, suspects: DataFrame) -> DataFrame:
+        """Buckets by shingle, in which any two suspects of different groups that are alike meet (Xiao et al., 2008).
 
-        A shingle that only one group has is in no intersection across groups, but it is in the union.
+        They meet under the rarest shingle that they share. All else that they share is commoner, and so the
+        number of a document's commoner shingles limits the ``size`` of its partners there to its ``reach``.
         """
-        suspects = self._texts.join(members.select("doc_id", "component").distinct(), "doc_id")
-        hashes = _shingle_hashes(F.col("text"), self._similarity)
-        listed = self._work.keep(suspects.select("doc_id", "component", hashes.alias("hashes")))
-        listed = listed.withColumns({"version": F.xxhash64("hashes"), "n_shingles": F.size("hashes")})
-        shingles = listed.withColumn("hash", F.explode("hashes")).drop("hashes")
-        spread = shingles.groupBy("hash").agg((F.min("component") < F.max("component")).alias("common"))
-        counts = (
-            shingles.join(broadcast_if_small(self._work.keep(spread.where("common"))), "hash")
-            .groupBy("doc_id", "version", "n_shingles")
-            .agg(F.count("*").alias("shared"))
-            .select("doc_id", "shared", (F.col("n_shingles") - F.col("shared")).alias("own"))
+        hashes = _shingle_hashes(F.col("text"), self._similarity).alias("hashes")
+        listed = self._work.keep(self._texts.join(suspects, "doc_id").select("doc_id", "component", hashes))
+        listed = listed.withColumns({"version": F.xxhash64("hashes"), "size": F.size("hashes")})
+        shingles = listed.withColumn("bucket", F.explode("hashes")).drop("hashes")
+        counted = shingles.groupBy("bucket").agg(
+            F.count("*").alias("uses"),
+            F.min("size").alias("smallest"),
+            (F.min("component") < F.max("component")).alias("across_groups"),
+        )
+        shared = broadcast_if_small(self._work.keep(counted.where("across_groups")))
+        overlap = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("uses"), "bucket"))
+        percent = self._similarity.percent
+        reach = F.floor(overlap.cast("long") * (100 + percent) / percent) - F.col("size")
+        members = shingles.join(shared, "bucket").withColumns({"overlap": overlap, "reach": reach})
+        possible = members.where("reach >= greatest(smallest, overlap)")
+        return self._work.keep(possible.select("bucket", "doc_id", "component", "size", "reach"))
+
+    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
+        members = members.join(self._sketches, "doc_id")
+        return (
+            members.where("outside")
+            .alias("one")
+            .join(members.alias("two"), "bucket")
+            .where("one.size <= two.reach AND two.size <= one.reach")
+            .where("one.component != two.component AND (NOT two.outside OR one.doc_id < two.doc_id)")
+            .where(self._similarity.may_be_alike(F.col("one.sketch"), F.col("two.sketch")))
+            .select("two.doc_id", F.col("one.doc_id").alias("other"))
+            .distinct()
         )
-        counted = members.join(broadcast_if_small(self._work.keep(counts)), "doc_id")
-        least = self._work.keep(counted.groupBy("bucket").agg(F.min("own").alias("least_own")))
-        union = F.col("shared") + F.col("own") + F.col("least_own")
-        able = 100 * F.col("shared") >= self._similarity.percent * union
-        return counted.join(broadcast_if_small(least), "bucket").where(able).select(*members.columns)
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         compared = pairs.select("doc_id", "other").join(self._texts, "doc_id")
@@ -141,14 +146,6 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several groups, with the largest and the number of members outside it."""
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = F.max(F.struct("count", "component"))["component"]
-    outsiders = F.sum("count") - F.max("count")
-    return parts.agg(largest.alias("largest"), outsiders.alias("outsiders")).where("outsiders > 0")
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: ShingleSimilarity) -> Iterator[pa.RecordBatch]:
     def lists(matrix: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
