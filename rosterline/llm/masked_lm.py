@@ -110,7 +110,7 @@ def train_masked_lm(
 ) -> MaskedLm:
     """Train on all documents: in each step every partition trains a replica, and Spark averages them by tokens.
 
-    Repeated rows count as often as they occur. Only the model reaches the driver, and its size is set by the
+    Repeated rows count as often as they occur. Only the model is collected, and its size is set by the
     arguments. A corpus without words gives a model under which every word is certain.
 
     Args:

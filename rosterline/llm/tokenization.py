@@ -32,7 +32,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _WORDS = regex.compile(WORD_PATTERN)
-_BEYOND_LATIN = re.compile("[^\x00-ͯ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
 
 # Roughly the memory that a task spends on remembering words, and what an entry takes besides its content.
 _CACHE_BYTES = 2**26
@@ -46,7 +46,7 @@ class ByteBpeTokenizer:
     truncation and padding are not applied. Files that need anything else, such as a normaliser, are refused.
 
     Args:
-        path: only the driver needs to reach it.
+        path: executors need not be able to reach it.
     """
 
     def __init__(self, path: str | Path) -> None:
