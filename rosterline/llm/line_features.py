@@ -14,6 +14,9 @@ from rosterline.llm.batches import bytes_of, run_starts, split_words
 # Sets of characters whose share of a line is a feature.
 _CHARACTER_SETS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "|", "#*$%&<>=_~^+\\{}[]", "/@")
 
+# Shares are taken as if each line had this many more plain bytes, or one capital would make a single word shout.
+_PLAIN_BYTES = 30
+
 N_FEATURES = len(_CHARACTER_SETS) + 8
 
 
@@ -58,7 +61,7 @@ def _character_features(lines: pa.Array) -> list[np.ndarray]:
     counts = (np.add.reduceat(among(characters, data), starts, dtype=np.int32) for characters in _CHARACTER_SETS)
     opens_in_lower_case = among(string.ascii_lowercase, data[starts])
     ends_a_sentence = among(".!?\"'", data[starts + sizes - 1])
-    return [*(np.sqrt(count / sizes) for count in counts), opens_in_lower_case, ends_a_sentence]
+    return [*(np.sqrt(count / (sizes + _PLAIN_BYTES)) for count in counts), opens_in_lower_case, ends_a_sentence]
 
 
 def _word_features(lines: pa.Array) -> list[np.ndarray]:

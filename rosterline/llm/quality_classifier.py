@@ -26,7 +26,10 @@ CHAIN_LINES = 32
 
 _WIDTH = 3 * N_FEATURES
 
-# A line takes its document's label, so neighbours never disagree in training. Unchecked, the model would trust
+# Evidence that leaves no doubt about a line.
+_CERTAIN = 50.0
+
+# Labels come from documents, so neighbours seldom disagree in training. Unchecked, the model would trust
 # them more than the line itself and could not find a bad block in a good document.
 _OWN_PENALTY, _NEIGHBOUR_PENALTY, _COUPLING_PENALTY = 1e-4, 1e-2, 1e-2
 
@@ -65,7 +68,10 @@ def forward_backward(evidence: np.ndarray, chains: np.ndarray, coupling: float)
 
 
 def train_line_crf(documents: DataFrame, labels: DataFrame, max_chains: int = 6_000, steps: int = 150) -> LineCrf:
-    """Fit the model by penalised maximum likelihood, each line taking the label of its document.
+    """Fit the model by penalised maximum likelihood to what the labels of documents say about their lines.
+
+    All lines of a good document are good. Of a bad one, those of at least its mean length are bad, and the
+    others may be either, as its headers and footers are often sound.
 
     Labels without an id, a value or a text are passed over, and of several labels for one id the lowest counts.
     With nothing to learn from, every line comes out at one half.
@@ -81,7 +87,7 @@ def train_line_crf(documents: DataFrame, labels: DataFrame, max_chains: int = 6_
         documents.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(drawn.limit(max_chains)), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("draw"), "good", "text")
-        .mapInArrow(_training_chains, "draw long, good boolean, features array<float>")
+        .mapInArrow(_training_chains, "draw long, labels array<tinyint>, features array<float>")
         .orderBy(F.xxhash64("draw"))
         .limit(max_chains)
         .toArrow()
@@ -89,8 +95,8 @@ def train_line_crf(documents: DataFrame, labels: DataFrame, max_chains: int = 6_
     if not len(sample):
         return LineCrf(np.zeros(_WIDTH), 0.0, 0.0)
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _WIDTH)
-    chains = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["features"]).to_numpy() // _WIDTH)
-    return _fit(features, chains, sample["good"].to_numpy()[chains], steps)
+    chains = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["labels"]).to_numpy())
+    return _fit(features, chains, pc.list_flatten(sample["labels"]).to_numpy(), steps)
 
 
 def score_quality(documents: DataFrame, model: LineCrf) -> DataFrame:
@@ -125,31 +131,36 @@ def _messages(evidence: np.ndarray, chains: np.ndarray, coupling: float) -> np.n
 
 
 def _training_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of lines with their features, and their labels: 1 for good, -1 for bad and 0 for unknown."""
     for batch in small_batches(batches):
         lines = describe_lines(batch["text"])
         positions = _positions(lines.owners)
         starts = np.flatnonzero(positions % CHAIN_LINES == 0)
-        rows = lines.owners[starts]
-        offsets = np.append(starts, len(positions)) * _WIDTH
+        offsets = np.append(starts, len(positions))
+        count, total = (np.bincount(lines.owners, weights)[lines.owners] for weights in (None, lines.lengths))
+        good = batch["good"].to_numpy(zero_copy_only=False)[lines.owners]
+        labels = np.select([good, lines.lengths * count >= total], [1, -1]).astype(np.int8)
         yield pa.record_batch(
             {
-                "draw": batch["draw"].to_numpy()[rows] + positions[starts],
-                "good": batch["good"].take(rows),
-                "features": pa.ListArray.from_arrays(offsets, lines.with_neighbours().ravel()),
+                "draw": batch["draw"].to_numpy()[lines.owners[starts]] + positions[starts],
+                "labels": pa.ListArray.from_arrays(offsets, labels),
+                "features": pa.ListArray.from_arrays(offsets * _WIDTH, lines.with_neighbours().ravel()),
             }
         )
 
 
-def _fit(features: np.ndarray, chains: np.ndarray, good: np.ndarray, steps: int) -> LineCrf:
+def _fit(features: np.ndarray, chains: np.ndarray, labels: np.ndarray, steps: int) -> LineCrf:
+    """The gradient is what the model expects, less what it expects once it is told the known labels."""
     centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
     inputs = (features - centre) / spread
     penalties = np.repeat([_OWN_PENALTY, _NEIGHBOUR_PENALTY, 0, _COUPLING_PENALTY], [N_FEATURES, 2 * N_FEATURES, 1, 1])
     parameters = np.zeros(_WIDTH + 2, np.float32)
     optimiser = Adam(parameters, rate=0.1)
     for _ in range(steps):
-        expected, agree = forward_backward(inputs @ parameters[:-2] + parameters[-2], chains, parameters[-1])
-        error = (expected - good).astype(np.float32)
-        gradient = np.append(error @ inputs, [error.sum(), (agree - 1).sum()]) / len(good)
+        evidence = inputs @ parameters[:-2] + parameters[-2]
+        free, told = (forward_backward(evidence + hint, chains, parameters[-1]) for hint in (0, _CERTAIN * labels))
+        error = (free[0] - told[0]).astype(np.float32)
+        gradient = np.append(error @ inputs, [error.sum(), (free[1] - told[1]).sum()]) / len(labels)
         optimiser.step(gradient + penalties * parameters)
     weights = parameters[:-2].astype(np.float64) / spread
     return LineCrf(weights, float(parameters[-2] - centre @ weights), float(parameters[-1]))
