@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept. Its result is stored, so a lost executor costs part
 of one stage and no stage is computed twice. The data folder supplies the quality labels and the benchmark.
+
+Null and blank texts go in the first stage; each later one would pass them on, and they encode to no tokens. Texts of
+any length are judged whole. Rows with the same id and text share one fate, and rows without an id are never taken
+for copies. Among copies the smallest id stays. All other columns are carried along, whatever their names, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
