@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from rosterline.llm.chat import ChatTemplate, digest_conversations, format_conversations
+from rosterline.llm.chat import TURNS_PER_SEQUENCE, ChatTemplate, digest_conversations, format_conversations
 from tests.llm.corpus import with_clashes
 from tests.support import frame, plan, rows
 
@@ -17,11 +17,10 @@ def turns(spark, records):
     return with_clashes(frame(spark, records, "conv_id long, turn long, role string, text string"))
 
 
-def brute_force(records):
-    """The digests of conversations whose turns all have a number."""
+def brute_force(records, turns_per_sequence=TURNS_PER_SEQUENCE):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in records:
-        conversations[conv_id].append((turn, role or "", text or ""))
+        conversations[conv_id].append((turns_per_sequence - 0.5 if turn is None else turn, role or "", text or ""))
     for conv_id, said in conversations.items():
         transcript = "".join(f"{role}\n{text}\n" for _, role, text in sorted(said))
         learnt = "".join(text for _, role, text in sorted(said) if role == "assistant")
@@ -55,9 +54,10 @@ def test_any_turns_are_read_back_exactly(spark, template):
         for conv_id in random.choices([None, *range(60)], k=400)
     ]
     records += [*records[:20], (70, 0, "assistant", None), (71, 0, "assistant", "long </s>" * 100_000)]
+    records += [(conv_id, None, role, said) for conv_id, _, role, said in records[20:50]]
     records += [(72, turn, ("user", "assistant")[turn % 2], text()) for turn in range(3000)]
     found = digest_conversations(turns(spark, records), template, turns_per_sequence=8)
-    assert rows(found, *DIGESTS) == Counter(brute_force(records))
+    assert rows(found, *DIGESTS) == Counter(brute_force(records, 8))
 
 
 def test_an_endless_conversation_is_formatted_in_bounded_sequences(spark):
