@@ -219,26 +219,45 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
 
 
 def _sort_pieces(batches: Iterator[pa.RecordBatch], width: int, sort_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Report runs of repeated windows, and with their bytes the single windows that another salt might beat."""
+    """Of equal pieces only that of the smallest id needs sorting. The others are repeats from end to end."""
     for pieces in _whole_buckets(batches, sort_bytes):
-        data, sizes = bytes_of(pieces["content"])
-        piece = np.repeat(np.arange(len(pieces)), sizes)
-        ends = np.cumsum(sizes)
-        whole = np.arange(width, len(data) + width) <= ends[piece]
-        repeated = seen_earlier(data, whole, pieces["doc_id"].to_numpy()[piece], width)
-        edges = np.flatnonzero(np.diff(repeated, prepend=False))
-        undecided = np.flatnonzero(whole & ~repeated & pieces["salted"].to_numpy(zero_copy_only=False)[piece])
-        shift = pieces["start"].to_numpy() - (ends - sizes)
-        runs = (edges[::2], edges[1::2] - 1, pa.nulls(len(edges) // 2, pa.binary()))
-        windows = (undecided, undecided, _excerpts(data, undecided, np.full(len(undecided), width)))
-        for first, last, content in (runs, windows):
-            rows = piece[first]
-            yield pa.record_batch(
-                {
-                    "doc_id": pieces["doc_id"].take(rows),
-                    "version": pieces["version"].take(rows),
-                    "start": (first + shift[rows]).astype(np.int32),
-                    "stop": (last + shift[rows] + width).astype(np.int32),
-                    "undecided": content,
-                }
-            )
+        kinds, doc_ids = pieces["content"].dictionary_encode().indices.to_numpy(), pieces["doc_id"].to_numpy()
+        smallest = np.full(len(pieces), doc_ids.max())
+        np.minimum.at(smallest, kinds, doc_ids)
+        is_copy = doc_ids > smallest[kinds]
+        yield _findings(pieces, np.flatnonzero(is_copy), 0, bytes_of(pieces["content"])[1][is_copy])
+        yield from _repeated_windows(pieces.filter(~is_copy), width)
+
+
+def _repeated_windows(pieces: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Report runs of repeated windows, and with their bytes the single windows that another salt might beat."""
+    data, sizes = bytes_of(pieces["content"])
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    offset = np.arange(len(data)) - (np.cumsum(sizes) - sizes)[piece]
+    whole = offset + width <= sizes[piece]
+    repeated = seen_earlier(data, whole, pieces["doc_id"].to_numpy()[piece], width)
+    first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    yield _findings(pieces, piece[first], offset[first], offset[after - 1] + width)
+    undecided = np.flatnonzero(whole & ~repeated & pieces["salted"].to_numpy(zero_copy_only=False)[piece])
+    windows = _excerpts(data, undecided, np.full(len(undecided), width))
+    yield _findings(pieces, piece[undecided], offset[undecided], offset[undecided] + width, windows)
+
+
+def _findings(
+    pieces: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray | int,
+    stops: np.ndarray,
+    undecided: pa.Array | None = None,
+) -> pa.RecordBatch:
+    """Spans within some of the pieces, as spans of their documents."""
+    bases = pieces["start"].to_numpy()[rows]
+    return pa.record_batch(
+        {
+            "doc_id": pieces["doc_id"].take(rows),
+            "version": pieces["version"].take(rows),
+            "start": (bases + starts).astype(np.int32),
+            "stop": (bases + stops).astype(np.int32),
+            "undecided": pa.nulls(len(rows), pa.binary()) if undecided is None else undecided,
+        }
+    )
