@@ -133,9 +133,15 @@ def _near_repeats(firsts: DataFrame, lines: DataFrame, edits: int, bucket_lines:
     if leaders.isEmpty():
         return found
     split = work.keep(_split_by_alphabet(crowd, texts, edits))
-    alike = F.bit_count(F.col("later.parity").bitwiseXOR(F.col("earlier.parity"))) <= 2 * edits
+    # An edit changes at most two occurrences of single characters, and four of pairs of them.
+    alike = (_flipped("singles") <= 2 * edits) & (_flipped("doubles") <= 4 * edits)
+    met = F.arrays_overlap("later.buckets", "earlier.buckets")
     unsettled = split.join(broadcast_if_small(found), "place", "left_anti")
-    return found.union(verified(_pairs(unsettled, split, edits, probed & alike)))
+    return found.union(verified(_pairs(unsettled, split, edits, alike & met)))
+
+
+def _flipped(parities: str) -> Column:
+    return F.bit_count(F.col(f"later.{parities}").bitwiseXOR(F.col(f"earlier.{parities}")))
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, edits: int, condition: Column) -> DataFrame:
@@ -146,26 +152,30 @@ def _pairs(later: DataFrame, earlier: DataFrame, edits: int, condition: Column)
 
 
 def _split_by_alphabet(crowd: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Replace each key by one per pair of character classes, and add which characters occur an odd number of times."""
+    """Each line under one key per pair of character classes, with the crowded ``buckets`` that it came from.
+
+    ``singles`` and ``doubles`` have a bit flipped for each of its characters and for each two in a row.
+    """
     classes = 2 * edits + 2
 
+    def parities(values: Column) -> Column:
+        def flip(bits: Column, value: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, F.lit(61))))
+
+        return F.aggregate(values, F.lit(0).cast("long"), flip)
+
     def profile(codes: Column) -> Column:
         def reading(number: int) -> Column:
-            return F.xxhash64(F.filter(codes, lambda code: code % classes == number))
+            return F.xxhash64(F.lit(number), F.filter(codes, lambda code: code % classes == number))
 
-        def flip(bits: Column, code: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code % 61))
-
-        parity = F.aggregate(codes, F.lit(0).cast("long"), flip)
-        return F.struct(F.array(*map(reading, range(classes))).alias("readings"), parity.alias("parity"))
+        doubles = F.transform(codes, lambda code, place: F.hash(code, F.get(codes, place + 1)))
+        readings = F.array(*map(reading, range(classes))).alias("readings")
+        return F.struct(readings, parities(codes).alias("singles"), parities(doubles).alias("doubles"))
 
     code_points = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    profiles = texts.join(crowd, "place", "left_semi").select("place", let(code_points, profile).alias("profile"))
     readings = F.col("profile.readings")
-    keys = (
-        F.xxhash64("key", F.lit(one), readings[one], F.lit(other), readings[other])
-        for one, other in combinations(range(classes), 2)
-    )
-    return crowd.join(profiles, "place").select(
-        F.explode(F.array(*keys)).alias("key"), "place", "length", "indexed", "profile.parity"
+    keys = (F.xxhash64(readings[one], readings[other]) for one, other in combinations(range(classes), 2))
+    lines = crowd.groupBy("place", "length").agg(F.collect_list("key").alias("buckets")).join(texts, "place")
+    return lines.withColumn("profile", let(code_points, profile)).select(
+        F.explode(F.array(*keys)).alias("key"), "place", "length", "buckets", "profile.singles", "profile.doubles"
     )
