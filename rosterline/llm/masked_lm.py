@@ -22,7 +22,7 @@ from rosterline.llm.batches import small_batches, split_words
 from rosterline.llm.expressions import or_empty, words_of
 from rosterline.llm.optimise import Adam
 from rosterline.llm.window_network import WindowNetwork
-from rosterline.llm.workspace import Workspace
+from rosterline.llm.workspace import Workspace, most_frequent
 
 # Longer words count as rare however often they occur, which bounds the bytes of the vocabulary.
 MAX_WORD_BYTES = 64
@@ -86,7 +86,7 @@ def count_vocabulary(documents: DataFrame, size: int, classes: int, context_word
     with Workspace(documents.sparkSession) as work:
         counted, corpus = work.keep_measured(counted, tokens=F.sum("count"), words=F.count("*"))
         listed = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
-        top = listed.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        top = most_frequent(listed, "count", "word", size).toArrow()
     counts = top["count"].to_numpy()
     bins = np.unique((np.cumsum(counts) - counts) * (classes - 1) // max(counts.sum(), 1), return_inverse=True)[1]
     # One more rare word is assumed, so that words of other corpora are never impossible.
