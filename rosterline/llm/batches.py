@@ -8,9 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 PORTION_BYTES = 2**20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time, unless the session names a size of its own.
+
+    The default suits short rows. Of whole texts, it keeps hundreds of megabytes per task outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 * PORTION_BYTES)
+
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of items, each of which exceeds the limit by less than its last item."""

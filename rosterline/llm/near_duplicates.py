@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.llm.batches import small_batches
+from rosterline.llm.batches import prefer_small_batches, small_batches
 from rosterline.llm.components import connected_components
 from rosterline.llm.expressions import or_empty
 from rosterline.llm.odd_sketch import ShingleSimilarity, band_keys, min_hashes, odd_sketches
@@ -39,6 +39,7 @@ def group_near_duplicates(documents: DataFrame, similarity: ShingleSimilarity =
         One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``kept`` for the smallest id of each.
     """
     spark = documents.sparkSession
+    prefer_small_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     with Workspace(spark) as work:
         sketches = work.keep(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.batches import run_starts, small_batches, text_portions
+from rosterline.llm.batches import prefer_small_batches, run_starts, small_batches, text_portions
 from rosterline.llm.expressions import or_empty
 from rosterline.llm.line_features import N_FEATURES, describe_lines
 from rosterline.llm.optimise import Adam, sigmoid
@@ -81,6 +81,7 @@ def train_line_crf(documents: DataFrame, labels: DataFrame, max_chains: int = 6_
         max_chains: bounds the sample that is fitted, in stretches of up to ``CHAIN_LINES`` lines. It is drawn
             by a hash, so it does not depend on the order of rows.
     """
+    prefer_small_batches(documents.sparkSession)
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     drawn = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
     sample = (
@@ -109,6 +110,7 @@ def score_quality(documents: DataFrame, model: LineCrf) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(texts[rows]) for rows in text_portions(texts)])
 
+    prefer_small_batches(documents.sparkSession)
     judged = F.arrow_udf(judge, "score double, line_scores array<double>")(or_empty("text"))
     return documents.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
 

@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.batches import bytes_of, small_batches
+from rosterline.llm.batches import bytes_of, prefer_small_batches, small_batches
 from rosterline.llm.expressions import or_empty
 from rosterline.llm.speculative_bpe import SpeculativeBpe
 
@@ -92,6 +92,7 @@ def encode_documents(documents: DataFrame, tokenizer: ByteBpeTokenizer, round_tr
     Args:
         round_trip: also decode the ids, in the same pass, into a column ``decoded``.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     schema = "doc_id long, token_ids binary" + ", decoded string" * round_trip
     encoded = texts.mapInArrow(partial(_encode, tokenizer=tokenizer, round_trip=round_trip), schema)
@@ -105,6 +106,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpeTokenizer) -> DataFra
         for batch in small_batches(batches, "token_ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": tokenizer.decode(batch["token_ids"])})
 
+    prefer_small_batches(encoded.sparkSession)
     ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     return ids.mapInArrow(decode, "doc_id long, text string")
 
