@@ -6,7 +6,8 @@ length. Only hashes are shuffled until a bucket has two lines. Only Spark expres
 
 Lines made from one template crowd a bucket. Each is first compared with the bucket's earliest line, which settles
 true variants in linear time. For the rest the bucket is split by a second pigeonhole argument, on the alphabet:
-an edit touches at most two of 2k + 2 classes of characters, so matching lines read alike in two of them.
+an edit touches at most two of 2k + 2 classes of characters, so matching lines read alike in two of them. Lines that
+differ too little even for that go to :mod:`rosterline.llm.segment_halving`, so no large bucket is ever paired up.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm.edit_distance import within_edits
 from rosterline.llm.expressions import fingerprint, has_word, let, or_empty
+from rosterline.llm.segment_halving import matched_by_halving, settle
 from rosterline.llm.workspace import Workspace, annotate, broadcast_if_small, identified_texts, same_document
 
 # Lines whose lengths fall into one step are cut at the same places, which saves probing for each length.
@@ -36,7 +38,8 @@ def remove_repeated_lines(
     Args:
         max_edits: how many code points may be inserted, deleted or replaced.
         min_chars: a shorter line matches only its exact copies, as a few edits would make it another line.
-        bucket_lines: the most lines of a bucket that are compared directly. It cannot change a result.
+        bucket_lines: the most lines of a bucket that are compared directly; its square, the most that are
+            screened against each other after a split. It cannot change a result.
 
     Returns:
         All columns, with the remaining lines as ``text``, ``n_lines`` before removal, and how many were
@@ -123,7 +126,8 @@ def _near_repeats(firsts: DataFrame, lines: DataFrame, edits: int, bucket_lines:
     def verified(pairs: DataFrame) -> DataFrame:
         earlier = texts.toDF("earlier", "earlier_line")
         compared = pairs.distinct().join(earlier, "earlier").join(texts, "place")
-        return work.keep(compared.where(within_edits(F.col("line"), F.col("earlier_line"), edits)).select("place"))
+        matches = compared.where(within_edits(F.col("line"), F.col("earlier_line"), edits))
+        return work.keep(matches.select("place").distinct())
 
     few, crowd = members.where("NOT crowded"), members.where("crowded")
     leaders = work.keep(crowd.groupBy("key").agg(F.min(F.struct("place", "length")).alias("first")))
@@ -133,11 +137,26 @@ def _near_repeats(firsts: DataFrame, lines: DataFrame, edits: int, bucket_lines:
     if leaders.isEmpty():
         return found
     split = work.keep(_split_by_alphabet(crowd, texts, edits))
+    overfull = work.keep(split.groupBy("key").count().where(F.col("count") > bucket_lines**2))
+    if overfull.isEmpty():
+        return found.union(verified(_screened_pairs(split.withColumn("templated", F.lit(False)), found, edits)))
+    overfull = broadcast_if_small(overfull)
+    templated = work.keep(split.join(overfull, "key").select("place", F.lit(True).alias("templated")).distinct())
+    templated = broadcast_if_small(templated)
+    thinned = split.join(overfull, "key", "left_anti").join(templated, "place", "left").fillna({"templated": False})
+    found = work.keep(found.union(verified(_screened_pairs(thinned, found, edits))))
+    rest = work.keep(settle(texts.join(templated, "place").withColumn("unsettled", F.lit(True)), found))
+    return found.union(matched_by_halving(rest, edits, verified))
+
+
+def _screened_pairs(split: DataFrame, found: DataFrame, edits: int) -> DataFrame:
+    """The partners that lines without a match may have in split buckets. Two templated lines are left to halving."""
     # An edit changes at most two occurrences of single characters, and four of pairs of them.
     alike = (_flipped("singles") <= 2 * edits) & (_flipped("doubles") <= 4 * edits)
     met = F.arrays_overlap("later.buckets", "earlier.buckets")
+    deferred = F.col("later.templated") & F.col("earlier.templated")
     unsettled = split.join(broadcast_if_small(found), "place", "left_anti")
-    return found.union(verified(_pairs(unsettled, split, edits, alike & met)))
+    return _pairs(unsettled, split, edits, ~deferred & alike & met)
 
 
 def _flipped(parities: str) -> Column:

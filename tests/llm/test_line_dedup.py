@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterline.llm.edit_distance import within_edits
 from rosterline.llm.line_dedup import remove_repeated_lines
+from rosterline.llm.segment_halving import matched_by_halving
+from rosterline.llm.workspace import Workspace
 from tests.llm.corpus import documents, numbered, prose, reworded
 from tests.support import frame, rows
 
@@ -75,6 +77,35 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, request, edits, min_c
     assert rows(result, *RESULT) == brute_force(records, edits, min_chars)
 
 
+def halved(spark, lines, edits):
+    """The numbers of the lines that halving alone matches, and how many pairs it had verified."""
+    compared = []
+
+    def verified(pairs):
+        pairs = rows(pairs.distinct())
+        compared.extend(pairs)
+        matched = {(place,) for place, earlier in pairs if is_close(lines[place], lines[earlier], edits)}
+        return Workspace(spark).keep(frame(spark, matched, "place long"))
+
+    table = frame(spark, enumerate(lines), "place long, line string").withColumn("unsettled", F.lit(True))
+    return sorted(place for (place,) in matched_by_halving(table, edits, verified).collect()), len(compared)
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_halving_finds_every_match_in_a_template_with_a_few_comparisons_per_line(spark, edits):
+    random = Random(edits)
+    fields = ["".join(random.choices("01234é\U0001f600", k=random.randint(4, 8))) for _ in range(700)]
+    lines = [f"Order {field} was sent" for field in fields[:400]]
+    lines += [f"{field[:3]} replies in {field[3:]}" for field in fields[400:]]
+    lines += [mistyped(random, line, random.randint(1, 3)) for line in random.sample(lines, 100)]
+    lines += ["-" * length for length in random.sample(range(4, 200), 60)]
+    lines = sorted(set(lines))
+    random.shuffle(lines)
+    found, comparisons = halved(spark, lines, edits)
+    assert found == [n for n, line in enumerate(lines) if any(is_close(line, other, edits) for other in lines[:n])]
+    assert comparisons < 3 * len(lines)
+
+
 def test_one_of_two_texts_under_an_id_keeps_their_common_line(spark):
     result = remove_repeated_lines(documents(spark, [(1, "common\nthis"), (1, "common\nthat")]))
     assert rows(result, "n_exact_repeats", "line") == {(0, "own"): 1, (1, "own"): 1}
