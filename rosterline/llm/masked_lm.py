@@ -3,7 +3,7 @@
 Tokens are words as white space separates them. Each is hidden in turn and predicted from its neighbours on both
 sides. The softmax is factorised by frequency classes (Mikolov et al., 2011): the network predicts the class, in
 which frequent words are alone, and the counts of the corpus give the word within it. Every word of every document
-is counted and trained on.
+is counted and trained on, and keeps its own count: tasks hold the frequent words, and the others are found by a join.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from rosterline.llm.batches import small_batches, split_words
 from rosterline.llm.expressions import or_empty, words_of
 from rosterline.llm.optimise import Adam
 from rosterline.llm.window_network import WindowNetwork
-from rosterline.llm.workspace import Workspace, most_frequent
+from rosterline.llm.workspace import Workspace, broadcast_if_small, most_frequent
 
-# Longer words count as rare however often they occur, which bounds the bytes of the vocabulary.
+# Longer words are looked up with the rare ones however often they occur, which bounds the bytes that tasks hold.
 MAX_WORD_BYTES = 64
 
 # The steps of an epoch: the sixteenths of the corpus that each trains on, and its learning rate. The early ones
@@ -41,9 +41,11 @@ class Vocabulary:
 
     Attributes:
         classes: the class of each word.
-        within_class: the log-probability of each word in its class. Rare words share theirs evenly.
+        within_class: the log-probability of each word in its class. The last is that of a count of 1, which a rare
+            word's own count multiplies.
         class_shares: how much of the corpus each class makes up.
         symbols: what the network sees of a neighbour: a frequent word itself, or else its class. 0 is a text's edge.
+        counts: the stored ``count`` of every ``word`` of the corpus. It lasts as long as the Spark application.
     """
 
     words: pa.Array
@@ -51,6 +53,7 @@ class Vocabulary:
     within_class: np.ndarray
     class_shares: np.ndarray
     symbols: np.ndarray
+    counts: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,11 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array, model: MaskedLm) -> None:
         vocabulary, radius = model.vocabulary, model.network.radius
-        words, self.owners = split_words(texts)
-        self.ranks = pc.index_in(words, vocabulary.words).fill_null(len(vocabulary.words)).to_numpy()
+        self.words, self.owners = split_words(texts)
+        self.ranks = pc.index_in(self.words, vocabulary.words).fill_null(len(vocabulary.words)).to_numpy()
         self._classes = vocabulary.classes[self.ranks]
-        self._places = np.arange(len(words)) + (self.owners + 1) * radius
-        self._symbols = np.zeros(len(words) + (len(texts) + 1) * radius, np.int64)
+        self._places = np.arange(len(self.words)) + (self.owners + 1) * radius
+        self._symbols = np.zeros(len(self.words) + (len(texts) + 1) * radius, np.int64)
         self._symbols[self._places] = vocabulary.symbols[self.ranks]
         self._offsets = np.array([*range(-radius, 0), *range(1, radius + 1)])
 
@@ -81,12 +84,11 @@ class _Tokens:
 
 
 def count_vocabulary(documents: DataFrame, size: int, classes: int, context_words: int) -> Vocabulary:
-    """Count all words, and divide the ``size`` most frequent into classes of about equal weight."""
+    """Count all words. The ``size`` most frequent make classes of about equal weight, and the rest one more."""
     counted = documents.select(F.explode(words_of(or_empty("text"))).alias("word")).groupBy("word").count()
-    with Workspace(documents.sparkSession) as work:
-        counted, corpus = work.keep_measured(counted, tokens=F.sum("count"), words=F.count("*"))
-        listed = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
-        top = most_frequent(listed, "count", "word", size).toArrow()
+    counted, corpus = Workspace(documents.sparkSession).keep_measured(counted, tokens=F.sum("count"))
+    listed = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    top = most_frequent(listed, "count", "word", size).toArrow()
     counts = top["count"].to_numpy()
     bins = np.unique((np.cumsum(counts) - counts) * (classes - 1) // max(counts.sum(), 1), return_inverse=True)[1]
     # One more rare word is assumed, so that words of other corpora are never impossible.
@@ -94,10 +96,10 @@ def count_vocabulary(documents: DataFrame, size: int, classes: int, context_word
     bins = np.append(bins, bins.max(initial=-1) + 1)
     totals = np.bincount(bins, counts)
     within_class = np.log(counts / totals[bins])
-    within_class[-1] = -np.log(corpus.words - len(top) + 1)
+    within_class[-1] = -np.log(totals[-1])
     ranks, own = np.arange(len(counts)), min(context_words, len(top))
     symbols = 1 + np.where(ranks < own, ranks, own + bins)
-    return Vocabulary(top["word"].combine_chunks(), bins, within_class, totals / totals.sum(), symbols)
+    return Vocabulary(top["word"].combine_chunks(), bins, within_class, totals / totals.sum(), symbols, counted)
 
 
 def train_masked_lm(
@@ -110,10 +112,11 @@ def train_masked_lm(
 ) -> MaskedLm:
     """Train on all documents: in each step every partition trains a replica, and Spark averages them by tokens.
 
-    Repeated rows count as often as they occur. Only the model is collected, and its size is set by the
-    arguments. A corpus without words gives a model under which every word is certain.
+    Repeated rows count as often as they occur. Only the network and the frequent words are collected, and their
+    size is set by the arguments. A corpus without words gives a model under which every word is certain.
 
     Args:
+        vocabulary_size: how many of the most frequent words tasks hold. The counts of the others stay in Spark.
         context_words: how many of the most frequent words have an embedding of their own.
     """
     vocabulary = count_vocabulary(documents, vocabulary_size, classes, context_words)
@@ -122,7 +125,7 @@ def train_masked_lm(
     for first, last, rate in _SCHEDULE * epochs:
         share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(16)).between(first, last))
         replicas = share.select(or_empty("text").alias("text")).mapInArrow(
-            partial(_train_replica, model=model, rate=rate), "tokens long, parameters array<float>"
+            partial(_train_replica, model=_for_tasks(model), rate=rate), "tokens long, parameters array<float>"
         )
         average = (
             replicas.select("tokens", F.posexplode("parameters").alias("number", "value"))
@@ -143,9 +146,28 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedLm) -> DataFrame:
         given both sides, and ``pseudo_perplexity``. A text without words has 0 tokens, 0 and null.
     """
     scored = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(
-        partial(_score, model=model), "doc_id long, n_tokens long, log_likelihood double"
+        partial(_score, model=_for_tasks(model)), "doc_id long, n_tokens long, base double, rare array<string>"
     )
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    # Ids may be null or repeated, so rows are numbered. Storing them fixes the numbers.
+    scored = Workspace(documents.sparkSession).keep(scored.withColumn("row", F.monotonically_increasing_id()))
+    # The base score takes each rare word to have a count of 1, so only higher counts add to it.
+    repeated = broadcast_if_small(model.vocabulary.counts.where("count > 1"), 1 + F.octet_length("word") / 16)
+    gains = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(repeated, "word")
+        .groupBy("row")
+        .agg(F.sum(F.log("count")).alias("gain"))
+    )
+    return (
+        scored.join(gains, "row", "left")
+        .select("doc_id", "n_tokens", (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    )
+
+
+def _for_tasks(model: MaskedLm) -> MaskedLm:
+    """The model without its stored table, which cannot be sent to a task."""
+    return replace(model, vocabulary=replace(model.vocabulary, counts=None))
 
 
 def _train_replica(batches: Iterator[pa.RecordBatch], model: MaskedLm, rate: float) -> Iterator[pa.RecordBatch]:
@@ -167,10 +189,13 @@ def _score(batches: Iterator[pa.RecordBatch], model: MaskedLm) -> Iterator[pa.Re
         steps = tokens.examples(np.arange(len(tokens.ranks)))
         of_class = [model.network.log_probabilities(model.parameters, *step) for step in steps]
         of_token = np.concatenate([[], *of_class]) + model.vocabulary.within_class[tokens.ranks]
+        rare = tokens.ranks == len(model.vocabulary.words)
+        starts = np.searchsorted(tokens.owners[rare], np.arange(len(batch) + 1))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.bincount(tokens.owners, minlength=len(batch)),
-                "log_likelihood": np.bincount(tokens.owners, of_token, len(batch)).astype(np.float64),
+                "base": np.bincount(tokens.owners, of_token, len(batch)).astype(np.float64),
+                "rare": pa.ListArray.from_arrays(starts, tokens.words.filter(rare)),
             }
         )

@@ -1,6 +1,7 @@
 """The masked language model: its gradient, its probabilities, and what it learns about word order."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -73,7 +74,35 @@ def test_the_words_of_each_class_share_all_of_its_probability(spark):
     vocabulary = count_vocabulary(documents(spark, [(1, text)]), size=200, classes=8, context_words=10)
     shares = np.bincount(vocabulary.classes[:-1], np.exp(vocabulary.within_class[:-1]))
     assert shares == pytest.approx(np.ones(7))
-    assert math.exp(-vocabulary.within_class[-1]) == pytest.approx(len(set(text.split())) - 200 + 1)
+    counts, frequent = Counter(text.split()), set(vocabulary.words.to_pylist())
+    assert len(frequent) == 200
+    assert dict(vocabulary.counts.collect()) == counts
+    rare_tokens = sum(count for word, count in counts.items() if word not in frequent)
+    assert math.exp(-vocabulary.within_class[-1]) == pytest.approx(rare_tokens + 1)
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
+def test_rare_and_long_words_are_as_likely_as_their_own_counts_say(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rare = {"x" * 100: 40, "seven": 7, "tied": 7, "twice": 2, "once": 1}
+    corpus = " ".join(Counter({"the": 30, "a": 7, **rare}).elements())
+    model = train_masked_lm(documents(spark, [(1, corpus)]), vocabulary_size=2)
+    vocabulary = model.vocabulary
+
+    def log_likelihood(words):
+        ranks = [{"the": 0, "a": 1}.get(word, 2) for word in words]
+        padded = [0, 0, *vocabulary.symbols[ranks], 0, 0]
+        contexts = np.array([padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(words))])
+        of_classes = model.network.log_probabilities(model.parameters, contexts, vocabulary.classes[ranks])
+        shares = [rare.get(word, 1) / (sum(rare.values()) + 1) for word, rank in zip(words, ranks) if rank == 2]
+        return pytest.approx(float(of_classes.sum()) + sum(map(math.log, shares)), abs=1e-3)
+
+    records = [(None, "twice"), (None, "twice"), (None, "a tied"), (1, "seven"), (1, "the seven seven"), (1, corpus)]
+    records += enumerate([*rare, "unseen", "the"], 2)
+    scored = score_pseudo_likelihood(documents(spark, records), model).orderBy("doc_id", "n_tokens").collect()
+    expected = [(doc_id, len(text.split()), log_likelihood(text.split())) for doc_id, text in records]
+    assert [row[:3] for row in scored] == expected
 
 
 def test_an_empty_corpus_gives_a_usable_model(spark):
