@@ -50,7 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = None
     model = model or train_url_model(ruled.select(address.alias("address"), "rejected"))
     probability = model.rejection_probability(F.col("log_ratio"))
     verdict = F.when(F.coalesce("rejected", probability > threshold), "block").otherwise("allow")
-    return ruled.withColumn("log_ratio", model.log_ratio(address)).select(
+    return model.with_log_ratio(ruled.withColumn("address", address)).select(
         *sites.columns, "rule", verdict.alias("verdict"), "log_ratio", probability.alias("rejection_probability")
     )
 

@@ -1,7 +1,8 @@
 """Telling rejected addresses from accepted ones by the likelihood ratio of two character models.
 
 Each is a variable-order Markov model over the bytes of an address, with Witten-Bell interpolation: a context is
-trusted as far as it has been seen, and one that was not seen or not kept leaves the prediction to the next shorter.
+trusted as far as it has been seen, and one that was not seen leaves the prediction to the next shorter.
+Tasks hold the most frequent contexts. Any others stay in a stored table, and are fetched by a join.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.batches import bytes_of, eight_byte_grams, small_batches, text_portions
-from rosterline.llm.expressions import or_empty
+from rosterline.llm.expressions import fingerprint, or_empty
 from rosterline.llm.optimise import sigmoid
-from rosterline.llm.workspace import Workspace, most_frequent
+from rosterline.llm.workspace import Workspace, annotate, broadcast_if_small, most_frequent
 
 # Bytes that UTF-8 never has, which stand for what comes before and after an address.
 _BEFORE, _AFTER = 0xFF, 0xFE
@@ -34,18 +36,26 @@ class MarkovModel:
     """P(byte | context) = ``direct`` of the gram + ``backoff`` of the context * P(byte | shorter context).
 
     Grams and contexts are sorted, and end with an entry that stands for all unknown ones.
+
+    Attributes:
+        stored: each ``context`` that the arrays have no room for, with its ``backoff`` and a map of ``direct``
+            by gram. None if they hold all.
     """
 
     grams: np.ndarray
     direct: np.ndarray
     contexts: np.ndarray
     backoff: np.ndarray
+    stored: DataFrame | None = None
 
-    def log_probabilities(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
+    def log_probabilities(self, grams_by_order: list[np.ndarray], fetched: MarkovModel | None = None) -> np.ndarray:
+        """Of each byte, given what was ``fetched`` for these grams from the stored contexts."""
         probability = 1 / 256
         for grams in grams_by_order:
-            backoff = self.backoff[_find(self.contexts, grams >> 8)]
-            probability = self.direct[_find(self.grams, grams)] + backoff * probability
+            # At most one part knows a context, and the other leaves the probability as it is.
+            for part in filter(None, (self, fetched)):
+                backoff = part.backoff[_find(part.contexts, grams >> 8)]
+                probability = part.direct[_find(part.grams, grams)] + backoff * probability
         return np.log(probability)
 
 
@@ -60,21 +70,43 @@ class UrlModel:
     intercept: float = 0.0
 
     def log_ratio(self, address: Column) -> Column:
-        """How much likelier the address is under the rejected model, in natural log per predicted byte."""
+        """How much likelier the address is under the rejected model, in natural log per predicted byte.
+
+        An expression cannot read stored contexts, so a model that has any needs :meth:`with_log_ratio`.
+        """
+        if self._stored_sides():
+            raise ValueError("part of this model is a stored table; use with_log_ratio")
 
         def ratios(addresses: pa.Array) -> pa.Array:
-            found = []
-            for rows in text_portions(addresses, _BATCH_BYTES):
-                grams, owners = address_grams(addresses[rows], self.order)
-                difference = self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams)
-                found.append(np.bincount(owners, difference) / np.bincount(owners))
+            found = [_log_ratios(self, addresses[rows], {}) for rows in text_portions(addresses, _BATCH_BYTES)]
             return pa.array(np.concatenate(found))
 
         return F.arrow_udf(ratios, "double")(or_empty(address))
 
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the ``log_ratio`` of its ``address``, under a model of any size."""
+        if not self._stored_sides():
+            return rows.withColumn("log_ratio", self.log_ratio(F.col("address")))
+        held = replace(self, accepted=replace(self.accepted, stored=None), rejected=replace(self.rejected, stored=None))
+        distinct = rows.select(or_empty("address").alias("address")).distinct()
+        with Workspace(rows.sparkSession) as work:
+            supplied = addresses = work.keep(distinct.withColumn("content", fingerprint("address")))
+            for name, side in self._stored_sides().items():
+                supplied = supplied.join(_fetch(addresses, side, self.order).toDF("content", name), "content", "left")
+            score = partial(_score_supplied, model=held, sides=list(self._stored_sides()))
+            ratios = supplied.drop("content").mapInArrow(score, "address string, log_ratio double")
+            ratios = Workspace(rows.sparkSession).keep(ratios)
+        ratios = broadcast_if_small(ratios, 1 + F.octet_length("address") / 16)
+        same_address = or_empty("document.address") == F.col("found.address")
+        return annotate(rows, ratios, same_address, {"log_ratio": F.col("found.log_ratio")})
+
     def rejection_probability(self, log_ratio: Column) -> Column:
         return 0.5 + 0.5 * F.tanh(0.5 * (self.slope * log_ratio + self.intercept))
 
+    def _stored_sides(self) -> dict[str, MarkovModel]:
+        sides = {"accepted": self.accepted, "rejected": self.rejected}
+        return {name: side for name, side in sides.items() if side.stored is not None}
+
 
 def train_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> UrlModel:
     """Count the grams of all examples, and calibrate on a fifth of them that a first pair of models has not seen.
@@ -84,7 +116,8 @@ def train_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_00
     Args:
         examples: ``address`` and the boolean ``rejected``. They are read twice.
         order: the longest context, in bytes.
-        max_grams: bounds each model. The weight of the rarer grams goes to the shorter contexts.
+        max_grams: how many grams of each model tasks hold, which changes no score. The others are stored for as
+            long as the Spark application lasts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -99,11 +132,12 @@ def train_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_00
     with Workspace(examples.sparkSession) as work:
         counts = work.keep(counts)
         sides = counts.where("NOT rejected"), counts.where("rejected")
-        trial = UrlModel(order, *(_smoothed(side, "in_trial", max_grams, work) for side in sides))
-        final = UrlModel(order, *(_smoothed(side, "in_all", max_grams, work) for side in sides))
-    # A log-probability per byte is bounded, and so is the number of these bins.
-    bins = examples.where("held_out").select(F.round(trial.log_ratio(F.col("address")), 2).alias("ratio"), "rejected")
-    histogram = bins.groupBy("ratio", "rejected").count().toArrow()
+        lasting = Workspace(examples.sparkSession)
+        trial = UrlModel(order, *(_smoothed(side, "in_trial", max_grams, work, work) for side in sides))
+        final = UrlModel(order, *(_smoothed(side, "in_all", max_grams, work, lasting) for side in sides))
+        scored = trial.with_log_ratio(examples.where("held_out"))
+        # A log-probability per byte is bounded, and so is the number of these bins.
+        histogram = scored.groupBy(F.round("log_ratio", 2), "rejected").count().toArrow()
     slope, intercept = _calibrate(*(column.to_numpy() for column in histogram.columns))
     return replace(final, slope=slope, intercept=intercept)
 
@@ -133,17 +167,74 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
 
 
-def _smoothed(counts: DataFrame, count: str, max_grams: int, work: Workspace) -> MarkovModel:
-    """A model of the most frequent grams. A context has at most 256 rows, however often it occurs."""
-    context = Window.partitionBy(F.shiftright("gram", 8))
-    direct = F.col(count) / (F.sum(count).over(context) + F.count("*").over(context))
-    seen = counts.where(F.col(count) > 0).select("gram", count, direct.alias("direct"))
-    kept = most_frequent(work.keep(seen), count, "gram", max_grams).toArrow().sort_by("gram")
-    grams, direct = kept["gram"].to_numpy(), kept["direct"].to_numpy()
-    contexts, number = np.unique(grams >> 8, return_inverse=True)
+def _smoothed(counts: DataFrame, count: str, max_grams: int, work: Workspace, store: Workspace) -> MarkovModel:
+    """A model of all grams, the rarer contexts in ``store``. A context has at most 256 rows, however frequent."""
+    context = Window.partitionBy("context")
+    followers = F.count("*").over(context)
+    seen = work.keep(
+        counts.where(F.col(count) > 0)
+        .withColumn("context", F.shiftright("gram", 8))
+        .withColumn("weight", F.sum(count).over(context) + followers)
+        .withColumns({"direct": F.col(count) / F.col("weight"), "backoff": followers / F.col("weight")})
+        .select("gram", "context", "weight", "direct", "backoff")
+    )
+    top = most_frequent(seen, "weight", "gram", max_grams + 1).toArrow()
+    if len(top) <= max_grams:
+        return _markov_model(top)
+    # Contexts are held or stored whole. The last gram belongs to the first that does not fit.
+    weight, first = top["weight"][-1].as_py(), top["context"][-1].as_py()
+    rest = (
+        seen.where((F.col("weight") < weight) | ((F.col("weight") == weight) & (F.col("context") >= first)))
+        .groupBy("context", "backoff")
+        .agg(F.map_from_entries(F.collect_list(F.struct("gram", "direct"))).alias("direct"))
+    )
+    return replace(_markov_model(top.filter(pc.not_equal(top["context"], first))), stored=store.keep(rest))
+
+
+def _markov_model(entries: pa.Table) -> MarkovModel:
+    """Arrange rows of ``gram``, ``direct`` and ``backoff``, which may be repeated, for searching."""
+    grams, direct, backoff = (entries[name].to_numpy() for name in ("gram", "direct", "backoff"))
+    contexts, of_context = np.unique(grams >> 8, return_index=True)
+    grams, of_gram = np.unique(grams, return_index=True)
+    direct, backoff = np.append(direct[of_gram], 0.0), np.append(backoff[of_context], 1.0)
     unknown = np.iinfo(np.int64).max
-    backoff = np.append(1 - np.bincount(number, direct), 1.0)
-    return MarkovModel(np.append(grams, unknown), np.append(direct, 0.0), np.append(contexts, unknown), backoff)
+    return MarkovModel(np.append(grams, unknown), direct, np.append(contexts, unknown), backoff)
+
+
+def _fetch(addresses: DataFrame, side: MarkovModel, order: int) -> DataFrame:
+    """For each address's ``content``, the entries of its grams whose contexts are stored."""
+    find = partial(_grams_not_held, contexts=side.contexts, order=order)
+    wanted = addresses.mapInArrow(find, "content struct<high: long, low: long>, gram long")
+    direct = F.coalesce(F.try_element_at("direct", "gram"), F.lit(0.0))
+    return (
+        wanted.withColumn("context", F.shiftright("gram", 8))
+        .join(broadcast_if_small(side.stored, 1 + F.size("direct")), "context")
+        .groupBy("content")
+        .agg(F.collect_list(F.struct("gram", direct.alias("direct"), "backoff")))
+    )
+
+
+def _grams_not_held(batches: Iterator[pa.RecordBatch], contexts: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "address", _BATCH_BYTES):
+        grams_by_order, owners = address_grams(batch["address"], order)
+        for grams in grams_by_order:
+            wanted = pa.table({"owner": owners, "gram": grams}).filter(_find(contexts, grams >> 8) < 0)
+            wanted = wanted.group_by(["owner", "gram"], use_threads=False).aggregate([])
+            contents = batch["content"].take(wanted["owner"])
+            yield from pa.table({"content": contents, "gram": wanted["gram"]}).to_batches()
+
+
+def _score_supplied(batches: Iterator[pa.RecordBatch], model: UrlModel, sides: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "address", _BATCH_BYTES):
+        fetched = {name: _markov_model(pa.Table.from_struct_array(pc.list_flatten(batch[name]))) for name in sides}
+        yield pa.record_batch({"address": batch["address"], "log_ratio": _log_ratios(model, batch["address"], fetched)})
+
+
+def _log_ratios(model: UrlModel, addresses: pa.Array, fetched: dict[str, MarkovModel]) -> np.ndarray:
+    grams, owners = address_grams(addresses, model.order)
+    rejected = model.rejected.log_probabilities(grams, fetched.get("rejected"))
+    accepted = model.accepted.log_probabilities(grams, fetched.get("accepted"))
+    return np.bincount(owners, rejected - accepted) / np.bincount(owners)
 
 
 def _calibrate(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -107,6 +107,24 @@ def test_the_model_is_witten_bell_smoothing_and_stays_a_distribution_when_pruned
     assert sum(math.e ** pruned.log_probabilities(choice) for choice in every_byte) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("max_grams", "large"), [(200, False), (1, True)], ids=["broadcast", "shuffled"])
+def test_scores_do_not_depend_on_how_many_grams_tasks_hold(spark, request, max_grams, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    random = Random(17)
+    labelled = [(address(random, bad), bad) for bad in (False, True) * 30]
+    urls = [f"https://{text}" for text, _ in labelled] + [f"https://{address(random, True)}/Q", "", None]
+    table, rules = pages(spark, enumerate([*urls, urls[0]])), frame(spark, [], RULES_SCHEMA)
+    examples = frame(spark, labelled, EXAMPLES)
+    models = train_url_model(examples), train_url_model(examples, max_grams=max_grams)
+    whole, split = (sorted(judge_urls(table, rules, model).collect()) for model in models)
+    assert [row[:5] for row in split] == [row[:5] for row in whole]
+    assert np.array([row[5:] for row in split]) == pytest.approx(np.array([row[5:] for row in whole]), abs=1e-9)
+    assert len(models[1].accepted.grams) <= max_grams + 1
+    with pytest.raises(ValueError, match="with_log_ratio"):
+        models[1].log_ratio(F.col("address"))
+
+
 def test_without_rules_all_is_allowed_and_without_pages_nothing_is_returned(spark):
     rules = frame(spark, URL_RULES, RULES_SCHEMA)
     assert rows(judge_urls(pages(spark, [(1, CASES[0][0])]), rules.limit(0)), "rule", "verdict") == {(None, "allow"): 1}
