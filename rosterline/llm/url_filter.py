@@ -12,6 +12,7 @@ from rosterline.llm.workspace import Workspace, broadcast_if_small
 RULES_SCHEMA = "verdict string, host string, path string"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_UP_TO_END_OF_PATH = "(?s)^.*?://[^?#]*"
 
 
 def host_of(url: Column | str) -> Column:
@@ -28,8 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = None
     """Give a verdict on every row of ``page_id`` and ``url``, repeated ones and those without an id too.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. Of those that fit the longest
-    wins, and among equals one that blocks. A URL that is null or has no ``://`` has an empty host and path, which
-    the model judges like any other. If no rule fits any page, there is nothing to learn and all are allowed.
+    wins, and among equals one that blocks. The model sees all that follows ``://``, query and fragment included.
+    A URL that is null or has no ``://`` has an empty host and path, and the model sees whatever text it has.
+    If no rule fits any page, there is nothing to learn and all are allowed.
 
     Args:
         rules: ``verdict``, which is "allow" or "block", ``host`` and ``path``. A null path fits every path;
@@ -41,18 +43,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = None
         ``page_id``, ``host``, ``path``, the ``rule`` that won or null, the ``verdict``, and the model's
         ``log_ratio`` and ``rejection_probability``.
     """
-    spark, address = pages.sparkSession, F.concat("host", "path")
-    sites = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    spark, rest = pages.sparkSession, F.regexp_replace(or_empty("url"), _UP_TO_END_OF_PATH, "")
+    sites = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), rest.alias("rest"))
     with Workspace(spark) as work:
         winners = work.keep(_winning_rules(sites, rules, work))
-        winners = broadcast_if_small(winners, 1 + F.octet_length(address) / 16)
+        winners = broadcast_if_small(winners, 1 + F.octet_length(F.concat("host", "path")) / 16)
         ruled = Workspace(spark).keep(sites.join(winners, ["host", "path"], "left"))
-    model = model or train_url_model(ruled.select(address.alias("address"), "rejected"))
+    ruled = ruled.withColumn("address", F.concat("host", "path", "rest"))
+    model = model or train_url_model(ruled.select("address", "rejected"))
     probability = model.rejection_probability(F.col("log_ratio"))
     verdict = F.when(F.coalesce("rejected", probability > threshold), "block").otherwise("allow")
-    return model.with_log_ratio(ruled.withColumn("address", address)).select(
-        *sites.columns, "rule", verdict.alias("verdict"), "log_ratio", probability.alias("rejection_probability")
-    )
+    judged = model.with_log_ratio(ruled).withColumns({"verdict": verdict, "rejection_probability": probability})
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "rejection_probability")
 
 
 def _winning_rules(sites: DataFrame, rules: DataFrame, work: Workspace) -> DataFrame:

@@ -66,6 +66,18 @@ def test_what_the_rules_teach_carries_over_to_hosts_without_a_rule(spark):
     assert sum((row.verdict == "block") == endings[row.page_id][1] for row in unruled) >= 295
 
 
+def test_the_model_learns_from_queries_and_fragments(spark):
+    # The addresses are made up for the test.
+    tails = {"?read=garden-news": "allow", "#library": "allow", "?win=cheap-pills": "block", "#free-bets": "block"}
+    endings = {"allow": "good", "block": "bad"}
+    urls = [f"https://h{number}.{endings[verdict]}/p{tail}" for number in range(30) for tail, verdict in tails.items()]
+    urls += [f"{scheme}site.test/p{tail}" for scheme in ("https://", "") for tail in tails]
+    rules = frame(spark, [(verdict, ending, None) for verdict, ending in endings.items()], RULES_SCHEMA)
+    unruled = sorted(judge_urls(pages(spark, enumerate(urls)), rules).where("rule IS NULL").collect())
+    expected = [(*site, verdict) for site in (("site.test", "/p"), ("", "")) for verdict in tails.values()]
+    assert [(row.host, row.path, row.verdict) for row in unruled] == expected
+
+
 def test_probabilities_match_the_share_of_rejections_among_held_out_noisy_labels(spark):
     random = Random(15)
     kinds = [random.random() < 0.3 for _ in range(16_000)]
