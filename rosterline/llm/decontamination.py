@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.llm.expressions import fingerprint, let, or_empty, word_windows, words_of
+from rosterline.llm.expressions import fingerprint, let, or_empty, spaced, word_windows, words_of
 from rosterline.llm.workspace import MAX_BROADCAST_ROWS, Workspace, annotate, broadcast_if_small
 
 # A shingle that more items than this share is part of a question template and says little about any of them.
@@ -33,8 +34,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add to each document whether it holds at least ``threshold`` of the distinct shingles of a benchmark item.
 
-    Words are runs of letters and digits, in lower case. A text of fewer words than a shingle is one shingle,
-    and one without words matches nothing. Items with the same shingles count once, under the smallest id.
+    Words are runs of letters and digits, in lower case. An item of fewer words than a shingle is one shingle,
+    which a document holds if it has those words in a row anywhere. A text without words matches nothing.
+    Items with the same shingles count once, under the smallest id.
     Only a row's text decides, so null and repeated ids need no care.
 
     Args:
@@ -52,8 +54,9 @@ def flag_contaminated(
     with Workspace(spark) as work:
         items = work.keep(_distinct_items(benchmark, shingle_words, threshold))
         index = work.keep(_index(items, miss_rate, work))
-        candidates = work.keep(_candidates(texts, index, shingle_words))
-        leaks = Workspace(spark).keep(_verified(candidates, texts, items, shingle_words))
+        widths = _shingle_widths(items) or [shingle_words]
+        candidates = work.keep(_candidates(texts, index, widths))
+        leaks = Workspace(spark).keep(_verified(candidates, texts, items, widths))
     verdict = {
         "contaminated": F.col("found.n_items").isNotNull(),
         "n_items": F.coalesce("found.n_items", F.lit(0)),
@@ -98,6 +101,18 @@ def _distinct_items(benchmark: DataFrame, width: int, threshold: float) -> DataF
     return items.withColumns({"item": F.xxhash64("hashes"), "needed": F.ceil(F.size("shingles") * threshold - 1e-9)})
 
 
+def _shingle_widths(items: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have. All shingles of one item are equally wide."""
+    width = F.size(F.split(F.get("shingles", 0), " "))
+    return sorted(found for (found,) in items.where(F.size("shingles") > 0).select(width).distinct().collect())
+
+
+def _shingles(text: str, widths: list[int], combine: Callable[..., Column] = spaced) -> Column:
+    if len(widths) == 1:
+        return word_windows(_words(text), widths[0], combine)
+    return let(_words(text), lambda words: F.concat(*(word_windows(words, width, combine) for width in widths)))
+
+
 def _index(items: DataFrame, miss_rate: float, work: Workspace) -> DataFrame:
     """The hashes to look for, each with the signature plan of its item's partition.
 
@@ -120,7 +135,7 @@ def _index(items: DataFrame, miss_rate: float, work: Workspace) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
     longest = index.agg(F.max("share")).first()[0] or 0.0
 
     def signature(hashes: Column) -> Column:
@@ -128,7 +143,7 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
         smallest = F.slice(hashes, 1, F.ceil(size_bound * longest).cast("int"))
         return F.struct(size_bound.alias("size_bound"), smallest.alias("hashes"))
 
-    ordered = F.sort_array(F.array_distinct(word_windows(_words("text"), width, F.xxhash64)))
+    ordered = F.sort_array(F.array_distinct(_shingles("text", widths, F.xxhash64)))
     # The outer generators keep Spark from inferring filters that would compute the signature again.
     signatures = texts.select("content", F.inline_outer(F.array(let(ordered, signature))))
     probes = signatures.select("content", "size_bound", F.posexplode_outer("hashes").alias("rank", "hash"))
@@ -151,7 +166,7 @@ def _possibly_indexed(probes: DataFrame, index: DataFrame) -> DataFrame:
     return probes.join(F.broadcast(bloom), (word == F.col("word")) & (bits.bitwiseAND(bloom.bits) == bits), "left_semi")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """One row per contaminated text. Only suspects are shingled again, and their copies only once."""
     candidates = broadcast_if_small(candidates)
     suspects = texts.join(candidates, "content", "left_semi").distinct()
@@ -160,7 +175,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width:
     containment = let(shared, lambda count: F.when(count >= F.col("needed"), count / F.size("shingles")))
     ranked = F.when(F.col("containment").isNotNull(), F.struct((-F.col("containment")).alias("rank"), "item_id"))
     return (
-        suspects.select("content", word_windows(_words("text"), width).alias("held"))
+        suspects.select("content", _shingles("text", widths).alias("held"))
         .join(candidates, "content")
         .join(items, "item")
         .select("content", "item_id", containment.alias("containment"))

@@ -60,11 +60,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 _LETTER_RUNS = r"regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+')"
 
 CONTAMINATION_SQL = f"""
-WITH held AS (
-    SELECT doc_id, unnest(shingles) AS shingle FROM ({_shingle_sets_sql("documents", "doc_id", _LETTER_RUNS)})),
-items AS (
+WITH items AS (
     SELECT min(item_id) AS item_id, len(shingles) AS size, unnest(shingles) AS shingle
     FROM ({_shingle_sets_sql("benchmark", "item_id", _LETTER_RUNS)}) GROUP BY shingles),
+held AS (
+    SELECT doc_id, unnest(shingles) AS shingle FROM ({_shingle_sets_sql("documents", "doc_id", _LETTER_RUNS)})
+    UNION
+    SELECT doc_id, shingle FROM (SELECT doc_id, array_to_string({_LETTER_RUNS}, ' ') AS spaced FROM documents)
+    JOIN (SELECT shingle FROM items WHERE len(string_split(shingle, ' ')) < 5)
+    ON contains(' ' || spaced || ' ', ' ' || shingle || ' ')),
 leaks AS (
     SELECT doc_id, item_id, count(*) / size AS containment FROM held JOIN items USING (shingle)
     GROUP BY doc_id, item_id, size HAVING containment >= 0.75)

@@ -6,23 +6,25 @@ from math import comb
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from rosterline.llm.decontamination import flag_contaminated, signature_plan
+from rosterline.llm.queries import CONTAMINATION_SQL, benchmark_decontamination
 from tests.llm.corpus import documents, numbered, prose, reworded, with_clashes
-from tests.support import frame, rows
+from tests.support import assert_matches_sql, frame, rows, write_parquet
 
 FLAGS = ["doc_id", "contaminated", "n_items", "item_id", "containment"]
 
 
-def shingles(text):
+def shingles(text, width=5):
     found = re.findall(r"[^\W_]+", (text or "").lower())
-    return frozenset(zip(*(found[step:] for step in range(min(5, len(found))))))
+    return frozenset(zip(*(found[step:] for step in range(min(width, len(found))))))
 
 
 def brute_force(records, items):
     distinct = {shingles(text): item_id for item_id, text in sorted(items, key=lambda item: -item[0])}
     for doc_id, text in records:
-        held = shingles(text)
+        held = frozenset().union(*(shingles(text, width) for width in range(1, 6)))
         hits = [(len(item & held) / len(item), -item_id) for item, item_id in distinct.items() if item]
         hits = [hit for hit in hits if hit[0] >= 0.75]
         yield (doc_id, True, len(hits), -max(hits)[1], max(hits)[0]) if hits else (doc_id, False, 0, None, None)
@@ -49,6 +51,20 @@ def test_whole_and_partial_items_are_found_in_documents_of_any_length(spark, req
     assert rows(flagged, "content") == {("own",): len(records)}
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, tmp_path):
+    random = Random(2)
+    items = ["q1", "r1 r2", "s1 s2 s3", "t1 t2 t3 t4", "u1 u2 u3 u4 u5 u6"]
+    leaks = [f"{prose(random, 200)} {text.upper()}, {prose(random, 200)}" for text in items]
+    leaks += ["q1 x", "x r1 r2", "s1 s2 s3"]
+    clean = ["q11 r2 r1 s1 s2 x s3 t1 t2 t3", "u1 u2 u3 u4", "r1", "", None]
+    for name, key, texts in (("benchmark", "item_id", items), ("documents", "doc_id", leaks + clean)):
+        write_parquet(tmp_path / f"{name}.parquet", enumerate(texts), StructType.fromDDL(f"{key} long, text string"))
+    flagged = benchmark_decontamination(spark, str(tmp_path))
+    expected = [(doc_id, True, 1, doc_id % len(items), 1.0) for doc_id in range(len(leaks))]
+    assert rows(flagged.where("contaminated")) == Counter(expected)
+    assert_matches_sql(flagged, CONTAMINATION_SQL, str(tmp_path))
+
+
 def test_empty_tables_flag_nothing(spark):
     benchmark, corpus = frame(spark, [(1, "a b c")], "item_id long, text string"), documents(spark, [(1, "a b c")])
     assert flag_contaminated(corpus.limit(0), benchmark).isEmpty()
