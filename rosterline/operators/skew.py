@@ -34,6 +34,9 @@ SAMPLED_ROWS_PER_SLICE = 64
 # The column that holds the number of a row's slice.
 SLICE = "_slice"
 
+# The column that says which rows are written together. Windows that include it need no shuffle but the one by it.
+SHARE = "_share"
+
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -78,11 +81,13 @@ class Slices:
 
     Attributes:
         cuts: ascending values of :func:`position`, as JSON, which carries many to the executors in one literal.
+        share: if given, windows are shuffled by this value of a row's key and slice instead of by those two.
     """
 
     hot_keys: tuple[Any, ...] = ()
     cuts: tuple[str, ...] = ()
     cut_type: DataType | None = None
+    share: Column | None = None
 
     @classmethod
     def plan(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampNTZType, TimestampType
 
 from rosterline.functions.time import MICROSECOND, moment
+from rosterline.operators.skew import SHARE
 from rosterline.schemas import EMPLOYEES, ChangeLog
 
 
@@ -65,8 +66,11 @@ def keep_greatest(rows: DataFrame, group: Sequence[str], precedence: Sequence[st
 
 
 def winning_versions(events: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
-    """Of the cleaned rows of each event the last to arrive; within one load, the greatest."""
-    return keep_greatest(events, [log.time, log.key], log.precedence)
+    """Of the cleaned rows of each event the last to arrive; within one load, the greatest.
+
+    Rows that have already been shuffled by their ``SHARE`` stay where they are.
+    """
+    return keep_greatest(events, [log.time, log.key, *[SHARE] * (SHARE in events.columns)], log.precedence)
 
 
 def stage_events(raw: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import as_column
-from rosterline.operators.skew import SLICE, Slices, position
+from rosterline.operators.skew import SHARE, SLICE, Slices, position
 from rosterline.sources.scratch import Scratch
 
 
@@ -148,7 +148,7 @@ class Timeline:
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], slices: Slices | None = None) -> Timeline:
         """Order the rows. Unless ``slices`` are given, they are sampled now to look for hot keys."""
         slices = slices or Slices.plan(rows, key, order)
-        if slices.hot_keys:
+        if slices.hot_keys or slices.share is not None:
             rows = slices.assign(rows, key, order)
         return cls(rows, key, tuple(order), slices)
 
@@ -163,7 +163,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        rows = self._sliced.drop(SLICE)
+        rows = self._sliced.drop(SLICE, SHARE)
         return self._ordinary.rows.unionByName(rows) if self._ordinary else rows
 
     def where(self, condition: Column) -> Timeline:
@@ -172,19 +172,19 @@ class Timeline:
 
     def select(self, order: Sequence[str], *columns: Column | str) -> Timeline:
         """Keep only some columns. They must include the key, and those of the order under the names given."""
-        rows = self._sliced.select(*columns, *[SLICE] * bool(self._slices.hot_keys))
+        rows = self._sliced.select(*columns, *[SLICE] * (SLICE in self._sliced.columns))
         return replace(self._step(rows, lambda others: others.select(order, *columns)), _order=tuple(order))
 
     def keep_greatest(self, precedence: Sequence[str]) -> Timeline:
         """Of the rows at one place in the order keep, whole, the greatest by ``precedence``, nulls least."""
         window = self._window(*map(F.desc_nulls_last, precedence))
         place = F.struct(*self._order)
-        marked = self._sliced.withColumn("_beaten", F.lag(place).over(window).eqNullSafe(place))
+        marked = self._shared_out().withColumn("_beaten", F.lag(place).over(window).eqNullSafe(place))
         return self._step(marked.where("NOT _beaten").drop("_beaten"), lambda others: others.keep_greatest(precedence))
 
     def scan(self, /, **scans: Scan) -> Timeline:
         """Add or replace columns, other than the key and the order, with the results of scans."""
-        window, rows = self._window(), self._sliced
+        window, rows = self._window(), self._shared_out()
         values = {name: scan.within(window) for name, scan in scans.items()}
         if self._slices.hot_keys:
             carried = Scratch(rows.sparkSession).keep(self._carried(scans)) if self._ordinary else self._carried(scans)
@@ -198,8 +198,14 @@ class Timeline:
         """Move on to the given rows, and take the same step for the ordinary keys if they are kept apart."""
         return replace(self, _sliced=sliced, _ordinary=self._ordinary and same_step(self._ordinary))
 
+    def _shared_out(self) -> DataFrame:
+        if self._slices.share is None or SHARE in self._sliced.columns:
+            return self._sliced
+        return self._sliced.withColumn(SHARE, self._slices.share).repartition(SHARE)
+
     def _window(self, *tie_breakers: Column) -> WindowSpec:
         group = [self._key, SLICE] if self._slices.hot_keys else [self._key]
+        group += [SHARE] * (self._slices.share is not None)
         return Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, self._order), *tie_breakers)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:

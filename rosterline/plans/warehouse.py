@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators.history import build_current_state, build_history, changed_keys, log_slices
+from rosterline.operators.history import build_current_state, build_history, changed_keys
 from rosterline.operators.skew import KeySet, Slices
-from rosterline.operators.staging import arrived, stage_events, usable_events, winning_versions
+from rosterline.operators.staging import arrived, usable_events, winning_versions
 from rosterline.quality.feed import blocked_rows
 from rosterline.schemas import EMPLOYEES, ChangeLog, employee_log_of
 from rosterline.session import side_by_side
@@ -49,11 +49,12 @@ class Mart:
     def layout(self, log: ChangeLog, expected_bytes: int, buckets: int | None = None) -> Layout:
         return Layout.by_key(log.key, buckets or bucket_count(expected_bytes), self.row_key)
 
-    def rows_of(self, events: DataFrame, log: ChangeLog) -> tuple[DataFrame, Slices | None]:
-        """The mart's rows for these events, and the slices that they are built in, if any."""
+    def rows_of(self, events: DataFrame, log: ChangeLog, layout: Layout) -> tuple[DataFrame, Slices | None]:
+        """The mart's rows for these events, and the slices, if any, that build them where the layout writes them."""
         if not self.per_event:
             return self.build(events, log), None
-        slices = Slices.plan(events, log.key, [log.time])
+        sizes = layout.sizes(events)
+        slices = replace(Slices.plan(events, log.key, [log.time], sizes.total()), share=layout.share(log.key, sizes))
         return self.build(events, log, slices), slices
 
 
@@ -177,8 +178,9 @@ class Warehouse:
 
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
-        rows, slices = mart.rows_of(self.staging.read(), self.log)
-        self.marts[mart].replace(rows, mart.layout(self.log, self.staging.size(), self.partitioning.buckets), slices)
+        layout = mart.layout(self.log, self.staging.size(), self.partitioning.buckets)
+        rows, slices = mart.rows_of(self.staging.read(), self.log, layout)
+        self.marts[mart].replace(rows, layout, slices)
 
     def catch_up_mart(self, mart: Mart) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
@@ -198,7 +200,7 @@ class Warehouse:
                 table.change_schema(mart.build(staged.limit(0), self.log).schema)
                 return 0
             events = self.staging.read_keys(behind)
-            rows, slices = mart.rows_of(scratch.keep(events) if mart.per_event else events, self.log)
+            rows, slices = mart.rows_of(scratch.keep(events) if mart.per_event else events, self.log, table.layout())
             table.replace_keys(behind, rows, slices, deletes=False)
         return behind.count
 
@@ -211,7 +213,8 @@ class Warehouse:
 
         def recompute_in(mart: Mart) -> None:
             if self.marts[mart].exists():
-                self.marts[mart].replace_keys(keys, *mart.rows_of(events, self.log), withdrawn or mart.rows_can_vanish)
+                rows, slices = mart.rows_of(events, self.log, self.marts[mart].layout())
+                self.marts[mart].replace_keys(keys, rows, slices, withdrawn or mart.rows_can_vanish)
             else:
                 self.rebuild_mart(mart)
 
@@ -231,7 +234,8 @@ class Warehouse:
     def _build_staging(self, raw: DataFrame, expected_bytes: int) -> None:
         layout = self.partitioning.staging_layout(self.log, expected_bytes)
         self.remember(partitioning=asdict(self.partitioning))
-        self.staging.replace(stage_events(raw, self.log), layout, log_slices(raw, self.log) if layout.buckets else None)
+        events, resolve = usable_events(raw, self.log), partial(winning_versions, log=self.log)
+        self.staging.replace_gathered(layout.gather_resolved(events, [self.log.key, self.log.time], resolve), layout)
 
     def _last_arrival(self, table: ParquetTable) -> datetime | None:
         return table.read().agg(F.max(self.log.arrival)).first()[0] if table.exists() else None

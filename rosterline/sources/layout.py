@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
-from rosterline.operators.skew import SLICE, Slices
+from rosterline.operators.skew import SHARE, SLICE, Slices
 
 # The partition column of every table. It is part of the folder names only; readers never see it.
 PART = "part"
@@ -25,6 +26,9 @@ MAX_BUCKETS = 16_384
 # A table of n buckets is meant to hold n times this many bytes in each.
 BUCKET_UNIT_BYTES = 2**16
 
+# A partition with more rows than this is computed and written in several shares.
+ROWS_PER_SHARE = 500_000
+
 
 def bucket_count(expected_bytes: int) -> int:
     """How many buckets suit a table. Their number and size grow together: 128 for a gigabyte, 4,096 for a terabyte."""
@@ -75,13 +79,45 @@ class Layout:
 
         Rebalancing packs small partitions into one task and splits those that are too large for one.
         The slices of hot keys also get files of their own; unless given, they are planned from the rows.
+        Rows that were computed in slices with this layout's :meth:`share` are in place already.
         """
+        if slices and slices.share is not None:
+            return rows
         order = self.sort[1:]
         if self.buckets and order:
             slices = slices or Slices.plan(rows, self.column, order)
             return slices.assign(rows, self.column, order).hint("rebalance", PART, SLICE).drop(SLICE)
         return rows.hint("rebalance", PART) if self.column and self.shuffle else rows
 
+    def sizes(self, rows: DataFrame) -> Counter[str]:
+        """How many of the rows belong in each partition."""
+        return Counter(dict(rows.groupBy(self.partition()).count().collect()))
+
+    def share(self, key: str, sizes: Mapping[str, int]) -> Column:
+        """For rows that have their slice, a number common to those of a partition that one task is to write."""
+        divided = {name: math.ceil(size / ROWS_PER_SHARE) for name, size in sizes.items() if size > ROWS_PER_SHARE}
+        shares = F.lit(1)
+        for count in set(divided.values()):
+            alike = [name for name in divided if divided[name] == count]
+            shares = F.when(self.partition().isin(alike), count).otherwise(shares)
+        own_file = [SLICE] if self.buckets else []
+        return F.hash(self.partition(), F.pmod(F.xxhash64(key, SLICE), shares), *own_file)
+
+    def gather_resolved(
+        self, rows: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Leave one row for each value of ``on``, a key and its order, and gather those, all in one shuffle.
+
+        ``on`` must include the layout column, and ``resolve`` should also group by ``SHARE`` where rows have it.
+        Only if one value is repeated often enough to fill a task are the copies reduced in a step of their own.
+        """
+        (key, *order), sizes = on, self.sizes(rows)
+        slices = Slices.plan(rows, key, order, sizes.total())
+        if slices.flooded:
+            return self.gather(resolve(rows).withColumn(PART, self.partition()), slices)
+        shared = slices.assign(rows, key, order).withColumn(SHARE, self.share(key, sizes)).drop(SLICE)
+        return resolve(shared.repartition(SHARE)).drop(SHARE).withColumn(PART, self.partition())
+
     def order(self, rows: DataFrame) -> DataFrame:
         """Sort the rows of each task as they are to lie in its files."""
         return rows.sortWithinPartitions(PART, *self.sort) if self.column else rows

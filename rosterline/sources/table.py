@@ -36,7 +36,7 @@ from rosterline.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
-# Given the stored rows of some partitions: those that stay as they are, and those that are new or changed, if any.
+# Given the stored rows of some partitions: those that stay as they are, and any new or changed ones, gathered.
 Change = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
 
 # Each merge adds a file to the partitions it touches. Once they have this many small ones, the next fuses them.
@@ -157,8 +157,11 @@ class ParquetTable:
         Args:
             slices: those of the rows' hot keys, if known, which saves computing the rows for a sample.
         """
-        description = _Description(rows.schema, layout)
-        placed = layout.gather(rows.withColumn(PART, layout.partition()), slices)
+        self.replace_gathered(layout.gather(rows.withColumn(PART, layout.partition()), slices), layout)
+
+    def replace_gathered(self, placed: DataFrame, layout: Layout) -> None:
+        """:meth:`replace` for rows that the layout has already gathered."""
+        description = _Description(placed.drop(PART).schema, layout)
         if self.exists():
             self._settle()
             self._commit(placed, description)
@@ -232,7 +235,12 @@ class ParquetTable:
             raise ValueError(f"{self.path} can only be merged on columns that include its layout column")
         placed = source.withColumn(PART, layout.partition())
         touched = _partitions_of(on.withColumn(PART, layout.partition()))
-        self._rewrite(touched, lambda stored: _upsert(stored, placed, on, update_columns), source.schema)
+
+        def change(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            unmatched, merged = _upsert(stored, placed, on, update_columns)
+            return unmatched, layout.gather(merged)
+
+        self._rewrite(touched, change, source.schema)
 
     def merge_resolving(
         self, source: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame], note: str | None = None
@@ -241,21 +249,21 @@ class ParquetTable:
 
         It must leave one row for each value of ``on``. It sees the stored rows that the source contends with or,
         if the source is too large to broadcast, all in the partitions that it touches. As in :meth:`merge`, the
-        table takes on the source's schema. The source is read three times.
+        table takes on the source's schema. The source is read several times.
 
         Args:
             note: is committed together with the rows.
         """
-        placed = source.withColumn(PART, self._settle().layout.partition())
-        incoming = dict(placed.groupBy(PART).count().collect())
+        layout = self._settle().layout
+        incoming = layout.sizes(source)
 
         def change(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            if not may_broadcast(self.spark, sum(incoming.values())):
-                return stored.limit(0), resolve(stored.unionByName(placed))
+            if not may_broadcast(self.spark, incoming.total()):
+                return stored.limit(0), layout.gather_resolved(stored.drop(PART).unionByName(source), on, resolve)
             contended = F.broadcast(source.select(F.xxhash64(*on).alias("_contended")))
             same = F.xxhash64(*on) == F.col("_contended")
             others, rivals = (stored.join(contended, same, how) for how in ("left_anti", "left_semi"))
-            return others, resolve(rivals.unionByName(placed))
+            return others, layout.gather_resolved(rivals.drop(PART).unionByName(source), on, resolve)
 
         self._rewrite(list(incoming), change, source.schema, note=note)
 
@@ -266,9 +274,10 @@ class ParquetTable:
             slices: as in :meth:`replace`.
             deletes: false if every key is sure to have a row afterwards, which allows a cheaper write.
         """
-        placed = rows.withColumn(PART, self._settle().layout.partition())
-        touched = self._partitions_with(keys, placed)
-        self._rewrite(touched, lambda stored: (keys.others(stored), placed), rows.schema, deletes, slices)
+        layout = self._settle().layout
+        placed = rows.withColumn(PART, layout.partition())
+        touched, gathered = self._partitions_with(keys, placed), layout.gather(placed, slices)
+        self._rewrite(touched, lambda stored: (keys.others(stored), gathered), rows.schema, deletes)
 
     def delete_keys(self, keys: KeySet) -> None:
         """Delete all rows of the keys."""
@@ -326,7 +335,6 @@ class ParquetTable:
         change: Change,
         schema: StructType | None = None,
         deletes: bool = False,
-        slices: Slices | None = None,
         note: str | None = None,
     ) -> None:
         """Replace partitions by what ``change`` makes of their rows, and move the table to a new schema.
@@ -354,7 +362,7 @@ class ParquetTable:
         if changed is not None and self._is_fragmented():
             rows = old.layout.gather(rows.unionByName(changed))
         elif changed is not None:
-            rows = rows.unionByName(old.layout.gather(changed, slices))
+            rows = rows.unionByName(changed)
         self._commit(rows, replace(new, note=note), deletes)
 
     def _is_fragmented(self) -> bool:
