@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from rosterline.sources.scratch import Scratch
+
 # Fewer rows than this are never worth a task of their own.
 MIN_SLICE_ROWS_SETTING = "spark.rosterline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -26,6 +28,9 @@ HOT_KEY_SLICES = 2
 MAX_BROADCAST_KEYS_SETTING = "spark.rosterline.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
+# A Bloom filter that is fuller than this lets most rows through.
+_MAX_VALUES_PER_WORD = 40
+
 # Slices grow with the table so that there are never more than about this many cuts. That bounds
 # the sample, the list of cuts and everything that holds one row per slice.
 MAX_CUTS = 131_072
@@ -69,7 +74,11 @@ def rows_per_slice(spark: SparkSession, total_rows: int, small: bool = False) ->
 
 def may_broadcast(spark: SparkSession, key_count: int) -> bool:
     """Whether so many rows of ids and numbers are few enough to be sent to every executor."""
-    return key_count <= int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    return key_count <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
 
 
 @dataclass(frozen=True)
@@ -169,6 +178,40 @@ def join_by_key(
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def _bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit that the number's last six bits name is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
+def _bitmap(rows: DataFrame, word: Column, bits: Column) -> DataFrame:
+    """One row per word, with all the bits that the rows set in it."""
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def _probe(rows: DataFrame, bitmap: DataFrame, word: Column, bits: Column, how: str) -> DataFrame:
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
+def sieve(
+    rows: DataFrame, sought: DataFrame, on: Sequence[str], sought_count: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without moving them, into those that match no sought row on ``on`` and those that may.
+
+    The sought values are broadcast as hashes or, if they are too many, as a Bloom filter of as many words as may be
+    broadcast. The fuller that gets, the more rows are taken for possible matches, but a true one is never missed.
+    """
+    words, hashed = _broadcast_limit(rows.sparkSession), F.xxhash64(*on)
+    if sought_count <= words:
+        hashes, same = F.broadcast(sought.select(hashed.alias("_sought"))), hashed == F.col("_sought")
+        return rows.join(hashes, same, "left_anti"), rows.join(hashes, same, "left_semi")
+    if sought_count > _MAX_VALUES_PER_WORD * words:
+        return rows.limit(0), rows
+    word = F.shiftrightunsigned(hashed, 12) % words
+    bits = _bit(hashed).bitwiseOR(_bit(F.shiftright(hashed, 6)))
+    bitmap = scratch.keep(_bitmap(sought, word, bits))
+    return _probe(rows, bitmap, word, bits, "left_anti"), _probe(rows, bitmap, word, bits, "left_semi")
+
+
 class KeySet:
     """The entities that a job works on. They are counted once, and the count decides how each join is done.
 

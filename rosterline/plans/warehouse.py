@@ -196,8 +196,9 @@ class Warehouse:
         staged = self.staging.read()
         with Scratch(self.spark) as scratch:
             behind = KeySet(scratch.keep(changed_keys(staged, table.read(), self.log).select(key)))
+            # On its own, adding, dropping or widening a column rewrites no rows. With the merge it would cost a copy.
+            table.change_schema(mart.build(staged.limit(0), self.log).schema)
             if not behind.count:
-                table.change_schema(mart.build(staged.limit(0), self.log).schema)
                 return 0
             events = self.staging.read_keys(behind)
             rows, slices = mart.rows_of(scratch.keep(events) if mart.per_event else events, self.log, table.layout())

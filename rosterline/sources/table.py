@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterline.functions.time import MICROSECOND, moment
-from rosterline.operators.skew import KeySet, Slices, may_broadcast, parallelism
+from rosterline.operators.skew import KeySet, Slices, parallelism, sieve
 from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, Layout, bucket_count
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
@@ -247,8 +247,8 @@ class ParquetTable:
     ) -> None:
         """Merge where the source does not always win: ``resolve`` picks from stored and new rows together.
 
-        It must leave one row for each value of ``on``. It sees the stored rows that the source contends with or,
-        if the source is too large to broadcast, all in the partitions that it touches. As in :meth:`merge`, the
+        It must leave one row for each value of ``on``. It sees the stored rows that the source may contend with or,
+        if the source outnumbers them, all in the partitions that it touches. As in :meth:`merge`, the
         table takes on the source's schema. The source is read several times.
 
         Args:
@@ -258,14 +258,14 @@ class ParquetTable:
         incoming = layout.sizes(source)
 
         def change(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            if not may_broadcast(self.spark, incoming.total()):
-                return stored.limit(0), layout.gather_resolved(stored.drop(PART).unionByName(source), on, resolve)
-            contended = F.broadcast(source.select(F.xxhash64(*on).alias("_contended")))
-            same = F.xxhash64(*on) == F.col("_contended")
-            others, rivals = (stored.join(contended, same, how) for how in ("left_anti", "left_semi"))
+            if stored.count() <= incoming.total():
+                others, rivals = stored.limit(0), stored
+            else:
+                others, rivals = sieve(stored, source, on, incoming.total(), scratch)
             return others, layout.gather_resolved(rivals.drop(PART).unionByName(source), on, resolve)
 
-        self._rewrite(list(incoming), change, source.schema, note=note)
+        with Scratch(self.spark) as scratch:
+            self._rewrite(list(incoming), change, source.schema, note=note)
 
     def replace_keys(self, keys: KeySet, rows: DataFrame, slices: Slices | None = None, deletes: bool = True) -> None:
         """Replace all rows of the keys by ``rows``, which must hold no other keys.

@@ -5,7 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rosterline import Partitioning, Warehouse, refresh
+from rosterline import Partitioning, RawLog, Warehouse, refresh
+from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING
+from rosterline.operators.staging import winning_versions
+from rosterline.schemas import EMPLOYEES_V2
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
 from tests.support import at, event, frame, plan, rows, session_settings, stored_files
@@ -49,3 +52,26 @@ def test_a_large_partition_is_shared_by_several_tasks(spark, warehouse, monkeypa
         warehouse.merge_into_staging(frame(spark, LOG * 2))
     assert min(Counter(path.parent for path in stored_files(warehouse.staging.path)).values()) >= 3
     assert rows(warehouse.staging.read()) == Counter(LOG)
+
+
+def test_a_load_too_large_to_broadcast_leaves_most_stored_rows_out_of_the_shuffle(spark, warehouse):
+    corrections, contenders = [row._replace(name="Bea") for row in LOG[:20]], []
+
+    def resolve(versions):
+        contenders.append(versions.count())
+        return winning_versions(versions)
+
+    warehouse.merge_into_staging(frame(spark, LOG))
+    with session_settings(spark, {MAX_BROADCAST_KEYS_SETTING: "8"}):
+        warehouse.staging.merge_resolving(frame(spark, corrections), [warehouse.log.key, warehouse.log.time], resolve)
+    assert 40 <= sum(contenders) < 50
+    assert rows(warehouse.staging.read()) == Counter(corrections + LOG[20:])
+
+
+def test_a_merge_across_a_change_of_schema_saves_no_copy_of_the_history(spark, raw, warehouse, writes):
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw, until=at("2025-01-01"))
+    writes.clear()
+    refresh(Warehouse(spark, warehouse.location, EMPLOYEES_V2), RawLog(spark, raw.table.path, EMPLOYEES_V2))
+    assert [path for path, steps in writes if "lead(" in steps] == [f"{warehouse.history.path}/data"]
+    assert rows(warehouse.history.read(), *EMPLOYEES_V2.attributes) == {("Ada", None, None, None): len(LOG)}
