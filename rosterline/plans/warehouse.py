@@ -49,8 +49,13 @@ class Mart:
     def layout(self, log: ChangeLog, expected_bytes: int, buckets: int | None = None) -> Layout:
         return Layout.by_key(log.key, buckets or bucket_count(expected_bytes), self.row_key)
 
-    def rows_of(self, events: DataFrame, log: ChangeLog, layout: Layout) -> tuple[DataFrame, Slices | None]:
+    def rows_of(
+        self, events: DataFrame, log: ChangeLog, layout: Layout, scratch: Scratch
+    ) -> tuple[DataFrame, Slices | None]:
         """The mart's rows for these events, and the slices, if any, that build them where the layout writes them."""
+        if self.rows_can_vanish:
+            # The layout counts and samples such rows before it writes them.
+            return scratch.keep(self.build(events, log)), None
         if not self.per_event:
             return self.build(events, log), None
         sizes = layout.sizes(events)
@@ -179,8 +184,9 @@ class Warehouse:
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
         layout = mart.layout(self.log, self.staging.size(), self.partitioning.buckets)
-        rows, slices = mart.rows_of(self.staging.read(), self.log, layout)
-        self.marts[mart].replace(rows, layout, slices)
+        with Scratch(self.spark) as scratch:
+            rows, slices = mart.rows_of(self.staging.read(), self.log, layout, scratch)
+            self.marts[mart].replace(rows, layout, slices)
 
     def catch_up_mart(self, mart: Mart) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
@@ -201,7 +207,8 @@ class Warehouse:
             if not behind.count:
                 return 0
             events = self.staging.read_keys(behind)
-            rows, slices = mart.rows_of(scratch.keep(events) if mart.per_event else events, self.log, table.layout())
+            events = scratch.keep(events) if mart.per_event else events
+            rows, slices = mart.rows_of(events, self.log, table.layout(), scratch)
             table.replace_keys(behind, rows, slices, deletes=False)
         return behind.count
 
@@ -214,12 +221,13 @@ class Warehouse:
 
         def recompute_in(mart: Mart) -> None:
             if self.marts[mart].exists():
-                rows, slices = mart.rows_of(events, self.log, self.marts[mart].layout())
+                rows, slices = mart.rows_of(events, self.log, self.marts[mart].layout(), scratch)
                 self.marts[mart].replace_keys(keys, rows, slices, withdrawn or mart.rows_can_vanish)
             else:
                 self.rebuild_mart(mart)
 
-        self.for_each_mart(recompute_in)
+        with Scratch(self.spark) as scratch:
+            self.for_each_mart(recompute_in)
 
     def mend_marts(self) -> None:
         """Rebuild any mart that a stopped write left with gaps. Catching up by the progress column fills them too."""

@@ -9,6 +9,7 @@ from rosterline import Partitioning, RawLog, Warehouse, refresh
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING
 from rosterline.operators.staging import winning_versions
 from rosterline.schemas import EMPLOYEES_V2
+from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
 from tests.support import at, event, frame, plan, rows, session_settings, stored_files
@@ -75,3 +76,11 @@ def test_a_merge_across_a_change_of_schema_saves_no_copy_of_the_history(spark, r
     refresh(Warehouse(spark, warehouse.location, EMPLOYEES_V2), RawLog(spark, raw.table.path, EMPLOYEES_V2))
     assert [path for path, steps in writes if "lead(" in steps] == [f"{warehouse.history.path}/data"]
     assert rows(warehouse.history.read(), *EMPLOYEES_V2.attributes) == {("Ada", None, None, None): len(LOG)}
+
+
+def test_sessions_are_not_computed_again_to_lay_them_out(spark, tmp_path, writes):
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), marts=(EDIT_SESSIONS,))
+    warehouse.merge_into_staging(frame(spark, [event(1, "2024-01-01 09:00"), event(1, "2024-01-01 09:30")]))
+    warehouse.rebuild_mart(EDIT_SESSIONS)
+    assert "Window" not in writes[-1][1]
+    assert rows(warehouse.marts[EDIT_SESSIONS].read(), "event_count") == {(2,): 1}
