@@ -16,7 +16,7 @@ from rosterline.functions.text import canonical_name, label_id, one_slip_apart,
 from rosterline.functions.time import DAY, elapsed, real_time
 from rosterline.operators.hierarchy import walk_to_top
 from rosterline.operators.history import is_active
-from rosterline.operators.skew import join_by_key, parallelism
+from rosterline.operators.skew import join_by_key, parallelism, sieve
 from rosterline.operators.staging import keep_greatest
 from rosterline.schemas import EMPLOYEE, EVENT_TIME
 from rosterline.sources.scratch import Scratch
@@ -96,14 +96,20 @@ def _candidates(named: DataFrame, least_evidence: float, scratch: Scratch) -> Da
     clues, offers = scratch.keep(_clues(named, offers=True).union(_clues(named, offers=False))), F.col("offers")
     rule_weight = F.create_map(*(F.lit(item) for pair in RULE_WEIGHTS.items() for item in pair))[F.col("rule")]
     share = F.greatest(F.count_if(~offers) - 1, F.count_if(offers))
+    # Most clues are sought but offered by nobody, so they can form no pair and need not be counted.
+    offered = clues.where(offers)
+    _, answerable = sieve(clues, offered, ["clue"], offered.count(), scratch)
     telling = (
-        clues.select("clue", "rule", EMPLOYEE, "offers")
+        answerable.select("clue", "rule", EMPLOYEE, "offers")
+        .repartition("clue")
         .distinct()
         .groupBy("clue", "rule")
         .agg((rule_weight - F.log(share)).alias("worth"), (F.min(EMPLOYEE) < F.max(EMPLOYEE)).alias("is_shared"))
         .where(F.col("is_shared") & (F.col("worth") + SAME_PAY_WEIGHT >= least_evidence))
     )
-    clues = join_by_key(clues, scratch.keep(telling.select("clue", "worth")), "clue", "inner")
+    telling = scratch.keep(telling.select("clue", "worth"))
+    _, promising = sieve(clues, telling, ["clue"], telling.count(), scratch)
+    clues = join_by_key(promising, telling, "clue", "inner")
     earlier = clues.where(offers).select("clue", F.struct("at", EMPLOYEE, "hole", "pay").alias("earlier"))
     in_order = F.struct("earlier.at", f"earlier.{EMPLOYEE}") < F.struct("at", EMPLOYEE)
     days, is_rehire = elapsed("earlier.at", "at", DAY), F.col("rule") != "double_entry"

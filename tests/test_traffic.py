@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rosterline import Partitioning, RawLog, Warehouse, refresh
+from rosterline.learning.identity import link_ids
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING
 from rosterline.operators.staging import winning_versions
 from rosterline.schemas import EMPLOYEES_V2
@@ -84,3 +85,16 @@ def test_sessions_are_not_computed_again_to_lay_them_out(spark, tmp_path, writes
     warehouse.rebuild_mart(EDIT_SESSIONS)
     assert "Window" not in writes[-1][1]
     assert rows(warehouse.marts[EDIT_SESSIONS].read(), "event_count") == {(2,): 1}
+
+
+def test_clues_are_sifted_and_then_counted_in_one_shuffle(spark, writes):
+    log = [
+        event(1, "2020-01-01", "Ann Lee", "Sales", "10", "create"),
+        event(1, "2021-01-01", operation="delete"),
+        event(2, "2021-02-01", "Ann Lee", "Sales", "10", "create"),
+    ]
+    with session_settings(spark, {MAX_BROADCAST_KEYS_SETTING: "4"}):
+        assert rows(link_ids(frame(spark, log)), "earlier_id", "employee_id") == {(1, 2): 1}
+    (counting,) = [steps for _, steps in writes if "partial_min(employee_id" in steps]
+    _, shuffled = counting.split("Exchange hashpartitioning")
+    assert "LeftSemi" in shuffled
