@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegralType
 
 from rosterline.sources.scratch import Scratch
 
@@ -215,6 +215,8 @@ def sieve(
 class KeySet:
     """The entities that a job works on. They are counted once, and the count decides how each join is done.
 
+    Integer ids that are too many to broadcast are packed into words of 64 neighbours, which are often few enough.
+
     Args:
         values: a stored table with one column of distinct ids.
     """
@@ -223,13 +225,36 @@ class KeySet:
         self.values = values
         (self.column,) = values.columns
         self.count = values.count()
+        self._listed = may_broadcast(values.sparkSession, self.count)
+        self._packed = None
+        if not self._listed and self._has_integers(values):
+            packed = _bitmap(values, *self._place())
+            self._packed = packed if may_broadcast(values.sparkSession, packed.count()) else None
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether rows are picked where they lie, so that picking them again costs only a scan."""
+        return self._listed or self._packed is not None
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows of these entities."""
         if not self.count:
             return rows.limit(0)
-        return join_by_key(rows, self.values, self.column, "left_semi", self.count)
+        return self._join(rows, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other entities, and those without a key."""
-        return join_by_key(rows, self.values, self.column, "left_anti", self.count)
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._packed is not None and self._has_integers(rows):
+            return _probe(rows, self._packed, *self._place(), how)
+        return join_by_key(rows, self.values, self.column, how, self.count)
+
+    def _has_integers(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.column].dataType, IntegralType)
+
+    def _place(self) -> tuple[Column, Column]:
+        """The word and the bit that stand for an id, and for no other."""
+        number = F.col(self.column).cast("long")
+        return F.shiftright(number, 6), _bit(number)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from rosterline import Partitioning, RawLog, Warehouse, refresh
 from rosterline.learning.identity import link_ids
-from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING
+from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
 from rosterline.operators.staging import winning_versions
 from rosterline.schemas import EMPLOYEES_V2
 from rosterline.streaming.marts import EDIT_SESSIONS
@@ -98,3 +98,16 @@ def test_clues_are_sifted_and_then_counted_in_one_shuffle(spark, writes):
     (counting,) = [steps for _, steps in writes if "partial_min(employee_id" in steps]
     _, shuffled = counting.split("Exchange hashpartitioning")
     assert "LeftSemi" in shuffled
+
+
+@pytest.mark.parametrize("limit, shuffled", [(10, False), (2, True)])
+def test_ids_too_many_to_list_pick_exactly_their_rows_in_place_if_they_can_be_packed(spark, limit, shuffled):
+    chosen = [(key,) for key in (*range(-70, 70, 3), 2**63 - 1, -(2**63), 2**32)]
+    others = [(key,) for key in (*range(-69, 70, 3), 2**63 - 2, 2**32 + 2, None)]
+    table = frame(spark, (chosen + others) * 2, "id long")
+    settings = {MAX_BROADCAST_KEYS_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        keys = KeySet(frame(spark, [*chosen, (None,)], "id long"))
+        assert ("SortMergeJoin" in plan(keys.others(table))) == shuffled
+        assert rows(keys.matching(table)) == Counter(chosen * 2)
+        assert rows(keys.others(table)) == Counter(others * 2)
