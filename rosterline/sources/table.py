@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -204,7 +204,7 @@ class ParquetTable:
         incoming = f"{self.path}/incoming-{uuid.uuid4().hex}"
         self._files.make_temporary_folder(incoming)
         try:
-            rows.write.mode("append").parquet(incoming)
+            _writer(rows).mode("append").parquet(incoming)
             if batch is not None or not self.spark.read.schema(schema).parquet(incoming).isEmpty():
                 self._files.publish(incoming, f"{self._data}/{PART}={batch or uuid.uuid4().hex}")
         finally:
@@ -371,7 +371,8 @@ class ParquetTable:
 
     def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
-        description.layout.order(conform(rows, description.stored_schema)).write.mode("overwrite").parquet(self._redo)
+        ordered = description.layout.order(conform(rows, description.stored_schema))
+        _writer(ordered).mode("overwrite").parquet(self._redo)
         description = replace(description, write_id=uuid.uuid4().hex)
         self._write_new_file(self._redo_description_file, description.to_json())
         self._publish(description, deletes)
@@ -388,7 +389,7 @@ class ParquetTable:
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
         mode = "static" if whole_table else "dynamic"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self._data)
+        _writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self._data)
 
     def _write_new_file(self, path: str, text: str) -> None:
         self._files.write_text(f"{path}.draft", text)
@@ -423,6 +424,11 @@ class DerivedTable(ParquetTable):
         self._files.write_text(self._swapping_file, "")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Merges copy whole partitions again and again, so tables are compressed harder than Spark does by default."""
+    return rows.write.option("compression", "zstd")
+
+
 def _partitions_of(rows: DataFrame) -> list[str]:
     """The names of the partitions that hold the rows: one value per folder, whatever the number of rows."""
     return [row[PART] for row in rows.select(PART).distinct().collect()]

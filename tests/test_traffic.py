@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -111,3 +112,10 @@ def test_ids_too_many_to_list_pick_exactly_their_rows_in_place_if_they_can_be_pa
         assert ("SortMergeJoin" in plan(keys.others(table))) == shuffled
         assert rows(keys.matching(table)) == Counter(chosen * 2)
         assert rows(keys.others(table)) == Counter(others * 2)
+
+
+def test_built_and_merged_partitions_are_compressed_with_zstandard(spark, warehouse):
+    for load in (LOG, LOG[:1]):
+        warehouse.merge_into_staging(frame(spark, load))
+    files = stored_files(warehouse.staging.path)
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
