@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rosterline.functions.time import MICROSECOND, moment
 from rosterline.operators.skew import KeySet, Slices, parallelism, sieve
 from rosterline.sources.files import Files
-from rosterline.sources.layout import PART, Layout, bucket_count
+from rosterline.sources.layout import PART, ROWS_PER_SHARE, Layout, bucket_count
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
 from rosterline.sources.scratch import Scratch
 
@@ -170,9 +170,17 @@ class ParquetTable:
             self._write_new_file(self._description_file, description.to_json())
 
     def relayout(self, layout: Layout) -> None:
-        """Write the same rows in another layout, or just in fewer files. Nothing of the old one is left."""
+        """Write the same rows in another layout, or just in fewer files. Nothing of the old one is left.
+
+        If the layout stays the same, only partitions with files to fuse are shuffled. The others are copied.
+        """
         old = self._settle()
-        placed = layout.gather(self.read().withColumn(PART, layout.partition()))
+        if layout == old.layout and layout.column and layout.shuffle:
+            rows = self._scan()
+            scattered = F.col(PART).isin(_scattered_partitions(rows))
+            placed = rows.where(~scattered).unionByName(layout.gather(rows.where(scattered)))
+        else:
+            placed = layout.gather(self.read().withColumn(PART, layout.partition()))
         self._commit(placed, _Description(old.schema, layout, note=old.note))
 
     def grow_buckets(self) -> None:
@@ -434,6 +442,13 @@ def _partitions_of(rows: DataFrame) -> list[str]:
     return [row[PART] for row in rows.select(PART).distinct().collect()]
 
 
+def _scattered_partitions(stored: DataFrame) -> list[str]:
+    """The partitions that have more files than their rows call for."""
+    files = stored.groupBy(PART, "_metadata.file_path").count()
+    surplus = F.count("*") - F.ceil(F.sum("count") / ROWS_PER_SHARE)
+    return _partitions_of(files.groupBy(PART).agg(surplus.alias("surplus")).where("surplus > 0"))
+
+
 def _require_unique_keys(source: DataFrame, on: Sequence[str]) -> None:
     has_null = F.array_contains(F.array(*(F.col(name).isNull() for name in on)), True)
     offender = source.groupBy(*on).agg(F.count("*").alias("_rows")).where((F.col("_rows") > 1) | has_null).first()

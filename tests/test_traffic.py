@@ -119,3 +119,16 @@ def test_built_and_merged_partitions_are_compressed_with_zstandard(spark, wareho
         warehouse.merge_into_staging(frame(spark, load))
     files = stored_files(warehouse.staging.path)
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def test_compacting_shuffles_only_while_there_are_files_to_fuse(spark, warehouse, writes):
+    staging = warehouse.staging
+    for load in (LOG[1:], LOG[:1]):
+        warehouse.merge_into_staging(frame(spark, load))
+    for expected in ([1, 0], [0, 0]):
+        before = stored_files(staging.path)
+        writes.clear()
+        staging.relayout(staging.layout())
+        assert shuffles(writes, staging) == expected
+        assert len(stored_files(staging.path)) == len(stored_files(staging.path) - before) == 2
+    assert rows(staging.read()) == Counter(LOG)
