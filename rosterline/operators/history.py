@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from rosterline.functions.time import moment
+from rosterline.functions.time import MICROSECOND, moment, since_epoch
 from rosterline.operators.skew import Slices, position
 from rosterline.operators.staging import stage_events, usable_events
 from rosterline.operators.timeline import Timeline, following, last_known, overall_max
@@ -65,8 +66,11 @@ def build_current_state(staged: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFr
 
     This is an aggregation, not a window, so each task reduces its share of a hot key to one row.
     """
-    place = position([log.time])
-    return staged.groupBy(log.key).agg(
+    order, place = position([log.time]), F.col("_place")
+    if isinstance(staged.schema[log.time].dataType, TimestampNTZType):
+        # Each aggregate carries its place through the shuffle, and a number is a quarter of the struct's size.
+        order = F.coalesce(since_epoch(log.time, MICROSECOND), F.lit(2**63 - 1))
+    return staged.withColumn("_place", order).groupBy(log.key).agg(
         *(F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in log.attributes),
         F.max_by(log.time, place).alias("effective_as_of"),
         F.max_by(is_active(log), place).alias("is_active"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from rosterline import Partitioning, RawLog, Warehouse, refresh
 from rosterline.learning.identity import link_ids
+from rosterline.operators.history import build_current_state
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
 from rosterline.operators.staging import winning_versions
 from rosterline.schemas import EMPLOYEES_V2
@@ -132,3 +133,11 @@ def test_compacting_shuffles_only_while_there_are_files_to_fuse(spark, warehouse
         assert shuffles(writes, staging) == expected
         assert len(stored_files(staging.path)) == len(stored_files(staging.path) - before) == 2
     assert rows(staging.read()) == Counter(LOG)
+
+
+def test_the_current_state_orders_events_by_a_plain_number_with_unknown_times_last(spark):
+    times = ["1900-01-01", "2024-01-01", "2024-01-01 00:00:00.000001", "9999-12-31 23:59:59.999999", None]
+    log = [event(key, times[place], str(place)) for key in range(len(times)) for place in range(key + 1)]
+    current = build_current_state(frame(spark, log))
+    assert "struct(" not in plan(current, "extended")
+    assert rows(current, "employee_id", "full_name") == Counter((key, str(key)) for key in range(len(times)))
