@@ -11,7 +11,8 @@ from rosterline.learning.identity import link_ids
 from rosterline.operators.history import build_current_state
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
 from rosterline.operators.staging import winning_versions
-from rosterline.schemas import EMPLOYEES_V2
+from rosterline.plans.maintenance import backfill_periods
+from rosterline.schemas import EMPLOYEES_V2, IMPORTED_PERIODS
 from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
@@ -141,3 +142,11 @@ def test_the_current_state_orders_events_by_a_plain_number_with_unknown_times_la
     current = build_current_state(frame(spark, log))
     assert "struct(" not in plan(current, "extended")
     assert rows(current, "employee_id", "full_name") == Counter((key, str(key)) for key in range(len(times)))
+
+
+def test_a_backfill_returns_its_events_without_deriving_them_again(spark, raw, warehouse):
+    raw.create()
+    periods = frame(spark, [(1, "Ada", None, None, True, at("2020-01-01"), None)], IMPORTED_PERIODS)
+    events = backfill_periods(warehouse, raw, periods, "old", at("2025-01-01"))
+    assert "Exchange" not in plan(events)
+    assert rows(events) == {event(1, "2020-01-01", "Ada", operation="create")[:-1]: 1}
