@@ -207,7 +207,7 @@ class Warehouse:
             if not behind.count:
                 return 0
             events = self.staging.read_keys(behind)
-            events = scratch.keep(events) if mart.per_event else events
+            events = scratch.keep(events) if mart.per_event and not behind.is_broadcast else events
             rows, slices = mart.rows_of(events, self.log, table.layout(), scratch)
             table.replace_keys(behind, rows, slices, deletes=False)
         return behind.count

@@ -48,8 +48,10 @@ def _update_models(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> No
             warehouse.spark, lambda: KeySet(scratch.keep(changed)), lambda: warehouse.merge_into_staging(raw)
         )
         events = warehouse.staging.read_keys(keys)
-        # An aggregation is better off reading just its own columns from staging.
-        warehouse.recompute(keys, scratch.keep(events) if any(mart.per_event for mart in warehouse.marts) else events)
+        # A copy pays only if picking the events takes a shuffle and a mart reads them more than once.
+        if not keys.is_broadcast and any(mart.per_event for mart in warehouse.marts):
+            events = scratch.keep(events)
+        warehouse.recompute(keys, events)
     else:
         warehouse.merge_into_staging(raw)
         warehouse.for_each_mart(warehouse.rebuild_mart)

@@ -150,3 +150,12 @@ def test_a_backfill_returns_its_events_without_deriving_them_again(spark, raw, w
     events = backfill_periods(warehouse, raw, periods, "old", at("2025-01-01"))
     assert "Exchange" not in plan(events)
     assert rows(events) == {event(1, "2020-01-01", "Ada", operation="create")[:-1]: 1}
+
+
+def test_a_merge_into_the_history_makes_no_copy_of_the_staged_events(spark, raw, warehouse, writes):
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw, until=at("2025-01-01"))
+    writes.clear()
+    refresh(warehouse, raw)
+    assert not [path for path, steps in writes if "full_name" in steps and not path.startswith(warehouse.location)]
+    assert_warehouse_holds(warehouse, LOG)
