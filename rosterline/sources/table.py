@@ -367,6 +367,7 @@ class ParquetTable:
             new = _Description(schema, old.layout, [*old.retired, *difference.dropped], sorted(partitions))
             stored = stored.where(F.col(PART).isin(partitions))
         rows, changed = change(conform(stored, new.stored_schema))
+        deletes = deletes and not set(partitions) <= set(_partitions_of(rows))
         if changed is not None and self._is_fragmented():
             rows = old.layout.gather(rows.unionByName(changed))
         elif changed is not None:
@@ -409,7 +410,8 @@ class DerivedTable(ParquetTable):
 
     Spark writes the new partitions aside and then swaps them in one by one. A stop leaves each either old or new,
     and repeating the merge completes it. Only a stop in the instant of a swap can leave one missing, which
-    :meth:`has_gaps` tells the owner. Deletions and changes of schema still go through a saved copy.
+    :meth:`has_gaps` tells the owner. Changes of schema, and deletions that may empty a partition, still go through
+    a saved copy.
     """
 
     @property

@@ -159,3 +159,15 @@ def test_a_merge_into_the_history_makes_no_copy_of_the_staged_events(spark, raw,
     refresh(warehouse, raw)
     assert not [path for path, steps in writes if "full_name" in steps and not path.startswith(warehouse.location)]
     assert_warehouse_holds(warehouse, LOG)
+
+
+def test_a_deletion_that_empties_no_bucket_writes_a_mart_once(spark, raw, tmp_path, writes):
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), partitioning=Partitioning(buckets=2))
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw)
+    writes.clear()
+    warehouse.history.delete_keys(KeySet(spark.range(10).toDF("employee_id")))
+    assert shuffles(writes, warehouse.history) == [0]
+    assert rows(warehouse.history.read(), "employee_id") == {(key,): 2 for key in range(10, 60)}
+    warehouse.history.delete_keys(KeySet(spark.range(59).toDF("employee_id")))
+    assert rows(warehouse.history.read(), "employee_id") == {(59,): 2}
