@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rosterline import Partitioning, RawLog, Warehouse, refresh
+from rosterline import Partitioning, RawLog, Warehouse, refresh, run
 from rosterline.learning.identity import link_ids
 from rosterline.operators.history import build_current_state
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
@@ -35,8 +35,9 @@ def writes(monkeypatch):
 
 
 def shuffles(writes, table):
-    """The number of shuffles in each write to a table."""
-    return [steps.count("Exchange hashpartitioning") for path, steps in writes if path.startswith(table.path)]
+    """The number of shuffles of rows in each write to a table. Packing a list of ids into a bitmap moves no rows."""
+    plans = [steps for path, steps in writes if path.startswith(table.path)]
+    return [steps.count("Exchange hashpartitioning") - steps.count("partial_bit_or") for steps in plans]
 
 
 @pytest.mark.parametrize("by_key", [False, True])
@@ -171,3 +172,17 @@ def test_a_deletion_that_empties_no_bucket_writes_a_mart_once(spark, raw, tmp_pa
     assert rows(warehouse.history.read(), "employee_id") == {(key,): 2 for key in range(10, 60)}
     warehouse.history.delete_keys(KeySet(spark.range(59).toDF("employee_id")))
     assert rows(warehouse.history.read(), "employee_id") == {(59,): 2}
+
+
+@pytest.fixture
+def ids_too_many_to_list(spark):
+    with session_settings(spark, {MAX_BROADCAST_KEYS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_views_follow_a_run_that_shuffles_only_the_changed_periods(spark, raw, warehouse, writes, ids_too_many_to_list):
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw, until=at("2025-01-01"))
+    run(spark, raw.table.path, warehouse.location)
+    assert shuffles(writes, warehouse.history) == [1, 1]
+    assert rows(spark.table("history"), "employee_id", "valid_from") == Counter((row.key, row.time) for row in LOG)
