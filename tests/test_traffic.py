@@ -11,7 +11,7 @@ from rosterline.learning.identity import link_ids
 from rosterline.operators.history import build_current_state
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
 from rosterline.operators.staging import winning_versions
-from rosterline.plans.maintenance import backfill_periods
+from rosterline.plans.maintenance import backfill_periods, load_late_events
 from rosterline.schemas import EMPLOYEES_V2, IMPORTED_PERIODS
 from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import odd_data
@@ -186,3 +186,13 @@ def test_views_follow_a_run_that_shuffles_only_the_changed_periods(spark, raw, w
     run(spark, raw.table.path, warehouse.location)
     assert shuffles(writes, warehouse.history) == [1, 1]
     assert rows(spark.table("history"), "employee_id", "valid_from") == Counter((row.key, row.time) for row in LOG)
+
+
+def test_late_events_of_many_employees_shuffle_no_others(spark, raw, warehouse, writes, ids_too_many_to_list):
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw)
+    writes.clear()
+    late = frame(spark, [event(key, "2024-01-15") for key in range(10)], raw.log.batch_schema)
+    repairs = load_late_events(warehouse, raw, late, at("2025-03-01"))
+    assert (shuffles(writes, warehouse.staging), shuffles(writes, warehouse.history)) == ([1, 0], [1])
+    assert rows(repairs, "change_type") == {("inserted",): 10, ("updated",): 10}
