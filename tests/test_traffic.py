@@ -11,7 +11,7 @@ from rosterline.learning.identity import link_ids
 from rosterline.operators.history import build_current_state
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
 from rosterline.operators.staging import winning_versions
-from rosterline.plans.maintenance import backfill_periods, load_late_events
+from rosterline.plans.maintenance import backfill_periods, load_late_events, purge_leavers
 from rosterline.schemas import EMPLOYEES_V2, IMPORTED_PERIODS
 from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import odd_data
@@ -196,3 +196,13 @@ def test_late_events_of_many_employees_shuffle_no_others(spark, raw, warehouse,
     repairs = load_late_events(warehouse, raw, late, at("2025-03-01"))
     assert (shuffles(writes, warehouse.staging), shuffles(writes, warehouse.history)) == ([1, 0], [1])
     assert rows(repairs, "change_type") == {("inserted",): 10, ("updated",): 10}
+
+
+def test_many_leavers_are_erased_without_shuffling_any_table(spark, raw, warehouse, writes, ids_too_many_to_list):
+    raw.create(frame(spark, [*LOG, *(event(key, "2024-03-01", operation="delete") for key in range(10))]))
+    refresh(warehouse, raw)
+    writes.clear()
+    assert purge_leavers(warehouse, raw, at("2024-04-01")) == 10
+    for table in (raw.table, warehouse.staging, *warehouse.marts.values()):
+        assert set(shuffles(writes, table)) == {0}
+    assert_warehouse_holds(warehouse, LOG[20:])
