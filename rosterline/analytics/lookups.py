@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rosterline.operators.asof import asof_join
 from rosterline.operators.history import valid_at
-from rosterline.operators.skew import KeySet, Slices
+from rosterline.operators.skew import KeySet, Slices, sieve
 from rosterline.operators.timeline import Timeline, previous
 from rosterline.schemas import EMPLOYEE, EMPLOYEES
 from rosterline.sources.scratch import Scratch
@@ -61,6 +62,9 @@ def bearers(current: DataFrame, names: DataFrame | str) -> DataFrame:
     """
     if isinstance(names, str):
         return current.where(F.col("full_name") == names).select(EMPLOYEE)
+    # Only as plain text are equal names sure to have equal hashes.
+    if current.schema["full_name"].dataType == names.schema["full_name"].dataType == StringType():
+        _, current = sieve(current, names, ["full_name"], names.count())
     return current.join(names, "full_name", "left_semi").select(EMPLOYEE)
 
 

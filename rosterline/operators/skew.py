@@ -21,6 +21,9 @@ from rosterline.sources.scratch import Scratch
 MIN_SLICE_ROWS_SETTING = "spark.rosterline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
+# However few partitions the session shuffles into, a task can sort a few slices of this size in memory.
+MAX_SLICE_ROWS = 250_000
+
 # Slicing costs a second pass over a key's rows, which pays only if they fill more than this many slices.
 HOT_KEY_SLICES = 2
 
@@ -65,11 +68,14 @@ def parallelism(spark: SparkSession) -> int:
 def rows_per_slice(spark: SparkSession, total_rows: int, small: bool = False) -> int:
     """Half of what an evenly loaded shuffle partition would hold, but no less than the configured least.
 
+    It grows past ``MAX_SLICE_ROWS`` only as far as ``MAX_CUTS`` demands.
+
     Args:
         small: stay at that least for as long as ``MAX_CUTS`` allows, whatever the number of partitions.
     """
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(least, total_rows // (MAX_CUTS if small else min(2 * parallelism(spark), MAX_CUTS)), 1)
+    wanted = least if small else min(total_rows // (2 * parallelism(spark)), MAX_SLICE_ROWS)
+    return max(least, wanted, total_rows // MAX_CUTS, 1)
 
 
 def may_broadcast(spark: SparkSession, key_count: int) -> bool:
@@ -81,6 +87,24 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
 
 
+@dataclass(frozen=True)
+class Share:
+    """Which rows one task is to compute and write.
+
+    Attributes:
+        number: common to the rows that belong together.
+        tasks: if given, numbers lie below it and each has a task to itself. Otherwise several may fall to one task.
+    """
+
+    number: Column
+    tasks: int | None = None
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add ``SHARE`` to rows that have their slice, and shuffle them by it."""
+        numbered = rows.withColumn(SHARE, self.number)
+        return numbered.repartitionById(self.tasks, SHARE) if self.tasks else numbered.repartition(SHARE)
+
+
 @dataclass(frozen=True)
 class Slices:
     """The points at which the ordered rows of hot keys are cut into slices of about equal size.
@@ -96,7 +120,7 @@ class Slices:
     hot_keys: tuple[Any, ...] = ()
     cuts: tuple[str, ...] = ()
     cut_type: DataType | None = None
-    share: Column | None = None
+    share: Share | None = None
 
     @classmethod
     def plan(
@@ -193,12 +217,15 @@ def _probe(rows: DataFrame, bitmap: DataFrame, word: Column, bits: Column, how:
 
 
 def sieve(
-    rows: DataFrame, sought: DataFrame, on: Sequence[str], sought_count: int, scratch: Scratch
+    rows: DataFrame, sought: DataFrame, on: Sequence[str], sought_count: int, scratch: Scratch | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows, without moving them, into those that match no sought row on ``on`` and those that may.
 
     The sought values are broadcast as hashes or, if they are too many, as a Bloom filter of as many words as may be
     broadcast. The fuller that gets, the more rows are taken for possible matches, but a true one is never missed.
+
+    Args:
+        scratch: where to keep that filter. Without it, the filter is computed whenever the rows are read.
     """
     words, hashed = _broadcast_limit(rows.sparkSession), F.xxhash64(*on)
     if sought_count <= words:
@@ -208,7 +235,8 @@ def sieve(
         return rows.limit(0), rows
     word = F.shiftrightunsigned(hashed, 12) % words
     bits = _bit(hashed).bitwiseOR(_bit(F.shiftright(hashed, 6)))
-    bitmap = scratch.keep(_bitmap(sought, word, bits))
+    bitmap = _bitmap(sought, word, bits)
+    bitmap = scratch.keep(bitmap) if scratch else bitmap
     return _probe(rows, bitmap, word, bits, "left_anti"), _probe(rows, bitmap, word, bits, "left_semi")
 
 
@@ -218,7 +246,7 @@ class KeySet:
     Integer ids that are too many to broadcast are packed into words of 64 neighbours, which are often few enough.
 
     Args:
-        values: a stored table with one column of distinct ids.
+        values: a stored table, or a cheap view of one, with one column of distinct ids.
     """
 
     def __init__(self, values: DataFrame) -> None:

@@ -201,7 +201,7 @@ class Timeline:
     def _shared_out(self) -> DataFrame:
         if self._slices.share is None or SHARE in self._sliced.columns:
             return self._sliced
-        return self._sliced.withColumn(SHARE, self._slices.share).repartition(SHARE)
+        return self._slices.share.deal(self._sliced)
 
     def _window(self, *tie_breakers: Column) -> WindowSpec:
         group = [self._key, SLICE] if self._slices.hot_keys else [self._key]

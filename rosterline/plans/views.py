@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterline.analytics import lookups
 from rosterline.operators.history import forward_fill, is_active
-from rosterline.operators.skew import Slices
+from rosterline.operators.skew import KeySet, Slices
 from rosterline.plans.warehouse import Warehouse
 from rosterline.schemas import ARRIVAL, EMPLOYEE, PROGRESS
 
@@ -87,7 +87,7 @@ def _business_views(history: DataFrame, current: DataFrame, warehouse: Warehouse
     }
     if asked is None:
         return views
-    named = history.join(lookups.bearers(current, asked.names), EMPLOYEE, "left_semi")
+    named = KeySet(lookups.bearers(current, asked.names)).matching(history)
     return views | {
         "active_employee_lookup": lookups.active_employee(current, asked.employee_id, attributes),
         "salary_history_by_name": lookups.salary_history(named, attributes, slices),

@@ -59,7 +59,8 @@ class Mart:
         if not self.per_event:
             return self.build(events, log), None
         sizes = layout.sizes(events)
-        slices = replace(Slices.plan(events, log.key, [log.time], sizes.total()), share=layout.share(log.key, sizes))
+        slices = Slices.plan(events, log.key, [log.time], sizes.total())
+        slices = replace(slices, share=layout.share(log.key, sizes, slices))
         return self.build(events, log, slices), slices
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import zlib
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.time import moment
-from rosterline.operators.skew import SHARE, SLICE, Slices
+from rosterline.operators.skew import SHARE, SLICE, Share, Slices
 
 # The partition column of every table. It is part of the folder names only; readers never see it.
 PART = "part"
@@ -93,15 +95,23 @@ class Layout:
         """How many of the rows belong in each partition."""
         return Counter(dict(rows.groupBy(self.partition()).count().collect()))
 
-    def share(self, key: str, sizes: Mapping[str, int]) -> Column:
-        """For rows that have their slice, a number common to those of a partition that one task is to write."""
-        divided = {name: math.ceil(size / ROWS_PER_SHARE) for name, size in sizes.items() if size > ROWS_PER_SHARE}
-        shares = F.lit(1)
-        for count in set(divided.values()):
-            alike = [name for name in divided if divided[name] == count]
-            shares = F.when(self.partition().isin(alike), count).otherwise(shares)
-        own_file = [SLICE] if self.buckets else []
-        return F.hash(self.partition(), F.pmod(F.xxhash64(key, SLICE), shares), *own_file)
+    def share(self, key: str, sizes: Mapping[str, int], slices: Slices) -> Share:
+        """For rows that have their slice, which of a partition's rows one task is to write.
+
+        Unless all rows would fit in one task, the shares are numbered through. Hashing would put several full ones
+        in the same task, the more the larger the table, and that task would have to sort them on disk.
+        """
+        if sum(sizes.values()) <= ROWS_PER_SHARE:
+            return Share(F.hash(self.partition(), *[SLICE] * bool(self.buckets)))
+        spans, tasks = {}, 0
+        for name in sorted(sizes):
+            count = math.ceil(sizes[name] / ROWS_PER_SHARE)
+            spans[name], tasks = (tasks, count), tasks + count
+        span = _look_up(spans, self.partition())
+        number = span[0] + F.pmod(F.xxhash64(key, SLICE), span[1]).cast("int")
+        if not self.buckets:
+            return Share(number, tasks)
+        return Share(F.when(F.col(SLICE) > 0, tasks - 1 + F.col(SLICE)).otherwise(number), tasks + len(slices.cuts))
 
     def gather_resolved(
         self, rows: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
@@ -115,8 +125,8 @@ class Layout:
         slices = Slices.plan(rows, key, order, sizes.total())
         if slices.flooded:
             return self.gather(resolve(rows).withColumn(PART, self.partition()), slices)
-        shared = slices.assign(rows, key, order).withColumn(SHARE, self.share(key, sizes)).drop(SLICE)
-        return resolve(shared.repartition(SHARE)).drop(SHARE).withColumn(PART, self.partition())
+        shared = self.share(key, sizes, slices).deal(slices.assign(rows, key, order)).drop(SLICE)
+        return resolve(shared).drop(SHARE).withColumn(PART, self.partition())
 
     def order(self, rows: DataFrame) -> DataFrame:
         """Sort the rows of each task as they are to lie in its files."""
@@ -131,3 +141,12 @@ class Layout:
         if latest is not None:
             possible &= period <= self.partition(moment(latest))
         return possible
+
+
+def _look_up(numbers: Mapping[str, Sequence[int]], name: Column) -> Column:
+    """The numbers listed under a name. Spark searches a map entry by entry, so a checksum picks a short one."""
+    maps = [{} for _ in numbers]
+    for listed, values in numbers.items():
+        maps[zlib.crc32(listed.encode()) % len(maps)][listed] = values
+    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string, array<int>>>")
+    return constant[(F.crc32(name.cast("binary")) % len(maps)).cast("int")][name]

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rosterline import Partitioning, RawLog, Warehouse, refresh, run
+from rosterline import Partitioning, Questions, RawLog, Warehouse, refresh, run
 from rosterline.learning.identity import link_ids
 from rosterline.operators.history import build_current_state
-from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet
+from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet, rows_per_slice
 from rosterline.operators.staging import winning_versions
 from rosterline.plans.maintenance import backfill_periods, load_late_events, purge_leavers
 from rosterline.schemas import EMPLOYEES_V2, IMPORTED_PERIODS
@@ -206,3 +206,37 @@ def test_many_leavers_are_erased_without_shuffling_any_table(spark, raw, warehou
     for table in (raw.table, warehouse.staging, *warehouse.marts.values()):
         assert set(shuffles(writes, table)) == {0}
     assert_warehouse_holds(warehouse, LOG[20:])
+
+
+def test_no_task_is_dealt_several_shares_of_a_large_table(spark, raw, tmp_path, writes, monkeypatch, as_if_large):
+    monkeypatch.setattr("rosterline.sources.layout.ROWS_PER_SHARE", 40)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), partitioning=Partitioning("year", 3))
+    log = odd_data.events(42, 300)
+    raw.create(frame(spark, log))
+    refresh(warehouse, raw)
+    for table in (warehouse.staging, warehouse.history):
+        files = stored_files(table.path)
+        tasks = {path.name.split("-")[1] for path in files}
+        assert len(tasks) == len(files) > len({path.parent for path in files})
+    plans = [steps for path, steps in writes if path.startswith((warehouse.staging.path, warehouse.history.path))]
+    assert [steps.partition("BroadcastExchange")[0].count("Exchange") for steps in plans] == [1, 1]
+    assert_warehouse_holds(warehouse, log)
+
+
+def test_slices_of_a_hot_key_stop_growing_with_the_table(spark):
+    assert rows_per_slice(spark, 10**8) == rows_per_slice(spark, 10**10)
+
+
+@pytest.mark.parametrize("limit", [100, 2])
+def test_views_by_name_shuffle_only_the_periods_of_the_bearers(spark, raw, warehouse, limit):
+    raw.create(frame(spark, [row._replace(name=f"name {row.key // 2}") for row in LOG]))
+    names = frame(spark, [("name 0",), ("name 1",), ("name 1",), ("nobody",), (None,)], "full_name string")
+    settings = {MAX_BROADCAST_KEYS_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        asked = Questions(1, names, at("2024-03-01"), at("2024-03-01"))
+        run(spark, raw.table.path, warehouse.location, questions=asked)
+        for name, periods in {"salary_history_by_name": 2, "first_state_by_name": 1}.items():
+            view = spark.table(name)
+            assert "SortMergeJoin [employee_id" not in plan(view)
+            assert all(warehouse.location in path for path in view.inputFiles())
+            assert rows(view, "employee_id") == {(key,): periods for key in range(4)}
