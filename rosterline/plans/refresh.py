@@ -37,18 +37,22 @@ class RunReport:
     tests: Verdict
 
 
-def update_staging(warehouse: Warehouse, raw: RawLog, until: datetime | None = None) -> None:
-    """Stage the rows that arrived after staging's watermark, however old their business time."""
+def update_staging(warehouse: Warehouse, raw: RawLog, until: datetime | None = None) -> datetime | None:
+    """Stage the rows that arrived after staging's watermark, however old their business time.
+
+    Returns that watermark, or None if the log was staged from its beginning.
+    """
     if not (warehouse.staging.exists() and warehouse.quarantine.exists()):
         warehouse.rebuild_staging(raw.read(until=until), raw.size())
-        return
+        return None
     watermark = warehouse.watermark()
     logger.info("staging the rows that arrived after %s", watermark)
     new = raw.read(after=watermark, until=until)
     latest = new.where(is_usable(warehouse.log)).agg(F.max(warehouse.log.arrival))
-    (watermark,), _ = side_by_side(warehouse.spark, latest.first, lambda: warehouse.quarantine_new_loads(new))
+    (reached,), _ = side_by_side(warehouse.spark, latest.first, lambda: warehouse.quarantine_new_loads(new))
     # The merge moves the watermark, so it comes last: a run that stops earlier is offered the same rows again.
-    warehouse.merge_into_staging(new, watermark)
+    warehouse.merge_into_staging(new, reached)
+    return watermark
 
 
 def refresh(
@@ -68,8 +72,9 @@ def refresh(
     if mode == "full":
         warehouse.rebuild_staging(raw.read(until=until), raw.size())
         return warehouse.for_each_mart(warehouse.rebuild_mart)
-    update_staging(warehouse, raw, until)
-    return warehouse.for_each_mart(warehouse.catch_up_mart)
+    current = warehouse.current_marts()
+    watermark = update_staging(warehouse, raw, until)
+    return warehouse.for_each_mart(lambda mart: warehouse.catch_up_mart(mart, watermark if mart in current else None))
 
 
 def check(warehouse: Warehouse, models: Sequence[str] | None = None, suite: Suite | None = None) -> Verdict:

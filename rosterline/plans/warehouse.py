@@ -185,32 +185,45 @@ class Warehouse:
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart by what all of staging gives."""
         layout = mart.layout(self.log, self.staging.size(), self.partitioning.buckets)
+        version = self.staging.version()
         with Scratch(self.spark) as scratch:
             rows, slices = mart.rows_of(self.staging.read(), self.log, layout, scratch)
             self.marts[mart].replace(rows, layout, slices)
+        self.marts[mart].mark_current(version)
 
-    def catch_up_mart(self, mart: Mart) -> int | None:
+    def current_marts(self) -> set[Mart]:
+        """The marts that have been built or have caught up since staging, or anything else in them, last changed."""
+        if not self.staging.exists():
+            return set()
+        version = self.staging.version()
+        return {mart for mart, table in self.marts.items() if table.is_current(version)}
+
+    def catch_up_mart(self, mart: Mart, after: datetime | None = None) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
 
         They are recomputed from all their events, which is how a late event repairs old periods. Each of their
         stored rows then has a new one with the same key, so the merge need only look at whose a row is.
         Returns their number, or None if the mart had to be built in full.
+
+        Args:
+            after: a time up to which the mart is known to have every arrival. Only later ones are then compared
+                with its progress, which spares a shuffle of all of staging's keys.
         """
         table, key = self.marts[mart], self.log.key
         if not table.exists() or mart.rows_can_vanish:
             self.rebuild_mart(mart)
             return None
-        staged = self.staging.read()
+        version, staged = self.staging.version(), arrived(self.staging.read(), after, log=self.log)
         with Scratch(self.spark) as scratch:
             behind = KeySet(scratch.keep(changed_keys(staged, table.read(), self.log).select(key)))
             # On its own, adding, dropping or widening a column rewrites no rows. With the merge it would cost a copy.
             table.change_schema(mart.build(staged.limit(0), self.log).schema)
-            if not behind.count:
-                return 0
-            events = self.staging.read_keys(behind)
-            events = scratch.keep(events) if mart.per_event and not behind.is_broadcast else events
-            rows, slices = mart.rows_of(events, self.log, table.layout(), scratch)
-            table.replace_keys(behind, rows, slices, deletes=False)
+            if behind.count:
+                events = self.staging.read_keys(behind)
+                events = scratch.keep(events) if mart.per_event and not behind.is_broadcast else events
+                rows, slices = mart.rows_of(events, self.log, table.layout(), scratch)
+                table.replace_keys(behind, rows, slices, deletes=False)
+        table.mark_current(version)
         return behind.count
 
     def recompute(self, keys: KeySet, events: DataFrame, withdrawn: bool = False) -> None:

@@ -104,6 +104,10 @@ class ParquetTable:
         """What was committed with the last merge; None if the rows have been changed in any other way since."""
         return self._describe()[0].note
 
+    def version(self) -> str:
+        """Tells this state of the table from earlier ones, by its last write and its files."""
+        return f"{self._describe()[0].write_id} {self._files.exists(self._data) and self._files.census(self._data)}"
+
     def has_batch(self, batch: str, prefix: str = "") -> bool:
         """Whether a batch was appended under this name, or under it and a prefix given as a glob pattern."""
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
@@ -161,7 +165,7 @@ class ParquetTable:
 
     def replace_gathered(self, placed: DataFrame, layout: Layout) -> None:
         """:meth:`replace` for rows that the layout has already gathered."""
-        description = _Description(placed.drop(PART).schema, layout)
+        description = _Description(placed.drop(PART).schema, layout, write_id=uuid.uuid4().hex)
         if self.exists():
             self._settle()
             self._commit(placed, description)
@@ -376,7 +380,9 @@ class ParquetTable:
 
     def _is_fragmented(self) -> bool:
         partitions, files, size = self._files.census(self._data)
-        return files > _SMALL_FILES_PER_PARTITION * partitions + size // _SMALL_FILE_BYTES + parallelism(self.spark)
+        surplus = files - _SMALL_FILES_PER_PARTITION * partitions - size // _SMALL_FILE_BYTES - parallelism(self.spark)
+        # A file that holds a full share needs no fusing, however well it compresses.
+        return surplus > 0 and surplus > self._scan().count() // ROWS_PER_SHARE
 
     def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
@@ -418,11 +424,25 @@ class DerivedTable(ParquetTable):
     def _swapping_file(self) -> str:
         return f"{self.path}/swapping.txt"
 
+    @property
+    def _versions_file(self) -> str:
+        return f"{self.path}/versions.txt"
+
+    def mark_current(self, source_version: str) -> None:
+        """Record that the table lacks nothing of this version of the one that it is computed from."""
+        if not self.is_current(source_version):
+            self._files.write_text(self._versions_file, f"{source_version}\n{self.version()}")
+
+    def is_current(self, source_version: str) -> bool:
+        """Whether that was recorded, and the table has not been touched since."""
+        return self.exists() and self._files.read_text(self._versions_file) == f"{source_version}\n{self.version()}"
+
     def has_gaps(self) -> bool:
         names = (self._files.read_text(self._swapping_file) or "").split()
         return not all(self._files.exists(f"{self._data}/{PART}={name}") for name in names)
 
     def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
+        self._files.write_text(self._versions_file, "")
         is_merge = description.rewritten and not deletes and not SchemaChange.between(self.schema(), description.schema)
         # The copy that a recovery has left behind goes when the next one takes its place.
         if is_merge and not self._files.exists(self._redo):

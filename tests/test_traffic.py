@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from rosterline import Partitioning, Questions, RawLog, Warehouse, refresh, run
 from rosterline.learning.identity import link_ids
-from rosterline.operators.history import build_current_state
+from rosterline.operators.history import build_current_state, changed_keys
 from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet, rows_per_slice
 from rosterline.operators.staging import winning_versions
 from rosterline.plans.maintenance import backfill_periods, load_late_events, purge_leavers
@@ -240,3 +240,44 @@ def test_views_by_name_shuffle_only_the_periods_of_the_bearers(spark, raw, wareh
             assert "SortMergeJoin [employee_id" not in plan(view)
             assert all(warehouse.location in path for path in view.inputFiles())
             assert rows(view, "employee_id") == {(key,): periods for key in range(4)}
+
+
+def test_only_late_events_are_compared_with_marts_that_were_current(spark, raw, warehouse, monkeypatch):
+    compared = []
+
+    def counted(staged, mart, log):
+        compared.append(staged.count())
+        return changed_keys(staged, mart, log)
+
+    monkeypatch.setattr("rosterline.plans.warehouse.changed_keys", counted)
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw)
+    late = [event(key, "2024-01-15", "Bea", arrival="2025-03-01") for key in (1, 2, 99)]
+    load_late_events(warehouse, raw, frame(spark, late, raw.log.batch_schema), at("2025-03-01"))
+    refresh(warehouse, raw)
+    assert compared == [3, 3, 0, 0]
+    assert_warehouse_holds(warehouse, LOG + late)
+
+
+def test_older_arrivals_are_compared_again_once_a_table_has_changed_outside_a_run(spark, raw, warehouse):
+    raw.create(frame(spark, LOG))
+    refresh(warehouse, raw)
+    warehouse.history.delete_keys(KeySet(spark.range(2).toDF("employee_id")))
+    assert refresh(warehouse, raw) == {"history": 2, "current_state": 0}
+    early = event(99, "2024-01-01", arrival="2024-06-01")
+    warehouse.merge_into_staging(frame(spark, [early]))
+    assert refresh(warehouse, raw) == {"history": 1, "current_state": 1}
+    assert_warehouse_holds(warehouse, [*LOG, early])
+
+
+def test_a_late_event_does_not_shuffle_a_table_for_having_many_full_files(spark, warehouse, monkeypatch):
+    for module in ("layout", "table"):
+        monkeypatch.setattr(f"rosterline.sources.{module}.ROWS_PER_SHARE", 10)
+    monkeypatch.setattr("rosterline.sources.table._SMALL_FILES_PER_PARTITION", 1)
+    monkeypatch.setattr("rosterline.sources.table.parallelism", lambda _: 1)
+    late = event(1, "2024-01-15", arrival="2025-03-01")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for load in (LOG, [late]):
+            warehouse.merge_into_staging(frame(spark, load))
+    assert len(stored_files(f"{warehouse.staging.path}/data/part=2024-01")) > 1
+    assert rows(warehouse.staging.read()) == Counter([*LOG, late])
