@@ -33,6 +33,7 @@ from rosterline.sources.files import Files
 from rosterline.sources.layout import PART, ROWS_PER_SHARE, Layout, bucket_count
 from rosterline.sources.schema_sync import SchemaChange, conform, covering_schema
 from rosterline.sources.scratch import Scratch
+from rosterline.sources.splits import small_splits
 
 logger = logging.getLogger(__name__)
 
@@ -216,7 +217,7 @@ class ParquetTable:
         incoming = f"{self.path}/incoming-{uuid.uuid4().hex}"
         self._files.make_temporary_folder(incoming)
         try:
-            _writer(rows).mode("append").parquet(incoming)
+            self._save(rows.write.mode("append"), incoming)
             if batch is not None or not self.spark.read.schema(schema).parquet(incoming).isEmpty():
                 self._files.publish(incoming, f"{self._data}/{PART}={batch or uuid.uuid4().hex}")
         finally:
@@ -387,7 +388,7 @@ class ParquetTable:
     def _commit(self, rows: DataFrame, description: _Description, deletes: bool = False) -> None:
         """Save the rows under ``redo/``, mark the copy as complete, and put it into place."""
         ordered = description.layout.order(conform(rows, description.stored_schema))
-        _writer(ordered).mode("overwrite").parquet(self._redo)
+        self._save(ordered.write.mode("overwrite"), self._redo)
         description = replace(description, write_id=uuid.uuid4().hex)
         self._write_new_file(self._redo_description_file, description.to_json())
         self._publish(description, deletes)
@@ -404,7 +405,12 @@ class ParquetTable:
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
         mode = "static" if whole_table else "dynamic"
-        _writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self._data)
+        self._save(rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART), self._data)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        """Merges copy whole partitions again and again, so tables are compressed harder than Spark does by default."""
+        with small_splits(self.spark):
+            writer.option("compression", "zstd").parquet(path)
 
     def _write_new_file(self, path: str, text: str) -> None:
         self._files.write_text(f"{path}.draft", text)
@@ -454,11 +460,6 @@ class DerivedTable(ParquetTable):
         self._files.write_text(self._swapping_file, "")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Merges copy whole partitions again and again, so tables are compressed harder than Spark does by default."""
-    return rows.write.option("compression", "zstd")
-
-
 def _partitions_of(rows: DataFrame) -> list[str]:
     """The names of the partitions that hold the rows: one value per folder, whatever the number of rows."""
     return [row[PART] for row in rows.select(PART).distinct().collect()]

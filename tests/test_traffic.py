@@ -13,10 +13,11 @@ from rosterline.operators.skew import MAX_BROADCAST_KEYS_SETTING, KeySet, rows_p
 from rosterline.operators.staging import winning_versions
 from rosterline.plans.maintenance import backfill_periods, load_late_events, purge_leavers
 from rosterline.schemas import EMPLOYEES_V2, IMPORTED_PERIODS
+from rosterline.sources.splits import MAX_SPLIT_BYTES, SPLIT_SETTING, small_splits
 from rosterline.streaming.marts import EDIT_SESSIONS
 from tests import odd_data
 from tests.brute_force import assert_warehouse_holds
-from tests.support import at, event, frame, plan, rows, session_settings, stored_files
+from tests.support import Stopped, at, event, frame, plan, rows, session_settings, stop, stored_files
 
 LOG = [event(key, f"2024-0{month}-01", "Ada", arrival=f"2025-0{month}-01") for key in range(60) for month in (1, 2)]
 
@@ -281,3 +282,30 @@ def test_a_late_event_does_not_shuffle_a_table_for_having_many_full_files(spark,
             warehouse.merge_into_staging(frame(spark, load))
     assert len(stored_files(f"{warehouse.staging.path}/data/part=2024-01")) > 1
     assert rows(warehouse.staging.read()) == Counter([*LOG, late])
+
+
+def test_a_purge_gives_each_task_a_bounded_amount_of_files_to_sort(spark, raw, warehouse, monkeypatch):
+    months = [f"{year}-{month:02}-01" for year in (2022, 2023) for month in range(1, 13)]
+    staying = [event(1, month, arrival=month) for month in months]
+    raw.create(frame(spark, staying + [row._replace(key=2, operation="delete") for row in staying]))
+    refresh(warehouse, raw)
+    # Spark counts each of these tiny files as 4 MB, so by its own limit one task would get them all.
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(warehouse.staging, "_overwrite", stop)
+            purge_leavers(warehouse, raw, at("2024-01-01"))
+    assert [pq.read_metadata(path).num_rows for path in stored_files(f"{warehouse.staging.path}/redo")] == [8, 8, 8]
+    assert purge_leavers(warehouse, raw, at("2024-01-01")) == 1
+    assert rows(raw.read()) == Counter(staying)
+    assert_warehouse_holds(warehouse, staying)
+
+
+@pytest.mark.parametrize("own, during", [(None, str(MAX_SPLIT_BYTES)), ("1g", str(MAX_SPLIT_BYTES)), ("1m", "1m")])
+def test_the_sessions_split_size_comes_back_after_the_last_write_even_if_that_fails(spark, own, during):
+    with session_settings(spark, {SPLIT_SETTING: own} if own else {}):
+        with pytest.raises(Stopped), small_splits(spark):
+            with small_splits(spark):
+                assert spark.conf.get(SPLIT_SETTING) == during
+            assert spark.conf.get(SPLIT_SETTING) == during
+            stop()
+        assert spark.conf.get(SPLIT_SETTING, None) == own
