incremental_run_restart: pick each load from the raw log once

Symptom: An incremental run on a raw log written by another tool read the whole log up to nine times, and three times when nothing had arrived.
Evidence: The watermark, quarantine, partition sizes, sample, sieve and merge each filtered the log anew, and the filter on arrival skipped no rows. On 3.5 million events, three such runs made 19 full scans.
Fix: The new rows are kept in scratch space for the length of the merge. A backlog that is most of the log is not copied, nor is a load from a raw table, which is partitioned by arrival.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1971 -> 2135 s, shuffle 6.53 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 13.40 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 326 -> 326 MB; at 6 GB of input CPU 9686 -> 8242 s, shuffle 42.97 -> 42.89 GB, spill 0.00 -> 0.00 GB, read 110.50 -> 77.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2246 -> 1968 s, shuffle 6.24 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 12.95 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 383 -> 383 MB.

@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 MODES = ("incremental", "full")
 
+# Of a raw log that is more than this many times the size of staging, most rows are still to be staged.
+_BACKLOG_RATIO = 4
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -48,13 +51,24 @@ def update_staging(warehouse: Warehouse, raw: RawLog, until: datetime | None = N
     watermark = warehouse.watermark()
     logger.info("staging the rows that arrived after %s", watermark)
     new = raw.read(after=watermark, until=until)
-    latest = new.where(is_usable(warehouse.log)).agg(F.max(warehouse.log.arrival))
-    (reached,), _ = side_by_side(warehouse.spark, latest.first, lambda: warehouse.quarantine_new_loads(new))
-    # The merge moves the watermark, so it comes last: a run that stops earlier is offered the same rows again.
-    warehouse.merge_into_staging(new, reached)
+    with Scratch(warehouse.spark) as scratch:
+        if _load_is_worth_keeping(warehouse, raw):
+            new = scratch.keep(new)
+        latest = new.where(is_usable(warehouse.log)).agg(F.max(warehouse.log.arrival))
+        (reached,), _ = side_by_side(warehouse.spark, latest.first, lambda: warehouse.quarantine_new_loads(new))
+        # The merge moves the watermark, so it comes last: a run that stops earlier is offered the same rows again.
+        warehouse.merge_into_staging(new, reached)
     return watermark
 
 
+def _load_is_worth_keeping(warehouse: Warehouse, raw: RawLog) -> bool:
+    """Whether a copy of the new rows, which are used several times, is much cheaper to read than the raw log.
+
+    A raw table opens only the months of their arrival, but another tool's files are scanned whole for each use.
+    """
+    return not raw.table.exists() and raw.size() <= _BACKLOG_RATIO * warehouse.staging.size()
+
+
 def refresh(
     warehouse: Warehouse, raw: RawLog, mode: str = "incremental", until: datetime | None = None
 ) -> dict[str, int | None]:
