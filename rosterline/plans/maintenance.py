@@ -109,7 +109,12 @@ def relayout(warehouse: Warehouse, partitioning: Partitioning = Partitioning())
     layouts[warehouse.staging] = partitioning.staging_layout(log, size)
     warehouse.partitioning = partitioning
     warehouse.remember(partitioning=asdict(partitioning))
+    current = warehouse.current_marts()
     side_by_side(warehouse.spark, *(partial(table.relayout, layout) for table, layout in layouts.items()))
+    # No row has changed, so the next run need not search all of staging for what these marts lack.
+    version = warehouse.staging.version()
+    for mart in current:
+        warehouse.marts[mart].mark_current(version)
 
 
 def verify(warehouse: Warehouse, raw: RawLog) -> Verdict:

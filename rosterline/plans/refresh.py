@@ -86,9 +86,9 @@ def refresh(
     if mode == "full":
         warehouse.rebuild_staging(raw.read(until=until), raw.size())
         return warehouse.for_each_mart(warehouse.rebuild_mart)
-    current = warehouse.current_marts()
+    all_current = warehouse.current_marts() == set(warehouse.marts)
     watermark = update_staging(warehouse, raw, until)
-    return warehouse.for_each_mart(lambda mart: warehouse.catch_up_mart(mart, watermark if mart in current else None))
+    return warehouse.catch_up_marts(watermark if all_current else None)
 
 
 def check(warehouse: Warehouse, models: Sequence[str] | None = None, suite: Suite | None = None) -> Verdict:

@@ -198,7 +198,23 @@ class Warehouse:
         version = self.staging.version()
         return {mart for mart, table in self.marts.items() if table.is_current(version)}
 
-    def catch_up_mart(self, mart: Mart, after: datetime | None = None) -> int | None:
+    def catch_up_marts(self, after: datetime | None = None) -> dict[str, int | None]:
+        """:meth:`catch_up_mart` for every mart, with one search of staging for all of them.
+
+        Args:
+            after: a time up to which all marts have every arrival, and after which only staging's last write has
+                brought any. Only the partitions of that write are then searched.
+        """
+        log, merging = self.log, sum(map(self._can_merge_into, self.marts))
+        if not merging:
+            return self.for_each_mart(self.catch_up_mart)
+        arrivals = self.staging.read() if after is None else arrived(self.staging.read_last_written(), after, log=log)
+        with Scratch(self.spark) as scratch:
+            if merging > 1:
+                arrivals = scratch.keep(arrivals.groupBy(log.key).agg(F.max(log.arrival).alias(log.arrival)))
+            return self.for_each_mart(lambda mart: self.catch_up_mart(mart, after, arrivals))
+
+    def catch_up_mart(self, mart: Mart, after: datetime | None = None, arrivals: DataFrame | None = None) -> int | None:
         """Recompute the entities that the mart's own progress column shows to be behind, and merge them in.
 
         They are recomputed from all their events, which is how a late event repairs old periods. Each of their
@@ -208,14 +224,16 @@ class Warehouse:
         Args:
             after: a time up to which the mart is known to have every arrival. Only later ones are then compared
                 with its progress, which spares a shuffle of all of staging's keys.
+            arrivals: those to compare, or each entity's last, if the caller has already picked them from staging.
         """
         table, key = self.marts[mart], self.log.key
-        if not table.exists() or mart.rows_can_vanish:
+        if not self._can_merge_into(mart):
             self.rebuild_mart(mart)
             return None
-        version, staged = self.staging.version(), arrived(self.staging.read(), after, log=self.log)
+        version, staged = self.staging.version(), self.staging.read()
+        arrivals = arrived(staged, after, log=self.log) if arrivals is None else arrivals
         with Scratch(self.spark) as scratch:
-            behind = KeySet(scratch.keep(changed_keys(staged, table.read(), self.log).select(key)))
+            behind = KeySet(scratch.keep(changed_keys(arrivals, table.read(), self.log).select(key)))
             # On its own, adding, dropping or widening a column rewrites no rows. With the merge it would cost a copy.
             table.change_schema(mart.build(staged.limit(0), self.log).schema)
             if behind.count:
@@ -254,6 +272,9 @@ class Warehouse:
         results = side_by_side(self.spark, *(partial(step, mart) for mart in self.marts))
         return {mart.name: result for mart, result in zip(self.marts, results)}
 
+    def _can_merge_into(self, mart: Mart) -> bool:
+        return self.marts[mart].exists() and not mart.rows_can_vanish
+
     def _build_staging(self, raw: DataFrame, expected_bytes: int) -> None:
         layout = self.partitioning.staging_layout(self.log, expected_bytes)
         self.remember(partitioning=asdict(self.partitioning))

@@ -118,6 +118,11 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self._scan().drop(PART)
 
+    def read_last_written(self) -> DataFrame:
+        """The rows of the partitions that were last replaced, without opening the others."""
+        rewritten, rows = self._describe()[0].rewritten, self._scan()
+        return (rows if rewritten is None else rows.where(F.col(PART).isin(rewritten))).drop(PART)
+
     def watch(self) -> DataFrame:
         """A stream of the rows in each new file. After a rewrite, old rows come again."""
         return self.spark.readStream.schema(self.schema()).parquet(self._data, recursiveFileLookup=True)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rosterline import RawLog, refresh
+from rosterline import Partitioning, RawLog, Warehouse, refresh
+from rosterline.plans.maintenance import relayout
 from rosterline.plans.refresh import update_staging
 from tests.brute_force import assert_warehouse_holds
 from tests.support import at, event, plan, session_settings, stored_files, write_parquet
@@ -77,3 +78,27 @@ def test_a_backlog_that_is_most_of_the_log_is_not_copied(outside_log, warehouse,
     update_staging(warehouse, outside_log)
     (merge,) = [steps for steps in jobs if "row_number" in steps]
     assert scans([merge], outside_log.table)
+
+
+def searches_of_staging(jobs, warehouse):
+    """The scans that read only whose events arrived when."""
+    columns = "ReadSchema: struct<employee_id:bigint,ingestion_ts:timestamp_ntz>"
+    return [line for steps in jobs for line in steps.splitlines() if warehouse.staging.path in line and columns in line]
+
+
+def test_after_a_relayout_both_marts_share_one_search_of_the_merged_partitions(spark, outside_log, warehouse, jobs):
+    refresh(warehouse, outside_log, until=CUT)
+    relayout(warehouse, Partitioning(buckets=3))
+    jobs.clear()
+    assert refresh(Warehouse(spark, warehouse.location), outside_log) == {"history": 3, "current_state": 3}
+    (search,) = searches_of_staging(jobs, warehouse)
+    assert "2024-03" in search.partition("PartitionFilters")[2]
+    assert_warehouse_holds(warehouse, STORED + ODD_LOAD)
+
+
+def test_marts_that_were_behind_before_a_relayout_still_catch_up(outside_log, warehouse):
+    refresh(warehouse, outside_log, until=CUT)
+    update_staging(warehouse, outside_log, until=at("2025-02-01"))
+    relayout(warehouse, Partitioning(buckets=3))
+    assert refresh(warehouse, outside_log) == {"history": 3, "current_state": 3}
+    assert_warehouse_holds(warehouse, STORED + ODD_LOAD)
