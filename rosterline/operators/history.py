history_incremental_merge: size the merge from counts already taken

Symptom: Every merge into the history scanned all of staging once more, only to count the changed employees' events per bucket.
Evidence: On 3.5 million events, those two counts read 6.8 million rows, just after the search for changed employees had grouped their rows by employee.
Fix: That search now also counts each employee's events, and the bucket sizes are summed from its result. The figure is never too low, so no bucket gets fewer tasks than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2124 -> 1766 s, shuffle 3.95 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 15.86 -> 11.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 313 -> 326 MB; at 6 GB of input CPU 8066 -> 7484 s, shuffle 24.94 -> 24.99 GB, spill 0.00 -> 0.00 GB, read 92.00 -> 63.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 444 -> 444 MB; with hot keys, at 1 GB of input CPU 1844 -> 2074 s, shuffle 4.08 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 15.43 -> 10.71 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 347 -> 450 MB.

@@ -17,6 +17,9 @@ from rosterline.schemas import EMPLOYEES, PROGRESS, ChangeLog
 # Stands in for the progress of an entity that a mart has never seen.
 NEVER_PROCESSED = datetime(1900, 1, 1)
 
+# The column that says how many events a row stands for.
+EVENTS = "_events"
+
 
 def is_active(log: ChangeLog = EMPLOYEES) -> Column:
     """Whether a staged event leaves its entity active: all but a delete do, and a null gives null."""
@@ -123,11 +126,16 @@ def current_state_of_log(raw: DataFrame, log: ChangeLog = EMPLOYEES, slices: Sli
 
 
 def changed_keys(staged: DataFrame, mart: DataFrame, log: ChangeLog = EMPLOYEES) -> DataFrame:
-    """The entities for which staging holds an arrival that the mart's progress column has not reached."""
+    """The entities for which staging holds an arrival that the mart's progress column has not reached.
+
+    If either input has ``EVENTS``, their sum per entity is returned too.
+    """
+    staged = staged.select(log.key, log.arrival, *[EVENTS] * (EVENTS in staged.columns))
+    mart = mart.select(log.key, PROGRESS, *[EVENTS] * (EVENTS in mart.columns))
+    both = staged.unionByName(mart, allowMissingColumns=True)
+    counts = [F.sum(EVENTS).alias(EVENTS)] * (EVENTS in both.columns)
     return (
-        staged.select(log.key, log.arrival)
-        .unionByName(mart.select(log.key, PROGRESS), allowMissingColumns=True)
-        .groupBy(log.key)
-        .agg(F.max(log.arrival).alias("staged_ingestion_ts"), F.max(PROGRESS).alias("mart_ingestion_ts"))
+        both.groupBy(log.key)
+        .agg(F.max(log.arrival).alias("staged_ingestion_ts"), F.max(PROGRESS).alias("mart_ingestion_ts"), *counts)
         .where(F.col("staged_ingestion_ts") > F.coalesce("mart_ingestion_ts", moment(NEVER_PROCESSED)))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -12,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators.history import build_current_state, build_history, changed_keys
+from rosterline.operators.history import EVENTS, build_current_state, build_history, changed_keys
 from rosterline.operators.skew import KeySet, Slices
 from rosterline.operators.staging import arrived, usable_events, winning_versions
 from rosterline.quality.feed import blocked_rows
@@ -50,15 +51,19 @@ class Mart:
         return Layout.by_key(log.key, buckets or bucket_count(expected_bytes), self.row_key)
 
     def rows_of(
-        self, events: DataFrame, log: ChangeLog, layout: Layout, scratch: Scratch
+        self, events: DataFrame, log: ChangeLog, layout: Layout, scratch: Scratch, sizes: Counter[str] | None = None
     ) -> tuple[DataFrame, Slices | None]:
-        """The mart's rows for these events, and the slices, if any, that build them where the layout writes them."""
+        """The mart's rows for these events, and the slices, if any, that build them where the layout writes them.
+
+        Args:
+            sizes: the events per partition, or a close upper bound, if known. It spares a pass over them.
+        """
         if self.rows_can_vanish:
             # The layout counts and samples such rows before it writes them.
             return scratch.keep(self.build(events, log)), None
         if not self.per_event:
             return self.build(events, log), None
-        sizes = layout.sizes(events)
+        sizes = sizes or layout.sizes(events)
         slices = Slices.plan(events, log.key, [log.time], sizes.total())
         slices = replace(slices, share=layout.share(log.key, sizes, slices))
         return self.build(events, log, slices), slices
@@ -208,10 +213,11 @@ class Warehouse:
         log, merging = self.log, sum(map(self._can_merge_into, self.marts))
         if not merging:
             return self.for_each_mart(self.catch_up_mart)
-        arrivals = self.staging.read() if after is None else arrived(self.staging.read_last_written(), after, log=log)
+        arrivals = self._arrivals(self.staging.read() if after is None else self.staging.read_last_written(), after)
         with Scratch(self.spark) as scratch:
             if merging > 1:
-                arrivals = scratch.keep(arrivals.groupBy(log.key).agg(F.max(log.arrival).alias(log.arrival)))
+                last, events = F.max(log.arrival).alias(log.arrival), F.sum(EVENTS).alias(EVENTS)
+                arrivals = scratch.keep(arrivals.groupBy(log.key).agg(last, events))
             return self.for_each_mart(lambda mart: self.catch_up_mart(mart, after, arrivals))
 
     def catch_up_mart(self, mart: Mart, after: datetime | None = None, arrivals: DataFrame | None = None) -> int | None:
@@ -224,22 +230,25 @@ class Warehouse:
         Args:
             after: a time up to which the mart is known to have every arrival. Only later ones are then compared
                 with its progress, which spares a shuffle of all of staging's keys.
-            arrivals: those to compare, or each entity's last, if the caller has already picked them from staging.
+            arrivals: those to compare, with their ``EVENTS``, if the caller has already picked them from staging.
         """
         table, key = self.marts[mart], self.log.key
         if not self._can_merge_into(mart):
             self.rebuild_mart(mart)
             return None
         version, staged = self.staging.version(), self.staging.read()
-        arrivals = arrived(staged, after, log=self.log) if arrivals is None else arrivals
+        arrivals = self._arrivals(staged, after) if arrivals is None else arrivals
         with Scratch(self.spark) as scratch:
-            behind = KeySet(scratch.keep(changed_keys(arrivals, table.read(), self.log).select(key)))
+            changed = scratch.keep(self._changed(mart, arrivals, only_new=after is not None))
+            behind = KeySet(changed.select(key))
             # On its own, adding, dropping or widening a column rewrites no rows. With the merge it would cost a copy.
             table.change_schema(mart.build(staged.limit(0), self.log).schema)
             if behind.count:
                 events = self.staging.read_keys(behind)
                 events = scratch.keep(events) if mart.per_event and not behind.is_broadcast else events
-                rows, slices = mart.rows_of(events, self.log, table.layout(), scratch)
+                layout = table.layout()
+                sizes = layout.summed_sizes(changed, EVENTS) if mart.per_event else None
+                rows, slices = mart.rows_of(events, self.log, layout, scratch, sizes)
                 table.replace_keys(behind, rows, slices, deletes=False)
         table.mark_current(version)
         return behind.count
@@ -275,6 +284,20 @@ class Warehouse:
     def _can_merge_into(self, mart: Mart) -> bool:
         return self.marts[mart].exists() and not mart.rows_can_vanish
 
+    def _arrivals(self, staged: DataFrame, after: datetime | None) -> DataFrame:
+        return arrived(staged, after, log=self.log).select(self.log.key, self.log.arrival, F.lit(1).alias(EVENTS))
+
+    def _changed(self, mart: Mart, arrivals: DataFrame, only_new: bool) -> DataFrame:
+        """The entities that a mart must recompute and, if it has a row per event, at most how many ``EVENTS`` each has.
+
+        If the arrivals are only the new ones, the mart's rows stand for the earlier. A corrected event counts twice.
+        """
+        stored, key = self.marts[mart].read(), self.log.key
+        if not mart.per_event:
+            return changed_keys(arrivals, stored, self.log).select(key)
+        stored = stored.withColumn(EVENTS, F.lit(1)) if only_new else stored
+        return changed_keys(arrivals, stored, self.log).select(key, EVENTS)
+
     def _build_staging(self, raw: DataFrame, expected_bytes: int) -> None:
         layout = self.partitioning.staging_layout(self.log, expected_bytes)
         self.remember(partitioning=asdict(self.partitioning))

@@ -95,6 +95,10 @@ class Layout:
         """How many of the rows belong in each partition."""
         return Counter(dict(rows.groupBy(self.partition()).count().collect()))
 
+    def summed_sizes(self, counted: DataFrame, count: str) -> Counter[str]:
+        """:meth:`sizes` of rows that have already been counted for each value of the layout column."""
+        return Counter(dict(counted.groupBy(self.partition()).sum(count).collect()))
+
     def share(self, key: str, sizes: Mapping[str, int], slices: Slices) -> Share:
         """For rows that have their slice, which of a partition's rows one task is to write.
 

@@ -1,13 +1,17 @@
 """How often the jobs read their tables, and how much of them."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rosterline import Partitioning, RawLog, Warehouse, refresh
+from rosterline import HISTORY, Partitioning, RawLog, Warehouse, refresh
 from rosterline.plans.maintenance import relayout
 from rosterline.plans.refresh import update_staging
+from rosterline.sources.layout import Layout
+from tests import brute_force
 from tests.brute_force import assert_warehouse_holds
-from tests.support import at, event, plan, session_settings, stored_files, write_parquet
+from tests.support import at, event, plan, rows, session_settings, stored_files, write_parquet
 
 # The people and their events are made up for the tests.
 CUT = at("2025-01-01")
@@ -102,3 +106,28 @@ def test_marts_that_were_behind_before_a_relayout_still_catch_up(outside_log, wa
     relayout(warehouse, Partitioning(buckets=3))
     assert refresh(warehouse, outside_log) == {"history": 3, "current_state": 3}
     assert_warehouse_holds(warehouse, STORED + ODD_LOAD)
+
+
+@pytest.mark.parametrize("was_stopped, counted_twice", [(False, 1), (True, 0)])
+def test_a_merge_into_the_history_is_sized_without_a_scan_of_its_own(
+    spark, outside_log, tmp_path, jobs, monkeypatch, was_stopped, counted_twice
+):
+    planned, share = {}, Layout.share
+
+    def recorded(layout, key, sizes, slices):
+        planned[layout] = sizes
+        return share(layout, key, sizes, slices)
+
+    monkeypatch.setattr(Layout, "share", recorded)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), marts=(HISTORY,))
+    refresh(warehouse, outside_log, until=CUT)
+    watermark = update_staging(warehouse, outside_log)
+    jobs.clear()
+    assert warehouse.catch_up_mart(HISTORY, None if was_stopped else watermark) == 3
+    assert scans(jobs, warehouse.staging) == 2
+
+    layout = warehouse.history.layout()
+    written = layout.sizes(warehouse.history.read().where("employee_id IN (1, 2, 99)"))
+    assert planned[layout] >= written
+    assert planned[layout].total() == written.total() + counted_twice
+    assert rows(warehouse.history.read()) == Counter(brute_force.history(STORED + ODD_LOAD))
